@@ -7,11 +7,28 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.parsing import is_id_list, parse_date, parse_id_list, parse_time
+from shoptrail.functions.parsing import (
+    is_id_list,
+    parse_date,
+    parse_id_list,
+    parse_time,
+    split_id_list,
+)
 from shoptrail.functions.times import hour_key, time_text
 
 ID_LISTS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
 
+# How the log writes "none" in each column, besides null.
+_MISSING_MARKS = {
+    "user_id": "-1",
+    "session_id": "''",
+    "page_id": "-1",
+    "search_keyword": "''",
+    "click_category_id": "-1",
+    "click_product_id": "-1",
+    "city_id": "-1",
+}
+
 # What makes a typed action a search, a click, an order or a payment. It can be several or none.
 IS_SEARCH = "search_keyword IS NOT NULL"
 IS_CLICK = "click_category_id IS NOT NULL"
@@ -20,27 +37,8 @@ IS_PAYMENT = "pay_category_ids IS NOT NULL"
 KINDS = {"search": IS_SEARCH, "click": IS_CLICK, "order": IS_ORDER, "pay": IS_PAYMENT}
 
 
-def typed_columns() -> list[Column]:
-    """The 13 raw columns under their real types; missing and malformed values become null."""
-
-    def known(name: str) -> Column:
-        return F.expr(f"nullif({name}, -1) AS {name}")
-
-    def filled(name: str) -> Column:
-        return F.expr(f"nullif({name}, '') AS {name}")
-
-    return [
-        parse_date("action_date").alias("action_date"),
-        known("user_id"),
-        filled("session_id"),
-        known("page_id"),
-        parse_time("action_time").alias("action_time"),
-        filled("search_keyword"),
-        known("click_category_id"),
-        known("click_product_id"),
-        *(parse_id_list(name).alias(name) for name in ID_LISTS),
-        known("city_id"),
-    ]
+def _missing_as_null() -> dict[str, Column]:
+    return {name: F.expr(f"nullif({name}, {mark})") for name, mark in _MISSING_MARKS.items()}
 
 
 def has_session() -> Column:
@@ -60,13 +58,28 @@ def is_valid() -> Column:
 
 
 def normalize_actions(raw: DataFrame) -> DataFrame:
-    """Every raw row, typed, with `is_valid`. A malformed column leaves the others intact."""
-    return raw.select(*typed_columns(), is_valid().alias("is_valid"))
+    """Every raw row, typed, with `is_valid`. Missing and malformed values alone become null."""
+    return raw.withColumns(
+        {
+            **_missing_as_null(),
+            **{name: parse_id_list(name) for name in ID_LISTS},
+            "action_date": parse_date("action_date"),
+            "action_time": parse_time("action_time"),
+            "is_valid": is_valid(),
+        }
+    )
 
 
-def valid_actions(raw: DataFrame, *extra: Column) -> DataFrame:
-    """The valid rows, typed, with any `extra` columns computed from the raw row."""
-    return raw.where(is_valid()).select(*typed_columns(), *extra)
+def valid_actions(raw: DataFrame) -> DataFrame:
+    """The valid rows, typed. Having passed the filter, their text is not checked again."""
+    return raw.where(is_valid()).withColumns(
+        {
+            **_missing_as_null(),
+            **{name: split_id_list(name) for name in ID_LISTS},
+            "action_date": F.expr("try_cast(action_date AS DATE)"),
+            "action_time": F.expr("try_cast(action_time AS TIMESTAMP)"),
+        }
+    )
 
 
 def rejected_actions(raw: DataFrame) -> DataFrame:

@@ -26,6 +26,18 @@ def product_clicks(actions: DataFrame) -> DataFrame:
     return clicks.withColumnRenamed("click_product_id", "product_id")
 
 
+def usual_categories(actions: DataFrame) -> DataFrame:
+    """Every mentioned product with the category it is most often clicked under, else null."""
+    commonest = "min(struct(-count, category_id)) FILTER (WHERE category_id IS NOT NULL)"
+    return (
+        mentions(actions, "product")
+        .groupBy("product_id", F.expr("if(kind = 'click', click_category_id, NULL) AS category_id"))
+        .count()
+        .groupBy("product_id")
+        .agg(F.expr(f"({commonest}).category_id AS category_id"))
+    )
+
+
 def top_products_per_city(actions: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
     """The `k` most clicked products in each city that requests come from, catalogued or not."""
     counts = (

@@ -8,33 +8,37 @@ keeps a scan of the log inside whole-stage code generation.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = "[0-9]+"
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = "(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}"
-_ID_LIST = "[0-9,]*"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _spelled(column: str, pattern: str) -> str:
-    return rf"{column} RLIKE r'\A{pattern}\z'"
+def _number_up_to(limit: int) -> str:
+    """A pattern for the decimal numbers from 0 to `limit`, with any leading zeros."""
+    digits = str(limit)
+    as_long_but_less = [
+        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    choices = "|".join([f"[0-9]{{0,{len(digits) - 1}}}+", *as_long_but_less, digits])
+    return f"(?=[0-9])0*+(?:{choices})(?![0-9])"
 
 
-def _checked_cast(column: str, pattern: str, kind: str) -> Column:
-    return F.expr(f"CASE WHEN {_spelled(column, pattern)} THEN try_cast({column} AS {kind}) END")
+_BIGINT = _number_up_to(2**63 - 1)
 
 
-def _numbers(column: str, separator: str) -> str:
-    return f"try_cast(array_remove(split({column}, '{separator}'), '') AS ARRAY<BIGINT>)"
+def _spelled(column: str, pattern: str) -> str:
+    return rf"{column} RLIKE r'\A{pattern}\z'"
 
 
-def _all_fit(column: str, separator: str) -> str:
-    # An item too large for BIGINT is cast to null, and a failed search among nulls gives null.
-    return f"array_contains({_numbers(column, separator)}, -1L) IS NOT NULL"
+def _checked_cast(column: str, pattern: str, kind: str) -> Column:
+    return F.expr(f"CASE WHEN {_spelled(column, pattern)} THEN try_cast({column} AS {kind}) END")
 
 
 def parse_number(column: str, kind: str = "BIGINT") -> Column:
     """ASCII digits, as an integer of the given type."""
-    return _checked_cast(column, _NUMBER, kind)
+    return _checked_cast(column, "[0-9]+", kind)
 
 
 def parse_date(column: str) -> Column:
@@ -48,23 +52,29 @@ def parse_time(column: str) -> Column:
 
 
 def is_id_list(column: str) -> Column:
-    """Whether every non-empty item of a comma list is a number. Null is an empty list."""
-    fits = f"octet_length({column}) < 19 OR {_all_fit(column, ',')}"
-    return F.expr(f"{column} IS NULL OR ({_spelled(column, _ID_LIST)} AND ({fits}))")
+    """Whether every non-empty item of a comma list is a BIGINT. Null is an empty list."""
+    # The possessive loop keeps no backtracking stack, so a list can be of any length.
+    return F.expr(f"{column} IS NULL OR {_spelled(column, f'(?:,|{_BIGINT})*+')}")
+
+
+def split_id_list(column: str) -> Column:
+    """The ids of a comma list that passed `is_id_list`, in order; null if it has none."""
+    ids = f"try_cast(array_remove(split({column}, ','), '') AS ARRAY<BIGINT>)"
+    return F.expr(f"CASE WHEN btrim({column}, ',') != '' THEN {ids} END")
 
 
 def parse_id_list(column: str) -> Column:
     """The ids of a comma list in order, or null if it has none or is malformed."""
-    has_ids = F.expr(f"btrim({column}, ',') != ''")
-    return F.when(has_ids & is_id_list(column), F.expr(_numbers(column, ",")))
+    return F.when(is_id_list(column), split_id_list(column))
 
 
 def is_ad_payload(column: str) -> Column:
-    """Whether text is 13 digits and four more numbers, with single spaces between them."""
-    # Numbers of up to 18 digits always fit, so ordinary messages need the first pattern alone.
-    short = _spelled(column, "[0-9]{13}" + " [0-9]{1,18}" * 4)
-    long = _spelled(column, "[0-9]{13}" + " [0-9]+" * 4)
-    return F.expr(f"{column} IS NOT NULL AND ({short} OR ({long} AND {_all_fit(column, ' ')}))")
+    """Whether text is 13 digits and four BIGINTs, with single spaces between them."""
+    # Numbers of up to 18 digits always fit, so ordinary messages need the quick pattern alone.
+    quick, full = (
+        _spelled(column, "[0-9]{13}" + f" {number}" * 4) for number in ("[0-9]{1,18}+", _BIGINT)
+    )
+    return F.expr(f"{column} IS NOT NULL AND ({quick} OR {full})")
 
 
 def json_int(column: str, key: str) -> Column:

@@ -81,6 +81,40 @@ def hops_from(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     return union_all(levels)
 
 
+def communities(edges: DataFrame, iterations: int = 7) -> DataFrame:
+    """`node` and `community` (its smallest node) for a graph of weighted, undirected edges.
+
+    Nodes start alone and repeatedly join the neighbouring community that adds most modularity:
+    the weight of their edges into it, less what chance would give. That allowance keeps hubs from
+    swallowing the graph. A changing fifth of the nodes sits out each iteration, so that two
+    neighbours do not trade places forever.
+    """
+    links = materialize(both_directions(edges))
+    labels = materialize(
+        links.groupBy(F.col("source").alias("node"))
+        .agg(F.sum("weight").cast("double").alias("degree"))
+        .withColumn("label", F.col("node"))
+    )
+    (total_degree,) = labels.agg(F.sum("degree")).first()
+    for iteration in range(iterations if total_degree else 0):
+        volumes = labels.groupBy(F.col("label").alias("choice")).agg(F.sum("degree").alias("volume"))
+        pulls = (
+            lookup_join(links, labels.selectExpr("node AS target", "label AS choice"), "target")
+            .groupBy(F.col("source").alias("node"), "choice")
+            .agg(F.sum("weight").alias("pull"))
+        )
+        by_chance = f"degree * (volume - if(choice = label, degree, 0)) / {total_degree}D"
+        rests = f"pmod(xxhash64({iteration}, node), 5) = 0"
+        labels = materialize(
+            lookup_join(lookup_join(pulls, volumes, "choice"), labels, "node")
+            .groupBy("node", "degree", "label")
+            .agg(F.expr(f"min(struct({by_chance} - pull, choice)).choice AS best"))
+            .selectExpr("node", "degree", f"if({rests}, label, best) AS label")
+        )
+    names = labels.groupBy("label").agg(F.min("node").alias("community"))
+    return lookup_join(labels, names, "label").select("node", "community")
+
+
 def pagerank(
     nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from shoptrail.plans import ads, catalog, cohorts, logs, sessions, storage, streams, users
+from shoptrail.plans import ads, catalog, cohorts, logs, models, sessions, storage, streams, users
 
-_MODULES = (cohorts, sessions, catalog, users, ads, logs, storage, streams)
+_MODULES = (cohorts, sessions, catalog, users, ads, logs, storage, streams, models)
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:

@@ -1,0 +1 @@
+SELECT userid FROM ad_blacklist

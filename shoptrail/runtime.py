@@ -19,6 +19,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Cut every top-k per group before its shuffle, however large k is.
     "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
+    # The JVM interprets longer methods forever, so evaluate such stages operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The default encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

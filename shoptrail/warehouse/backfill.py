@@ -29,11 +29,10 @@ class EventDayTable:
         if self._receipts.holds(run):
             return
         raw = schemas.conform(raw, schemas.RAW_ACTIONS)
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*raw.columns)), 256)).alias("raw_digest")
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*raw.columns)), 256))
+        distinct = raw.groupBy(*raw.columns).count().withColumn("raw_digest", digest)
         arrived = materialize(
-            valid_actions(raw.groupBy(*raw.columns).count(), digest, F.col("count")).withColumn(
-                "event_date", F.to_date("action_time")
-            )
+            valid_actions(distinct).withColumn("event_date", F.to_date("action_time"))
         )
         stored = self.actions.read(self.actions.days_of(arrived))
         self.actions.append(arrived.join(stored, "raw_digest", "left_anti"), run)
