@@ -11,7 +11,6 @@ from shoptrail.operators.joins import lookup_join, union_all
 from shoptrail.runtime import materialize
 
 _EDGES_PER_SHARD = 100_000
-_WALK_STEPS_PER_TABLE = 4
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -125,21 +124,19 @@ def pagerank(
 
     An iteration moves all scores one damped step and then adds the same top-up to every node.
     A final score is thus a mix of what walks of each length bring to the node. The walks need no
-    global sum between steps, so several steps run as one job, and the top-ups follow afterwards.
+    global sum between their steps, and the top-ups follow from their totals afterwards.
     """
     routes, starts = _sharded_routes(nodes, edges, damping)
-    tables = [starts]
+    steps = [starts]
+    # The cache keeps the routes partitioned, so that each step shuffles the nodes alone.
     routes.persist()
     try:
-        for done in range(0, iterations, _WALK_STEPS_PER_TABLE):
-            walks = [tables[-1].where(f"length = {done}")]
-            for length in range(done + 1, min(done + _WALK_STEPS_PER_TABLE, iterations) + 1):
-                walks.append(_walk_on(walks[-1], routes).withColumn("length", F.lit(length)))
-            tables.append(materialize(union_all(walks[1:])))
+        for _ in range(iterations):
+            steps.append(materialize(_walk_on(steps[-1], routes)))
     finally:
         routes.unpersist()
 
-    walks = union_all(tables)
+    walks = union_all(step.selectExpr("*", f"{n} AS length") for n, step in enumerate(steps))
     mass = dict(walks.groupBy("length").sum("mass").collect())
     top_ups = []
     for iteration in range(iterations + 1):
@@ -166,7 +163,7 @@ def _sharded_routes(
         f"double({damping}) * weight / out_weight AS share",
     )
     routes = materialize(lookup_join(leaving, nodes.select("node", "shards"), "node"))
-    starts = nodes.selectExpr("node", "shards", "1D AS mass", "0 AS length")
+    starts = nodes.selectExpr("node", "shards", "1D AS mass")
     return routes.repartition("source", "shard").sortWithinPartitions("source", "shard"), starts
 
 

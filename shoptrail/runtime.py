@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.sources.files import Folder
 
-# What results and plans depend on; applied to every session that opens a shop.
+# What results and the handling of hot keys depend on; set on every session that opens a shop.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,8 +19,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Cut every top-k per group before its shuffle, however large k is.
     "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
-    # The JVM interprets longer methods forever, so evaluate such stages operator by operator.
+}
+
+# Set as well, unless the session has values of its own.
+PREFERRED_SETTINGS = {
+    # The JVM never compiles longer methods, so such a stage is faster operator by operator.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A megabyte of compressed log is some 80,000 rows to parse, which is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
     # The default encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -29,6 +35,8 @@ REQUIRED_SETTINGS = {
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
@@ -38,6 +46,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs rely on to an existing session."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    for key, value in PREFERRED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
