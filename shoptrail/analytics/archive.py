@@ -23,6 +23,14 @@ SESSION_KEYS = {
     "city": "city",
 }
 
+# The same for a packed line of category counts.
+CATEGORY_KEYS = {
+    "categoryid": "category_id",
+    "clickCount": "click_count",
+    "orderCount": "order_count",
+    "payCount": "pay_count",
+}
+
 # How a member is described in a listing, and what separates two members.
 MEMBER_FORMAT = "addr: %s name: %s age: %s"
 MEMBER_SEPARATOR = "; "
@@ -60,6 +68,12 @@ def encode_sessions(actions: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def encode_category_counts(counts: DataFrame) -> DataFrame:
+    """A packed line for each category's clicks, orders and payments."""
+    line = packed.pack({key: F.col(name) for key, name in CATEGORY_KEYS.items()})
+    return counts.select("category_id", line.alias("packed"))
+
+
 def rewrite_field(
     lines: DataFrame, key: str, value: str, delimiter: str = packed.DELIMITER
 ) -> DataFrame:

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics.actions import IS_CLICK, IS_ORDER, IS_PAYMENT, IS_SEARCH
 from shoptrail.analytics.sessions import summarize_sessions
+from shoptrail.operators.joins import lookup_join
 from shoptrail.runtime import materialize
 
+DEFAULT_THRESHOLD = 3.5
+
 # Each trait, and the least spread assumed for it when nearly all sessions agree.
 _TRAITS = {
     "steps": ("ln(step_length)", 0.25),
@@ -22,7 +25,7 @@ _QUARTILE_SPAN = 1.349
 _STEPS_FOR_EVIDENCE = 10
 
 
-def score_sessions(actions: DataFrame, threshold: float = 3.5) -> DataFrame:
+def score_sessions(actions: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Each session's distance from the typical one, in robust standard deviations.
 
     `length_score` measures excess steps or duration, `pace_score` the seconds between actions and
@@ -58,3 +61,9 @@ def score_sessions(actions: DataFrame, threshold: float = 3.5) -> DataFrame:
         .withColumn("score", F.expr("hypot(length_score, hypot(pace_score, mix_score))"))
         .withColumn("is_anomalous", F.col("score") > threshold)
     )
+
+
+def without_anomalies(actions: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The actions of the sessions that are not anomalous, for any report to start from."""
+    anomalous = score_sessions(actions, threshold).where("is_anomalous").select("session_id")
+    return lookup_join(actions, anomalous, "session_id", "left_anti")

@@ -1,5 +1,7 @@
 """Learn from the blacklist what fraudulent ad clicking looks like."""
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.analytics.ads import flag_blacklisted
 from shoptrail.analytics.fraud import click_peaks
 from shoptrail.operators.joins import union_all
-from shoptrail.runtime import materialize
+from shoptrail.runtime import in_parallel, materialize
 
 
 def click_habits(clicks: DataFrame) -> DataFrame:
@@ -35,13 +37,13 @@ def score_users(clicks: DataFrame, blacklist: DataFrame, folds: int = 3) -> Data
             "*", f"int(pmod(user_id, {folds:d})) AS fold", "double(is_blacklisted) AS label"
         )
     )
-    learner = LogisticRegression(family="binomial", regParam=0.005, maxIter=25, tol=1e-4)
 
     def scored(fold: int) -> DataFrame:
         own, others = users.where(f"fold = {fold}"), users.where(f"fold != {fold}")
         if others.isEmpty():
             return own.selectExpr("user_id", "fold", "is_blacklisted", "0D AS score")
         chance = vector_to_array("probability")[1].alias("score")
-        return learner.fit(others).transform(own).select("user_id", "fold", "is_blacklisted", chance)
+        model = LogisticRegression(family="binomial", regParam=0.005, tol=1e-4).fit(others)
+        return model.transform(own).select("user_id", "fold", "is_blacklisted", chance)
 
-    return union_all(map(scored, range(folds)))
+    return union_all(in_parallel(users.sparkSession, (partial(scored, n) for n in range(folds))))

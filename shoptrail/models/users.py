@@ -1,5 +1,7 @@
 """Models of users: behavioural segments and age."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.ml.functions import array_to_vector
@@ -9,12 +11,12 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics.actions import IS_CLICK, KINDS
 from shoptrail.analytics.users import signed_in
-from shoptrail.runtime import materialize
+from shoptrail.runtime import in_parallel, materialize
 
 YOUNGEST, OLDEST = 1, 100
 
 
-def segment_users(actions: DataFrame, k: int = 5, starts: int = 2, seed: int = 0) -> DataFrame:
+def segment_users(actions: DataFrame, k: int = 5, starts: int = 3, seed: int = 0) -> DataFrame:
     """Each user's session and action counts, and a `segment` from k-means over them.
 
     Counts are taken as ln(1 + count) and standardized, so that neither a robot nor the commonest
@@ -39,8 +41,10 @@ def segment_users(actions: DataFrame, k: int = 5, starts: int = 2, seed: int = 0
     features = array_to_vector(F.array(*scaled))
     # Most users share their five counts with others, so equal points are fitted once, weighted.
     points = materialize(users.groupBy(*counts).count().withColumn("features", features))
-    learner = KMeans(k=k, maxIter=50, tol=0.01, weightCol="count", predictionCol="segment")
-    fits = (learner.fit(points, {learner.seed: seed + start}) for start in range(starts))
+    # The row solver, unlike the default one, copes with fewer distinct points than segments.
+    settings = {"solver": "row", "maxIter": 50, "tol": 0.01, "predictionCol": "segment"}
+    learners = [KMeans(k=k, seed=seed + n, weightCol="count", **settings) for n in range(starts)]
+    fits = in_parallel(users.sparkSession, (partial(learner.fit, points) for learner in learners))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return best.transform(users.withColumn("features", features)).drop("features")
 

@@ -11,6 +11,7 @@ from shoptrail.operators.joins import lookup_join, union_all
 from shoptrail.runtime import materialize
 
 _EDGES_PER_SHARD = 100_000
+_SHARD = ["source", "shard"]
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -164,10 +165,13 @@ def _sharded_routes(
     )
     routes = materialize(lookup_join(leaving, nodes.select("node", "shards"), "node"))
     starts = nodes.selectExpr("node", "shards", "1D AS mass")
-    return routes.repartition("source", "shard").sortWithinPartitions("source", "shard"), starts
+    # Adaptive execution leaves a cached table's partitions alone, so a small graph asks for few.
+    most = int(routes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = routes.repartition(min(most, 1 + routes.count() // _EDGES_PER_SHARD), *_SHARD)
+    return placed.sortWithinPartitions(*_SHARD), starts
 
 
 def _walk_on(walks: DataFrame, routes: DataFrame) -> DataFrame:
     leaving = walks.selectExpr("node AS source", "explode(sequence(1, shards)) AS shard", "mass")
-    moved = routes.join(leaving, ["source", "shard"])
+    moved = routes.join(leaving, _SHARD)
     return moved.groupBy("node", "shards").agg(F.expr("sum(mass * share) AS mass"))

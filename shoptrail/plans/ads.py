@@ -46,7 +46,7 @@ def ad_payment_attribution(spark: SparkSession, location: str) -> DataFrame:
 def approx_rolling_ad_reach(
     spark: SparkSession, location: str, folder: str | None = None
 ) -> DataFrame:
-    """Store a sketch per ad and date, and estimate daily, weekly and running audiences from them."""
+    """Store a sketch per ad and date, and from those estimate daily, weekly and total reach."""
     audiences = AudienceTable(spark, folder or scratch_folder(spark, "audiences"))
     audiences.add(_passing_clicks(Shop(spark, location)))
     return audiences.rolling_reach()
@@ -56,7 +56,8 @@ def ad_count_restatement(spark: SparkSession, location: str) -> DataFrame:
     """Store click counts, delete the users handed in for blacklisting, and restate the totals."""
     shop = Shop(spark, location)
     counts = click_count_table(spark, scratch_folder(spark, "counts"))
-    counts.append(ads.user_click_counts(_passing_clicks(shop)))
+    all_counts = ads.user_click_counts(shop.ad_clicks())
+    counts.append(ads.without_blacklisted(all_counts, shop.blacklist()))
     return restate_counts(counts, shop.table("ad_blacklist_requests"))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.analytics import actions, archive, quality, sessions
+from shoptrail.analytics import actions, archive, categories, quality, sessions
 from shoptrail.analytics.cohorts import profile_filter
 from shoptrail.functions import packed
 from shoptrail.functions.parsing import comma_text
@@ -74,6 +74,12 @@ def encode_packed_records(
     return lines
 
 
+def encode_category_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Export each category's clicks, orders and payments as a packed line."""
+    counts = categories.category_counts(Shop(spark, location).actions())
+    return archive.encode_category_counts(counts)
+
+
 def update_packed_records(
     spark: SparkSession,
     location: str,

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.analytics.categories import top_categories
 from shoptrail.models import (
     anomalies,
     forecast,
@@ -19,6 +20,7 @@ from shoptrail.plans import defaults
 from shoptrail.runtime import scratch_folder
 from shoptrail.shop import Shop
 from shoptrail.sources.tables import open_table
+from shoptrail.tasks import Task
 
 
 def session_purchase_model(
@@ -91,3 +93,12 @@ def product_communities(spark: SparkSession, location: str) -> DataFrame:
 def session_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
     """Score how unusual each session's length, pace and mix of actions are."""
     return anomalies.score_sessions(Shop(spark, location).actions())
+
+
+def top_categories_without_robots(
+    spark: SparkSession, location: str, task_json: str = defaults.AGE_TASK
+) -> DataFrame:
+    """Find a cohort's ten top categories after leaving out the anomalous sessions."""
+    shop, task = Shop(spark, location), Task.from_json(task_json)
+    ordinary = anomalies.without_anomalies(shop.actions(task.start_date, task.end_date))
+    return top_categories(ordinary, shop.profiles(), task)

@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.sources.files import Folder
@@ -39,6 +42,8 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+T = TypeVar("T")
+
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -60,6 +65,16 @@ def build_session(
     return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
+def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark jobs side by side, and return their results once all have ended."""
+    with ThreadPoolExecutor() as pool:
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
+    return [future.result() for future in futures]
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the JVM that holds the session."""
     master = spark.sparkContext.master

@@ -1,6 +1,5 @@
 """Small-file access to any file system that Spark can reach, such as HDFS or an object store."""
 
-import fnmatch
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,13 +23,13 @@ class Folder:
         self._system.mkdirs(self._at())
         self._system.deleteOnExit(self._at())
 
-    def names(self, pattern: str) -> list[str]:
-        """The last path parts of the entries that match a glob pattern, sorted."""
-        parent, _, name = pattern.rpartition("/")
-        if not self._system.exists(self._at(parent)):
+    def names(self, subfolder: str, prefix: str = "") -> list[str]:
+        """The sorted names in a subfolder that start with `prefix`; none if it is missing."""
+        if not self._system.exists(self._at(subfolder)):
             return []
-        found = (entry.getPath().getName() for entry in self._system.listStatus(self._at(parent)))
-        return sorted(fnmatch.filter(found, name))
+        entries = self._system.listStatus(self._at(subfolder))
+        found = [entry.getPath().getName() for entry in entries]
+        return sorted(name for name in found if name.startswith(prefix))
 
     def read_text(self, name: str) -> str:
         """The whole content of a small text file."""

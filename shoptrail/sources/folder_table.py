@@ -51,13 +51,13 @@ class FolderTable:
         self.schema = schema
         self.day = day
         self._folder = Folder(spark, path)
-        self._own_pieces: set[str] = set()
         self._own_commits: list[str] = []
-        self._replaced: dict[str, float] = {}
+        # The subfolders that this object wrote, with the time each was last part of the table.
+        self._own_writes: dict[str, float] = {}
 
     def create(self) -> "FolderTable":
         """Make the table, empty, unless it exists."""
-        if not self._folder.names("_commit-*"):
+        if not self._folder.names("_commits"):
             self._publish(_Commit())
         return self
 
@@ -106,10 +106,10 @@ class FolderTable:
             self._commit(base, combine(rows.unionByName(self._read(touched))), touched, run)
 
     def _latest(self) -> _Commit:
-        names = self._folder.names("_commit-*")
+        names = self._folder.names("_commits")
         if not names:
             raise FileNotFoundError(f"no table at {self._folder.path}")
-        return _Commit(**json.loads(self._folder.read_text(names[-1])))
+        return _Commit(**json.loads(self._folder.read_text(f"_commits/{names[-1]}")))
 
     def _pieces(self, commit: _Commit, days: Iterable[date] | None) -> list[str]:
         if days is None:
@@ -135,36 +135,35 @@ class FolderTable:
             runs=base.runs | ({run.source: run.number} if run else {}),
         )
         self._publish(commit)
-        self._release(replaced)
+        self._release_unused([*base.pieces, *written])
         return commit
 
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"write=w{uuid.uuid4().hex}"
         by = [self.day] if self.day else []
         rows.hint("rebalance", *by).write.partitionBy(*by).parquet(f"{self._folder.path}/{name}")
+        self._own_writes[name] = time.monotonic()
         if self.day:
-            written = [f"{name}/{part}" for part in self._folder.names(f"{name}/{self.day}=*")]
-        else:
-            written = [name]
-        self._own_pieces.update(written)
-        return written
+            return [f"{name}/{part}" for part in self._folder.names(name, f"{self.day}=")]
+        return [name]
 
     def _publish(self, commit: _Commit) -> None:
-        name = f"_commit-{commit.version:012d}.json"
+        name = f"_commits/{commit.version:012d}.json"
         self._folder.publish_text(name, json.dumps(asdict(commit)))
         self._own_commits.append(name)
         if len(self._own_commits) > COMMITS_KEPT:
             self._folder.remove(self._own_commits.pop(0))
 
-    def _release(self, replaced: list[str]) -> None:
-        """Remove replaced subfolders after the grace time, but only those this object wrote."""
+    def _release_unused(self, in_use: list[str]) -> None:
+        """Remove long-replaced subfolders, but only those that this object wrote itself."""
         now = time.monotonic()
-        self._replaced.update(dict.fromkeys(self._own_pieces.intersection(replaced), now))
-        self._own_pieces.difference_update(replaced)
-        for piece, since in list(self._replaced.items()):
-            if now - since > GRACE_SECONDS:
-                self._folder.remove(piece)
-                del self._replaced[piece]
+        live = {piece.partition("/")[0] for piece in in_use}
+        for name, last_used in list(self._own_writes.items()):
+            if name in live:
+                self._own_writes[name] = now
+            elif now - last_used > GRACE_SECONDS:
+                self._folder.remove(name)
+                del self._own_writes[name]
 
     def _join_small_pieces(self, commit: _Commit) -> None:
         alike: dict[tuple[str, int], list[str]] = {}

@@ -7,7 +7,7 @@ from shoptrail import schemas
 from shoptrail.analytics import categories
 from shoptrail.analytics.actions import KINDS, rejected_actions, valid_actions
 from shoptrail.analytics.sessions import session_counters, summarize_sessions
-from shoptrail.runtime import materialize
+from shoptrail.runtime import in_parallel, materialize
 from shoptrail.sources.folder_table import Run
 from shoptrail.streaming.job import StreamJob, add_counts
 from shoptrail.warehouse.sessions import SummaryTable
@@ -22,8 +22,13 @@ class ActionIngest(StreamJob):
         self.quarantine = self.table("quarantine", schemas.RAW_ACTIONS)
 
     def process(self, batch: DataFrame, run: Run) -> None:
-        self.actions.append(valid_actions(batch), run)
-        self.quarantine.append(rejected_actions(batch), run)
+        in_parallel(
+            self.spark,
+            [
+                lambda: self.actions.append(valid_actions(batch), run),
+                lambda: self.quarantine.append(rejected_actions(batch), run),
+            ],
+        )
 
     def result(self) -> DataFrame:
         """Per stored date: its actions, its sessions and its actions of each kind."""

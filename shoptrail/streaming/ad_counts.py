@@ -21,7 +21,7 @@ class UserClickCounts(FilteredClickJob):
         self.counts = click_count_table(spark, f"{self.folder}/counts")
 
     def process(self, batch: DataFrame, run: Run) -> None:
-        counts = ads.user_click_counts(self.passing(batch))
+        counts = self.passing(ads.user_click_counts(batch))
         add_counts(self.counts, counts, ["click_date", "user_id", "ad_id"], run)
 
     def result(self) -> DataFrame:

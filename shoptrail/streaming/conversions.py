@@ -1,6 +1,6 @@
 """Match the ad-click stream with the action stream."""
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ from shoptrail.sources.folder_table import Run
 from shoptrail.streaming.job import StreamJob
 
 
+def _with_adjacent(days: list[date]) -> list[date]:
+    numbers = {day.toordinal() + shift for day in days for shift in (-1, 0, 1)}
+    return [date.fromordinal(n) for n in numbers if 1 <= n <= date.max.toordinal()]
+
+
 class AdConversions(StreamJob):
     """Find the ad clicks after which the same user orders within `seconds`, each once.
 
@@ -47,7 +52,7 @@ class AdConversions(StreamJob):
     def process(self, batch: DataFrame, run: Run) -> None:
         arrived = materialize(batch)
         self.events.append(arrived, run)
-        days = {day + timedelta(shift) for day in self.events.days_of(arrived) for shift in (-1, 0, 1)}
+        days = _with_adjacent(self.events.days_of(arrived))
         nearby = self.events.read(days)
         found = self._matches(arrived, nearby).union(self._matches(nearby, arrived)).distinct()
         self.conversions.append(

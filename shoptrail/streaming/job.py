@@ -30,8 +30,6 @@ def triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWrite
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables in `folder`, on shared storage."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = str(folder)
@@ -57,8 +55,7 @@ class StreamJob(ABC):
         """Start the job, or resume it from its checkpoint."""
         writer = (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._on_batch)
         )
         return triggered(writer, interval).start()

@@ -1,6 +1,7 @@
 """Append deliveries of actions, users and products to the warehouse's catalog tables."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from shoptrail import schemas
 from shoptrail.analytics.actions import rejected_actions, valid_actions
 from shoptrail.functions.parsing import parse_date
 from shoptrail.operators.joins import union_all
+from shoptrail.runtime import configure, in_parallel
 from shoptrail.shop import ACTION_LOG
 from shoptrail.sources.tables import CatalogTable
 
@@ -27,6 +29,8 @@ class Warehouse:
         def table(name: str, schema: str, day: str | None = None) -> CatalogTable:
             return CatalogTable(spark, f"{database}.{name}", schema, day)
 
+        self.spark = configure(spark)
+        self.database = database
         self.tables = {
             ACTION_LOG: table(ACTION_LOG, schemas.TYPED_ACTIONS, "action_date"),
             "user_info": table("user_info", schemas.USERS),
@@ -43,16 +47,15 @@ class Warehouse:
         unknown = sorted(set(delivery) - set(self.tables))
         if unknown:
             raise ValueError(f"the warehouse has no table named {', '.join(unknown)}")
-        checked = {
-            name: schemas.conform(rows, schemas.INPUT_TABLES[name])
-            for name, rows in delivery.items()
-        }
-        for name, rows in checked.items():
+        writes = []
+        for name, delivered in delivery.items():
+            rows = schemas.conform(delivered, schemas.INPUT_TABLES[name])
             if name == ACTION_LOG:
-                self.tables[name].append(valid_actions(rows))
-                self.quarantine.append(rejected_actions(rows))
-            else:
-                self.tables[name].append(rows)
+                writes.append(partial(self.quarantine.append, rejected_actions(rows)))
+                rows = valid_actions(rows)
+            writes.append(partial(self.tables[name].append, rows))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        in_parallel(self.spark, writes)
 
     def row_counts(self) -> DataFrame:
         """Stored and rejected rows per table and load date, counted from the tables themselves."""

@@ -1,13 +1,15 @@
 """Compare Spark results with DuckDB's over the same files."""
 
 import math
+from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shoptrail.plans.sql import with_shared_views
+from shoptrail.plans.sql import statement, with_shared_views
 from shoptrail.schemas import INPUT_TABLES
 
 
@@ -58,6 +60,12 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert got == wanted or all(map(_same, got, wanted)), f"{got} instead of {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, location: Path | str, statement: str) -> None:
-    """The result equals that of a self-contained statement over the tables at `location`."""
-    assert_same_rows(result.toArrow(), connect(location).sql(statement).to_arrow_table())
+def assert_matches_statement(rows: DataFrame | pa.Table, location: str, plan: str) -> None:
+    """The rows are those of a plan's SQL statement over the tables at `location`."""
+    actual = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    assert_same_rows(actual, connect(location).sql(statement(plan)).to_arrow_table())
+
+
+def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
+    """Rows as a multiset, for comparing without regard to order."""
+    return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))

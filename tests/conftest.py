@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from shoptrail import build_session
+from tests.shops import write_odd_shop
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +34,24 @@ def spark(tmp_path_factory):
 def data_dir() -> Path:
     """The folder that holds the sample shops sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def odd_shop(tmp_path_factory) -> str:
+    """The location of a small shop full of awkward rows."""
+    return write_odd_shop(tmp_path_factory.mktemp("odd"))
