@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.analytics.actions import IS_PAYMENT
 from shoptrail.functions.parsing import is_ad_payload
 from shoptrail.functions.times import time_slice
-from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.joins import filter_by_key, lookup_join
 from shoptrail.operators.sequences import as_of_join
 from shoptrail.runtime import materialize
 
@@ -54,8 +54,7 @@ def listed_users(blacklist: DataFrame) -> DataFrame:
 
 def without_blacklisted(rows: DataFrame, blacklist: DataFrame) -> DataFrame:
     """The rows of users who are not on the blacklist."""
-    kept = lookup_join(rows, listed_users(blacklist), "user_id", "left_anti")
-    return kept.select(*rows.columns)
+    return filter_by_key(rows, blacklist.selectExpr("userid AS user_id"), keep=False)
 
 
 def flag_blacklisted(users: DataFrame, blacklist: DataFrame) -> DataFrame:

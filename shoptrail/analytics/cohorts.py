@@ -20,7 +20,8 @@ from shoptrail.analytics.sessions import (
     summarize_sessions,
     with_profiles,
 )
-from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.joins import filter_by_key, lookup_join
+from shoptrail.runtime import materialize
 from shoptrail.tasks import Task
 
 
@@ -66,17 +67,26 @@ def _passes(task: Task, tests: Mapping[str, Column]) -> Column:
     return reduce(and_, map(F.col, tests), profile_filter(task))
 
 
+def _tested_sessions(actions: DataFrame, task: Task) -> DataFrame:
+    return summarize_sessions(in_date_range(actions, task), *_any_of_each(_action_tests(task)))
+
+
+def _in_cohort(tested: DataFrame, profiles: DataFrame, task: Task) -> DataFrame:
+    tests = _action_tests(task)
+    return with_profiles(tested, profiles).where(_passes(task, tests)).drop(*tests)
+
+
 def cohort_sessions(actions: DataFrame, profiles: DataFrame, task: Task) -> DataFrame:
     """The cohort's session summaries, with their users' attributes."""
-    tests = _action_tests(task)
-    sessions = summarize_sessions(in_date_range(actions, task), *_any_of_each(tests))
-    return with_profiles(sessions, profiles).where(_passes(task, tests)).drop(*tests)
+    return _in_cohort(_tested_sessions(actions, task), profiles, task)
 
 
 def cohort_actions(actions: DataFrame, profiles: DataFrame, task: Task) -> DataFrame:
     """All in-range actions of the cohort's sessions, not only those that matched a filter."""
-    selected = cohort_sessions(actions, profiles, task).select("session_id")
-    return lookup_join(in_date_range(actions, task), selected, "session_id", "left_semi")
+    sessions = materialize(_tested_sessions(actions, task))
+    selected = materialize(_in_cohort(sessions, profiles, task).select("session_id"))
+    sizes = sessions.select("session_id", "step_length")
+    return filter_by_key(in_date_range(actions, task), selected, sizes=sizes)
 
 
 def session_category_counts(
@@ -101,9 +111,8 @@ def session_category_counts(
 
 def cohort_category_counts(actions: DataFrame, profiles: DataFrame, task: Task) -> DataFrame:
     """`session_category_counts` of the cohort's sessions."""
-    tests = _action_tests(task)
-    counts = session_category_counts(in_date_range(actions, task), tests)
-    return with_profiles(counts, profiles).where(_passes(task, tests)).drop(*tests)
+    counts = session_category_counts(in_date_range(actions, task), _action_tests(task))
+    return _in_cohort(counts, profiles, task)
 
 
 def date_span(tasks: Mapping[str, Task]) -> tuple[date, date]:

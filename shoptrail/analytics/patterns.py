@@ -7,8 +7,8 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.analytics.actions import IS_PAYMENT
 from shoptrail.analytics.products import product_clicks
+from shoptrail.analytics.sessions import has_payment
 from shoptrail.functions.parsing import comma_text
 from shoptrail.functions.times import time_slice
 from shoptrail.operators.graphs import pagerank
@@ -169,14 +169,13 @@ def frequent_paths_to_payment(
     Pages seen in the same second never follow each other. Each hour of a lead-up is thinned
     before the hours are joined, so a session of any length becomes a short sequence.
     """
-    payers = materialize(
-        actions.where(IS_PAYMENT).groupBy("session_id").agg(F.min("action_time").alias("paid_at"))
-    )
+    visits = materialize(actions.groupBy("session_id", "action_time", "page_id").agg(has_payment()))
+    payers = visits.where("paid").groupBy("session_id").agg(F.min("action_time").alias("paid_at"))
     seconds = (
-        lookup_join(actions.where("page_id IS NOT NULL"), payers, "session_id")
+        lookup_join(visits.where("page_id IS NOT NULL"), payers, "session_id")
         .where("action_time < paid_at")
         .groupBy("session_id", "action_time")
-        .agg(F.collect_set("page_id").alias("pages"))
+        .agg(F.collect_list("page_id").alias("pages"))
     )
     in_hour = "sort_array(collect_list(struct(action_time, pages))).pages"
     in_session = "flatten(sort_array(collect_list(struct(hour, steps))).steps)"

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shoptrail.analytics.actions import has_session, has_sound_lists, mentions
 from shoptrail.analytics.ads import parse_clicks
 from shoptrail.functions.parsing import parse_date, parse_time
-from shoptrail.operators.joins import lookup_join, union_all
 from shoptrail.operators.sequences import lower_median
 from shoptrail.runtime import materialize
 
@@ -46,26 +45,28 @@ def action_log_quality(raw: DataFrame) -> DataFrame:
 
 def unknown_ids(actions: DataFrame, user_loads: DataFrame, product_loads: DataFrame) -> DataFrame:
     """Users and products that the log mentions but no load holds, which joins would drop."""
-
-    def strangers(kind: str, rows: DataFrame, records: DataFrame) -> DataFrame:
-        key = f"{kind}_id"
-        named = rows.where(F.isnotnull(key)).select(key, "session_id", "action_time")
-        return lookup_join(named, records.select(key).distinct(), key, "left_anti").selectExpr(
-            f"'{kind}' AS kind", f"{key} AS unknown_id", "session_id", "action_time"
+    # An action's user is counted on its click row, which every action has when all are kept.
+    own_user = "if(kind IN ('order', 'pay'), NULL, user_id)"
+    mentioned = (
+        mentions(actions, "product", keep_all_actions=True)
+        .selectExpr(
+            f"stack(2, 'user', {own_user}, 'product', product_id) AS (kind, unknown_id)",
+            "session_id",
+            "action_time",
+        )
+        .where("unknown_id IS NOT NULL")
+        .groupBy("kind", "unknown_id")
+        .agg(
+            F.count("*").alias("mentions"),
+            F.count_distinct("session_id").alias("sessions"),
+            F.min("action_time").alias("first_seen"),
+            F.max("action_time").alias("last_seen"),
         )
-
-    found = union_all(
-        [
-            strangers("user", actions, user_loads),
-            strangers("product", mentions(actions, "product"), product_loads),
-        ]
     )
-    return found.groupBy("kind", "unknown_id").agg(
-        F.count("*").alias("mentions"),
-        F.count_distinct("session_id").alias("sessions"),
-        F.min("action_time").alias("first_seen"),
-        F.max("action_time").alias("last_seen"),
+    loaded = user_loads.selectExpr("'user' AS kind", "user_id AS unknown_id").union(
+        product_loads.selectExpr("'product'", "product_id")
     )
+    return mentioned.join(loaded.distinct(), ["kind", "unknown_id"], "left_anti")
 
 
 def ad_delivery_health(messages: DataFrame, late_ms: int = 60_000) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics.actions import IS_CLICK, IS_ORDER, IS_PAYMENT, IS_SEARCH
 from shoptrail.analytics.sessions import summarize_sessions
-from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.joins import filter_by_key
 from shoptrail.runtime import materialize
 
 DEFAULT_THRESHOLD = 3.5
@@ -65,5 +65,7 @@ def score_sessions(actions: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
 
 def without_anomalies(actions: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The actions of the sessions that are not anomalous, for any report to start from."""
-    anomalous = score_sessions(actions, threshold).where("is_anomalous").select("session_id")
-    return lookup_join(actions, anomalous, "session_id", "left_anti")
+    scores = score_sessions(actions, threshold)
+    anomalous = scores.where("is_anomalous").select("session_id")
+    sizes = scores.select("session_id", "step_length")
+    return filter_by_key(actions, anomalous, keep=False, sizes=sizes)

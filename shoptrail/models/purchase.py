@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.actions import IS_CLICK, IS_ORDER, IS_PAYMENT, IS_SEARCH
-from shoptrail.analytics.sessions import has_payment, summarize_sessions
 from shoptrail.operators.joins import lookup_join
 from shoptrail.runtime import materialize
 
@@ -25,20 +24,26 @@ def openings(actions: DataFrame) -> DataFrame:
     Sessions that pay within the opening leave nothing to predict and are dropped. The user is the
     one known in the opening, since a later login would give away that the session went on.
     """
-    outcomes = summarize_sessions(actions, has_payment()).select("session_id", "start_time", "paid")
+    kinds = {"searches": IS_SEARCH, "clicks": IS_CLICK, "orders": IS_ORDER, "payments": IS_PAYMENT}
+    visits = materialize(
+        actions.groupBy("session_id", "action_time", "page_id").agg(
+            F.expr("min(user_id) AS user_id"),
+            F.expr("count(*) AS steps"),
+            *(F.expr(f"count_if({test}) AS {name}") for name, test in kinds.items()),
+        )
+    )
+    outcomes = visits.groupBy("session_id").agg(
+        F.expr("min(action_time) AS start_time"), F.expr("sum(payments) > 0 AS paid")
+    )
     return (
-        lookup_join(actions, outcomes, "session_id")
+        lookup_join(visits, outcomes, "session_id")
         .withColumn("elapsed", F.expr("unix_seconds(action_time) - unix_seconds(start_time)"))
         .where(f"elapsed < {OPENING_SECONDS}")
         .groupBy("session_id", "start_time", "paid")
         .agg(
+            *(F.expr(f"sum({name}) AS {name}") for name in ("steps", *kinds)),
             F.expr("min(user_id) AS user_id"),
-            F.expr("count(*) AS steps"),
             F.expr("max(elapsed) AS seconds"),
-            F.expr(f"count_if({IS_SEARCH}) AS searches"),
-            F.expr(f"count_if({IS_CLICK}) AS clicks"),
-            F.expr(f"count_if({IS_ORDER}) AS orders"),
-            F.expr(f"count_if({IS_PAYMENT}) AS payments"),
             F.expr("collect_set(concat('page ', page_id)) AS pages"),
             F.expr("min(struct(elapsed, page_id)).page_id AS first_page"),
             F.expr("max(struct(elapsed, page_id)).page_id AS last_page"),

@@ -4,6 +4,11 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_KEYS = 1_000_000
+# With this many keys spread out, no other key can hold more than that fraction of the rows.
+HEAVIEST_KEYS = 10_000
 
 
 def lookup_join(
@@ -15,10 +20,46 @@ def lookup_join(
     the partition of a hot key among tasks, but only if both sides come straight from a shuffle.
     A lookup that was just aggregated by the join key would skip that shuffle and leave the hot
     key in one task, so it is rebalanced first.
+
+    The split goes by compressed size and overlooks a flood of identical rows. Aggregate copies
+    away before joining, or use `filter_by_key`.
     """
     return facts.join(lookup.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def filter_by_key(
+    rows: DataFrame, keys: DataFrame, keep: bool = True, sizes: DataFrame | None = None
+) -> DataFrame:
+    """The rows whose key is in the one-column table `keys`; with `keep` false, all the others.
+
+    Keys that are counted to be few are broadcast. Otherwise only the verdicts of the heaviest keys
+    are, and their rows cross the shuffle in a lane per input partition instead of by key. `sizes`,
+    the key and its number of rows, saves a pass over `rows` if the caller has it already.
+    """
+    (key,) = keys.columns
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        how = "left_semi" if keep else "left_anti"
+        return rows.join(F.broadcast(keys), key, how).selectExpr(*rows.columns)
+
+    sizes = rows.groupBy(key).count() if sizes is None else sizes.toDF(key, "count")
+    # The lane is an aggregate because the optimizer would take a plain 0 out of the join key.
+    listed = keys.groupBy(key).agg(F.expr("min(0) AS _lane"), F.expr("true AS _listed"))
+    heaviest = (
+        sizes.orderBy(F.desc("count"), key)
+        .limit(HEAVIEST_KEYS)
+        .join(listed, key, "left")
+        .selectExpr(key, "_listed IS NOT NULL AS _verdict")
+    )
+    return (
+        rows.join(F.broadcast(heaviest), key, "left")
+        .where(f"_verdict IS NULL OR _verdict = {keep}")
+        .withColumn("_lane", F.expr("if(_verdict IS NULL, 0, spark_partition_id() + 1)"))
+        .join(listed, [key, "_lane"], "left")
+        .where(f"coalesce(_verdict, _listed, false) = {keep}")
+        .selectExpr(*rows.columns)
+    )
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same columns."""
     return reduce(lambda left, right: left.unionByName(right), parts)

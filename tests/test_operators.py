@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators import graphs, ranking, sequences
+from shoptrail.operators import graphs, joins, ranking, sequences
 from shoptrail.operators.markov import absorption_chances
 from shoptrail.operators.overlaps import overlapping_pairs
 from tests.comparison import bag
@@ -49,6 +49,19 @@ def test_running_values_equal_plain_windows(series, width):
     assert bag(sequences.carry_forward(*arguments)) == bag(series.withColumn("result", latest))
 
 
+@pytest.mark.parametrize("keep", [True, False])
+@pytest.mark.parametrize(("broadcast_up_to", "heaviest"), [(10, 1), (0, 1), (0, 2), (0, 10)])
+def test_filtering_by_key_equals_a_plain_join(
+    spark, series, monkeypatch, keep, broadcast_up_to, heaviest
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_up_to)
+    monkeypatch.setattr(joins, "HEAVIEST_KEYS", heaviest)
+    rows = series.union(series).replace("one", None)
+    keys = spark.createDataFrame([("hot",), ("two",), ("two",), ("absent",), (None,)], ["key"])
+    plain = rows.join(keys, "key", "left_semi" if keep else "left_anti")
+    assert bag(joins.filter_by_key(rows, keys, keep)) == bag(plain)
+
+
 def test_as_of_join_takes_the_latest_row_at_or_before(spark):
     def at(minutes):
         return datetime(2025, 3, 5) + timedelta(minutes=minutes)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail import Shop, Task
 from shoptrail.analytics import categories
-from shoptrail.operators.joins import lookup_join
+from shoptrail.operators import joins
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.plans import catalog, cohorts, defaults, logs, sessions
 
@@ -51,11 +51,27 @@ def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, settings, expl
     )
     facts = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "rand(0) AS x")
     lookup = spark.range(3000).selectExpr("id % 1000 AS key").groupBy("key").count()
-    totals = lookup_join(facts, lookup, "key", how).groupBy("key").sum()
+    totals = joins.lookup_join(facts, lookup, "key", how).groupBy("key").sum()
     totals.collect()
     assert "skew=true" in explained(totals, "simple")
 
 
+def test_a_flood_of_identical_rows_stays_spread_out_in_a_key_filter(spark, settings, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "16",
+        }
+    )
+    rows = spark.range(0, 90_000, 1, 32).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    kept = joins.filter_by_key(rows, spark.range(90_000).toDF("key"))
+    per_task = [n for _, n in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 90_000
+    assert max(per_task) < 2 * 90_000 / 16
+
+
 @pytest.mark.parametrize(
     "plan",
     [
