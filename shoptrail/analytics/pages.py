@@ -91,7 +91,9 @@ def flow_funnels(
     actions: DataFrame, cohorts: DataFrame, flows: Mapping[str, Sequence[int]]
 ) -> DataFrame:
     """Per task, the cohort sessions that reach each step of its flow, detours allowed."""
-    targets = literal_rows(actions.sparkSession, flows.items(), "task_id STRING, flow ARRAY<BIGINT>")
+    spark = actions.sparkSession
+    # One row per task of a batch, so it is broadcast.
+    targets = literal_rows(spark, flows.items(), "task_id STRING, flow ARRAY<BIGINT>")
     on_flow = (
         within_cohorts(_visits(actions, "action_date"), cohorts)
         .join(F.broadcast(targets), "task_id")

@@ -78,10 +78,13 @@ def similar_users(
         .agg(F.count("*").alias("groups"))
         .where(F.col("groups") >= min_products)
     )
-    must_share = max(1, min(3, math.ceil(Fraction(str(min_similarity)) * min_products)))
+    # Sets of sizes m and n that reach similarity t share at least (m + n) * t / (1 + t) products.
+    share, whole = Fraction(str(min_similarity)).as_integer_ratio()
+    smallest_partner = f"greatest({min_products:d}, ceil({min_similarity} * groups))"
+    least_shared = f"ceil((groups + {smallest_partner}) * {share} / {share + whole})"
+    must_share = max(1, min(3, math.ceil(2 * min_products * share / (share + whole))))
     rarest = _rarest_products(
-        lookup_join(clicked, sizes, "member"),
-        F.expr(f"groups - ceil({min_similarity} * groups) + {must_share}"),
+        lookup_join(clicked, sizes, "member"), F.expr(f"groups - {least_shared} + {must_share}")
     )
     candidates = with_group_counts(
         overlapping_pairs(rarest.withColumn("weight", F.lit(1)), must_share).select(*PAIR), sizes
@@ -103,9 +106,12 @@ def similar_users(
 def _rarest_products(clicked: DataFrame, wanted: Column) -> DataFrame:
     """Each member's `wanted` least popular products, and any that tie with the last of them.
 
-    The window runs over a member's distinct popularities, which stay few even for a robot.
+    The window runs over a member's distinct popularities, which stay few even for a robot. A
+    small hash breaks most ties between equally popular products.
     """
-    popularity = clicked.groupBy("group_key").agg(F.count("*").alias("popularity"))
+    popularity = clicked.groupBy("group_key").agg(
+        F.expr("count(*) * 64 + pmod(hash(group_key), 64) AS popularity")
+    )
     rated = materialize(lookup_join(clicked, popularity, "group_key"))
     rarer = F.expr("sum(count) OVER (PARTITION BY member ORDER BY popularity) - count")
     limits = (

@@ -42,7 +42,8 @@ def activity_profiles(actions: DataFrame) -> DataFrame:
     """Each user's activity and favourite category, with a rank and decile by items paid for."""
     parts = materialize(
         signed_in(actions)
-        .groupBy("user_id", "session_id", F.to_date("action_time").alias("day"), "click_category_id")
+        .withColumn("day", F.to_date("action_time"))
+        .groupBy("user_id", "session_id", "day", "click_category_id")
         .agg(
             F.count("*").alias("actions"),
             F.max("action_time").alias("last_seen"),

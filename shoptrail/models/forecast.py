@@ -19,8 +19,10 @@ def forecast_clicks(actions: DataFrame, first_day: date, cutoff: date, days: int
     is_past = F.col("event_date") < cutoff
     daily = materialize(daily_clicks(actions, first_day, cutoff + timedelta(days - 1)))
     daily = daily.withColumn("weekday", F.weekday("event_date"))
-    totals = daily.where(is_past).groupBy("event_date", "weekday").agg(F.sum("click_count").alias("n"))
+    past = daily.where(is_past)
+    totals = past.groupBy("event_date", "weekday").agg(F.sum("click_count").alias("n"))
     mean_total = totals.agg(F.avg("n")).scalar()
+    # Seven rows at most, so it is broadcast below.
     rhythm = totals.groupBy("weekday").agg(F.median("n").alias("usual_total"))
     level = F.avg(F.when(is_past, F.col("click_count"))).over(Window.partitionBy("category_id"))
     factor = F.coalesce(F.col("usual_total") / mean_total, F.lit(1.0))

@@ -15,6 +15,9 @@ from shoptrail.runtime import in_parallel, materialize
 
 YOUNGEST, OLDEST = 1, 100
 
+# The pull of the age model toward the mean, which fades as the number of examples grows.
+_AGE_PRIOR = 1500
+
 
 def segment_users(actions: DataFrame, k: int = 5, starts: int = 3, seed: int = 0) -> DataFrame:
     """Each user's session and action counts, and a `segment` from k-means over them.
@@ -68,12 +71,14 @@ def predict_ages(actions: DataFrame, profiles: DataFrame, hold_out_every: int =
         .join(profiles.selectExpr("user_id", usable), "user_id")
     )
     is_training = F.expr(f"age IS NOT NULL AND user_id % {hold_out_every:d} != 0")
-    if users.where(is_training).isEmpty():
+    examples = users.where(is_training).count()
+    if examples == 0:
         return users.selectExpr("user_id", "age", "double(NULL) AS predicted_age")
 
     counter = CountVectorizer(inputCol="tastes", outputCol="weights").fit(users.where(is_training))
     users = Normalizer(inputCol="weights", outputCol="features").transform(counter.transform(users))
-    model = LinearRegression(labelCol="age", regParam=1.0).fit(users.where(is_training))
+    learner = LinearRegression(labelCol="age", regParam=_AGE_PRIOR / examples)
+    model = learner.fit(users.where(is_training))
     return model.transform(users.where(~is_training)).selectExpr(
         "user_id", "age", f"least(greatest(prediction, {YOUNGEST}), {OLDEST}) AS predicted_age"
     )

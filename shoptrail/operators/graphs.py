@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators.joins import lookup_join, union_all
 from shoptrail.runtime import materialize
 
+_LONGEST_SHORTCUT = 2**24
 _EDGES_PER_SHARD = 100_000
 _SHARD = ["source", "shard"]
 
@@ -67,18 +68,40 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
 
 
 def hops_from(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """`node` and `hops`: the fewest undirected edges to any `node` of `seeds`, where reachable."""
-    steps = both_directions(edges).selectExpr("source AS node", "target")
-    levels = [materialize(seeds.selectExpr("node", "0 AS hops").distinct())]
-    while not levels[-1].isEmpty():
-        reached = (
-            lookup_join(steps, levels[-1], "node", "left_semi")
-            .selectExpr("target AS node", f"{len(levels)} AS hops")
-            .distinct()
+    """`node` and `hops`: the fewest undirected edges to any `node` of `seeds`, where reachable.
+
+    Distances are relaxed until none improves. Along chains, where that would take an iteration per
+    edge, shortcuts of doubling length are added, so a chain of n edges takes about log n.
+    """
+    routes = shortcuts = both_directions(edges.selectExpr("source", "target", "1 AS length"))
+    known = materialize(seeds.selectExpr("node", "0 AS hops").distinct())
+    while True:
+        offers = lookup_join(routes, known.withColumnRenamed("node", "source"), "source")
+        relaxed = materialize(
+            offers.selectExpr("target AS node", "hops + length AS hops", "int(NULL) AS before")
+            .union(known.selectExpr("node", "hops", "hops"))
+            .groupBy("node")
+            .agg(F.min("hops").alias("hops"), F.min("before").alias("before"))
         )
-        # In an undirected graph a step leads back by one level at most.
-        levels.append(materialize(reached.join(union_all(levels[-2:]), "node", "left_anti")))
-    return union_all(levels)
+        known = relaxed.drop("before")
+        if relaxed.where("NOT hops <=> before").isEmpty():
+            return known
+        if not shortcuts.isEmpty():
+            shortcuts = materialize(_bypasses(shortcuts))
+            routes = routes.union(shortcuts)
+
+
+def _bypasses(routes: DataFrame) -> DataFrame:
+    """For each node with exactly two routes, the route between their far ends, both ways."""
+    through = routes.groupBy(F.col("source").alias("middle")).agg(
+        F.min("target").alias("source"),
+        F.max("target").alias("target"),
+        F.sum("length").cast("int").alias("length"),
+        F.count("*").alias("degree"),
+    )
+    # The limit ends the doubling on a cycle, which would otherwise go on without end.
+    useful = f"degree = 2 AND source != target AND length <= {_LONGEST_SHORTCUT}"
+    return both_directions(through.where(useful).drop("middle", "degree"))
 
 
 def communities(edges: DataFrame, iterations: int = 7) -> DataFrame:
@@ -97,7 +120,7 @@ def communities(edges: DataFrame, iterations: int = 7) -> DataFrame:
     )
     (total_degree,) = labels.agg(F.sum("degree")).first()
     for iteration in range(iterations if total_degree else 0):
-        volumes = labels.groupBy(F.col("label").alias("choice")).agg(F.sum("degree").alias("volume"))
+        volumes = labels.groupBy("label").sum("degree").toDF("choice", "volume")
         pulls = (
             lookup_join(links, labels.selectExpr("node AS target", "label AS choice"), "target")
             .groupBy(F.col("source").alias("node"), "choice")

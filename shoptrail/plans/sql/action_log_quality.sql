@@ -7,7 +7,8 @@ WITH flagged AS (
             THEN try_strptime(action_time, '%Y-%m-%d %H:%M:%S') END AS happened_at,
         len(list_filter(
             string_split(concat_ws(
-                ',', order_category_ids, order_product_ids, pay_category_ids, pay_product_ids), ','),
+                ',', order_category_ids, order_product_ids, pay_category_ids, pay_product_ids
+            ), ','),
             lambda item: item <> ''
                 AND (NOT regexp_full_match(item, '\d+') OR try_cast(item AS BIGINT) IS NULL)
         )) > 0 AS bad_list

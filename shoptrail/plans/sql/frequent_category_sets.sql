@@ -9,7 +9,8 @@ WITH RECURSIVE items AS (
     SELECT session_id, list_append(ids, category_id)
     FROM held JOIN items USING (session_id)
     WHERE len(ids) < 4 AND category_id > coalesce(ids[-1], -1)
-    QUALIFY count(*) OVER (PARTITION BY ids, category_id) >= (SELECT greatest(5, n / 500) FROM total)
+    QUALIFY count(*) OVER (PARTITION BY ids, category_id)
+        >= (SELECT greatest(5, n / 500) FROM total)
 )
 SELECT array_to_string(ids, ',') AS category_ids, len(ids)::INT AS set_size, count(*) AS baskets,
     count(*) / (SELECT n FROM total) AS support

@@ -4,7 +4,8 @@ WITH RECURSIVE logins AS (
     SELECT DISTINCT a.user_id AS source, b.user_id AS target
     FROM logins a JOIN logins b USING (session_id)
 ), reached AS (
-    SELECT source AS user_id, source AS origin FROM links GROUP BY source HAVING source = min(target)
+    SELECT source AS user_id, source AS origin FROM links
+    GROUP BY source HAVING source = min(target)
     UNION
     SELECT target, origin FROM reached JOIN links ON source = user_id
 )

@@ -40,23 +40,32 @@ INPUT_TABLES = {
     "analysis_tasks": "task_id STRING, task_param STRING",
 }
 
+# Types that convert to a declared one without loss. A time without a zone is taken as UTC.
+_ALSO_ACCEPTED = {
+    "bigint": ("int", "smallint", "tinyint"),
+    "int": ("smallint", "tinyint"),
+    "timestamp": ("timestamp_ntz",),
+}
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it under another type."""
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
-    """Select the declared columns in order, refusing rows that lack one or type it otherwise."""
+    """The declared columns in order, refusing rows that lack one or would lose by converting."""
     declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     found = dict(rows.dtypes)
     problems = [
         f"{name} should be {kind} but is {found.get(name, 'missing')}"
         for name, kind in declared.items()
-        if found.get(name) != kind
+        if found.get(name) not in (kind, *_ALSO_ACCEPTED.get(kind, ()))
     ]
     if problems:
         raise SchemaMismatch("; ".join(problems))
-    return rows.selectExpr(*declared)
+    if rows.dtypes == list(declared.items()):
+        return rows
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) {name}" for name, kind in declared.items()))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

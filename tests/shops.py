@@ -91,7 +91,8 @@ def _with_copies(rng: random.Random, rows: list[dict]) -> list[dict]:
 def _moment(rng: random.Random) -> datetime:
     """A time at or next to the edge of a half hour, often of a day or a week."""
     day = rng.choice([-70, 0, 1, 2, 7, 8, 9, 9, 10, 14, 20, 21, 22, 26, 27, 28])
-    return START + timedelta(day, rng.choice([0, 0, 1800, 3600, 43200]) + rng.choice([-2, -1, 0, 1]))
+    edge = rng.choice([0, 0, 1800, 3600, 43200])
+    return START + timedelta(day, edge + rng.choice([-2, -1, 0, 1]))
 
 
 def _id_list(rng: random.Random, ids: list[int]) -> str:

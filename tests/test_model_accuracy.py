@@ -149,7 +149,8 @@ def test_similar_products_mostly_share_a_category(spark, location):
         ask(
             location,
             """SELECT click_product_id, mode(click_category_id) FROM valid_actions
-            WHERE click_product_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT session_id) >= 10""",
+            WHERE click_product_id IS NOT NULL
+            GROUP BY 1 HAVING count(DISTINCT session_id) >= 10""",
         )
     )
     assert_ranked_lists(rows, "product_id", "similar_product_id")
@@ -252,7 +253,8 @@ def test_session_quantiles_stand_near_their_place(spark, location):
     lengths = {}
     for day, seconds, steps in ask(
         location,
-        "SELECT start_time::DATE, list(visit_length), list(step_length) FROM all_sessions GROUP BY 1",
+        """SELECT start_time::DATE, list(visit_length), list(step_length)
+        FROM all_sessions GROUP BY 1""",
     ):
         lengths[day, "visit_length"], lengths[day, "step_length"] = sorted(seconds), sorted(steps)
     assert {(row.start_date, row.metric) for row in rows} == set(lengths)

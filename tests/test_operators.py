@@ -121,7 +121,7 @@ def test_overlapping_pairs_equal_all_pairs(spark, min_shared, small):
         [(m, key, weight) for key, (members, weight) in enumerate(groups) for m in members],
         "member BIGINT, group_key BIGINT, weight BIGINT",
     )
-    expected = [(*pair, sum(weights)) for pair, weights in met.items() if len(weights) >= min_shared]
+    expected = [(*pair, sum(shared)) for pair, shared in met.items() if len(shared) >= min_shared]
     assert bag(overlapping_pairs(memberships, min_shared, small)) == bag(expected)
 
 
@@ -155,6 +155,14 @@ def test_hops_take_the_shortest_way_to_any_seed(spark):
     assert bag(graphs.hops_from(edges, seeds)) == bag(hops.items())
 
 
+def test_hops_along_a_long_chain_and_around_a_long_cycle(spark):
+    chain, cycle = range(700), range(1000, 1301)
+    edges = edge_table(spark, [*pairwise(chain), *pairwise([*cycle, 1000])])
+    seeds = spark.createDataFrame([(0,), (1000,)], "node BIGINT")
+    expected = [(n, n) for n in chain] + [(n, min(n - 1000, 1301 - n)) for n in cycle]
+    assert bag(graphs.hops_from(edges, seeds)) == bag(expected)
+
+
 def test_communities_separate_cliques_that_a_bridge_joins(spark):
     pairs = [*combinations(range(8), 2), *combinations(range(10, 18), 2), (0, 10)]
     found = graphs.communities(edge_table(spark, pairs).withColumn("weight", F.lit(1)))

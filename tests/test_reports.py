@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import datetime
 from fractions import Fraction
 from itertools import combinations, product
 
@@ -108,7 +108,8 @@ def hours_with(spark, sizes: dict[tuple[int, int], int]):
 )
 def test_each_hour_yields_exactly_its_quota(spark, sizes, budget, quotas):
     drawn = sampling.draw_sessions(hours_with(spark, sizes), budget).distinct()
-    assert [n for _, n in drawn.groupBy("start_time").count().sort("start_time").collect()] == quotas
+    per_hour = drawn.groupBy("start_time").count().sort("start_time")
+    assert [n for _, n in per_hour.collect()] == quotas
 
 
 def test_a_draw_depends_on_the_seed_alone_and_favours_nobody(spark):
@@ -207,6 +208,24 @@ def test_thinning_a_long_lead_up_keeps_exactly_its_patterns(spark, tmp_path, see
     assert {row.pattern_pages for row in found.collect()} == shown
 
 
+@pytest.mark.parametrize(("similarity", "min_products"), [(0.5, 5), (0.3, 1), (0.8, 2), (1, 3)])
+def test_similar_users_miss_no_pair_at_any_threshold(spark, similarity, min_products):
+    rng = random.Random(min_products)
+    tastes = [1 / (1 + product) for product in range(40)]
+    sets = [set(rng.choices(range(40), tastes, k=rng.choice([2, 5, 9, 30]))) for _ in range(150)]
+    sets += [*sets[:9], set(range(40))]
+    clicks = spark.createDataFrame(
+        [(owner, product) for owner, products in enumerate(sets) for product in products],
+        "user_id BIGINT, click_product_id BIGINT",
+    )
+    expected = [
+        (a, b, len(x & y), len(x & y) / len(x | y))
+        for (a, x), (b, y) in combinations(enumerate(sets), 2)
+        if min(len(x), len(y)) >= min_products and len(x & y) / len(x | y) >= similarity
+    ]
+    assert bag(patterns.similar_users(clicks, similarity, min_products)) == bag(expected)
+
+
 @pytest.mark.parametrize("delimiter", ["|", ".", "\\", "*|", "；", "\t"])
 def test_a_field_is_rewritten_under_any_delimiter(spark, delimiter):
     line = delimiter.join(["a=1", "", "b", "b=2", ""])

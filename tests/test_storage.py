@@ -1,4 +1,4 @@
-"""Stored tables: round trips, repeated runs and failures part-way."""
+"""Stored tables: reading back, repeated runs and failures part-way."""
 
 from datetime import date, datetime
 from pathlib import Path
@@ -167,6 +167,15 @@ def test_a_delivery_that_does_not_fit_is_refused_whole(spark, odd_shop):
     assert not spark.catalog.tableExists(f"{database}.user_visit_action")
 
 
+def test_narrower_types_are_widened_but_wider_ones_refused(spark):
+    rows = spark.sql("SELECT TIMESTAMP_NTZ '2025-03-05 01:02:03' AS at, 1 AS id, 'x' AS extra")
+    widened = schemas.conform(rows, "id BIGINT, at TIMESTAMP")
+    assert widened.dtypes == [("id", "bigint"), ("at", "timestamp")]
+    assert bag(widened) == bag([(1, datetime(2025, 3, 5, 1, 2, 3))])
+    with pytest.raises(schemas.SchemaMismatch, match="id should be int"):
+        schemas.conform(widened, "id INT")
+
+
 def test_the_warehouse_types_partitions_and_quarantines(spark, odd_shop):
     shop, database = Shop(spark, odd_shop), scratch_catalog(spark)
     warehouse = Warehouse(spark, database)
@@ -238,7 +247,8 @@ def test_restating_again_changes_nothing(spark, tmp_path):
     rows = [(MONDAY, 1, 9, 5), (MONDAY, 2, 9, 3), (TUESDAY, 1, 9, 4)]
     counts.append(spark.createDataFrame(rows, counts.schema))
     removed = spark.createDataFrame([(1,), (1,), (None,)], schemas.BLACKLIST)
-    assert bag(restate_counts(counts, removed)) == bag([(MONDAY, 9, 8, 3, 1), (TUESDAY, 9, 4, 0, 1)])
+    restated = [(MONDAY, 9, 8, 3, 1), (TUESDAY, 9, 4, 0, 1)]
+    assert bag(restate_counts(counts, removed)) == bag(restated)
     assert bag(restate_counts(counts, removed)) == bag([(MONDAY, 9, 3, 3, 0)])
 
 
