@@ -60,6 +60,16 @@ def filter_by_key(
     )
 
 
+def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose key no `stored` row has. `rows` is read twice.
+
+    An anti join cannot broadcast its left side, so it would shuffle all of history for the
+    smallest batch. Finding the stored matches first lets a small batch be the side that travels.
+    """
+    matches = stored.select(*keys).join(rows, list(keys), "left_semi")
+    return rows.join(matches, list(keys), "left_anti")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same columns."""
     return reduce(lambda left, right: left.unionByName(right), parts)

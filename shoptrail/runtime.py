@@ -65,6 +65,12 @@ def build_session(
     return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings that start with `prefix`, without it."""
+    settings = spark.conf.getAll.items()
+    return {key.removeprefix(prefix): value for key, value in settings if key.startswith(prefix)}
+
+
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs side by side, and return their results once all have ended."""
     with ThreadPoolExecutor() as pool:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.runtime import is_single_process, materialize, scratch_folder
+from shoptrail.runtime import is_single_process, materialize, scratch_folder, settings_under
 from shoptrail.schemas import conform, no_rows
 from shoptrail.sources.folder_table import FolderTable
 
@@ -20,16 +20,16 @@ _JDBC_DEFAULTS = {"batchsize": "10000", "fetchsize": "10000", "numPartitions": "
 
 
 class JdbcTable:
-    """A table in a relational database. Connection and SQL errors are raised."""
+    """A table in a relational database. Connection and SQL errors are raised.
+
+    Each task commits its own rows, so a write is not atomic as a whole, and a task that is lost
+    just after committing writes them again. Use a folder store where that matters.
+    """
 
     def __init__(self, spark: SparkSession, url: str, name: str, schema: str):
         self.spark = spark
         self.schema = schema
-        configured = {
-            key.removeprefix(JDBC_SETTINGS): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith(JDBC_SETTINGS)
-        }
+        configured = settings_under(spark, JDBC_SETTINGS)
         self._options = {**_JDBC_DEFAULTS, **configured, "url": url, "dbtable": name}
 
     def create(self) -> "JdbcTable":

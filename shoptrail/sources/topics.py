@@ -7,9 +7,12 @@ logged messages, or a plain folder of text files with one message per line.
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import schemas
+from shoptrail.runtime import settings_under
 
 KAFKA_PREFIX = "kafka://"
 LOG_PREFIX = "log:"
+# Session settings under this prefix, such as maxOffsetsPerTrigger, become connector options.
+KAFKA_SETTINGS = "spark.shoptrail.topic."
 
 _LINES_PER_FILE = 200_000
 
@@ -20,7 +23,7 @@ class KafkaTopic:
     def __init__(self, spark: SparkSession, servers: str, topic: str):
         self.spark = spark
         self.topic = topic
-        self.options = {"kafka.bootstrap.servers": servers}
+        self.options = {**settings_under(spark, KAFKA_SETTINGS), "kafka.bootstrap.servers": servers}
 
     def publish(self, messages: DataFrame) -> None:
         """Send each `payload` without a key. A retried task can send some again."""
@@ -34,10 +37,8 @@ class KafkaTopic:
 
     def read_stream(self) -> DataFrame:
         """Messages from now on, or from where the query's checkpoint left off."""
-        reader = self.spark.readStream.format("kafka").options(
-            subscribe=self.topic, startingOffsets="latest", **self.options
-        )
-        return self.as_messages(reader.load())
+        reader = self.spark.readStream.format("kafka").option("startingOffsets", "latest")
+        return self.as_messages(reader.options(subscribe=self.topic, **self.options).load())
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:

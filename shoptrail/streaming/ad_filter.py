@@ -1,6 +1,7 @@
 """Stream jobs that parse ad-click messages and decide which clicks pass."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail import schemas
 from shoptrail.analytics import ads
-from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.joins import lookup_join, not_yet_stored
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.runtime import materialize
 from shoptrail.sources.folder_table import Run
@@ -92,7 +93,7 @@ class ClickDeduplicator(StreamJob):
     def process(self, batch: DataFrame, run: Run) -> None:
         arrived = materialize(batch.distinct())
         seen = self.clicks.read(self.clicks.days_of(arrived))
-        self.clicks.append(arrived.join(seen, list(ads.CLICK_FIELDS), "left_anti"), run)
+        self.clicks.append(not_yet_stored(arrived, seen, ads.CLICK_FIELDS), run)
 
     def result(self) -> DataFrame:
         return self.clicks.read().drop("click_date")
@@ -148,7 +149,7 @@ class DynamicBlacklist(StreamJob):
         )
         return self.listings.read().drop("received_at").join(totals, "user_id")
 
-    def _listing_clicks(self, clicks: DataFrame, days: list) -> DataFrame:
+    def _listing_clicks(self, clicks: DataFrame, days: list[date]) -> DataFrame:
         # Only a key's first `threshold` clicks can reach it, so a flood is cut before the shuffle.
         first = top_per_group(clicks, self._COUNTED_BY, self._ARRIVAL, self.threshold, "place")
         reaching = first.join(self.counts.read(days), self._COUNTED_BY, "left").where(

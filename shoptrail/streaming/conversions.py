@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.analytics.actions import IS_ORDER, valid_actions
 from shoptrail.analytics.ads import converting_clicks, valid_clicks
 from shoptrail.functions.times import DAY_SECONDS
+from shoptrail.operators.joins import filter_by_key, not_yet_stored
 from shoptrail.runtime import materialize
 from shoptrail.sources.folder_table import Run
 from shoptrail.streaming.job import StreamJob
@@ -23,7 +24,7 @@ class AdConversions(StreamJob):
 
     Start it with the message stream and the raw action stream; one checkpoint covers both.
     Either side may be days late, so clicks and orders wait in a table by day rather than in a
-    watermarked join. A batch is matched against the days next to its own rows only.
+    watermarked join. A batch is matched against its own users' events on nearby days only.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seconds: int = 1800):
@@ -53,18 +54,14 @@ class AdConversions(StreamJob):
         arrived = materialize(batch.distinct())
         self.events.append(arrived, run)
         days = _with_adjacent(self.events.days_of(arrived))
-        nearby = self.events.read(days)
-        found = self._matches(arrived, nearby).union(self._matches(nearby, arrived)).distinct()
-        self.conversions.append(
-            found.join(self.conversions.read(days), "message_id", "left_anti"), run
+        nearby = filter_by_key(self.events.read(days), arrived.select("user_id"))
+        found = converting_clicks(
+            nearby.where("kind = 'click'").withColumnRenamed("time", "click_time"),
+            nearby.where("kind = 'order'").withColumnRenamed("time", "action_time"),
+            self.seconds,
         )
+        new = not_yet_stored(materialize(found), self.conversions.read(days), ["message_id"])
+        self.conversions.append(new, run)
 
     def result(self) -> DataFrame:
         return self.conversions.read().drop("day")
-
-    def _matches(self, with_clicks: DataFrame, with_orders: DataFrame) -> DataFrame:
-        return converting_clicks(
-            with_clicks.where("kind = 'click'").withColumnRenamed("time", "click_time"),
-            with_orders.where("kind = 'order'").withColumnRenamed("time", "action_time"),
-            self.seconds,
-        )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.analytics.actions import valid_actions
+from shoptrail.operators.joins import not_yet_stored
 from shoptrail.runtime import materialize
 from shoptrail.sources.folder_table import FolderTable, Run
 
@@ -35,7 +36,7 @@ class EventDayTable:
             valid_actions(distinct).withColumn("event_date", F.to_date("action_time"))
         )
         stored = self.actions.read(self.actions.days_of(arrived))
-        self.actions.append(arrived.join(stored, "raw_digest", "left_anti"), run)
+        self.actions.append(not_yet_stored(arrived, stored, ["raw_digest"]), run)
         received = arrived.groupBy("event_date").agg(F.sum("count").alias("received"))
         self._receipts.append(received, run)
 

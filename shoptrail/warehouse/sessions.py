@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.sessions import VISIT_LENGTH, merged_summary, summarize_sessions
+from shoptrail.operators.joins import not_yet_stored
 from shoptrail.runtime import materialize
 from shoptrail.sources.folder_table import FolderTable, Run
 
@@ -83,12 +84,12 @@ class SessionTable:
         The count is read back by run number, so it is the same when a stopped run is repeated.
         """
         values = "stack(2, 'keyword', search_keyword, 'category', string(click_category_id))"
-        unseen = (
+        seen = materialize(
             actions.selectExpr("session_id", f"{values} AS (kind, value)", f"{run_no} AS run")
             .dropna()
             .distinct()
-            .join(self._interests.read(), ["session_id", "kind", "value"], "left_anti")
         )
+        unseen = not_yet_stored(seen, self._interests.read(), ["session_id", "kind", "value"])
         self._interests.append(unseen, run)
         return (
             self._interests.read()

@@ -7,6 +7,7 @@ from fractions import Fraction
 from itertools import combinations, product
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shoptrail import Shop, Task
@@ -78,6 +79,13 @@ def test_both_bounds_of_every_bucket_fall_inside_it(spark):
         assert histogram == {label: 2 for label, _, _ in BUCKETS[metric]}
 
 
+def test_counters_can_be_observed_while_the_cohort_is_used_for_something_else(spark, small_shop):
+    observation = Observation()
+    cohort = cohort_plans.filter_range(spark, small_shop)
+    cohort.observe(observation, *sessions.counter_aggregates()).collect()
+    assert observation.get == dict(sessions.session_counters(cohort).collect())
+
+
 def test_id_lists_accept_exactly_the_numbers_that_fit(spark):
     numbers = [LARGEST + sign * 10**place for place in range(19) for sign in (-1, 0, 1)]
     texts = {f"0,{'0' * zeros}{n},": n for n in [*numbers, 0, 10**18, 10**19] for zeros in (0, 30)}
