@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from shoptrail import schemas
 from shoptrail.analytics import categories
 from shoptrail.analytics.actions import KINDS, rejected_actions, valid_actions
-from shoptrail.analytics.sessions import session_counters, summarize_sessions
+from shoptrail.analytics.sessions import (
+    VISIT_LENGTH,
+    merged_summary,
+    session_counters,
+    summarize_sessions,
+)
 from shoptrail.runtime import in_parallel, materialize
 from shoptrail.sources.folder_table import Run
 from shoptrail.streaming.job import StreamJob, add_counts
-from shoptrail.warehouse.sessions import SummaryTable
 
 
 class ActionIngest(StreamJob):
@@ -46,25 +50,35 @@ class ActionIngest(StreamJob):
 class LiveSessionCounters(StreamJob):
     """The 16 session counters, while sessions keep growing and never expire.
 
-    Each batch takes its sessions out of the buckets they were in and puts them into their new
-    ones. The counters are stored before the sessions, so a replay still finds the old lengths.
+    A session is carried as one appended summary per batch it appeared in. Each batch takes its
+    sessions out of the buckets they were in and puts them into their new ones. The counters are
+    stored before the summaries, so a replay still finds the old lengths.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.sessions = SummaryTable(spark, f"{self.folder}/sessions")
+        self.sessions = self.table(
+            "sessions",
+            "session_id STRING, user_id BIGINT, start_time TIMESTAMP, end_time TIMESTAMP, "
+            "step_length BIGINT",
+        )
         self.counters = self.table("counters", "counter STRING, sessions BIGINT")
 
     def prepare(self, raw_actions: DataFrame) -> DataFrame:
         return valid_actions(raw_actions).select("session_id", "user_id", "action_time")
 
     def process(self, batch: DataFrame, run: Run) -> None:
-        parts = materialize(summarize_sessions(batch))
-        before = self.sessions.stored_for(parts)
-        after = self.sessions.combine(before.drop("end_date").unionByName(parts))
-        withdrawn = session_counters(before).withColumn("sessions", -F.col("sessions"))
-        add_counts(self.counters, session_counters(after).union(withdrawn), ["counter"], run)
-        self.sessions.merge(parts, before, run)
+        arrived = materialize(summarize_sessions(batch).drop("visit_length"))
+        earlier = materialize(self.sessions.read().join(arrived, "session_id", "left_semi"))
+        withdrawn = self._count(earlier).withColumn("sessions", -F.col("sessions"))
+        changes = self._count(earlier.unionByName(arrived)).union(withdrawn)
+        add_counts(self.counters, changes, ["counter"], run)
+        self.sessions.append(arrived, run)
+
+    @staticmethod
+    def _count(parts: DataFrame) -> DataFrame:
+        whole = parts.groupBy("session_id").agg(*merged_summary())
+        return session_counters(whole.selectExpr("step_length", VISIT_LENGTH))
 
     def result(self) -> DataFrame:
         return self.counters.read()

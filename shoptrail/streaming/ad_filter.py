@@ -14,7 +14,7 @@ from shoptrail.operators.ranking import top_per_group
 from shoptrail.runtime import materialize
 from shoptrail.sources.folder_table import Run
 from shoptrail.sources.tables import Table
-from shoptrail.streaming.job import DEFAULT_INTERVAL, StreamJob, add_counts, triggered
+from shoptrail.streaming.job import DEFAULT_INTERVAL, StreamJob, triggered
 from shoptrail.warehouse.ads import click_count_table
 from shoptrail.warehouse.blacklist import add_to_blacklist
 
@@ -122,6 +122,7 @@ class DynamicBlacklist(StreamJob):
         )
         self.listings = self.table("listings", click)
         self.verdicts = self.table("verdicts", f"{click}, passed BOOLEAN")
+        # Holds a row per key and batch, so that a batch adds to it without rewriting the day.
         self.counts = click_count_table(spark, f"{self.folder}/counts")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -135,7 +136,7 @@ class DynamicBlacklist(StreamJob):
 
         self.listings.append(self._listing_clicks(still_free, self.counts.days_of(clicks)), run)
         self.verdicts.append(self._with_verdicts(clicks), run)
-        add_counts(self.counts, ads.user_click_counts(still_free), self._COUNTED_BY, run)
+        self.counts.append(ads.user_click_counts(still_free), run)
         add_to_blacklist(self.blacklist, self.listings.read().selectExpr("user_id AS userid"))
 
     def result(self) -> DataFrame:
@@ -152,8 +153,14 @@ class DynamicBlacklist(StreamJob):
     def _listing_clicks(self, clicks: DataFrame, days: list[date]) -> DataFrame:
         # Only a key's first `threshold` clicks can reach it, so a flood is cut before the shuffle.
         first = top_per_group(clicks, self._COUNTED_BY, self._ARRIVAL, self.threshold, "place")
-        reaching = first.join(self.counts.read(days), self._COUNTED_BY, "left").where(
-            f"coalesce(click_count, 0) + place = {self.threshold:d}"
+        earlier = (
+            self.counts.read(days)
+            .join(clicks.select(*self._COUNTED_BY).distinct(), self._COUNTED_BY, "left_semi")
+            .groupBy(*self._COUNTED_BY)
+            .agg(F.sum("click_count").alias("earlier"))
+        )
+        reaching = first.join(earlier, self._COUNTED_BY, "left").where(
+            f"coalesce(earlier, 0) + place = {self.threshold:d}"
         )
         return top_per_group(reaching, ["user_id"], self._ARRIVAL, 1)
 

@@ -1,8 +1,8 @@
 """What all stream jobs share: a checkpoint, a trigger and exactly-once writes.
 
 Most jobs must count a row however late it comes, which no watermark allows. Instead of letting
-Spark's state store grow with all traffic ever seen, they keep their memory in tables partitioned
-by day, of which a batch touches only the days it has rows for. Each write is named after its
+Spark's state store grow with all traffic ever seen, they keep their memory in tables, which a
+batch appends to or changes only on the days it has rows for. Each write is named after its
 batch, so a batch that Spark replays after a failure changes nothing twice.
 """
 

@@ -1,6 +1,6 @@
-"""Session tables that grow with the log, merging sessions that continue or arrive late."""
+"""A session table that grows with the log, merging sessions that continue or arrive late."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.sessions import VISIT_LENGTH, merged_summary, summarize_sessions
@@ -8,75 +8,55 @@ from shoptrail.operators.joins import not_yet_stored
 from shoptrail.runtime import materialize
 from shoptrail.sources.folder_table import FolderTable, Run
 
-_SUMMARY = (
+_SESSIONS = (
     "end_date DATE, session_id STRING, user_id BIGINT, start_time TIMESTAMP, end_time TIMESTAMP, "
-    "visit_length BIGINT, step_length BIGINT"
+    "visit_length BIGINT, step_length BIGINT, keyword_count BIGINT, category_count BIGINT, "
+    "last_run INT"
 )
+_INTERESTS = "session_id STRING, kind STRING, value STRING, run INT"
 _END_DATE = "to_date(end_time) AS end_date"
 
 
-class SummaryTable:
-    """Session summaries, filed under the day of their last action.
-
-    A session that continues is nearly always a recent one, so a merge looks up session ids in all
-    days but rewrites only the last few. `extra` maps the declaration of any further column to the
-    aggregate that merges it.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, extra: dict[str, Column] | None = None):
-        self._extra = extra or {}
-        schema = ", ".join([_SUMMARY, *self._extra])
-        self.table = FolderTable(spark, folder, schema, "end_date").create()
-
-    def stored_for(self, parts: DataFrame) -> DataFrame:
-        """The stored rows of the sessions that `parts` continue."""
-        return materialize(self.table.read().join(parts, "session_id", "left_semi"))
-
-    def combine(self, parts: DataFrame) -> DataFrame:
-        """One summary per session from summaries of its parts."""
-        merged = parts.groupBy("session_id").agg(*merged_summary(), *self._extra.values())
-        return merged.selectExpr("*", VISIT_LENGTH, _END_DATE)
-
-    def merge(self, parts: DataFrame, stored: DataFrame, run: Run) -> None:
-        """Fold in summaries of new actions; `stored` is `stored_for(parts)`."""
-        parts = parts.selectExpr("*", _END_DATE)
-        self.table.merge(parts, self.combine, run, self.table.days_of(parts.unionByName(stored)))
+def _combine(parts: DataFrame) -> DataFrame:
+    merged = parts.groupBy("session_id").agg(
+        *merged_summary(),
+        F.sum("keyword_count").alias("keyword_count"),
+        F.sum("category_count").alias("category_count"),
+        F.max("last_run").alias("last_run"),
+    )
+    return merged.selectExpr("*", VISIT_LENGTH, _END_DATE)
 
 
 class SessionTable:
-    """Sessions with exact counts of distinct keywords and categories, kept in `folder`."""
+    """Sessions with exact counts of distinct keywords and categories, kept in `folder`.
+
+    Sessions are filed under the day of their last action. One that continues is nearly always a
+    recent one, so a merge looks up session ids in all days but rewrites only the last few.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._summaries = SummaryTable(
-            spark,
-            f"{folder}/sessions",
-            {
-                "keyword_count BIGINT": F.sum("keyword_count").alias("keyword_count"),
-                "category_count BIGINT": F.sum("category_count").alias("category_count"),
-                "last_run INT": F.max("last_run").alias("last_run"),
-            },
-        )
+        self._sessions = FolderTable(spark, f"{folder}/sessions", _SESSIONS, "end_date").create()
         # One row per session and value, where a list in the session's row could grow unbounded.
-        self._interests = FolderTable(
-            spark, f"{folder}/interests", "session_id STRING, kind STRING, value STRING, run INT"
-        ).create()
+        self._interests = FolderTable(spark, f"{folder}/interests", _INTERESTS).create()
 
     def merge(self, actions: DataFrame, run_no: int) -> None:
         """Fold in one numbered slice of the log. A finished run handed in again is skipped."""
         run = Run(f"run-{run_no:d}")
-        if self._summaries.table.holds(run):
+        if self._sessions.holds(run):
             return
         parts = materialize(
             summarize_sessions(actions)
             .join(self._record_interests(actions, run_no, run), "session_id", "left")
             .fillna(0, ["keyword_count", "category_count"])
-            .withColumn("last_run", F.lit(run_no))
+            .selectExpr("*", _END_DATE, f"{run_no} AS last_run")
         )
-        self._summaries.merge(parts, self._summaries.stored_for(parts), run)
+        continued = self._sessions.read().join(parts, "session_id", "left_semi")
+        days = self._sessions.days_of(parts.unionByName(continued))
+        self._sessions.merge(parts, _combine, run, days)
 
     def read(self) -> DataFrame:
         """The stored sessions, as if computed from all merged actions at once."""
-        return self._summaries.table.read().drop("end_date")
+        return self._sessions.read().drop("end_date")
 
     def _record_interests(self, actions: DataFrame, run_no: int, run: Run) -> DataFrame:
         """Store the values that are new to their session, and count them per session.
