@@ -76,7 +76,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 def _top_categories(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace top10_category with the ten top categories of a task's cohort."""
     shop = Shop(spark, args.data)
-    return task_reports.store_top_categories(shop, args.task, args.store, args.task_id)
+    stored = task_reports.store_top_categories(shop, args.task, args.store, args.task_id)
+    return stored.orderBy("rank_no")
 
 
 def _sample(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -25,8 +25,8 @@ def top_per_group(
 
 def top_overall(rows: DataFrame, order: Order, k: int, rank: str = "rank_no") -> DataFrame:
     """The first `k` rows, numbered from 1. Only those `k` meet in one task."""
-    first = rows.orderBy(*order).limit(k)
-    return first.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+    first = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return first.withColumn(rank, F.expr("int(monotonically_increasing_id()) + 1"))
 
 
 def latest_per_key(rows: DataFrame, key: str, version: str = "loaded_at") -> DataFrame:

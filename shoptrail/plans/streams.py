@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.ads import CLICK_FIELDS, valid_clicks
+from shoptrail.operators.splits import cut_at
 from shoptrail.plans import defaults
 from shoptrail.runtime import scratch_folder
 from shoptrail.shop import Shop
 from shoptrail.streaming import actions, ad_counts, ad_filter, conversions
 from shoptrail.streaming.replay import (
     action_deliveries,
-    cut_at,
     message_deliveries,
     new_inbox,
     replay,

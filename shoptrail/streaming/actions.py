@@ -85,30 +85,32 @@ class LiveSessionCounters(StreamJob):
 
 
 class LiveTopCategories(StreamJob):
-    """The `k` most popular categories of each day on which actions happened."""
+    """The `k` most popular categories of each day on which actions happened.
+
+    The counts are a streaming aggregation. Its state is one row per day and category, whatever
+    the traffic, so it needs no watermark, and every batch can rank all of it afresh.
+    """
+
+    output_mode = "complete"
+    state_partitions = 8
 
     def __init__(self, spark: SparkSession, folder: str, k: int = 10):
         super().__init__(spark, folder)
         self.k = k
-        figures = "category_id BIGINT, click_count BIGINT, order_count BIGINT, pay_count BIGINT"
-        self.counts = self.table("counts", f"event_date DATE, {figures}", "event_date")
         self.leaders = self.table(
-            "leaders", f"event_date DATE, rank_no INT, {figures}", "event_date"
+            "leaders",
+            "event_date DATE, rank_no INT, category_id BIGINT, "
+            "click_count BIGINT, order_count BIGINT, pay_count BIGINT",
         )
 
     def prepare(self, raw_actions: DataFrame) -> DataFrame:
-        return valid_actions(raw_actions).selectExpr(
-            "to_date(action_time) AS event_date",
-            "click_category_id",
-            "order_category_ids",
-            "pay_category_ids",
-        )
+        actions = valid_actions(raw_actions).withColumn("event_date", F.to_date("action_time"))
+        return categories.category_counts(actions, ["event_date"])
 
     def process(self, batch: DataFrame, run: Run) -> None:
-        counts = categories.category_counts(batch, ["event_date"])
-        days = add_counts(self.counts, counts, ["event_date", "category_id"], run)
-        leaders = categories.most_popular(self.counts.read(days), ["event_date"], self.k)
-        self.leaders.replace(leaders, run, days)
+        # Spark saves its state only if the batch is read in full, even when it is a replay.
+        counts = materialize(batch)
+        self.leaders.replace(categories.most_popular(counts, ["event_date"], self.k), run)
 
     def result(self) -> DataFrame:
         return self.leaders.read()

@@ -1,9 +1,9 @@
 """What all stream jobs share: a checkpoint, a trigger and exactly-once writes.
 
-Most jobs must count a row however late it comes, which no watermark allows. Instead of letting
-Spark's state store grow with all traffic ever seen, they keep their memory in tables, which a
-batch appends to or changes only on the days it has rows for. Each write is named after its
-batch, so a batch that Spark replays after a failure changes nothing twice.
+The jobs count a row however late it comes, which no watermark allows. Where Spark's state store
+would therefore grow with all traffic ever seen, or a freshly read blacklist must come first, they
+keep their memory in tables instead, which a batch appends to or changes only on the days it has
+rows for. Each write is named after its batch, so a replay after a failure changes nothing twice.
 """
 
 from abc import ABC, abstractmethod
@@ -19,6 +19,8 @@ from shoptrail.sources.folder_table import FolderTable, Run
 
 DEFAULT_INTERVAL = "5 seconds"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
     """Run a batch every `interval`, or with None take in what has arrived and then stop."""
@@ -30,6 +32,10 @@ def triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWrite
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables in `folder`, on shared storage."""
 
+    output_mode = "append"
+    # For a job with a small streaming aggregation, which a session's usual count would overwhelm.
+    state_partitions: int | None = None
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = str(folder)
@@ -55,10 +61,19 @@ class StreamJob(ABC):
         """Start the job, or resume it from its checkpoint."""
         writer = (
             self.prepare(*streams)
-            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._on_batch)
         )
-        return triggered(writer, interval).start()
+        if self.state_partitions is None:
+            return triggered(writer, interval).start()
+        # A query copies the session's settings when it starts.
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions)
+        try:
+            return triggered(writer, interval).start()
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived, then stop."""

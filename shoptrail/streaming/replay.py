@@ -2,42 +2,26 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.parsing import parse_date
+from shoptrail.operators.splits import cut_evenly
 from shoptrail.runtime import scratch_folder
 from shoptrail.sources.topics import Inbox
 from shoptrail.streaming.job import StreamJob
 
 
-def cut_at(rows: DataFrame, position: Column, cuts: Sequence) -> list[DataFrame]:
-    """Split rows into consecutive parts, each cut beginning the next. Nulls go in the last."""
-    parts = []
-    for start, end in pairwise([None, *cuts, None]):
-        after_start = F.lit(True) if start is None else position >= start
-        inside = after_start | position.isNull() if end is None else after_start & (position < end)
-        parts.append(rows.where(inside))
-    return parts
-
-
-def _cut_evenly(rows: DataFrame, position: Column, parts: int) -> list[DataFrame]:
-    shares = [part / parts for part in range(1, parts)]
-    cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
-    return cut_at(rows, position, cuts or [0] * len(shares))
-
-
 def message_deliveries(messages: DataFrame, parts: int = 3) -> list[DataFrame]:
     """The ad-click log in parts of similar size, in order of arrival."""
-    return _cut_evenly(messages, F.unix_seconds("received_at"), parts)
+    return cut_evenly(messages, F.unix_seconds("received_at"), parts)
 
 
 def action_deliveries(raw_actions: DataFrame, parts: int = 3) -> list[DataFrame]:
     """The raw action log in parts of similar size, in order of the day logged."""
-    return _cut_evenly(raw_actions, F.unix_date(parse_date("action_date")), parts)
+    return cut_evenly(raw_actions, F.unix_date(parse_date("action_date")), parts)
 
 
 def new_inbox(rows: DataFrame) -> Inbox:

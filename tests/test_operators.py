@@ -103,6 +103,9 @@ def test_rankings_equal_plain_windows_over_many_partitions(series, settings):
     numbered = rows.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
     assert bag(ranking.number_rows(rows, order)) == bag(numbered)
 
+    top = ranking.top_overall(rows, order, 20)
+    assert bag(top.union(top)) == bag(numbered.where("rank_no <= 20").collect() * 2)
+
     ranked = ranking.rank_by_count(rows, "value", "rank", "n").select(*rows.columns, "rank", "n")
     plain = rows.select("*", F.rank().over(Window.orderBy(F.desc("value"))), F.lit(rows.count()))
     assert bag(ranked) == bag(plain)

@@ -174,3 +174,20 @@ def test_a_batch_that_spark_replays_after_it_was_stored_counts_once(spark, tmp_p
     job = ad_counts.UserClickCounts(*arguments)
     job.catch_up(inbox.read_stream())
     assert bag(job.result()) == bag([(START.date(), 1, 7, 2)])
+
+
+def test_streaming_state_survives_the_replay_of_a_batch_that_was_stored(spark, shop, tmp_path):
+    class DiesAfterStoring(actions.LiveTopCategories):
+        def process(self, batch, run):
+            super().process(batch, run)
+            raise RuntimeError("lost")
+
+    first, second = action_deliveries(shop.raw_actions(), 2)
+    inbox = new_inbox(first)
+    inbox.publish(first)
+    with pytest.raises(StreamingQueryException, match="lost"):
+        DiesAfterStoring(spark, tmp_path).catch_up(inbox.read_stream())
+    inbox.publish(second)
+    job = actions.LiveTopCategories(spark, tmp_path)
+    job.catch_up(inbox.read_stream())
+    assert_matches_statement(job.result(), shop.location, "stream_top_categories")
