@@ -49,6 +49,12 @@ _OPTIONS = {
     "seed": {"type": int, "default": 0, "help": "the same seed draws the same sample"},
     "output": {"help": "a new folder to write the result to as Parquet, instead of showing it"},
     "database": {"help": "the catalog database of the warehouse"},
+    "tables": {
+        "nargs": "+",
+        "choices": DELIVERED_TABLES,
+        "default": DELIVERED_TABLES,
+        "help": "the tables that the delivery holds (default: all three)",
+    },
     "input": {"help": "a Parquet file or folder"},
     "folder": {"help": "where the job keeps its checkpoint and tables"},
     "interval": {"default": DEFAULT_INTERVAL, "help": "time between batches"},
@@ -98,7 +104,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append a delivery of actions, users and products to the warehouse."""
     delivery = Shop(spark, args.data)
     warehouse = Warehouse(spark, args.database)
-    warehouse.load({name: delivery.table(name) for name in DELIVERED_TABLES})
+    warehouse.load({name: delivery.table(name) for name in args.tables})
     return warehouse.row_counts()
 
 
@@ -166,7 +172,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("top-categories", _top_categories, "data task store", "task-id")
     command("sample", _sample, "data task store", "task-id budget seed")
     command("analyze", _analyze, "data store", "budget seed")
-    command("load", _load, "data database")
+    command("load", _load, "data database", "tables")
     command("publish", _publish, "input topic store")
     command("blacklist", _blacklist, "input blacklist")
     command("watch", _watch, "topic", "interval catch-up")

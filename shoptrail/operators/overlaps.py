@@ -1,5 +1,7 @@
 """Find the members that meet in several groups, without pairing up everyone in a large group."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from shoptrail.runtime import materialize
 PAIR = ["member_a", "member_b"]
 
 _TILES = 16
+_LONGEST_GROUP_LIST = 1024
 
 
 def overlapping_pairs(memberships: DataFrame, min_shared: int, small: int = 32) -> DataFrame:
@@ -32,7 +35,7 @@ def overlapping_pairs(memberships: DataFrame, min_shared: int, small: int = 32)
     met = _count_meetings(sized.where(f"size <= {small}"))
     crowded = sized.where(f"size > {small}")
     if not crowded.isEmpty():
-        met = _add_crowded_groups(met, crowded, min_shared, small)
+        met = _add_crowded_groups(met, crowded, min_shared)
     return met.where(f"shared >= {min_shared}").select(*PAIR, "weight")
 
 
@@ -81,12 +84,15 @@ def _tally(meetings: DataFrame) -> DataFrame:
     )
 
 
-def _add_crowded_groups(
-    met: DataFrame, crowded: DataFrame, min_shared: int, small: int
-) -> DataFrame:
-    counts = materialize(crowded.groupBy("member").agg(F.count("*").alias("groups")))
+def _add_crowded_groups(met: DataFrame, crowded: DataFrame, min_shared: int) -> DataFrame:
+    counts = materialize(
+        crowded.groupBy("member").agg(
+            F.expr("count(*) AS groups"),
+            F.expr(f"count(*) <= least(min(size), {_LONGEST_GROUP_LIST}) AS in_few"),
+        )
+    )
     regulars = lookup_join(crowded, counts.where(f"groups >= {min_shared}"), "member")
-    unmet = _crowd_candidates(regulars, min_shared, small).selectExpr(
+    unmet = _crowd_candidates(regulars, min_shared).selectExpr(
         *PAIR, "0L AS shared", "0L AS weight"
     )
     possible = materialize(
@@ -102,13 +108,14 @@ def _add_crowded_groups(
     )
 
 
-def _crowd_candidates(regulars: DataFrame, min_shared: int, small: int) -> DataFrame:
+def _crowd_candidates(regulars: DataFrame, min_shared: int) -> DataFrame:
     """A superset of the pairs that share `min_shared` crowded groups.
 
     The smallest group that such a pair shares is not among either member's `min_shared - 1`
-    largest, so nobody has to be matched through those. Members of few groups are matched only
-    on two groups at once, which breaks a crowd into those who also meet elsewhere. Members of
-    many groups would have too many such combinations and are matched on one.
+    largest, so nobody has to be matched through those. A member with fewer groups than those
+    have members is matched only on two groups at once, which breaks a crowd into those who also
+    meet elsewhere. The others would have more such combinations than fellow members, and are
+    matched on one group.
     """
     by_size = [F.desc("size"), F.desc("group_key")]
     largest = top_per_group(regulars, ["member"], by_size, min_shared, "place")
@@ -119,25 +126,47 @@ def _crowd_candidates(regulars: DataFrame, min_shared: int, small: int) -> DataF
     )
     singles = placed.where(f"place >= {min_shared}")
     if min_shared == 1:
-        return _matches(singles, singles, ["group_key"])
-
-    group_lists = (
-        placed.where(f"groups <= {small} AND place >= {min_shared - 1}")
-        .groupBy("member")
-        .agg(F.expr("sort_array(collect_list(group_key)) AS items"))
-    )
-    doubles = _combinations(group_lists, "group_key", "second_key")
-    return _matches(doubles, doubles, ["group_key", "second_key"]).unionByName(
-        _matches(singles, singles.where(f"groups > {small}"), ["group_key"], _TILES)
+        return _match_on_one(singles, singles)
+    return _match_on_two(placed.where("in_few"), min_shared).unionByName(
+        _match_on_one(singles, singles.where("NOT in_few"))
     )
 
 
-def _matches(left: DataFrame, right: DataFrame, on: list[str], tiles: int = 1) -> DataFrame:
-    """Ordered pairs of members that agree on `on`, with each value spread over `tiles` tasks."""
-    left = left.selectExpr(*on, "member", f"pmod(hash(member), {tiles}) AS tile")
-    right = right.selectExpr(*on, "member AS other", f"explode(sequence(0, {tiles - 1})) AS tile")
+def _match_on_one(everyone: DataFrame, seekers: DataFrame) -> DataFrame:
+    """Pair each seeker with its fellow members, with every group spread over several tasks."""
+    members = everyone.selectExpr("group_key", "member", f"pmod(hash(member), {_TILES}) AS tile")
+    others = seekers.selectExpr(
+        "group_key", "member AS other", f"explode(sequence(0, {_TILES - 1})) AS tile"
+    )
     return (
-        left.join(right, [*on, "tile"])
+        members.join(others.hint("merge"), ["group_key", "tile"])
         .where("member != other")
         .selectExpr("least(member, other) AS member_a", "greatest(member, other) AS member_b")
     )
+
+
+def _match_on_two(placed: DataFrame, min_shared: int) -> DataFrame:
+    """Pairs that share two groups, and then either enough of them or one that was skipped."""
+    is_skipped = F.col("place") < min_shared - 1
+    group_lists = (
+        placed.where(~is_skipped)
+        .groupBy("member")
+        .agg(F.expr("sort_array(collect_list(group_key)) AS items"))
+    )
+    doubles = _combinations(group_lists, "first_key", "second_key")
+    left, right = (doubles.withColumnRenamed("member", name) for name in PAIR)
+    # The planner does not see how much the combinations grow, and must not broadcast them.
+    matches = materialize(
+        left.join(right.hint("merge"), ["first_key", "second_key"])
+        .where("member_a < member_b")
+        .groupBy(*PAIR)
+        .count()
+    )
+    is_certain = F.col("count") >= math.comb(min_shared, 2)
+    either_way = matches.where(~is_certain).selectExpr(
+        *PAIR, "stack(2, member_a, member_b, member_b, member_a) AS (member, other)"
+    )
+    in_skipped = lookup_join(either_way, placed.where(is_skipped), "member").join(
+        placed.selectExpr("member AS other", "group_key"), ["other", "group_key"], "left_semi"
+    )
+    return matches.where(is_certain).select(*PAIR).union(in_skipped.select(*PAIR))

@@ -30,7 +30,7 @@ def test_a_plan_runs_with_another_task(spark, odd_shop, tmp_path):
 
 def test_a_loaded_warehouse_answers_the_main_task(spark, odd_shop, tmp_path):
     database = scratch_catalog(spark)
-    run("load", data=odd_shop, database=database)
+    run("load --tables user_visit_action user_info", data=odd_shop, database=database)
     options = {"data": f"catalog:{database}", "task": defaults.AGE_TASK, "store": tmp_path}
     run("top-categories", task_id="task-1", **options)
     run("sample", budget=500, **options)

@@ -128,6 +128,19 @@ def test_overlapping_pairs_equal_all_pairs(spark, min_shared, small):
     assert bag(overlapping_pairs(memberships, min_shared, small)) == bag(expected)
 
 
+@pytest.mark.parametrize("min_shared", [2, 3, 4])
+def test_overlapping_pairs_when_every_group_is_a_crowd(spark, min_shared):
+    rng = random.Random(min_shared)
+    groups = [set(rng.sample(range(40), rng.choice([*range(1, 8), 3, 4, 35]))) for _ in range(150)]
+    memberships = spark.createDataFrame(
+        [(member, key, 1) for member, keys in enumerate(groups) for key in keys],
+        "member BIGINT, group_key BIGINT, weight BIGINT",
+    )
+    shared = [(a, b, len(x & y)) for (a, x), (b, y) in combinations(enumerate(groups), 2)]
+    expected = [pair for pair in shared if pair[2] >= min_shared]
+    assert bag(overlapping_pairs(memberships, min_shared, small=2)) == bag(expected)
+
+
 def test_giant_groups_and_members_are_not_paired_out(spark):
     # Pairing out either giant group, or member 0's groups, would make five billion rows.
     everyone = spark.range(100_000).selectExpr(

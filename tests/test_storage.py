@@ -151,9 +151,13 @@ def test_a_rerun_of_the_tasks_completes_them_and_stores_nothing_twice(spark, odd
 
 
 def test_tasks_can_be_run_in_several_batches_into_a_database(spark, odd_shop, monkeypatch):
-    monkeypatch.setattr(task_reports, "TASKS_PER_BATCH", 20)
+    monkeypatch.setattr(task_reports, "TASKS_PER_BATCH", 8)
+    requests = Shop(spark, odd_shop).table("analysis_tasks")
+    assert [len(batch.valid) for batch in task_reports.task_batches(requests)] == [8, 3, 0, 0]
     statuses = cohorts.session_analysis_tasks(spark, odd_shop, scratch_database(spark))
     assert_matches_statement(statuses, odd_shop, "session_analysis_tasks")
+    leaders = cohorts.task_top_categories(spark, odd_shop)
+    assert_matches_statement(leaders, odd_shop, "task_top_categories")
 
 
 def test_a_delivery_that_does_not_fit_is_refused_whole(spark, odd_shop):
