@@ -1,4 +1,6 @@
-"""Time plans on any data folder and compare them with their SQL: compare.py FOLDER [NAME ...].
+"""Time plans on any data folder and compare them with their SQL.
+
+    python -m tools.compare FOLDER [NAME ...]
 
 A name may be a regular expression. Extra Spark settings come from SPARK_SETTINGS, as JSON.
 """
@@ -8,17 +10,14 @@ import os
 import re
 import sys
 import time
-from pathlib import Path
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+from shoptrail import build_session
+from shoptrail.plans import sql
+from shoptrail.plans.index import all_plans
+from tests.comparison import assert_matches_statement
 
 
 def main(location: str, patterns: list[str]) -> int:
-    from shoptrail import build_session
-    from shoptrail.plans import sql
-    from shoptrail.plans.index import all_plans
-    from tests.comparison import assert_matches_statement
-
     settings = {
         "spark.master": "local[8]",
         "spark.driver.memory": "12g",

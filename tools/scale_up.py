@@ -1,4 +1,6 @@
-"""Write a larger or skewed copy of a data folder: scale_up.py SOURCE TARGET COPIES [SKEW].
+"""Write a larger or skewed copy of a data folder.
+
+    python -m tools.scale_up SOURCE TARGET COPIES [SKEW]
 
 Each copy gets users, sessions and products of its own. SKEW gives a third of the rows
 - `keys`: one user, session, city and ad;

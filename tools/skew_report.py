@@ -1,4 +1,6 @@
-"""Show how evenly plans spread their shuffles: skew_report.py FOLDER [NAME ...].
+"""Show how evenly plans spread their shuffles.
+
+    python -m tools.skew_report FOLDER [NAME ...]
 
 Plans run with broadcasts off and adaptive thresholds scaled down, so that a few million rows take
 the paths that a large cluster would. The event log then gives, per plan, the stage in which one
@@ -13,16 +15,14 @@ from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+from shoptrail import build_session
+from shoptrail.operators import joins
+from shoptrail.plans.index import all_plans
 
 PARTITIONS = 16
 
 
 def run_plans(location: str, patterns: list[str], log_folder: str) -> None:
-    from shoptrail import build_session
-    from shoptrail.operators import joins
-    from shoptrail.plans.index import all_plans
-
     spark = build_session(
         "skew-report",
         {
