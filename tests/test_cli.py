@@ -2,11 +2,13 @@
 
 import pytest
 
+from shoptrail import Shop
 from shoptrail.cli import main
 from shoptrail.plans import defaults
 from shoptrail.plans.index import all_plans
 from shoptrail.sources.tables import scratch_catalog
 from shoptrail.streaming.ad_filter import BlacklistFilter
+from shoptrail.streaming.conversions import AdConversions
 from shoptrail.warehouse.task_reports import result_table
 from tests.comparison import ask, assert_matches_statement, bag
 
@@ -58,6 +60,21 @@ def test_published_clicks_flow_through_the_live_filter(spark, odd_shop, tmp_path
     assert bag(passed.select("user_id", "ad_id")) == bag(sent)
 
 
+def test_requested_tasks_are_analyzed(spark, odd_shop, tmp_path):
+    run("analyze", data=odd_shop, store=tmp_path)
+    statuses = result_table(spark, str(tmp_path), "task_status").read()
+    assert_matches_statement(statuses.drop("reason"), odd_shop, "session_analysis_tasks")
+
+
+def test_a_job_over_two_streams_catches_up(spark, odd_shop, tmp_path):
+    for name in ("ad_click_log", "user_visit_action"):
+        Shop(spark, odd_shop).table(name).write.parquet(f"{tmp_path}/{name}")
+    streams = {"topic": f"log:{tmp_path}/ad_click_log", "actions": tmp_path / "user_visit_action"}
+    run("stream conversions --catch-up", folder=tmp_path, **streams)
+    stored = AdConversions(spark, tmp_path).result()
+    assert_matches_statement(stored, odd_shop, "stream_ad_conversions")
+
+
 @pytest.mark.parametrize(
     ("command", "message"),
     [

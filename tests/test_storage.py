@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -120,6 +121,16 @@ def test_scratch_tables_are_in_the_shared_folder_and_go_with_their_scope(spark):
     assert not file.exists()
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = mock.Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        runtime.shared_folder(cluster)
+    cluster.conf.get.return_value = "hdfs:///shared/"
+    assert runtime.shared_folder(cluster) == "hdfs:///shared"
+
+
 def test_top_categories_replace_earlier_tasks_and_get_unique_ids(spark, odd_shop, tmp_path):
     def run(task_json):
         rows = task_reports.store_top_categories(Shop(spark, odd_shop), task_json, str(tmp_path))
