@@ -121,7 +121,7 @@ def daily_active_users(actions: DataFrame) -> DataFrame:
 
 
 def linked_accounts(actions: DataFrame) -> DataFrame:
-    """Group the accounts that share sessions, directly or through others.
+    """Each account with its group: all accounts that a chain of common sessions connects.
 
     Linking each account to the smallest one in the session connects the same groups as linking
     all of them pairwise, with one edge per account.

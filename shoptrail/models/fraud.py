@@ -1,4 +1,4 @@
-"""Learn from the blacklist what fraudulent ad clicking looks like."""
+"""A classifier of ad-clicking habits, with the blacklist as its labels."""
 
 from functools import partial
 

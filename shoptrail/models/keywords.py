@@ -1,4 +1,4 @@
-"""Learn which category a search keyword asks for, also for keywords never seen before."""
+"""Route searches to categories by their words, so that new phrasings are understood too."""
 
 from datetime import date
 

@@ -1,4 +1,4 @@
-"""Predict from a session's first minute whether it will end in a payment."""
+"""Recognize likely buyers early, from what a session does in its opening minute."""
 
 from datetime import date
 

@@ -16,29 +16,29 @@ def _passing_clicks(shop: Shop) -> DataFrame:
 
 
 def ad_user_click_counts(spark: SparkSession, location: str) -> DataFrame:
-    """Count all valid ad clicks per date, user and ad."""
+    """How often each user clicked each ad on each day, blacklisted users included."""
     return ads.user_click_counts(Shop(spark, location).ad_clicks())
 
 
 def ad_delivery_health(spark: SparkSession, location: str) -> DataFrame:
-    """Report hour by hour how many messages were malformed, resent or late, and their lag."""
+    """Watch the ad feed: each hour's broken, duplicated and delayed messages, with their lag."""
     return quality.ad_delivery_health(Shop(spark, location).table("ad_click_log"))
 
 
 def ad_click_bursts(spark: SparkSession, location: str) -> DataFrame:
-    """Find users who click ads faster than people do, as candidates for the blacklist."""
+    """Nominate accounts for the blacklist that reach ten distinct ad clicks within a minute."""
     shop = Shop(spark, location)
     return fraud.click_bursts(shop.ad_clicks(), shop.blacklist())
 
 
 def click_fraud_rings(spark: SparkSession, location: str) -> DataFrame:
-    """Find rings of accounts that click in concert, and their distance to the blacklist."""
+    """Expose click farms: accounts that keep hitting one ad in the same second, grouped."""
     shop = Shop(spark, location)
     return fraud.click_rings(shop.ad_clicks(), shop.blacklist())
 
 
 def ad_payment_attribution(spark: SparkSession, location: str) -> DataFrame:
-    """Credit each payment to the user's last ad click in the day before, and total per ad."""
+    """Show which ads sell, by last-click attribution of payments over 24 hours."""
     shop = Shop(spark, location)
     return ads.payment_attribution(_passing_clicks(shop), shop.actions())
 

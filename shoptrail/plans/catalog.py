@@ -11,7 +11,7 @@ from shoptrail.shop import Shop
 
 
 def explode_category_events(spark: SparkSession, location: str) -> DataFrame:
-    """Turn the log into one event per category clicked, ordered or paid for."""
+    """Flatten the log to one row for each time an action names a category."""
     events = mentions(Shop(spark, location).actions(), "category")
     return events.select("session_id", "action_time", "kind", "category_id")
 
@@ -37,12 +37,12 @@ def category_pay_counts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def category_ranking(spark: SparkSession, location: str) -> DataFrame:
-    """Rank every category by clicks, orders and payments, with no cohort and no cut-off."""
+    """The full league table of categories over all traffic."""
     return categories.rank_all(categories.category_counts(Shop(spark, location).actions()))
 
 
 def segment_top_categories(spark: SparkSession, location: str) -> DataFrame:
-    """Compare tastes: the ten top categories of each sex and age decade."""
+    """What men and women of each age decade like most, ten categories apiece."""
     shop = Shop(spark, location)
     return categories.top_categories_per_segment(shop.actions(), shop.profiles())
 
@@ -53,27 +53,27 @@ def category_daily_trend(
     first_day: date = defaults.FIRST_DAY,
     last_day: date = defaults.LAST_DAY,
 ) -> DataFrame:
-    """Track each category's daily clicks, weekly total and rank, to spot risers and fallers."""
+    """Chart every category day by day, with a rolling week and its place among the others."""
     return categories.daily_trend(Shop(spark, location).actions(), first_day, last_day)
 
 
 def category_conversion_funnel(spark: SparkSession, location: str) -> DataFrame:
-    """Count for each category the sessions that go from click to order to payment."""
+    """Show where each category loses shoppers between clicking, ordering and paying."""
     return categories.conversion_funnel(Shop(spark, location).actions())
 
 
 def approx_category_reach(spark: SparkSession, location: str) -> DataFrame:
-    """Estimate how many users and sessions clicked each category each day."""
+    """Size each category's daily audience, in users and in sessions, from sketches."""
     return reach.category_reach(Shop(spark, location).actions())
 
 
 def approx_category_audience_overlap(spark: SparkSession, location: str) -> DataFrame:
-    """Estimate how many users each pair of categories shares."""
+    """Show which categories attract the same people, from sketches of their audiences."""
     return reach.category_audience_overlap(Shop(spark, location).actions())
 
 
 def frequent_category_sets(spark: SparkSession, location: str) -> DataFrame:
-    """Find sets of categories that are often ordered in one session, for bundles."""
+    """Suggest bundles: up to four categories that many sessions order together."""
     return patterns.frequent_category_sets(Shop(spark, location).actions())
 
 
@@ -83,33 +83,33 @@ def product_status(spark: SparkSession, location: str) -> DataFrame:
 
 
 def city_top_products(spark: SparkSession, location: str) -> DataFrame:
-    """Find each city's three most clicked products, with their names and status."""
+    """Local favourites: three products per city by clicks, with their catalog details."""
     shop = Shop(spark, location)
     return products.top_products_per_city(shop.actions(), shop.products())
 
 
 def product_performance(spark: SparkSession, location: str) -> DataFrame:
-    """Report clicks, orders, payments and buyers for every catalog product."""
+    """A sales sheet for the whole catalog, on which products without any activity stand out."""
     shop = Shop(spark, location)
     return products.product_performance(shop.actions(), shop.products())
 
 
 def approx_hot_products(spark: SparkSession, location: str, min_share: float = 0.002) -> DataFrame:
-    """Find the products that draw a notable share of all clicks."""
+    """Spot the bestsellers that each take at least `min_share` of product clicks."""
     hot = products.hot_products(Shop(spark, location).actions(), min_share)
     return hot.withColumnRenamed("clicks", "approx_clicks")
 
 
 def unpaid_orders(spark: SparkSession, location: str) -> DataFrame:
-    """List the products that a user ordered but did not pay for within a day."""
+    """Items to follow up on, because no payment came in the 24 hours after the order."""
     return products.unpaid_orders(Shop(spark, location).actions())
 
 
 def products_bought_together(spark: SparkSession, location: str) -> DataFrame:
-    """Find pairs of products that are ordered together, with their lift, for cross-selling."""
+    """Cross-selling leads: product pairs that recur in orders, and how far beyond chance."""
     return patterns.products_bought_together(Shop(spark, location).actions())
 
 
 def product_pagerank(spark: SparkSession, location: str) -> DataFrame:
-    """Rank products by how central they are in the paths that shoppers click along."""
+    """Score products by how much of the click-to-click traffic flows toward them."""
     return patterns.product_pagerank(Shop(spark, location).actions())

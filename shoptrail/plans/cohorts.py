@@ -88,28 +88,28 @@ def semi_join_actions(
 def session_stat_counters(
     spark: SparkSession, location: str, task_json: str = defaults.AGE_TASK
 ) -> DataFrame:
-    """Count a cohort's sessions in total, by duration and by number of steps."""
+    """Size up a cohort in sixteen numbers: its sessions overall and in each length bucket."""
     return sessions.session_counters(filter_sessions(spark, location, task_json))
 
 
 def visit_length_histogram(
     spark: SparkSession, location: str, task_json: str = defaults.AGE_TASK
 ) -> DataFrame:
-    """Show how a cohort's sessions spread over the duration buckets."""
+    """How long a cohort's sessions last, as sessions per occupied bucket."""
     return sessions.length_histogram(filter_sessions(spark, location, task_json), "visit_length")
 
 
 def step_length_histogram(
     spark: SparkSession, location: str, task_json: str = defaults.AGE_TASK
 ) -> DataFrame:
-    """Show how a cohort's sessions spread over the step buckets."""
+    """How many actions a cohort's sessions hold, as sessions per occupied bucket."""
     return sessions.length_histogram(filter_sessions(spark, location, task_json), "step_length")
 
 
 def daily_session_histograms(
     spark: SparkSession, location: str, task_json: str = defaults.AGE_TASK
 ) -> DataFrame:
-    """Show day by day how a cohort's sessions spread over both kinds of bucket."""
+    """Both length histograms for each start date, to see a cohort's engagement shift."""
     return sessions.daily_histograms(filter_sessions(spark, location, task_json))
 
 
@@ -154,7 +154,7 @@ def top_categories(
 def top_category_sessions(
     spark: SparkSession, location: str, task_json: str = defaults.AGE_TASK
 ) -> DataFrame:
-    """For each of a cohort's ten top categories, find the ten sessions that clicked it most."""
+    """Drill into a cohort's leading categories: the ten heaviest-clicking sessions of each."""
     return categories.top_sessions_of_top_categories(*_inputs(spark, location, task_json))
 
 

@@ -53,7 +53,7 @@ def action_log_quality(spark: SparkSession, location: str) -> DataFrame:
 
 
 def unknown_id_audit(spark: SparkSession, location: str) -> DataFrame:
-    """Find the users and products that the log mentions but no load has brought."""
+    """Reveal gaps in the loads: logged user and product ids that have no record."""
     shop = Shop(spark, location)
     return quality.unknown_ids(shop.actions(), shop.table("user_info"), shop.table("product_info"))
 

@@ -47,12 +47,12 @@ def product_recommendations(
 
 
 def user_segments(spark: SparkSession, location: str) -> DataFrame:
-    """Cluster users into five segments by how much they search, click, order and pay."""
+    """Sort users into five groups of similar activity, for campaigns."""
     return users.segment_users(Shop(spark, location).actions())
 
 
 def user_age_model(spark: SparkSession, location: str) -> DataFrame:
-    """Estimate age from shopping behaviour, so that users without one still fit a cohort."""
+    """Fill in missing or implausible ages from the categories that users click."""
     shop = Shop(spark, location)
     return users.predict_ages(shop.actions(), shop.profiles())
 
@@ -76,7 +76,7 @@ def category_click_forecast(
     first_day: date = defaults.FIRST_DAY,
     cutoff: date = defaults.LAST_WEEK,
 ) -> DataFrame:
-    """Forecast each category's daily clicks for the week from `cutoff`."""
+    """Predict a week of clicks per category from `cutoff` on, next to what really happened."""
     return forecast.forecast_clicks(Shop(spark, location).actions(), first_day, cutoff)
 
 
@@ -86,12 +86,12 @@ def similar_products_model(spark: SparkSession, location: str) -> DataFrame:
 
 
 def product_communities(spark: SparkSession, location: str) -> DataFrame:
-    """Group products that are browsed and ordered together, to check the category scheme."""
+    """Derive a grouping of the catalog from behaviour, and set it against the categories."""
     return products.product_communities(Shop(spark, location).actions())
 
 
 def session_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
-    """Score how unusual each session's length, pace and mix of actions are."""
+    """Tell robots from people by how far each session lies from the typical one."""
     return anomalies.score_sessions(Shop(spark, location).actions())
 
 

@@ -24,7 +24,7 @@ def session_click_categories(spark: SparkSession, location: str) -> DataFrame:
 
 
 def session_profile_as_of(spark: SparkSession, location: str) -> DataFrame:
-    """Give each session the attributes its user had when it began, to reproduce old cohorts."""
+    """Describe each session's user as known at the time, unaffected by later loads."""
     shop = Shop(spark, location)
     starts = sessions.summarize_sessions(shop.actions()).select(
         "session_id", "user_id", "start_time"
@@ -35,13 +35,13 @@ def session_profile_as_of(spark: SparkSession, location: str) -> DataFrame:
 
 
 def session_demographic_cube(spark: SparkSession, location: str) -> DataFrame:
-    """Precompute session figures by sex, profession and city, with all subtotals."""
+    """A dashboard table of session figures at every level of sex, profession and city."""
     shop = Shop(spark, location)
     return sessions.demographic_cube(shop.actions(), shop.profiles())
 
 
 def approx_session_quantiles(spark: SparkSession, location: str) -> DataFrame:
-    """Estimate each day's median and upper percentiles of session duration and depth."""
+    """Typical and extreme session lengths per day: p50, p90 and p99 of seconds and steps."""
     return sessions.daily_quantiles(sessions.summarize_sessions(Shop(spark, location).actions()))
 
 
@@ -51,12 +51,12 @@ def concurrent_sessions(spark: SparkSession, location: str) -> DataFrame:
 
 
 def inactivity_sessions(spark: SparkSession, location: str, pause_seconds: int = 1800) -> DataFrame:
-    """Cut each user's actions into visits at long pauses, as a check on the session ids."""
+    """Rebuild visits from idle time alone, to see how well the logged session ids hold up."""
     return sessions.visits_by_inactivity(Shop(spark, location).actions(), pause_seconds)
 
 
 def daily_top_keywords(spark: SparkSession, location: str) -> DataFrame:
-    """Find each day's ten most searched keywords."""
+    """What shoppers looked for most, ten keywords a day."""
     return keywords.daily_top_keywords(Shop(spark, location).actions())
 
 
@@ -75,7 +75,7 @@ def page_flow_conversion(
 
 
 def page_transitions(spark: SparkSession, location: str) -> DataFrame:
-    """Map how visitors move from page to page and where they leave."""
+    """The site's traffic as a table of page-to-page moves, exits included."""
     return pages.page_transitions(Shop(spark, location).actions())
 
 
@@ -85,12 +85,12 @@ def landing_page_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 def top_page_paths(spark: SparkSession, location: str) -> DataFrame:
-    """Find the hundred four-page paths that most sessions take."""
+    """Discover common routes through the site: the top hundred runs of four pages."""
     return pages.top_paths(Shop(spark, location).actions())
 
 
 def page_payment_probability(spark: SparkSession, location: str) -> DataFrame:
-    """Value each page by the chance that a visitor there goes on to pay."""
+    """How likely a walk from each page is to reach a payment before it leaves the site."""
     return pages.payment_chances(Shop(spark, location).actions())
 
 

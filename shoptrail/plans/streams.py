@@ -58,7 +58,7 @@ def stream_ad_source(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_parse_ad_clicks(spark: SparkSession, location: str) -> DataFrame:
-    """Parse the ad-click stream into typed columns and flag malformed messages."""
+    """Give every ad message its five typed fields, or mark it as not valid."""
     return _replay_to_archive(Shop(spark, location), ad_filter.parsed_messages)
 
 
@@ -75,7 +75,7 @@ def stream_micro_batch_sink(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_blacklist_filter(spark: SparkSession, location: str) -> DataFrame:
-    """Drop the clicks of blacklisted users from the ad stream and pass the rest on."""
+    """Forward the valid ad clicks of everyone who is not on the blacklist."""
     return _replay_clicks(spark, location, ad_filter.BlacklistFilter).drop("received_at")
 
 
@@ -110,13 +110,13 @@ def stream_blacklist_refresh(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_dedup_ad_clicks(spark: SparkSession, location: str) -> DataFrame:
-    """Drop resent messages from the ad stream, so that each click is billed once."""
+    """Reduce the ad stream to distinct clicks, which is what advertisers pay for."""
     job = ad_filter.ClickDeduplicator(spark, scratch_folder(spark, "stream"))
     return replay(job, _messages(Shop(spark, location)))
 
 
 def stream_dynamic_blacklist(spark: SparkSession, location: str, threshold: int = 30) -> DataFrame:
-    """Blacklist users from within the stream once they click one ad too often in a day."""
+    """Cut off users as soon as they reach `threshold` daily clicks on a single ad."""
     shop = Shop(spark, location)
     blacklist = open_blacklist(spark, scratch_folder(spark, "blacklist"), shop.blacklist())
     job = ad_filter.DynamicBlacklist(spark, scratch_folder(spark, "stream"), blacklist, threshold)
@@ -124,42 +124,42 @@ def stream_dynamic_blacklist(spark: SparkSession, location: str, threshold: int
 
 
 def stream_ad_user_click_counts(spark: SparkSession, location: str) -> DataFrame:
-    """Keep a live table of clicks per date, user and ad, after the blacklist filter."""
+    """Maintain each user's daily tally per ad, counting only clicks that pass the blacklist."""
     return _replay_clicks(spark, location, ad_counts.UserClickCounts)
 
 
 def stream_hourly_ad_close(spark: SparkSession, location: str) -> DataFrame:
-    """Close each hour's click counts ten minutes after it ends, and count latecomers apart."""
+    """Book each ad's clicks by the hour, with those that miss the ten-minute grace set apart."""
     return _replay_clicks(spark, location, ad_counts.HourlyClose)
 
 
 def stream_province_top_ads(spark: SparkSession, location: str) -> DataFrame:
-    """Keep a live list of each province's three most clicked ads of the day."""
+    """Maintain a daily leaderboard of three ads per province."""
     return _replay_clicks(spark, location, ad_counts.ProvinceTopAds)
 
 
 def stream_ad_click_trend(spark: SparkSession, location: str) -> DataFrame:
-    """Track each ad's clicks over the past hour, in steps of ten minutes."""
+    """Maintain an hour-long moving count of clicks per ad, advancing every ten minutes."""
     return _replay_clicks(spark, location, ad_counts.ClickTrend)
 
 
 def stream_ad_conversions(spark: SparkSession, location: str) -> DataFrame:
-    """Match both streams to find the ad clicks that lead to an order within 30 minutes."""
+    """Join clicks to orders as both arrive, keeping clicks whose user orders in half an hour."""
     shop = Shop(spark, location)
     job = conversions.AdConversions(spark, scratch_folder(spark, "stream"))
     return replay(job, _messages(shop), action_deliveries(shop.raw_actions()))
 
 
 def stream_action_ingest(spark: SparkSession, location: str) -> DataFrame:
-    """Load action files as they land, each row exactly once, and count what was stored."""
+    """Ingest arriving action files without loss or repeats, and total the stored days."""
     return _replay_actions(spark, location, actions.ActionIngest)
 
 
 def stream_session_counters(spark: SparkSession, location: str) -> DataFrame:
-    """Keep live counts of sessions by duration and steps while the sessions are still growing."""
+    """Maintain the sixteen session counters as actions come in."""
     return _replay_actions(spark, location, actions.LiveSessionCounters)
 
 
 def stream_top_categories(spark: SparkSession, location: str) -> DataFrame:
-    """Keep a live top ten of categories for each day."""
+    """Maintain a daily leaderboard of ten categories as actions come in."""
     return _replay_actions(spark, location, actions.LiveTopCategories)

@@ -7,35 +7,35 @@ from shoptrail.shop import Shop
 
 
 def group_members(spark: SparkSession, location: str) -> DataFrame:
-    """List a description of every user under the user's home city."""
+    """A directory of users, with one row per home town."""
     return archive.members_by_city(Shop(spark, location).profiles())
 
 
 def user_profile_history(spark: SparkSession, location: str) -> DataFrame:
-    """Turn the user loads into periods during which a user's attributes stayed the same."""
+    """A slowly changing dimension: when each version of a user's attributes was in force."""
     return users.profile_history(Shop(spark, location).table("user_info"))
 
 
 def user_activity_profile(spark: SparkSession, location: str) -> DataFrame:
-    """Summarize each user's activity and rank all users by how much they buy."""
+    """A customer sheet for targeting: visits, favourite category and standing as a buyer."""
     return users.activity_profiles(Shop(spark, location).actions())
 
 
 def weekly_retention(spark: SparkSession, location: str) -> DataFrame:
-    """Show how many of the users first seen in a week come back in each later week."""
+    """The retention triangle: newcomers by their first week, and who is still active later."""
     return users.weekly_retention(Shop(spark, location).actions())
 
 
 def daily_active_users(spark: SparkSession, location: str) -> DataFrame:
-    """Count daily active, new, paying and seven-day active users exactly."""
+    """The shop's headline audience per day: active, first-time, paying and past-week users."""
     return users.daily_active_users(Shop(spark, location).actions())
 
 
 def linked_accounts(spark: SparkSession, location: str) -> DataFrame:
-    """Group the accounts that share sessions into households or operators."""
+    """Reveal who is behind several accounts, by chaining logins within the same session."""
     return users.linked_accounts(Shop(spark, location).actions())
 
 
 def approx_similar_users(spark: SparkSession, location: str) -> DataFrame:
-    """Find pairs of accounts that click nearly the same products, as click farms do."""
+    """Spot look-alike accounts, whose sets of clicked products are at least half the same."""
     return patterns.similar_users(Shop(spark, location).actions())

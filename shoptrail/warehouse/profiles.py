@@ -1,4 +1,4 @@
-"""A table with one current row per user, so that joins with it never multiply sessions."""
+"""The user dimension keyed by user id, which is safe to join with."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,4 +1,4 @@
-"""A session table that grows with the log, merging sessions that continue or arrive late."""
+"""Stored session summaries that absorb new actions without rereading the old ones."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
