@@ -13,8 +13,9 @@ from shoptrail.functions.parsing import comma_text
 from shoptrail.functions.times import time_slice
 from shoptrail.operators.graphs import pagerank
 from shoptrail.operators.joins import lookup_join
-from shoptrail.operators.overlaps import PAIR, overlapping_pairs, shared_groups, with_group_counts
+from shoptrail.operators.overlaps import overlapping_pairs, with_group_counts
 from shoptrail.operators.sequences import SLICE, even_slices, with_following
+from shoptrail.operators.similarity import similar_members
 from shoptrail.runtime import materialize
 
 # Patterns whose remaining sequences hold more items than this are grown across the cluster.
@@ -30,16 +31,16 @@ def products_bought_together(actions: DataFrame, min_baskets: int = 3) -> DataFr
         actions.where("order_product_ids IS NOT NULL")
         .groupBy(F.expr("sort_array(array_distinct(order_product_ids)) AS products"))
         .agg(F.count("*").alias("orders"))
+        .withColumn("digest", F.unhex(F.sha2(comma_text("products"), 256)))
     )
     # A repeated basket must still count as `min_baskets` groups; its first carries the surplus.
-    groups = baskets.selectExpr(
-        "products", "orders", f"explode(sequence(1, least(orders, {min_baskets:d}))) AS copy"
-    ).select(
-        "products",
-        F.struct(F.unhex(F.sha2(comma_text("products"), 256)), "copy").alias("group_key"),
-        F.expr(f"if(copy = 1, greatest(orders - {min_baskets - 1}, 1), 1) AS weight"),
+    memberships = baskets.selectExpr(
+        "*", f"explode(sequence(1, least(orders, {min_baskets:d}))) AS copy"
+    ).selectExpr(
+        "explode(products) AS member",
+        "struct(digest, copy) AS group_key",
+        f"if(copy = 1, greatest(orders - {min_baskets - 1}, 1), 1) AS weight",
     )
-    memberships = groups.withColumn("member", F.explode("products"))
     counts = memberships.groupBy("member").agg(F.sum("weight").alias("groups"))
     frequent = counts.where(F.col("groups") >= min_baskets)
     pairs = overlapping_pairs(
@@ -59,70 +60,14 @@ def products_bought_together(actions: DataFrame, min_baskets: int = 3) -> DataFr
 def similar_users(
     actions: DataFrame, min_similarity: float = 0.5, min_products: int = 5
 ) -> DataFrame:
-    """All pairs of users whose sets of clicked products reach a Jaccard similarity.
-
-    Two sets that similar must share a few products even among the rarest of each, so only those
-    are matched (prefix filtering). Bestsellers, which would link everyone, drop out of the
-    search, and no pair is missed. The few candidates are then compared in full.
-    """
-    if not 0 < min_similarity <= 1:
-        raise ValueError("min_similarity must be above 0 and at most 1")
-    clicked = materialize(
+    """All pairs of users whose sets of clicked products reach a Jaccard similarity."""
+    clicked = (
         product_clicks(actions)
         .where("user_id IS NOT NULL")
         .selectExpr("user_id AS member", "product_id AS group_key")
-        .distinct()
-    )
-    sizes = (
-        clicked.groupBy("member")
-        .agg(F.count("*").alias("groups"))
-        .where(F.col("groups") >= min_products)
-    )
-    # Sets of sizes m and n that reach similarity t share at least (m + n) * t / (1 + t) products.
-    share, whole = Fraction(str(min_similarity)).as_integer_ratio()
-    smallest_partner = f"greatest({min_products:d}, ceil({min_similarity} * groups))"
-    least_shared = f"ceil((groups + {smallest_partner}) * {share} / {share + whole})"
-    must_share = max(1, min(3, math.ceil(2 * min_products * share / (share + whole))))
-    rarest = _rarest_products(
-        lookup_join(clicked, sizes, "member"), F.expr(f"groups - {least_shared} + {must_share}")
-    )
-    candidates = with_group_counts(
-        overlapping_pairs(rarest.withColumn("weight", F.lit(1)), must_share).select(*PAIR), sizes
-    ).where(f"least(groups_a, groups_b) >= {min_similarity} * greatest(groups_a, groups_b)")
-    return (
-        shared_groups(candidates, clicked)
-        .groupBy(*PAIR, "groups_a", "groups_b")
-        .agg(F.count("*").alias("shared_products"))
-        .selectExpr(
-            "member_a AS user_a",
-            "member_b AS user_b",
-            "shared_products",
-            "shared_products / (groups_a + groups_b - shared_products) AS similarity",
-        )
-        .where(F.col("similarity") >= min_similarity)
-    )
-
-
-def _rarest_products(clicked: DataFrame, wanted: Column) -> DataFrame:
-    """Each member's `wanted` least popular products, and any that tie with the last of them.
-
-    The window runs over a member's distinct popularities, which stay few even for a robot. A
-    small hash breaks most ties between equally popular products.
-    """
-    popularity = clicked.groupBy("group_key").agg(
-        F.expr("count(*) * 64 + pmod(hash(group_key), 64) AS popularity")
-    )
-    rated = materialize(lookup_join(clicked, popularity, "group_key"))
-    rarer = F.expr("sum(count) OVER (PARTITION BY member ORDER BY popularity) - count")
-    limits = (
-        rated.groupBy("member", "groups", "popularity")
-        .count()
-        .withColumn("rarer", rarer)
-        .where(F.col("rarer") < wanted)
-        .groupBy("member")
-        .agg(F.max("popularity").alias("most_popular"))
     )
-    return lookup_join(rated, limits, "member").where("popularity <= most_popular")
+    pairs = similar_members(clicked, min_similarity, min_products)
+    return pairs.toDF("user_a", "user_b", "shared_products", "similarity")
 
 
 def _mine(sequences: DataFrame, size: int, min_count: int, max_length: int) -> DataFrame:

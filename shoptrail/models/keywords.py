@@ -17,7 +17,7 @@ def _with_terms(rows: DataFrame) -> DataFrame:
     """A row per term of `search_keyword`: the whole text, each word, and each pair of Han signs."""
     text = "lower(trim(search_keyword))"
     terms = rf"""array_distinct(concat(
-        array(concat('=', {text})),
+        array(concat('=', sha2({text}, 256))),
         regexp_extract_all({text}, r'[\p{{L}}\p{{M}}]+', 0),
         regexp_extract_all({text}, r'(?=(\p{{IsHan}}{{2}}))', 1)
     ))"""
@@ -39,15 +39,18 @@ def learn_votes(clicks: DataFrame) -> DataFrame:
 
 
 def classify(keywords: DataFrame, votes: DataFrame) -> DataFrame:
-    """The category with the most votes for each distinct keyword that has a known term."""
-    return (
-        lookup_join(_with_terms(keywords), votes, "term")
-        .groupBy("search_keyword", "category_id")
+    """Add to each distinct keyword the category with the most votes; null if no term is known."""
+    # Terms carry a digest of their keyword, or a long one would be copied once for every word.
+    keywords = materialize(keywords.withColumn("digest", F.unhex(F.sha2("search_keyword", 256))))
+    winners = (
+        lookup_join(_with_terms(keywords).select("digest", "term"), votes, "term")
+        .groupBy("digest", "category_id")
         # Summed as decimals, so that the order of addition cannot decide a tie.
         .agg(F.expr("sum(CAST(vote AS DECIMAL(8, 7))) AS votes"))
-        .groupBy("search_keyword")
+        .groupBy("digest")
         .agg(F.expr("min(struct(-votes, category_id)).category_id AS category_id"))
     )
+    return keywords.join(winners, "digest", "left").drop("digest")
 
 
 def predict_categories(actions: DataFrame, cutoff: date) -> DataFrame:
@@ -69,5 +72,5 @@ def predict_categories(actions: DataFrame, cutoff: date) -> DataFrame:
         .groupBy("search_keyword")
         .agg(F.sum("clicks").alias("test_clicks"))
     )
-    predicted = later.join(classify(later, learn_votes(training)), "search_keyword", "left")
+    predicted = classify(later, learn_votes(training))
     return predicted.withColumn("category_id", F.coalesce("category_id", commonest))

@@ -15,7 +15,8 @@ from shoptrail.schemas import INPUT_TABLES
 
 def connect(location: Path | str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each input table that the folder holds."""
-    connection = duckdb.connect()
+    # Some statements list all pairs, and on large input should fail before they fill the disk.
+    connection = duckdb.connect(config={"max_temp_directory_size": "1GB"})
     for name in INPUT_TABLES:
         path = Path(location) / f"{name}.parquet"
         if path.exists():

@@ -217,11 +217,12 @@ def test_thinning_a_long_lead_up_keeps_exactly_its_patterns(spark, tmp_path, see
 
 
 @pytest.mark.parametrize(("similarity", "min_products"), [(0.5, 5), (0.3, 1), (0.8, 2), (1, 3)])
-def test_similar_users_miss_no_pair_at_any_threshold(spark, similarity, min_products):
+def test_similar_users_miss_no_pair_at_any_threshold(spark, monkeypatch, similarity, min_products):
+    monkeypatch.setattr("shoptrail.operators.similarity._TWINS_PER_SHARD", 2)
     rng = random.Random(min_products)
     tastes = [1 / (1 + product) for product in range(40)]
     sets = [set(rng.choices(range(40), tastes, k=rng.choice([2, 5, 9, 30]))) for _ in range(150)]
-    sets += [*sets[:9], set(range(40))]
+    sets += [*sets[:9], *sets[5:15] * 4, set(range(40))]
     clicks = spark.createDataFrame(
         [(owner, product) for owner, products in enumerate(sets) for product in products],
         "user_id BIGINT, click_product_id BIGINT",
