@@ -49,6 +49,7 @@ _OPTIONS = {
     "seed": {"type": int, "default": 0, "help": "the same seed draws the same sample"},
     "output": {"help": "a new folder to write the result to as Parquet, instead of showing it"},
     "database": {"help": "the catalog database of the warehouse"},
+    "delivery-id": {"help": "names the delivery, so that a rerun skips the tables it finished"},
     "tables": {
         "nargs": "+",
         "choices": DELIVERED_TABLES,
@@ -104,7 +105,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append a delivery of actions, users and products to the warehouse."""
     delivery = Shop(spark, args.data)
     warehouse = Warehouse(spark, args.database)
-    warehouse.load({name: delivery.table(name) for name in args.tables})
+    warehouse.load({name: delivery.table(name) for name in args.tables}, args.delivery_id)
     return warehouse.row_counts()
 
 
@@ -172,7 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("top-categories", _top_categories, "data task store", "task-id")
     command("sample", _sample, "data task store", "task-id budget seed")
     command("analyze", _analyze, "data store", "budget seed")
-    command("load", _load, "data database", "tables")
+    command("load", _load, "data database", "tables delivery-id")
     command("publish", _publish, "input topic store")
     command("blacklist", _blacklist, "input blacklist")
     command("watch", _watch, "topic", "interval catch-up")

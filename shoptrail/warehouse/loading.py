@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,25 +38,32 @@ class Warehouse:
             "product_info": table("product_info", schemas.PRODUCTS),
         }
         self.quarantine = table("rejected_action", schemas.RAW_ACTIONS)
+        self._log = table("load_log", "delivery_id STRING, table_name STRING")
+        self._log_lock = Lock()
 
-    def load(self, delivery: Mapping[str, DataFrame]) -> None:
+    def load(self, delivery: Mapping[str, DataFrame], delivery_id: str | None = None) -> None:
         """Append raw rows, given by table name, creating tables as needed.
 
         If any part does not fit its declared schema, nothing is written. Valid actions are stored
         typed and the others are quarantined as they came. Users and products are stored unchanged.
+
+        With a `delivery_id`, each finished table is noted in `load_log` right after its append,
+        and handing in the same delivery again loads only the tables not noted yet.
         """
         unknown = sorted(set(delivery) - set(self.tables))
         if unknown:
             raise ValueError(f"the warehouse has no table named {', '.join(unknown)}")
-        writes = []
+        parts = {}
         for name, delivered in delivery.items():
             rows = schemas.conform(delivered, schemas.INPUT_TABLES[name])
             if name == ACTION_LOG:
-                writes.append(partial(self.quarantine.append, rejected_actions(rows)))
+                parts[self.quarantine] = rejected_actions(rows)
                 rows = valid_actions(rows)
-            writes.append(partial(self.tables[name].append, rows))
+            parts[self.tables[name]] = rows
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        in_parallel(self.spark, writes)
+        done = self._finished_tables(delivery_id) if delivery_id else set()
+        pending = [(table, rows) for table, rows in parts.items() if table.name not in done]
+        in_parallel(self.spark, (partial(self._append, *part, delivery_id) for part in pending))
 
     def row_counts(self) -> DataFrame:
         """Stored and rejected rows per table and load date, counted from the tables themselves."""
@@ -76,3 +84,14 @@ class Warehouse:
                 F.expr("count_if(NOT stored) AS rejected_rows"),
             )
         )
+
+    def _finished_tables(self, delivery_id: str) -> set[str]:
+        noted = self._log.create().read().where(F.col("delivery_id") == delivery_id)
+        return {row.table_name for row in noted.collect()}
+
+    def _append(self, table: CatalogTable, rows: DataFrame, delivery_id: str | None) -> None:
+        table.append(rows)
+        if delivery_id:
+            note = schemas.literal_rows(self.spark, [(delivery_id, table.name)], self._log.schema)
+            with self._log_lock:
+                self._log.append(note)

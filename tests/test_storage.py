@@ -182,6 +182,17 @@ def test_a_delivery_that_does_not_fit_is_refused_whole(spark, odd_shop):
     assert not spark.catalog.tableExists(f"{database}.user_visit_action")
 
 
+def test_a_named_delivery_resumes_and_loads_once(spark, odd_shop):
+    shop, warehouse = Shop(spark, odd_shop), Warehouse(spark, scratch_catalog(spark))
+    users, products = shop.table("user_info"), shop.table("product_info")
+    with pytest.raises(SPARK_ERRORS):
+        warehouse.load({"user_info": users, "product_info": failing(products, "product_id")}, "a")
+    for delivery_id in ("a", "a", "b"):
+        warehouse.load({"user_info": users, "product_info": products}, delivery_id)
+    assert bag(warehouse.tables["user_info"].read()) == bag(users.union(users))
+    assert bag(warehouse.tables["product_info"].read()) == bag(products.union(products))
+
+
 def test_narrower_types_are_widened_but_wider_ones_refused(spark):
     rows = spark.sql("SELECT TIMESTAMP_NTZ '2025-03-05 01:02:03' AS at, 1 AS id, 'x' AS extra")
     widened = schemas.conform(rows, "id BIGINT, at TIMESTAMP")
