@@ -15,7 +15,7 @@ from shoptrail.analytics import archive, cohorts, pages, patterns, sampling, ses
 from shoptrail.functions import parsing
 from shoptrail.functions.buckets import BUCKETS
 from shoptrail.plans import cohorts as cohort_plans
-from shoptrail.plans import defaults, sql
+from shoptrail.plans import defaults, sql, storage
 from tests.comparison import ask, assert_matches_statement, bag, connect
 from tests.shops import LARGEST, action, user, write_shop
 
@@ -129,8 +129,9 @@ def test_a_draw_depends_on_the_seed_alone_and_favours_nobody(spark):
     assert 450 < sum(int(session_id[4:]) < 1000 for session_id, _ in first) < 550
 
 
-def test_sampled_rows_describe_cohort_sessions_within_the_task_dates(spark, odd_shop):
-    sample = cohort_plans.sample_sessions(spark, odd_shop).where("task_id = 'month'")
+@pytest.mark.parametrize("plan", [cohort_plans.sample_sessions, storage.sink_jdbc_append])
+def test_sampled_rows_describe_cohort_sessions_within_the_task_dates(spark, odd_shop, plan):
+    sample = plan(spark, odd_shop).where("task_id = 'month'")
     cohort = ask(
         odd_shop,
         """SELECT session_id, start_time,
