@@ -1,75 +1,131 @@
 """Encode batches of texts with a tokenizer of the `tokenizers` library."""
 
 import os
+import string
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from shoptrail.llm.kernels.words import as_runs, split_words
+from shoptrail.llm.kernels.words import ranges, run_starts, split_words, utf8_bytes
 
-_REMEMBERED_BYTES = 24 * 2**20
-_TEXTS_PER_CALL = 512
-_IDS = pa.list_(pa.int32())
-# Words of every kind between every kind of ASCII white space.
-_PROBE = " One two,\tit's  3 45\n\n(é) ́x -- .\r\nΣ\x0bend\x0c字 字 "
+# The ids of several texts laid end to end, and how many each has.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+_REMEMBERED_BYTES = 40 * 2**20
+_TEXTS_PER_CALL = 128
+_LETTER, _PUNCTUATION = 1, 2
+_KIND_OF_BYTE = bytes(
+    _LETTER * (chr(byte) in string.ascii_letters) + _PUNCTUATION * (chr(byte) in string.punctuation)
+    for byte in range(256)
+)
+# Words of every kind between every kind of ASCII white space, and before every punctuation mark.
+_PROBE = " One two,\tIT'S  3 45\n\n(é) ́x -- .\r\nΣ\x0bend\x0c字 字 " + " ".join(
+    f"a{mark}b é{mark}{mark}" for mark in string.punctuation
+)
 
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> "Encoder":
-    """The encoder of a tokenizer's JSON, which a worker keeps from one task to the next."""
+    """The quickest exact encoder for a tokenizer's JSON. A worker keeps it from task to task."""
     # Spark gives a task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(Tokenizer.from_str(definition))
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    plain, probe = Encoder(tokenizer), pa.array([_PROBE])
+    if getattr(tokenizer.model, "end_of_word_suffix", None):
+        by_word = WordEncoder(tokenizer)
+        if np.array_equal(by_word.encode(probe)[0], plain.encode(probe)[0]):
+            return by_word
+    return plain
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives for whole texts, without special tokens.
+    """Hands whole texts to the tokenizer, without adding special tokens."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+
+    def encode(self, texts: pa.StringArray) -> Encoded:
+        """The ids of the texts."""
+        strings, ids = texts.to_numpy(zero_copy_only=False).tolist(), []
+        for first in range(0, len(strings), _TEXTS_PER_CALL):
+            some = strings[first : first + _TEXTS_PER_CALL]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids += [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
+
+
+class WordEncoder(Encoder):
+    """The same ids, from a tokenizer that marks word ends and drops case and white space.
 
-    A tokenizer that drops white space encodes a text as it encodes its words one by one. Each
-    distinct word then goes to it once, and the recently used ones are remembered.
+    Such a tokenizer encodes a text as it encodes its words one by one, so each distinct word goes
+    to it once. When the memory of words is full, the half used longest ago is forgotten.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
-        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-        probe = " ".join([_PROBE, *added])
-        whole, parts = self._encode_each(pa.array([probe])), pa.array(probe.split())
-        self._by_word = whole.flatten().equals(self._encode_each(parts).flatten())
-
-    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and how many each has."""
-        if not self._by_word:
-            return as_runs(self._encode_each(texts))
-        words = split_words(texts)
-        ids = self._recall(words.distinct)
-        counts = words.total(ids.value_lengths().to_numpy()).astype(np.int64)
-        return ids.take(words.codes).flatten().to_numpy(), counts
-
-    def _recall(self, words: pa.StringArray) -> pa.ListArray:
-        """The ids of distinct words, which then move to the front of the memory."""
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known, others = np.flatnonzero(asked >= 0), np.flatnonzero(asked < 0)
+        super().__init__(tokenizer)
+        pieces = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        self._ends_word = np.array([p.endswith(tokenizer.model.end_of_word_suffix) for p in pieces])
+        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._words, self._batches = pa.array([], pa.string()), 0
+        self._ids = self._sizes = self._last_used = np.zeros(0, np.int32)
+
+    def encode(self, texts: pa.StringArray) -> Encoded:
+        content, bounds = utf8_bytes(pc.ascii_lower(texts))
+        # Added tokens are matched before anything is lower-cased or split.
+        if any(token.encode().lower() in content for token in self._added):
+            return super().encode(texts)
+        words = split_words(_detach_punctuation(content, bounds))
+        places = self._recall(words.distinct)
+        starts, sizes = run_starts(self._sizes)[places], self._sizes[places]
+        ids = self._ids.take(ranges(starts.take(words.codes), sizes.take(words.codes)))
+        return ids, words.total(sizes).astype(np.int64)
+
+    def _recall(self, words: pa.StringArray) -> np.ndarray:
+        """The places of distinct words in the memory, to which the new ones are added."""
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        asked = pc.index_in(self._words, words)
         places = np.full(len(words), -1)
-        places[asked[known]] = known
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._ids) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode_each(words.take(new))]).take(places)
-        if (size := self._words.nbytes + self._ids.nbytes) > _REMEMBERED_BYTES:
-            others = others[: len(others) * _REMEMBERED_BYTES // size]
-        self._words = pa.concat_arrays([words, self._words.take(others)])
-        self._ids = pa.concat_arrays([ids, self._ids.take(others)])
-        return ids
-
-    def _encode_each(self, texts: pa.StringArray) -> pa.ListArray:
-        parts = [pa.array([], _IDS)]
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts.slice(first, _TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        return pa.concat_arrays(parts)
+        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+        new, letters = places < 0, np.asarray(pc.utf8_is_alpha(words))
+        for chosen, encode in ((new & letters, self._joined), (new & ~letters, super().encode)):
+            ids, sizes = encode(added := words.filter(chosen))
+            places[chosen] = len(self._words) + np.arange(len(added))
+            self._words = pa.concat_arrays([self._words, added])
+            self._ids, self._sizes = np.append(self._ids, ids), np.append(self._sizes, sizes)
+        self._batches += 1
+        self._last_used = np.pad(self._last_used, (0, new.sum()))
+        self._last_used[places] = self._batches
+        return places
+
+    def _joined(self, words: pa.StringArray) -> Encoded:
+        """Encode words of letters many to a text, which is quicker, and cut at the word ends."""
+        cuts = np.append(np.arange(0, len(words), _TEXTS_PER_CALL), len(words)).astype(np.int32)
+        ids, _ = super().encode(pc.binary_join(pa.ListArray.from_arrays(cuts, words), " "))
+        sizes = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+        return (ids, sizes) if len(sizes) == len(words) else super().encode(words)
+
+    def _forget(self) -> None:
+        kept = np.sort(np.argsort(-self._last_used, kind="stable")[: len(self._words) // 2])
+        self._ids = self._ids[ranges(run_starts(self._sizes)[kept], self._sizes[kept])]
+        self._words, self._sizes = self._words.take(kept), self._sizes[kept]
+        self._last_used = self._last_used[kept]
+
+
+def _detach_punctuation(content: bytes, bounds: np.ndarray) -> pa.StringArray:
+    """Put a space between a Latin-1 letter and punctuation, which leaves fewer distinct words."""
+    data = np.frombuffer(content, np.uint8)
+    kinds = np.frombuffer(content.translate(_KIND_OF_BYTE), np.uint8)
+    marks = 2 + np.flatnonzero(kinds[2:] == _PUNCTUATION)
+    # All characters that begin with this byte are letters, but for the signs × and ÷.
+    accented = (data[marks - 2] == 0xC3) & (data[marks - 1] | 0x20 != 0xB7)
+    cuts = marks[accented | (kinds[marks - 1] == _LETTER)]
+    offsets = (bounds + np.searchsorted(cuts, bounds)).astype(np.int32)
+    spaced = np.insert(data, cuts, ord(" "))
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(offsets), pa.py_buffer(spaced))
