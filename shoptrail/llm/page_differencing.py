@@ -67,7 +67,7 @@ def _shared_lines(located: DataFrame, partners: int) -> DataFrame:
     )
     schema = """host string, path string, content_key binary, headline long, in_article boolean,
         hashes array<int>, sizes array<int>"""
-    outlines = map_batches(paths, _outlines, schema)
+    outlines = map_batches(paths, _outlines, schema).where("size(hashes) > 0")
     distinct = outlines.groupBy(outlines.drop("path").columns).agg(F.min("path").alias("path"))
     first, last = (f"(rank_no + {reach:d}) div {_BLOCK_PAGES}" for reach in (-partners, partners))
     return (
@@ -83,11 +83,11 @@ def _shared_lines(located: DataFrame, partners: int) -> DataFrame:
 def _read_pages(hosts: pa.Array, htmls: pa.Array) -> tuple[list[Page], list[bytes]]:
     """The pages, and for each a key that its copies on the same host share."""
     pages = [read_page(html) for html in htmls.to_pylist()]
-    keys = [
-        xxh3_128_digest("\0".join([host, str(page.in_article), page.headline, *page.lines]).encode())
+    contents = (
+        "\0".join([host, str(page.in_article), page.headline, *page.lines])
         for host, page in zip(hosts.to_pylist(), pages)
-    ]
-    return pages, keys
+    )
+    return pages, [xxh3_128_digest(content.encode()) for content in contents]
 
 
 def _lines(ids: pa.Array, urls: pa.Array, hosts: pa.Array, htmls: pa.Array) -> Columns:
