@@ -44,7 +44,8 @@ _ENCODINGS = (
 )
 # Words of one case, perhaps capitalized or joined by signs, are written in no encoding.
 _WORDLIKE = r"^(?:[A-Z]?[a-z+/_-]+|[A-Z+/_-]+)$"
-# Ordinary text departs from randomness by about this many standard deviations per root of a length.
+# Nine in ten identifiers and paths depart from randomness by more than this many standard
+# deviations times the root of their length.
 _ORDINARY_DEPARTURE = 0.85
 # A single test that is off by this many standard deviations, either way, rules randomness out.
 _DECISIVE = 5
@@ -62,6 +63,8 @@ def scan_secrets(
     within a kind. Those of kind `RANDOM` have `min_length` characters or more and name their
     `encoding`. Texts are read whole, and a null text has no span. Other columns are ignored.
     """
+    if min_length < 3:
+        raise ValueError("the tests need at least three characters")
     known = ", ".join(_known_spans(kind) for kind in KNOWN_FORMATS)
     found = materialize(
         docs.select(doc_id(), whole_text()).selectExpr(
@@ -71,12 +74,9 @@ def scan_secrets(
     discovered = f"""transform(
         filter(candidates, c -> c.evidence >= {_cutoffs(found, false_discovery_rate)}[c.band]),
         c -> {_span("c", RANDOM, "c.encoding")})"""
+    span = "named_struct('kind', s.kind, 'start', s.start, 'end', s.stop, 'encoding', s.encoding)"
     return found.selectExpr(
-        "doc_id",
-        f"""transform(
-            sort_array(concat(known, {discovered})),
-            s -> named_struct('kind', s.kind, 'start', s.start, 'end', s.stop, 'encoding', s.encoding)
-        ) AS spans""",
+        "doc_id", f"transform(sort_array(concat(known, {discovered})), s -> {span}) AS spans"
     )
 
 
@@ -123,7 +123,8 @@ def _evidence(value: str) -> str:
     """The evidence against `value`, written in `encoding`, being ordinary text.
 
     Each test gives a standard score that is near 0 for a random string. Ordinary text uses its
-    alphabet unevenly, stays long in one part of it, and has neighbours that are alike.
+    alphabet unevenly, both by symbol and by part (chi-squared), stays long in one part (runs), and
+    has neighbours that are alike (serial correlation). Their sum is scaled to variance 1.
     """
     uses = "sequence(1, length(encoding.alphabet))"
     squares = total(f"transform({uses}, s -> power(n - size(array_remove(symbols, s)), 2))")
@@ -135,17 +136,22 @@ def _evidence(value: str) -> str:
     # A logistic curve in this cubic is within 0.0002 of the normal distribution function.
     decibans = "10 * log10(1 + exp(least(1.5976 * margin + 0.070566 * power(margin, 3), 100)))"
     return let(
-        f"""if(greatest(abs(uneven), abs(clumped), abs(correlated)) > {_DECISIVE},
+        f"""if(greatest(abs(uneven), abs(lopsided), abs(clumped), abs(correlated)) > {_DECISIVE},
             0, int(least({decibans}, {_MAX_EVIDENCE})))""",
         symbols=f"transform(split({value}, ''), ch -> instr(encoding.alphabet, ch))",
         n="double(size(symbols))",
         k="double(length(encoding.alphabet))",
-        change="2 * encoding.first / k * (1 - encoding.first / k)",
+        part="encoding.first / k",
+        change="2 * part * (1 - part)",
+        part_spread="sqrt(n * change / 2)",
+        run_spread="sqrt((n - 1) * change * (1 - change) + (n - 2) * change * (1 - 2 * change))",
         uneven=f"(k / n * {squares} - n - (k - 1)) / sqrt(2 * (k - 1) * (n - 1) / n)",
-        clumped=f"""((n - 1) * change - {changes})
-            / sqrt((n - 1) * change * (1 - change) + (n - 2) * change * (1 - 2 * change))""",
+        lopsided="(size(filter(symbols, s -> s <= encoding.first)) - n * part) / part_spread",
+        clumped=f"((n - 1) * change - {changes}) / run_spread",
         correlated=f"{products} / ((k * k - 1) / 12) / sqrt(n - 1)",
-        margin=f"{_ORDINARY_DEPARTURE}D * sqrt(n) - (uneven + clumped + correlated) / sqrt(3)",
+        spread="sqrt(4 + 2 * (n - 1) * change * (2 * part - 1) / part_spread / run_spread)",
+        departure="(uneven + lopsided + clumped + correlated) / spread",
+        margin=f"{_ORDINARY_DEPARTURE}D * sqrt(n) - departure",
     )
 
 
