@@ -73,9 +73,9 @@ class TokenStore:
         writer = map_partitions(ordered, build, _SHARD_SCHEMA).write
         writer.options(maxRecordsPerFile=1, compression="zstd").parquet(f"{self.path}/shards")
         # One row per shuffle partition, whatever the size of the corpus.
-        self._shards().groupBy("part").agg(F.sum("n_tokens").alias("part_tokens")).selectExpr(
-            "part", "sum(part_tokens) OVER (ORDER BY part) - part_tokens AS part_start", "part_tokens"
-        ).write.parquet(f"{self.path}/parts")
+        parts = self._shards().groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
+        start = "sum(part_tokens) OVER (ORDER BY part) - part_tokens AS part_start"
+        parts.selectExpr("part", start, "part_tokens").write.parquet(f"{self.path}/parts")
         return self
 
     def map_shards(
@@ -103,16 +103,16 @@ class TokenStore:
         return self.map_shards(decode, "doc_id long, start long, ids array<int>")
 
     def stretch(self, start: int, stop: int) -> DataFrame:
-        """`place` and `token_id` from `start` up to `stop`, read only from the shards that hold it."""
+        """`place` and `token_id` from `start` up to `stop`, from the shards that hold them."""
 
         def access(shard: Shard) -> Columns:
             places = np.arange(max(start, shard.start), min(stop, shard.start + shard.matrix.size))
             return places, shard.matrix.access(places - shard.start)
 
-        parts = self._parts().where(f"part_start < {stop:d} AND part_start + part_tokens > {start:d}")
+        overlaps = f"part_start < {stop:d} AND part_start + part_tokens > {start:d}"
         wanted = [
             f"part = {part} AND offset < {stop - first} AND offset + n_tokens > {start - first}"
-            for part, first, _ in parts.collect()
+            for part, first, _ in self._parts().where(overlaps).collect()
         ]
         return self.map_shards(access, "place long, token_id int", " OR ".join(wanted) or "false")
 
