@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics.ads import CLICK_FIELDS, flag_blacklisted, listed_users
 from shoptrail.operators.graphs import connected_components, hops_from
-from shoptrail.operators.overlaps import overlapping_pairs
+from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.overlaps import overlap_graph
 from shoptrail.runtime import materialize
 
 _SPANS_PER_SLICE = 10
@@ -60,19 +61,20 @@ def click_slots(clicks: DataFrame) -> DataFrame:
 def click_rings(clicks: DataFrame, blacklist: DataFrame, min_slots: int = 3) -> DataFrame:
     """Rings of accounts linked by clicking the same ad in the same second `min_slots` times.
 
-    `hops` is the fewest links to a blacklisted account, null if the ring has none.
+    `hops` is the fewest links to a blacklisted account, null if the ring has none. The accounts of
+    a large farm are linked through one node for the slots they share, not pair by pair.
     """
     memberships = click_slots(clicks).selectExpr(
         "user_id AS member", "slot AS group_key", "1L AS weight"
     )
-    links = materialize(
-        overlapping_pairs(memberships, min_slots).selectExpr(
-            "member_a AS source", "member_b AS target"
-        )
+    edges = materialize(overlap_graph(memberships, min_slots))
+    accounts = materialize(connected_components(edges).where("node >= 0"))
+    rings = accounts.groupBy("component").agg(
+        F.min("node").alias("ring_id"), F.count("*").alias("ring_size")
     )
-    distances = hops_from(links, listed_users(blacklist).toDF("node"))
+    seeds = listed_users(blacklist).toDF("node").where("node >= 0")
     return (
-        connected_components(links)
-        .join(distances, "node", "left")
-        .selectExpr("node AS user_id", "component AS ring_id", "size AS ring_size", "hops")
+        lookup_join(accounts, rings, "component")
+        .join(hops_from(edges, seeds), "node", "left")
+        .selectExpr("node AS user_id", "ring_id", "ring_size", "int(hops DIV 2) AS hops")
     )

@@ -46,13 +46,12 @@ def page_transitions(actions: DataFrame) -> DataFrame:
     A session's last visit moves to `EXIT_PAGE`, and a repeated visit moves to its own page.
     """
     moves = (
-        _look_ahead(_visits(actions), next_page=("page_id", 1), next_time=("action_time", 1))
+        _counted_moves(_visits(actions))
         .selectExpr(
             "page_id AS from_page",
             f"""stack(2,
-                coalesce(next_page, {EXIT_PAGE}), 1L,
-                    unix_seconds(next_time) - unix_seconds(action_time),
-                page_id, copies - 1, 0L
+                coalesce(next_page, {EXIT_PAGE}), moves, seconds,
+                page_id, repeats, 0L
             ) AS (to_page, moves, seconds)""",
         )
         .where("moves > 0")
@@ -68,6 +67,42 @@ def page_transitions(actions: DataFrame) -> DataFrame:
     )
 
 
+def _counted_moves(visits: DataFrame) -> DataFrame:
+    """Partial sums of `moves`, their `seconds` and `repeats`, by `page_id` and `next_page`.
+
+    The moves inside an hour of a session are summed at once. Only the hour's last visit keeps its
+    session, and takes the hour's first visit along, so that the hours can be joined up.
+    """
+    in_hour = "OVER (PARTITION BY session_id, hour ORDER BY action_time, page_id)"
+    visit = "struct(page_id, unix_seconds(action_time) AS second)"
+    return (
+        visits.withColumn("hour", time_slice("action_time"))
+        .selectExpr("*", f"lead({visit}) {in_hour} AS next", f"first({visit}) {in_hour} AS opening")
+        .groupBy(
+            "page_id",
+            F.expr("next.page_id AS next_page"),
+            F.expr("if(next IS NULL, struct(session_id, hour, opening), NULL) AS edge"),
+        )
+        .agg(
+            F.expr("count(*) AS moves"),
+            F.expr("sum(copies - 1) AS repeats"),
+            F.expr("sum(coalesce(next.second, 0) - unix_seconds(action_time)) AS seconds"),
+        )
+        .selectExpr(
+            "*",
+            "lead(edge.opening) OVER (PARTITION BY edge.session_id, next_page ORDER BY edge.hour) "
+            "AS resumed",
+        )
+        .selectExpr(
+            "page_id",
+            "coalesce(next_page, resumed.page_id) AS next_page",
+            "moves",
+            "repeats",
+            "if(edge IS NULL, seconds, seconds + resumed.second) AS seconds",
+        )
+    )
+
+
 def flow_conversion(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
     """For each adjacent pair of `flow`, how many visits to the first go straight to the second."""
     steps = literal_rows(
@@ -198,7 +233,7 @@ def payment_chances(actions: DataFrame) -> DataFrame:
         .selectExpr(
             "page_id AS source",
             """stack(2,
-                next_page, pays, 1L,
+                if(pays, NULL, next_page), pays, 1L,
                 page_id, false, if(pays, 0, copies - 1)
             ) AS (target, wins, moves)""",
         )

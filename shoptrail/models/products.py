@@ -10,7 +10,7 @@ from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.runtime import materialize
 
-# Two products are related by a click trail or an order if at most this many places apart in it.
+# By default, a click is related to this many of the clicks that follow it in its session.
 CONTEXT = 3
 
 
@@ -30,19 +30,29 @@ def _neighbours(rows: DataFrame, following: str) -> DataFrame:
     )
 
 
-def browsed_together(actions: DataFrame) -> DataFrame:
-    """Edges between the products that are clicked close together."""
-    following = ", ".join(f"next_{n}" for n in range(1, CONTEXT + 1))
-    return _neighbours(click_trails(actions, CONTEXT), f"array({following})")
+def browsed_together(actions: DataFrame, context: int = CONTEXT) -> DataFrame:
+    """Edges between the products that a session clicks at most `context` clicks apart."""
+    following = ", ".join(f"next_{n}" for n in range(1, context + 1))
+    return _neighbours(click_trails(actions, context), f"array({following})")
 
 
 def ordered_together(actions: DataFrame) -> DataFrame:
-    """Edges between the products that are listed close together in an order."""
-    items = actions.selectExpr("*", "posexplode(order_product_ids) AS (place, product_id)")
-    return _neighbours(items, f"slice(order_product_ids, place + 2, {CONTEXT})")
+    """Edges from every product of an order to one node for the order, a hash of its products.
+
+    That relates all of them with an edge each, however long the list is and whatever its order.
+    """
+    return (
+        actions.groupBy(F.expr("sort_array(array_distinct(order_product_ids)) AS products"))
+        .count()
+        .where("size(products) > 1")
+        .selectExpr("explode(products)", "xxhash64(products)", "count")
+        .toDF("source", "target", "weight")
+    )
 
 
-def similar_products(actions: DataFrame, k: int = 5, min_sessions: int = 10) -> DataFrame:
+def similar_products(
+    actions: DataFrame, k: int = 5, min_sessions: int = 10, context: int = CONTEXT
+) -> DataFrame:
     """The `k` best alternatives among the products clicked in at least `min_sessions` sessions.
 
     The score is the share of their sessions in which two products are clicked close together
@@ -55,7 +65,7 @@ def similar_products(actions: DataFrame, k: int = 5, min_sessions: int = 10) ->
         .agg(F.count_distinct("session_id").alias("sessions"))
         .where(F.col("sessions") >= min_sessions)
     )
-    edges = browsed_together(actions)
+    edges = browsed_together(actions, context)
     for end in ("source", "target"):
         edges = lookup_join(edges, eligible.toDF(end, f"{end}_sessions"), end)
     cosine = "sessions / sqrt(double(source_sessions) * target_sessions)"
@@ -77,30 +87,31 @@ def similar_products(actions: DataFrame, k: int = 5, min_sessions: int = 10) ->
     )
 
 
-def product_communities(actions: DataFrame) -> DataFrame:
+def product_communities(actions: DataFrame, context: int = CONTEXT) -> DataFrame:
     """Split the clicked and ordered products into communities, without using their categories.
 
-    A community is named by its smallest product. For checking the category scheme, each product
-    also gets its own usual category, its community's commonest one, and whether they agree.
+    Products are related by a common order, and by clicks at most `context` apart. A community is
+    named by its smallest product. For checking the category scheme, each product also gets its own
+    usual category, its community's commonest one, and whether they agree.
     """
-    edges = browsed_together(actions).unionByName(ordered_together(actions))
-    found = communities(edges.drop("sessions")).toDF("product_id", "community_id")
+    edges = browsed_together(actions, context).drop("sessions").union(ordered_together(actions))
     members = materialize(
         usual_categories(actions)
-        .join(found, "product_id", "left")
-        .withColumn("community_id", F.coalesce("community_id", "product_id"))
+        .join(communities(edges).toDF("product_id", "label"), "product_id", "left")
+        .withColumn("label", F.coalesce("label", "product_id"))
     )
     commonest = "min(struct(-count, category_id)) FILTER (WHERE category_id IS NOT NULL)"
     summaries = (
-        members.groupBy("community_id", "category_id")
-        .count()
-        .groupBy("community_id")
+        members.groupBy("label", "category_id")
+        .agg(F.count("*").alias("count"), F.min("product_id").alias("smallest"))
+        .groupBy("label")
         .agg(
+            F.min("smallest").alias("community_id"),
             F.sum("count").alias("community_size"),
             F.expr(f"({commonest}).category_id AS community_category_id"),
         )
     )
-    return lookup_join(members, summaries, "community_id").selectExpr(
+    return lookup_join(members, summaries, "label").selectExpr(
         "product_id",
         "community_id",
         "community_size",

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup_join, union_all
-from shoptrail.runtime import materialize
+from shoptrail.runtime import materialize, release
 
 _LONGEST_SHORTCUT = 2**24
 _EDGES_PER_SHARD = 100_000
 _SHARD = ["source", "shard"]
+_IDLE_ROUNDS = 2
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -40,10 +41,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.expr(f"min({priority}).candidate AS label"))
         )
         merges.append(merged)
+        unmerged = links
         for end in ("source", "target"):
             labels = merged.withColumnRenamed("node", end)
             links = lookup_join(links, labels, end).drop(end).withColumnRenamed("label", end)
         links = _distinct_links(links)
+        release(unmerged)
     if not merges:
         return links.selectExpr("source AS node", "source AS component", "0L AS size")
 
@@ -70,11 +73,13 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
 def hops_from(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """`node` and `hops`: the fewest undirected edges to any `node` of `seeds`, where reachable.
 
-    Distances are relaxed until none improves. Along chains, where that would take an iteration per
-    edge, shortcuts of doubling length are added, so a chain of n edges takes about log n.
+    An edge counts as its `length`, if there is such a column. Distances are relaxed until none
+    improves. Along chains, where that would take an iteration per edge, shortcuts of doubling
+    length are added, so a chain of n edges takes about log n.
     """
-    routes = shortcuts = both_directions(edges.selectExpr("source", "target", "1 AS length"))
-    known = materialize(seeds.selectExpr("node", "0 AS hops").distinct())
+    length = "length" if "length" in edges.columns else "1 AS length"
+    routes = shortcuts = both_directions(edges.selectExpr("source", "target", length))
+    known = stored = materialize(seeds.selectExpr("node", "0 AS hops").distinct())
     while True:
         offers = lookup_join(routes, known.withColumnRenamed("node", "source"), "source")
         relaxed = materialize(
@@ -83,7 +88,8 @@ def hops_from(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min("hops").alias("hops"), F.min("before").alias("before"))
         )
-        known = relaxed.drop("before")
+        release(stored)
+        known, stored = relaxed.drop("before"), relaxed
         if relaxed.where("NOT hops <=> before").isEmpty():
             return known
         if not shortcuts.isEmpty():
@@ -104,38 +110,71 @@ def _bypasses(routes: DataFrame) -> DataFrame:
     return both_directions(through.where(useful).drop("middle", "degree"))
 
 
-def communities(edges: DataFrame, iterations: int = 7) -> DataFrame:
+def communities(edges: DataFrame, tolerance: float = 1e-4, max_rounds: int = 200) -> DataFrame:
     """`node` and `community` (its smallest node) for a graph of weighted, undirected edges.
 
     Nodes start alone and repeatedly join the neighbouring community that adds most modularity:
     the weight of their edges into it, less what chance would give. That allowance keeps hubs from
-    swallowing the graph. A changing fifth of the nodes sits out each iteration, so that two
-    neighbours do not trade places forever.
+    swallowing the graph. Simultaneous moves can undo each other, so some nodes sit out each round,
+    and more after a round without gain. The search ends when no node wants to move or modularity
+    no longer improves by `tolerance`; `max_rounds` without that is an error.
     """
     links = materialize(both_directions(edges))
-    labels = materialize(
+    alone = materialize(
         links.groupBy(F.col("source").alias("node"))
         .agg(F.sum("weight").cast("double").alias("degree"))
-        .withColumn("label", F.col("node"))
+        .selectExpr("*", "node AS label", "false AS moved")
     )
-    (total_degree,) = labels.agg(F.sum("degree")).first()
-    for iteration in range(iterations if total_degree else 0):
-        volumes = labels.groupBy("label").sum("degree").toDF("choice", "volume")
-        pulls = (
-            lookup_join(links, labels.selectExpr("node AS target", "label AS choice"), "target")
-            .groupBy(F.col("source").alias("node"), "choice")
-            .agg(F.sum("weight").alias("pull"))
+    (total_degree,) = alone.agg(F.sum("degree")).first()
+    if not total_degree:
+        return alone.selectExpr("node", "node AS community")
+
+    best, labels, best_modularity, idle_rounds = alone, alone, -1.0, 0
+    for number in range(max_rounds):
+        tried = materialize(_appraise(links, labels, total_degree))
+        modularity, moved, unsettled = tried.selectExpr(
+            "sum(modularity)", "bool_or(moved)", "bool_or(choice != label)"
+        ).first()
+        idle_rounds = 0 if modularity > best_modularity + tolerance else idle_rounds + moved
+        if modularity >= best_modularity or not unsettled:
+            best, tried, best_modularity = tried, best, modularity
+        release(tried)
+        if not unsettled or idle_rounds == _IDLE_ROUNDS:
+            names = best.groupBy("label").agg(F.min("node").alias("community"))
+            return lookup_join(best, names, "label").select("node", "community")
+        moves = f"choice != label AND pmod(xxhash64({number}, node), 10) < {8 >> idle_rounds}"
+        labels = best.selectExpr(
+            "node", "degree", f"if({moves}, choice, label) AS label", f"{moves} AS moved"
         )
-        by_chance = f"degree * (volume - if(choice = label, degree, 0)) / {total_degree}D"
-        rests = f"pmod(xxhash64({iteration}, node), 5) = 0"
-        labels = materialize(
-            lookup_join(lookup_join(pulls, volumes, "choice"), labels, "node")
-            .groupBy("node", "degree", "label")
-            .agg(F.expr(f"min(struct({by_chance} - pull, choice)).choice AS best"))
-            .selectExpr("node", "degree", f"if({rests}, label, best) AS label")
+    raise RuntimeError(f"the communities did not settle in {max_rounds} rounds")
+
+
+def _appraise(links: DataFrame, labels: DataFrame, total_degree: float) -> DataFrame:
+    """Add each node's share of `modularity` and its `choice` of community, its own on a tie."""
+    groups = labels.groupBy(F.col("label").alias("choice")).agg(
+        F.sum("degree").alias("volume"), F.count("*").alias("members")
+    )
+    pulls = (
+        lookup_join(links, labels.selectExpr("node AS target", "label AS choice"), "target")
+        .selectExpr("source AS node", "choice", "weight")
+        .union(labels.selectExpr("node", "label", "0"))
+        .groupBy("node", "choice")
+        .agg(F.sum("weight").alias("pull"))
+    )
+    total, own = f"{total_degree}D", "FILTER (WHERE choice = label)"
+    loss = f"degree * (volume - if(choice = label, degree, 0)) / {total} - pull"
+    # Of two lone nodes only the greater may move, or they would trade places.
+    waits = "alone AND best.members = 1 AND best.choice > label"
+    return (
+        lookup_join(lookup_join(pulls, groups, "choice"), labels, "node")
+        .groupBy(*labels.columns)
+        .agg(
+            F.expr(f"min(struct({loss}, choice != label, choice, members)) AS best"),
+            F.expr(f"sum(pull - degree * volume / {total}) {own} / {total} AS modularity"),
+            F.expr(f"bool_or(members = 1) {own} AS alone"),
         )
-    names = labels.groupBy("label").agg(F.min("node").alias("community"))
-    return lookup_join(labels, names, "label").select("node", "community")
+        .selectExpr(*labels.columns, "modularity", f"if({waits}, label, best.choice) AS choice")
+    )
 
 
 def pagerank(

@@ -1,69 +1,51 @@
 """The chance that a random walk over observed moves ends in a win."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup_join
-from shoptrail.runtime import materialize
-from shoptrail.schemas import literal_rows
+from shoptrail.runtime import materialize, release
 
+_MAX_SQUARINGS = 64
 
-def absorption_chances(
-    moves: DataFrame, direct_states: int = 500, tolerance: float = 1e-12
-) -> DataFrame:
+
+def absorption_chances(moves: DataFrame, tolerance: float = 1e-13) -> DataFrame:
     """Per `source` state, its `moves` and the `chance` of winning with no limit on steps.
 
     `moves` holds `source`, `target`, `wins` and a count `moves`. A null `target` ends the walk,
     as a win or not. Every state must be able to reach an end, as holds for finite sessions.
 
-    Spark reduces the moves to transition shares. With up to `direct_states` states those form a
-    small linear system that is solved outright; a larger chain is iterated on Spark until the
-    walks still under way weigh less than `tolerance`.
+    The transition table is squared, which doubles the steps it spans, until the walks still under
+    way weigh less than `tolerance`. Its size depends on the states, not on the traffic. A state
+    that cannot win never gets a winning row, so its chance is exactly 0.
     """
     counts = materialize(
-        moves.groupBy("source", "target", "wins").agg(F.sum("moves").alias("count"))
+        moves.groupBy("source", "target", "wins").agg(F.sum("moves").alias("share"))
     )
-    states = counts.groupBy("source").agg(F.sum("count").alias("moves"))
-    shares = lookup_join(counts, states, "source").selectExpr(
-        "source", "target", "wins", "count / moves AS share"
+    walks = _as_shares(counts)
+    for _ in range(_MAX_SQUARINGS):
+        (under_way,) = walks.where("target IS NOT NULL").agg(F.sum("share")).first()
+        if (under_way or 0) < tolerance:
+            states = counts.groupBy("source").agg(F.sum("share").alias("moves"))
+            wins = walks.where("wins").selectExpr("source", "share AS chance")
+            return states.join(wins, "source", "left").fillna(0.0, ["chance"])
+        shorter, walks = walks, _as_shares(_squared(walks))
+        release(shorter)
+    raise ValueError("some states cannot reach an end")
+
+
+def _squared(walks: DataFrame) -> DataFrame:
+    onward = walks.toDF("target", "next_target", "next_wins", "next_share")
+    return (
+        lookup_join(walks, onward, "target", "left")
+        .groupBy("source", "next_target", F.coalesce("next_wins", "wins"))
+        .agg(F.expr("sum(share * coalesce(next_share, 1))"))
+        .toDF(*walks.columns)
     )
-    if states.count() <= direct_states:
-        chances = _solve(shares)
-    else:
-        chances = _iterate(materialize(shares), tolerance)
-    return states.join(chances, "source", "left").fillna(0.0, ["chance"])
-
-
-def _solve(shares: DataFrame) -> DataFrame:
-    rows = shares.collect()
-    # States that cannot win are left out of the system, which makes their chance exactly 0.
-    hopeful = {row.source for row in rows if row.wins}
-    while more := {row.source for row in rows if row.target in hopeful} - hopeful:
-        hopeful |= more
-    place = {state: n for n, state in enumerate(sorted(hopeful))}
-    system, direct_wins = np.eye(len(place)), np.zeros(len(place))
-    for row in rows:
-        if row.wins:
-            direct_wins[place[row.source]] += row.share
-        elif row.target in place:
-            system[place[row.source], place[row.target]] -= row.share
-    chances = np.clip(np.linalg.solve(system, direct_wins), 0, 1).tolist()
-    schema = shares.selectExpr("source", "share AS chance").schema.toDDL()
-    return literal_rows(shares.sparkSession, zip(place, chances), schema)
 
 
-def _iterate(shares: DataFrame, tolerance: float) -> DataFrame:
-    walks = shares.selectExpr("source", "0D AS chance", "1D AS under_way").distinct()
-    while not walks.where(F.col("under_way") > tolerance).isEmpty():
-        onward = lookup_join(shares, walks.withColumnRenamed("source", "target"), "target", "left")
-        # Staying put changes no outcome, so the other moves are scaled up in its place.
-        walks = materialize(
-            onward.where("NOT target <=> source")
-            .groupBy("source")
-            .agg(
-                F.expr("sum(share * coalesce(chance, int(wins))) / sum(share) AS chance"),
-                F.expr("sum(share * coalesce(under_way, 0)) / sum(share) AS under_way"),
-            )
-        )
-    return walks.drop("under_way")
+def _as_shares(weights: DataFrame) -> DataFrame:
+    # Coming back changes no outcome, so the other walks are scaled up in its place. That also
+    # keeps rounding errors from doubling with every squaring.
+    share = F.expr("share / sum(share) OVER (PARTITION BY source)")
+    return materialize(weights.where("NOT target <=> source").withColumn("share", share))

@@ -5,17 +5,19 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.joins import lookup_join, union_all
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.runtime import materialize
 
 PAIR = ["member_a", "member_b"]
 
-_TILES = 16
+_MEMBERS_PER_TILE = 256
 _LONGEST_GROUP_LIST = 1024
 
 
-def overlapping_pairs(memberships: DataFrame, min_shared: int, small: int = 32) -> DataFrame:
+def overlapping_pairs(
+    memberships: DataFrame, min_shared: int, small: int = 32, min_size_ratio: float = 0.0
+) -> DataFrame:
     """Every pair `member_a < member_b` with at least `min_shared` groups in common, exactly.
 
     `memberships` holds distinct `member` and `group_key` pairs with the group's `weight`. A pair's
@@ -25,20 +27,42 @@ def overlapping_pairs(memberships: DataFrame, min_shared: int, small: int = 32)
     amount per row. Crowded groups are instead looked up for the pairs in question: those that met
     in a small group, and those that could reach `min_shared` in crowded groups alone. `small`
     only moves work between the two methods and never changes the result.
-    """
-    if min_shared < 1:
-        raise ValueError("min_shared must be at least 1")
-    memberships = materialize(memberships.select("member", "group_key", "weight"))
-    sizes = memberships.groupBy("group_key").agg(F.count("*").alias("size")).where("size > 1")
-    sized = materialize(lookup_join(memberships, sizes, "group_key"))
 
-    met = _count_meetings(sized.where(f"size <= {small}"))
-    crowded = sized.where(f"size > {small}")
+    With `min_size_ratio`, `memberships` also holds each member's `set_size`, and crowds are not
+    searched for pairs whose smaller size is below that share of the larger.
+    """
+    met, crowded = _split_by_size(memberships, min_shared, small)
     if not crowded.isEmpty():
-        met = _add_crowded_groups(met, crowded, min_shared)
+        counts, regulars = _regulars(crowded, min_shared)
+        candidates = _crowd_candidates(regulars, min_shared, min_size_ratio)
+        met = _add_crowded_groups(met, candidates, crowded, counts, min_shared)
     return met.where(f"shared >= {min_shared}").select(*PAIR, "weight")
 
 
+def overlap_graph(memberships: DataFrame, min_shared: int, small: int = 32) -> DataFrame:
+    """Edges (`source`, `target`, `length`) that put exactly the `overlapping_pairs` 2 apart.
+
+    Members are non-negative longs. All who share a choice of `min_shared` crowded groups overlap
+    with each other, so each gets one edge of length 1 to a hub for that choice, a negative node. A
+    member who has more such choices than fellow members is paired with those instead.
+    """
+    met, crowded = _split_by_size(memberships, min_shared, small)
+    spokes = []
+    if not crowded.isEmpty():
+        counts, regulars = _regulars(crowded, min_shared)
+        crowds = _without_repeated_crowds(regulars, min_shared)
+        choices = " * ".join(f"(count(*) - {n}D) / {n + 1}" for n in range(min_shared))
+        methods = crowds.groupBy("member").agg(
+            F.expr(f"{choices} > sum(size) OR count(*) > {_LONGEST_GROUP_LIST} AS seeks")
+        )
+        crowds = materialize(lookup_join(crowds, methods, "member"))
+        met = _add_crowded_groups(met, _pair_up(crowds, ["group_key"]), crowded, counts, min_shared)
+        spokes = [_spokes(crowds.where("NOT seeks"), min_shared)]
+    pairs = met.where(f"shared >= {min_shared}")
+    direct = pairs.selectExpr("member_a AS source", "member_b AS target", "2 AS length")
+    return union_all([direct, *spokes])
+
+
 def shared_groups(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
     """One row per given pair and group that both are in, with the membership's other columns.
 
@@ -63,19 +87,28 @@ def with_group_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
     return pairs.fillna(0, ["groups_a", "groups_b"])
 
 
-def _combinations(lists: DataFrame, first: str, second: str) -> DataFrame:
-    """Replace the short, sorted array `items` by a row for each choice of two of them."""
-    others = [name for name in lists.columns if name != "items"]
-    return lists.selectExpr("*", f"posexplode(items) AS (place, {first})").selectExpr(
-        *others, first, f"explode(slice(items, place + 2, size(items))) AS {second}"
-    )
+def _split_by_size(
+    memberships: DataFrame, min_shared: int, small: int
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs' meetings in small groups, and the memberships of the crowded ones."""
+    if min_shared < 1:
+        raise ValueError("min_shared must be at least 1")
+    set_size = "set_size" if "set_size" in memberships.columns else "1 AS set_size"
+    memberships = materialize(memberships.selectExpr("member", "group_key", "weight", set_size))
+    sizes = memberships.groupBy("group_key").agg(F.count("*").alias("size")).where("size > 1")
+    sized = materialize(lookup_join(memberships, sizes, "group_key"))
+    pairs = _combinations(sized.where(f"size <= {small}"), ["group_key", "weight"], "member", PAIR)
+    return _tally(pairs.withColumn("shared", F.lit(1))), sized.where(f"size > {small}")
 
 
-def _count_meetings(small_groups: DataFrame) -> DataFrame:
-    members = small_groups.groupBy("group_key", "weight").agg(
-        F.expr("sort_array(collect_list(member)) AS items")
-    )
-    return _tally(_combinations(members, *PAIR).withColumn("shared", F.lit(1)))
+def _combinations(rows: DataFrame, keys: list[str], item: str, names: list[str]) -> DataFrame:
+    """Per key, which must have few items, a row for each ascending choice of one item per name."""
+    lists = rows.groupBy(*keys).agg(F.expr(f"sort_array(collect_list({item})) AS items"))
+    for chosen, name in enumerate(names, 1):
+        lists = lists.selectExpr("*", f"posexplode(items) AS (place, {name})").selectExpr(
+            *keys, *names[:chosen], "slice(items, place + 2, size(items)) AS items"
+        )
+    return lists.drop("items")
 
 
 def _tally(meetings: DataFrame) -> DataFrame:
@@ -84,17 +117,41 @@ def _tally(meetings: DataFrame) -> DataFrame:
     )
 
 
-def _add_crowded_groups(met: DataFrame, crowded: DataFrame, min_shared: int) -> DataFrame:
+def _regulars(crowded: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame]:
+    """Each member's number of crowded groups, and the memberships of those who have enough."""
     counts = materialize(
         crowded.groupBy("member").agg(
             F.expr("count(*) AS groups"),
             F.expr(f"count(*) <= least(min(size), {_LONGEST_GROUP_LIST}) AS in_few"),
         )
     )
-    regulars = lookup_join(crowded, counts.where(f"groups >= {min_shared}"), "member")
-    unmet = _crowd_candidates(regulars, min_shared).selectExpr(
-        *PAIR, "0L AS shared", "0L AS weight"
+    return counts, lookup_join(crowded, counts.where(f"groups >= {min_shared}"), "member")
+
+
+def _without_repeated_crowds(regulars: DataFrame, min_shared: int) -> DataFrame:
+    """Keep `min_shared` of the groups that have the very same members; more decide nothing."""
+    halves = ", ".join(f"bit_xor(xxhash64({seed}, member))" for seed in (1, 2))
+    crowds = regulars.groupBy("group_key").agg(
+        F.count("*").alias("size"), F.expr(f"struct({halves}) AS fingerprint")
     )
+    needed = top_per_group(crowds.where("size > 1"), ["fingerprint"], ["group_key"], min_shared)
+    members = regulars.select("member", "set_size", "group_key")
+    return materialize(lookup_join(members, needed.select("group_key", "size"), "group_key"))
+
+
+def _spokes(crowds: DataFrame, min_shared: int) -> DataFrame:
+    choice = [f"key_{n}" for n in range(min_shared)]
+    choices = _combinations(crowds, ["member"], "group_key", choice)
+    shared = choices.groupBy(*choice).count().where("count > 1")
+    hubs = materialize(shared.selectExpr(*choice, "-1 - monotonically_increasing_id() AS target"))
+    joined = lookup_join(choices.hint("merge"), hubs, choice)
+    return joined.selectExpr("member AS source", "target", "1 AS length")
+
+
+def _add_crowded_groups(
+    met: DataFrame, candidates: DataFrame, crowded: DataFrame, counts: DataFrame, min_shared: int
+) -> DataFrame:
+    unmet = candidates.selectExpr(*PAIR, "0L AS shared", "0L AS weight")
     possible = materialize(
         with_group_counts(_tally(met.unionByName(unmet)), counts).where(
             f"shared + least(groups_a, groups_b) >= {min_shared}"
@@ -108,7 +165,7 @@ def _add_crowded_groups(met: DataFrame, crowded: DataFrame, min_shared: int) ->
     )
 
 
-def _crowd_candidates(regulars: DataFrame, min_shared: int) -> DataFrame:
+def _crowd_candidates(regulars: DataFrame, min_shared: int, ratio: float) -> DataFrame:
     """A superset of the pairs that share `min_shared` crowded groups.
 
     The smallest group that such a pair shares is not among either member's `min_shared - 1`
@@ -126,41 +183,46 @@ def _crowd_candidates(regulars: DataFrame, min_shared: int) -> DataFrame:
     )
     singles = placed.where(f"place >= {min_shared}")
     if min_shared == 1:
-        return _match_on_one(singles, singles)
-    return _match_on_two(placed.where("in_few"), min_shared).unionByName(
-        _match_on_one(singles, singles.where("NOT in_few"))
+        return _pair_up(singles.withColumn("seeks", F.lit(True)), ["group_key"], ratio)
+    return _match_on_two(placed.where("in_few"), min_shared, ratio).unionByName(
+        _pair_up(singles.withColumn("seeks", ~F.col("in_few")), ["group_key"], ratio)
     )
 
 
-def _match_on_one(everyone: DataFrame, seekers: DataFrame) -> DataFrame:
-    """Pair each seeker with its fellow members, with every group spread over several tasks."""
-    members = everyone.selectExpr("group_key", "member", f"pmod(hash(member), {_TILES}) AS tile")
-    others = seekers.selectExpr(
-        "group_key", "member AS other", f"explode(sequence(0, {_TILES - 1})) AS tile"
-    )
+def _pair_up(members: DataFrame, keys: list[str], ratio: float = 0.0) -> DataFrame:
+    """Once per key, each two of its members of whom at least one `seeks`.
+
+    A key is cut into tiles by its size, and its seekers visit every tile. A row that enters the
+    join thus meets a bounded number of others, however large its group is.
+    """
+    tiles = (
+        members.groupBy(*keys)
+        .agg(F.count("*").alias("crowd"), F.bool_or("seeks").alias("sought"))
+        .where("crowd > 1 AND sought")
+        .selectExpr(*keys, f"int(ceil(crowd / {_MEMBERS_PER_TILE})) AS tiles")
+    )
+    # The planner does not see how much combinations and visits grow, and must not broadcast them.
+    tiled = materialize(
+        lookup_join(members.select(*keys, "member", "set_size", "seeks").hint("merge"), tiles, keys)
+    )
+    residents = tiled.withColumn("tile", F.expr("pmod(hash(member), tiles)"))
+    every_tile = "explode(sequence(0, tiles - 1)) AS tile"
+    seekers = tiled.where("seeks").repartition("member")
+    visitors = seekers.selectExpr(*keys, "member AS other", "set_size AS other_size", every_tile)
     return (
-        members.join(others.hint("merge"), ["group_key", "tile"])
-        .where("member != other")
+        residents.join(visitors.hint("merge"), [*keys, "tile"])
+        .where("other < member OR NOT seeks")
+        .where(f"least(set_size, other_size) >= {ratio} * greatest(set_size, other_size)")
         .selectExpr("least(member, other) AS member_a", "greatest(member, other) AS member_b")
     )
 
 
-def _match_on_two(placed: DataFrame, min_shared: int) -> DataFrame:
+def _match_on_two(placed: DataFrame, min_shared: int, ratio: float) -> DataFrame:
     """Pairs that share two groups, and then either enough of them or one that was skipped."""
-    is_skipped = F.col("place") < min_shared - 1
-    group_lists = (
-        placed.where(~is_skipped)
-        .groupBy("member")
-        .agg(F.expr("sort_array(collect_list(group_key)) AS items"))
-    )
-    doubles = _combinations(group_lists, "first_key", "second_key")
-    left, right = (doubles.withColumnRenamed("member", name) for name in PAIR)
-    # The planner does not see how much the combinations grow, and must not broadcast them.
+    is_skipped, keys = F.col("place") < min_shared - 1, ["first_key", "second_key"]
+    doubles = _combinations(placed.where(~is_skipped), ["member", "set_size"], "group_key", keys)
     matches = materialize(
-        left.join(right.hint("merge"), ["first_key", "second_key"])
-        .where("member_a < member_b")
-        .groupBy(*PAIR)
-        .count()
+        _pair_up(doubles.withColumn("seeks", F.lit(True)), keys, ratio).groupBy(*PAIR).count()
     )
     is_certain = F.col("count") >= math.comb(min_shared, 2)
     either_way = matches.where(~is_certain).selectExpr(

@@ -86,9 +86,11 @@ def _compare(
     rarest = _rarest_groups(
         lookup_join(memberships, sizes, "member"), F.expr(f"groups - {least_shared} + {must_share}")
     )
-    candidates = with_group_counts(
-        overlapping_pairs(rarest.withColumn("weight", F.lit(1)), must_share).select(*PAIR), sizes
-    ).where(f"least(groups_a, groups_b) >= {min_similarity} * greatest(groups_a, groups_b)")
+    prefixes = rarest.selectExpr("member", "group_key", "1 AS weight", "groups AS set_size")
+    meeting = overlapping_pairs(prefixes, must_share, min_size_ratio=min_similarity)
+    candidates = with_group_counts(meeting.select(*PAIR), sizes).where(
+        f"least(groups_a, groups_b) >= {min_similarity} * greatest(groups_a, groups_b)"
+    )
     return (
         shared_groups(candidates, memberships)
         .groupBy(*PAIR, "groups_a", "groups_b")

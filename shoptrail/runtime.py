@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,7 @@ STARTUP_SETTINGS = {
 T = TypeVar("T")
 
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -65,6 +67,14 @@ def build_session(
     return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
+def fork_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session that shares nothing with `spark` but a copy of its settings, plus `settings`."""
+    fork = spark.newSession()
+    for key, value in {**spark.conf.getAll, **(settings or {})}.items() - fork.conf.getAll.items():
+        fork.conf.set(key, value)
+    return fork
+
+
 def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
     """The session's settings that start with `prefix`, without it."""
     settings = spark.conf.getAll.items()
@@ -106,18 +116,25 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and return that table.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into a scratch table, and return it as read by their session or `reader`.
 
     Unlike a cache, the table outlives lost executors. Unlike a checkpoint, it gives the planner
     its true size and lets each later step read only the columns it needs.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     folder = scratch_folder(spark, "table")
     if (scope := _scoped_folders.get()) is not None:
         scope.append(folder)
     rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _table_folders[table] = folder
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that `materialize` returned, once nothing will read it again."""
+    Folder(table.sparkSession, _table_folders.pop(table)).remove()
 
 
 @contextmanager

@@ -150,3 +150,18 @@ def test_a_robot_session_does_not_decide_the_top_category(spark, tmp_path):
     ]
     shop = write_shop(tmp_path, user_visit_action=people + robot, user_info=[user(1, age=30)])
     assert bag(models.top_categories_without_robots(spark, shop)) == bag([(1, 1, 240, 0, 0)])
+
+
+def test_all_products_of_a_long_order_count_in_whatever_order(spark, tmp_path):
+    def communities(name, arrange):
+        lists = [range(200), range(300, 306), range(303, 309)]
+        orders = [
+            action(f"s{n}", "1:2:3", order_product_ids=",".join(map(str, arrange(ids))))
+            for n, ids in enumerate(lists)
+        ]
+        shop = write_shop(tmp_path / name, user_visit_action=orders)
+        return {row[0]: row[1] for row in models.product_communities(spark, shop).collect()}
+
+    listed = communities("listed", list)
+    assert {listed[product] for product in range(200)} == {0} and listed[300] == 300
+    assert communities("shuffled", lambda ids: sorted(ids, key=lambda n: n * 37 % 11)) == listed

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators import graphs, joins, ranking, sequences
+from shoptrail.analytics.fraud import click_rings
+from shoptrail.operators import graphs, joins, overlaps, ranking, sequences
 from shoptrail.operators.markov import absorption_chances
 from shoptrail.operators.overlaps import overlapping_pairs
 from tests.comparison import bag
@@ -112,7 +113,8 @@ def test_rankings_equal_plain_windows_over_many_partitions(series, settings):
 
 
 @pytest.mark.parametrize(("min_shared", "small"), [(1, 4), (2, 4), (3, 1), (3, 6), (4, 8), (3, 99)])
-def test_overlapping_pairs_equal_all_pairs(spark, min_shared, small):
+def test_overlapping_pairs_equal_all_pairs(spark, monkeypatch, min_shared, small):
+    monkeypatch.setattr(overlaps, "_MEMBERS_PER_TILE", 4)
     rng = random.Random(small)
     sizes = [60, 60, 40, 25, 12, 12, 9, 9, 7, *[rng.randint(1, 6) for _ in range(60)]]
     groups = [(sorted({0, *rng.sample(range(60), size)}), rng.randint(1, 3)) for size in sizes]
@@ -152,6 +154,38 @@ def test_giant_groups_and_members_are_not_paired_out(spark):
     assert bag(overlapping_pairs(memberships, 3)) == bag([(7, 8, 3)])
 
 
+@pytest.mark.parametrize(("min_shared", "small"), [(2, 1), (3, 5)])
+def test_an_overlap_graph_puts_exactly_the_overlapping_pairs_two_apart(spark, min_shared, small):
+    rng = random.Random(min_shared)
+    groups = [set(rng.sample(range(90), rng.choice([*range(1, 9), 3, 4]))) for _ in range(80)]
+    groups = [own | set(range(100, 106 * (n % 9 == 0))) for n, own in enumerate(groups)]
+    groups += [set(range(70)), set(range(20, 90))]
+    memberships = spark.createDataFrame(
+        [(member, key, 1) for member, keys in enumerate(groups) for key in keys],
+        "member BIGINT, group_key BIGINT, weight BIGINT",
+    )
+    found, hubs = set(), defaultdict(list)
+    for source, target, length in overlaps.overlap_graph(memberships, min_shared, small).collect():
+        assert length == (1 if target < 0 else 2)
+        hubs[target if target < 0 else (source, target)] += [source, target]
+    for members in hubs.values():
+        found.update(combinations(sorted({member for member in members if member >= 0}), 2))
+    pairs = combinations(enumerate(groups), 2)
+    assert found == {(a, b) for (a, x), (b, y) in pairs if len(x & y) >= min_shared}
+
+
+def test_a_farm_of_a_hundred_thousand_accounts_is_one_ring_with_exact_hops(spark):
+    # Each account also clicks alone and with a neighbour. Pairing the farm makes five billion rows.
+    farm = spark.range(100_000).selectExpr(
+        "id AS user_id", "explode(array(1, 2, 3, -1 - id, 10 + id DIV 2)) AS ad_id"
+    )
+    friends = spark.range(99_999, 100_001).selectExpr("id", "explode(array(4, 5, 6))")
+    clicks = farm.union(friends).withColumn("click_time", F.timestamp_seconds(F.lit(0)))
+    rings = click_rings(clicks, spark.sql("SELECT 5L AS userid"))
+    sizes = rings.groupBy("ring_id", "ring_size", "hops").count()
+    assert bag(sizes) == bag((0, 100_001, hops, n) for hops, n in enumerate([1, 99_999, 1]))
+
+
 def edge_table(spark, pairs):
     return spark.createDataFrame(pairs, "source BIGINT, target BIGINT")
 
@@ -185,6 +219,16 @@ def test_communities_separate_cliques_that_a_bridge_joins(spark):
     assert dict(found.collect()) == dict.fromkeys(range(8), 0) | dict.fromkeys(range(10, 18), 10)
 
 
+def test_communities_take_as_many_rounds_as_they_need(spark):
+    rng = random.Random(0)
+    alike = [(a, b) for a, b in combinations(range(240), 2) if a % 6 == b % 6]
+    pairs = [pair for pair in alike if rng.random() < 0.3]
+    edges = edge_table(spark, pairs).withColumn("weight", F.lit(1))
+    assert dict(graphs.communities(edges).collect()) == {node: node % 6 for node in range(240)}
+    with pytest.raises(RuntimeError, match="did not settle"):
+        graphs.communities(edges, max_rounds=7)
+
+
 def test_pagerank_equals_power_iteration_when_hubs_are_sharded(spark, monkeypatch):
     monkeypatch.setattr(graphs, "_EDGES_PER_SHARD", 3)
     weights = np.random.default_rng(0).integers(-3, 4, (15, 15)).clip(0)
@@ -200,8 +244,7 @@ def test_pagerank_equals_power_iteration_when_hubs_are_sharded(spark, monkeypatc
     assert dict(found.collect()) == pytest.approx(dict(enumerate(scores)), rel=1e-12)
 
 
-@pytest.mark.parametrize("direct_states", [0, 500])
-def test_absorption_chances_solved_and_iterated(spark, direct_states):
+def test_absorption_chances_with_long_stays_and_a_hopeless_state(spark):
     moves = spark.createDataFrame(
         [
             (1, 1, False, 1000),
@@ -215,6 +258,23 @@ def test_absorption_chances_solved_and_iterated(spark, direct_states):
         ],
         "source BIGINT, target BIGINT, wins BOOLEAN, moves BIGINT",
     )
-    chances = dict(absorption_chances(moves, direct_states, 1e-8).drop("moves").collect())
-    assert chances == pytest.approx({1: 4 / 99, 2: 40 / 99, 3: 0}, abs=1e-8)
+    chances = dict(absorption_chances(moves).drop("moves").collect())
+    assert chances == pytest.approx({1: 4 / 99, 2: 40 / 99, 3: 0}, abs=1e-12)
     assert chances[3] == 0
+
+
+def test_absorption_chances_of_six_hundred_states_equal_an_exact_solve(spark):
+    rng, states = np.random.default_rng(0), 600
+    counts = np.zeros((states, states + 2), int)
+    for state in range(states):
+        counts[state, [*(state // 20 * 20 + rng.integers(20, size=3)), state % 7]] = 50
+    counts[:, states:] = rng.integers(1, 3, (states, 2))
+    rows = [
+        (int(a), int(b) if b < states else None, bool(b == states), int(counts[a, b]))
+        for a, b in zip(*counts.nonzero())
+    ]
+    moves = spark.createDataFrame(rows, "source BIGINT, target BIGINT, wins BOOLEAN, moves BIGINT")
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    exact = np.linalg.solve(np.eye(states) - shares[:, :states], shares[:, states])
+    chances = dict(absorption_chances(moves).drop("moves").collect())
+    assert chances == pytest.approx(dict(enumerate(exact)), abs=1e-11)
