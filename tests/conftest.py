@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
@@ -33,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample shops sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

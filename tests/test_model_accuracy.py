@@ -8,7 +8,7 @@ import pytest
 
 from shoptrail.analytics import reach
 from shoptrail.plans import ads, catalog, models, sessions
-from tests.comparison import ask
+from tests.comparison import ask, bag
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,8 @@ def test_fraud_scores_rank_blacklisted_users_first(spark, location):
     assert [(u,) for u in sorted(rows.user_id)] == ask(
         location, "SELECT DISTINCT user_id FROM valid_clicks ORDER BY 1"
     )
+    listed = [user for (user,) in ask(location, "SELECT userid FROM ad_blacklist")]
+    assert (rows.is_blacklisted == rows.user_id.isin(listed)).all()
     assert (rows.fold == rows.user_id % 3).all()
     assert rows.score.between(0, 1).all()
     assert area_under_curve(rows.score, rows.is_blacklisted) >= 0.8
@@ -88,6 +90,13 @@ def test_recommendations_are_new_complete_and_beat_bestsellers(spark, location):
 
 def test_segments_are_tight_and_users_sit_in_their_nearest(spark, location):
     rows = models.user_segments(spark, location).toPandas()
+    counted = ask(
+        location,
+        """SELECT user_id, count(DISTINCT session_id), count(search_keyword),
+            count(click_category_id), count(order_category_ids), count(pay_category_ids)
+        FROM valid_actions WHERE user_id IS NOT NULL GROUP BY 1""",
+    )
+    assert bag(rows.drop(columns="segment").itertuples(index=False)) == bag(counted)
     logs = np.log1p(rows.drop(columns=["user_id", "segment"]).to_numpy())
     points = (logs - logs.mean(0)) / logs.std(0)
     assert set(rows.segment) == set(range(5))
@@ -138,6 +147,13 @@ def test_forecast_beats_each_category_mean(spark, location):
         )
     )
     assert len(rows) == 7 * len(means)
+    actual = ask(
+        location,
+        """SELECT category_id, action_time::DATE AS day, count(*) FROM category_events
+        WHERE kind = 'click' AND day BETWEEN '2025-03-24' AND '2025-03-30' GROUP BY ALL""",
+    )
+    clicked = rows[rows.actual_clicks != 0].drop(columns="predicted_clicks")
+    assert bag(clicked.itertuples(index=False)) == bag(row for row in actual if row[0] in means)
     assert (rows.predicted_clicks >= 0).all()
     baseline = (rows.category_id.map(means) - rows.actual_clicks).abs().sum()
     assert (rows.predicted_clicks - rows.actual_clicks).abs().sum() <= 0.95 * baseline
