@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics.actions import IS_PAYMENT
 from shoptrail.functions.parsing import is_ad_payload
-from shoptrail.functions.times import time_slice
 from shoptrail.operators.joins import filter_by_key, lookup_join
 from shoptrail.operators.sequences import as_of_join
 from shoptrail.runtime import materialize
@@ -88,28 +87,3 @@ def payment_attribution(clicks: DataFrame, actions: DataFrame, hours: int = 24)
     )
     totals = moments.groupBy("ad_id").agg(F.sum("count").alias("click_count"))
     return totals.join(credited, "ad_id", "left").fillna(0, ["payments", "buyers"])
-
-
-def converting_clicks(clicks: DataFrame, orders: DataFrame, seconds: int) -> DataFrame:
-    """The clicks whose user has an order from the click's time to `seconds` later.
-
-    With time cut into stretches of that length, a click converts exactly if the last order of its
-    own stretch is not before it, or the first order of the next stretch is early enough. Each
-    click thus meets one summary row, however many orders its user has.
-    """
-    stretches = (
-        orders.select("user_id", "action_time", time_slice("action_time", seconds).alias("own"))
-        .selectExpr("*", "explode(array(own, own - 1)) AS stretch")
-        .groupBy("user_id", "stretch")
-        .agg(
-            F.expr("max(action_time) FILTER (WHERE stretch = own) AS last_here"),
-            F.expr("min(action_time) FILTER (WHERE stretch < own) AS first_after"),
-        )
-    )
-    placed = clicks.withColumn("stretch", time_slice("click_time", seconds))
-    deadline = f"click_time + INTERVAL {seconds:d} SECONDS"
-    return (
-        lookup_join(placed, stretches, ["user_id", "stretch"])
-        .where(f"last_here >= click_time OR first_after <= {deadline}")
-        .select(*clicks.columns)
-    )

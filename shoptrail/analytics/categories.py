@@ -7,11 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.actions import IS_CLICK, mention_counts, mentions
-from shoptrail.analytics.cohorts import (
-    cohort_category_counts,
-    session_category_counts,
-    within_cohorts,
-)
+from shoptrail.analytics.cohorts import cohort_category_counts, session_category_counts
 from shoptrail.analytics.sessions import with_profiles
 from shoptrail.operators.ranking import number_rows, top_overall, top_per_group
 from shoptrail.runtime import materialize
@@ -61,9 +57,9 @@ def top_categories(actions: DataFrame, profiles: DataFrame, task: Task, k: int =
     return most_popular(add_up(cohort_category_counts(actions, profiles, task)), k=k)
 
 
-def top_categories_per_task(actions: DataFrame, cohorts: DataFrame, k: int = 10) -> DataFrame:
-    """The `k` most popular categories of each cohort in `task_cohorts`."""
-    counts = within_cohorts(category_counts(actions, ["session_id", "action_date"]), cohorts)
+def top_categories_per_task(cohorts: DataFrame, k: int = 10) -> DataFrame:
+    """The `k` most popular categories of each cohort in `task_cohorts` with their categories."""
+    counts = cohorts.selectExpr("task_id", "inline(categories)")
     return most_popular(add_up(counts, ["task_id"]), ["task_id"], k)
 
 

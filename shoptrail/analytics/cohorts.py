@@ -123,29 +123,33 @@ def date_span(tasks: Mapping[str, Task]) -> tuple[date, date]:
     )
 
 
-def task_cohorts(actions: DataFrame, profiles: DataFrame, tasks: Mapping[str, Task]) -> DataFrame:
+def task_cohorts(
+    actions: DataFrame, profiles: DataFrame, tasks: Mapping[str, Task], categories: bool = False
+) -> DataFrame:
     """The cohorts of several tasks from one scan: a session summary per `task_id` and session.
 
     The log is reduced to one row per session and day. Those rows are combined once per distinct
-    date range (kept as `first_day` and `last_day`), and only then tried against each task.
+    date range (kept as `first_day` and `last_day`), and only then tried against each task. With
+    `categories`, a session also carries that list: its counts per day and category.
     """
     tests = {name: _action_tests(task, str(n)) for n, (name, task) in enumerate(tasks.items())}
     all_tests = {name: test for own in tests.values() for name, test in own.items()}
-    days = actions.groupBy("session_id", "action_date").agg(
-        F.expr("min(user_id) AS user_id"),
-        F.expr("min(action_time) AS start_time"),
-        F.expr("max(action_time) AS end_time"),
-        F.expr("count(*) AS step_length"),
-        *_any_of_each(all_tests),
-    )
+    carried = ["categories"] if categories else []
+    merged = [*merged_summary(), *(F.bool_or(name).alias(name) for name in all_tests)]
+    days = _session_days(actions, all_tests, categories)
+    if categories:
+        counts = "nvl2(category_id, struct(category_id, click_count, order_count, pay_count), NULL)"
+        days = days.groupBy("session_id", "action_date").agg(
+            *merged, F.expr(f"collect_list({counts}) AS categories")
+        )
+        merged.append(F.expr("flatten(collect_list(categories)) AS categories"))
     spans = {f"(DATE '{task.start_date}', DATE '{task.end_date}')" for task in tasks.values()}
     span_list = F.expr(f"array({', '.join(sorted(spans))})")
     sessions = (
-        days.repartition("session_id")
-        .select("*", F.inline(span_list.cast("array<struct<first_day: date, last_day: date>>")))
+        days.select("*", F.inline(span_list.cast("array<struct<first_day: date, last_day: date>>")))
         .where("action_date BETWEEN first_day AND last_day")
         .groupBy("session_id", "first_day", "last_day")
-        .agg(*merged_summary(), *(F.bool_or(name).alias(name) for name in all_tests))
+        .agg(*merged)
     )
     memberships = [
         F.when(
@@ -167,10 +171,27 @@ def task_cohorts(actions: DataFrame, profiles: DataFrame, tasks: Mapping[str, Ta
             "start_time",
             VISIT_LENGTH,
             "step_length",
+            *carried,
         )
     )
 
 
+def _session_days(actions: DataFrame, tests: Mapping[str, Column], by_category: bool) -> DataFrame:
+    """Summaries and test outcomes per session and day, partitioned by session."""
+    rows, keys, steps = actions, ["session_id", "action_date"], [F.expr("count(*) AS step_length")]
+    if by_category:
+        rows, keys = mentions(actions, "category", keep_all_actions=True), [*keys, "category_id"]
+        steps = [F.expr("count_if(nvl(kind = 'click', true)) AS step_length"), *mention_counts()]
+    summaries = rows.groupBy(*keys).agg(
+        F.expr("min(user_id) AS user_id"),
+        F.expr("min(action_time) AS start_time"),
+        F.expr("max(action_time) AS end_time"),
+        *steps,
+        *_any_of_each(tests),
+    )
+    return summaries.repartition("session_id")
+
+
 def within_cohorts(rows: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Repeat rows that have a `session_id` and `action_date` for each task that covers them."""
     joined = lookup_join(rows, cohorts, "session_id")

@@ -9,15 +9,13 @@ from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.sequences import carry_forward
 from shoptrail.runtime import materialize
 
+_KEYWORD = "lower(trim(search_keyword)) AS keyword"
+
 
 def daily_top_keywords(actions: DataFrame, k: int = 10) -> DataFrame:
     """Each day's `k` keywords searched in the most sessions, ignoring case and outer spaces."""
     counts = (
-        actions.selectExpr(
-            "to_date(action_time) AS event_date",
-            "lower(trim(search_keyword)) AS keyword",
-            "session_id",
-        )
+        actions.selectExpr("to_date(action_time) AS event_date", _KEYWORD, "session_id")
         .where("keyword != ''")
         .groupBy("event_date", "keyword")
         .agg(F.count_distinct("session_id").alias("sessions"), F.count("*").alias("searches"))
@@ -28,6 +26,25 @@ def daily_top_keywords(actions: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def search_suggestions(actions: DataFrame, k: int = 5, min_sessions: int = 3) -> DataFrame:
+    """For every beginning of a keyword, the `k` keywords with it that most sessions search.
+
+    Case and outer spaces are ignored, and keywords need `min_sessions`. A first letter begins a
+    large share of all keywords, but each list is cut to `k` before the shuffle.
+    """
+    eligible = (
+        actions.selectExpr(_KEYWORD, "session_id")
+        .where("keyword != ''")
+        .groupBy("keyword")
+        .agg(F.count_distinct("session_id").alias("sessions"))
+        .where(F.col("sessions") >= min_sessions)
+    )
+    lengths = eligible.selectExpr("*", "explode(sequence(1, length(keyword))) AS typed")
+    beginnings = lengths.selectExpr("left(keyword, typed) AS typed_text", "keyword", "sessions")
+    ranked = top_per_group(beginnings, ["typed_text"], [F.desc("sessions"), "keyword"], k)
+    return ranked.select("typed_text", "rank_no", "keyword", "sessions")
+
+
 def credited_clicks(actions: DataFrame) -> DataFrame:
     """Clicks with the keyword of their session's latest search at or before them.
 

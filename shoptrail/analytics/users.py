@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.analytics.actions import IS_PAYMENT
 from shoptrail.analytics.sessions import has_payment
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.joins import lookup_join
@@ -120,6 +121,34 @@ def daily_active_users(actions: DataFrame) -> DataFrame:
     )
 
 
+def repeat_purchase_curve(actions: DataFrame) -> DataFrame:
+    """The Kaplan-Meier share of buyers who pay on a second date within each number of days.
+
+    A buyer with one payment date is followed only until the last date of anyone's action, and
+    counts as at risk until then. The windows see one row per date or wait.
+    """
+    buyer = f"if({IS_PAYMENT}, user_id, NULL) AS buyer"
+    days = materialize(actions.selectExpr(buyer, "to_date(action_time) AS day").distinct())
+    history = Window.partitionBy("buyer").orderBy("day")
+    second_day = F.lead("day").over(history)
+    last_day = days.agg(F.max("day")).scalar()
+    waits = (
+        days.where("buyer IS NOT NULL")
+        .withColumns({"second_day": second_day, "place": F.row_number().over(history)})
+        .where("place = 1")
+        .withColumn("wait_days", F.datediff(F.coalesce("second_day", last_day), "day"))
+        .groupBy("wait_days")
+        .agg(F.count("*").alias("buyers"), F.count("second_day").alias("returned_buyers"))
+    )
+    still_waiting = F.product(F.expr("1 - returned_buyers / at_risk"))
+    return waits.selectExpr(
+        "wait_days",
+        "sum(buyers) OVER (ORDER BY wait_days DESC) AS at_risk",
+        "returned_buyers",
+        "buyers - returned_buyers AS censored_buyers",
+    ).withColumn("repeat_rate", 1 - still_waiting.over(Window.orderBy("wait_days")))
+
+
 def linked_accounts(actions: DataFrame) -> DataFrame:
     """Each account with its group: all accounts that a chain of common sessions connects.
 

@@ -3,14 +3,16 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import schemas
 from shoptrail.analytics.sampling import DEFAULT_BUDGET
 from shoptrail.plans.index import all_plans
-from shoptrail.runtime import build_session
+from shoptrail.runtime import build_session, scratch_folder
 from shoptrail.shop import Shop
+from shoptrail.sources.folder_table import FolderTable
 from shoptrail.sources.tables import open_table
 from shoptrail.sources.topics import Inbox, open_topic
 from shoptrail.streaming import actions, ad_counts, ad_filter, conversions
@@ -19,11 +21,14 @@ from shoptrail.tasks import InvalidTask
 from shoptrail.warehouse import task_reports
 from shoptrail.warehouse.ads import publish_clicks
 from shoptrail.warehouse.blacklist import add_to_blacklist, open_blacklist
+from shoptrail.warehouse.erasure import RawStore
 from shoptrail.warehouse.loading import DELIVERED_TABLES, Warehouse
+from shoptrail.warehouse.retention import ActionStore
 
-# Each live job, with the options that name its streams and its blacklist.
+# Each live job, with the options that name the streams, blacklist and sink that it needs.
 STREAM_JOBS = {
     "blacklist-filter": (ad_filter.BlacklistFilter, ("topic", "blacklist")),
+    "relay": (ad_filter.MessageRelay, ("topic", "blacklist", "sink")),
     "dynamic-blacklist": (ad_filter.DynamicBlacklist, ("topic", "blacklist")),
     "dedup": (ad_filter.ClickDeduplicator, ("topic",)),
     "user-click-counts": (ad_counts.UserClickCounts, ("topic", "blacklist")),
@@ -48,7 +53,12 @@ _OPTIONS = {
     "budget": {"type": int, "default": DEFAULT_BUDGET, "help": "most sessions to sample per task"},
     "seed": {"type": int, "default": 0, "help": "the same seed draws the same sample"},
     "output": {"help": "a new folder to write the result to as Parquet, instead of showing it"},
-    "database": {"help": "the catalog database of the warehouse"},
+    "database": {"help": "the warehouse: a catalog database, or the path of a folder"},
+    "sink": {"help": "where passed clicks go: a topic for relay, a folder for blacklist-filter"},
+    "table": {"help": "the folder of a stored table"},
+    "archive": {"help": "the folder of the table of expired sessions"},
+    "cutoff": {"type": date.fromisoformat, "help": "sessions logged wholly before this expire"},
+    "conf": {"action": "append", "default": [], "help": "a Spark setting as key=value; repeatable"},
     "delivery-id": {"help": "names the delivery, so that a rerun skips the tables it finished"},
     "tables": {
         "nargs": "+",
@@ -122,10 +132,42 @@ def _blacklist(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return stored.read().selectExpr("count(DISTINCT userid) AS listed_users")
 
 
+def _expire(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Archive the old sessions of a table of actions and delete their actions."""
+    store = ActionStore(spark, args.table, args.archive)
+    _report_dead_folders(store.expire(args.cutoff))
+    return store.daily_report().orderBy("start_date")
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Erase the userid values of a table from the raw logs stored in a folder."""
+    erasure = RawStore(spark, args.store).erase(spark.read.parquet(args.input))
+    _report_dead_folders(erasure.dead_folders)
+    return erasure.report.groupBy("table_name").sum()
+
+
+def _dead_folders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the subfolders that a table's commits record as replaced, which may be deleted."""
+    for path in FolderTable(spark, args.table, schema="").reclaim():
+        print(path)
+
+
+def _report_dead_folders(paths: Sequence[str]) -> None:
+    if paths:
+        print("Delete these replaced folders to be rid of the old rows:", *paths, sep="\n")
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the parsed ad stream on the console, storing nothing."""
-    messages = ad_filter.parsed_messages(open_topic(spark, args.topic).read_stream())
-    ad_filter.print_stream(messages, None if args.catch_up else args.interval).awaitTermination()
+    """Show the parsed ad stream, or with a blacklist print the messages that pass it."""
+    messages = open_topic(spark, args.topic).read_stream()
+    interval = None if args.catch_up else args.interval
+    if args.blacklist:
+        listed = open_blacklist(spark, args.blacklist)
+        job = ad_filter.MessageRelay(spark, scratch_folder(spark, "stream"), listed.read, None)
+        query = job.start(messages, interval=interval)
+    else:
+        query = ad_filter.print_stream(ad_filter.parsed_messages(messages), interval)
+    query.awaitTermination()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -151,9 +193,19 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     blacklist = open_blacklist(spark, args.blacklist)
     if job is ad_filter.DynamicBlacklist:
         return job(spark, args.folder, blacklist, args.threshold)
+    if job is ad_filter.MessageRelay:
+        return job(spark, args.folder, blacklist.read, open_topic(spark, args.sink))
+    if job is ad_filter.BlacklistFilter:
+        return job(spark, args.folder, blacklist.read, args.sink)
     return job(spark, args.folder, blacklist.read)
 
 
+def _settings(pairs: Sequence[str]) -> dict[str, str]:
+    if not all("=" in pair for pair in pairs):
+        raise UsageError("--conf takes key=value")
+    return dict(pair.split("=", 1) for pair in pairs)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="shoptrail", description=__doc__)
@@ -163,7 +215,7 @@ def build_parser() -> argparse.ArgumentParser:
     def command(name: str, handler, required: str, optional: str = "") -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         sub.set_defaults(handler=handler)
-        for options, needed in ((required, True), (optional, False)):
+        for options, needed in ((required, True), (f"{optional} conf", False)):
             for option in options.split():
                 sub.add_argument(f"--{option}", required=needed, **_OPTIONS[option])
         return sub
@@ -176,9 +228,12 @@ def build_parser() -> argparse.ArgumentParser:
     command("load", _load, "data database", "tables delivery-id")
     command("publish", _publish, "input topic store")
     command("blacklist", _blacklist, "input blacklist")
-    command("watch", _watch, "topic", "interval catch-up")
+    command("expire", _expire, "table archive cutoff")
+    command("erase", _erase, "store input")
+    command("dead-folders", _dead_folders, "table")
+    command("watch", _watch, "topic", "blacklist interval catch-up")
     stream = command(
-        "stream", _stream, "folder", "topic actions blacklist threshold interval catch-up"
+        "stream", _stream, "folder", "topic actions blacklist sink threshold interval catch-up"
     )
     stream.add_argument("job", choices=STREAM_JOBS)
     return parser
@@ -193,7 +248,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:34}{plan.__doc__.splitlines()[0]}")
         return
     try:
-        result = args.handler(build_session(f"shoptrail-{args.command}"), args)
+        spark = build_session(f"shoptrail-{args.command}", _settings(args.conf))
+        result = args.handler(spark, args)
     except (UsageError, InvalidTask, schemas.SchemaMismatch) as error:
         parser.error(str(error))
     if result is not None:

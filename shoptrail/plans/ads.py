@@ -72,4 +72,4 @@ def publish_ad_clicks(
     store = store or scratch_folder(spark, "results")
     set_aside = open_table(spark, store, "unpublishable_click", schemas.AD_CLICKS)
     publish_clicks(Shop(spark, location).table("ad_click_outbox"), target, set_aside)
-    return target.read().select("payload")
+    return target.payloads()

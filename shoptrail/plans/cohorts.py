@@ -135,8 +135,11 @@ def sample_sessions(
 ) -> DataFrame:
     """Append a sample of the sale day and one of the month to `session_extract`."""
     shop, store = Shop(spark, location), store or scratch_folder(spark, "results")
-    task_reports.store_sample(shop, defaults.SALE_DAY_TASK, store, "day", 100, seed)
-    return task_reports.store_sample(shop, defaults.AGE_TASK, store, "month", 1000, seed)
+    requests = {
+        "day": (Task.from_json(defaults.SALE_DAY_TASK), 100),
+        "month": (Task.from_json(defaults.AGE_TASK), 1000),
+    }
+    return task_reports.store_samples(shop, requests, store, seed)
 
 
 def top_categories(
@@ -181,12 +184,14 @@ def session_analysis_tasks(
 
 
 def task_top_categories(spark: SparkSession, location: str) -> DataFrame:
-    """Find the ten top categories of every valid task, with the tasks sharing their scans."""
+    """Find the ten top categories of every valid task, from one scan of the log."""
     shop = Shop(spark, location)
-    return union_all(
-        categories.top_categories_per_task(*task_reports.select_cohorts(shop, tasks))
-        for tasks in _valid_task_batches(shop)
-    )
+
+    def leaders(tasks: dict[str, Task]) -> DataFrame:
+        _, members = task_reports.select_cohorts(shop, tasks, with_categories=True)
+        return categories.top_categories_per_task(members)
+
+    return union_all(map(leaders, _valid_task_batches(shop)))
 
 
 def task_page_flows(spark: SparkSession, location: str) -> DataFrame:

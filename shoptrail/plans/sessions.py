@@ -60,6 +60,11 @@ def daily_top_keywords(spark: SparkSession, location: str) -> DataFrame:
     return keywords.daily_top_keywords(Shop(spark, location).actions())
 
 
+def search_suggestions(spark: SparkSession, location: str) -> DataFrame:
+    """The search box's completions: five popular keywords for whatever has been typed so far."""
+    return keywords.search_suggestions(Shop(spark, location).actions())
+
+
 def keyword_click_attribution(spark: SparkSession, location: str) -> DataFrame:
     """Show which categories each keyword leads to, by crediting clicks to the search before."""
     return keywords.keyword_click_attribution(Shop(spark, location).actions())

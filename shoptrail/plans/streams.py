@@ -1,10 +1,9 @@
 """Plans that replay the stored logs through the stream jobs and return their final tables.
 
-Each log lands in several deliveries, and the job is stopped and resumed in between.
+A job that keeps nothing between batches streams the stored files themselves. For the others the log
+lands in several deliveries, and the job is stopped and resumed in between.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from shoptrail.operators.splits import cut_at
 from shoptrail.plans import defaults
 from shoptrail.runtime import scratch_folder
 from shoptrail.shop import Shop
+from shoptrail.sources.topics import open_topic
 from shoptrail.streaming import actions, ad_counts, ad_filter, conversions
 from shoptrail.streaming.replay import (
     action_deliveries,
@@ -42,24 +42,21 @@ def _replay_actions(spark: SparkSession, location: str, job: type) -> DataFrame:
     return replay(job(spark, scratch_folder(spark, "stream")), deliveries)
 
 
-def _replay_to_archive(shop: Shop, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    deliveries = _messages(shop)
-    inbox, folder = new_inbox(deliveries[0]), scratch_folder(shop.spark, "stream")
-    stream = transform(inbox.read_stream())
-    for delivery in deliveries:
-        inbox.publish(delivery)
-        ad_filter.archive_stream(stream, folder, interval=None).awaitTermination()
-    return shop.spark.read.schema(stream.schema).parquet(f"{folder}/rows")
+def _archived(stream: DataFrame) -> DataFrame:
+    spark = stream.sparkSession
+    folder = scratch_folder(spark, "stream")
+    ad_filter.archive_stream(stream, folder, interval=None).awaitTermination()
+    return spark.read.schema(stream.schema).parquet(f"{folder}/rows")
 
 
 def stream_ad_source(spark: SparkSession, location: str) -> DataFrame:
     """Subscribe to the ad-click messages and archive each one unchanged."""
-    return _replay_to_archive(Shop(spark, location), lambda messages: messages)
+    return _archived(Shop(spark, location).stream("ad_click_log"))
 
 
 def stream_parse_ad_clicks(spark: SparkSession, location: str) -> DataFrame:
     """Give every ad message its five typed fields, or mark it as not valid."""
-    return _replay_to_archive(Shop(spark, location), ad_filter.parsed_messages)
+    return _archived(ad_filter.parsed_messages(Shop(spark, location).stream("ad_click_log")))
 
 
 def stream_micro_batch_sink(spark: SparkSession, location: str) -> DataFrame:
@@ -74,9 +71,32 @@ def stream_micro_batch_sink(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(clicks.schema).parquet(f"{folder}/rows")
 
 
-def stream_blacklist_filter(spark: SparkSession, location: str) -> DataFrame:
+def stream_blacklist_filter(
+    spark: SparkSession, location: str, sink: str | None = None
+) -> DataFrame:
     """Forward the valid ad clicks of everyone who is not on the blacklist."""
-    return _replay_clicks(spark, location, ad_filter.BlacklistFilter).drop("received_at")
+    shop = Shop(spark, location)
+    job = ad_filter.BlacklistFilter(spark, scratch_folder(spark, "stream"), shop.blacklist, sink)
+    job.catch_up(shop.stream("ad_click_log"))
+    return job.result().drop("received_at")
+
+
+def stream_ad_relay(
+    spark: SparkSession, location: str, blacklist: str | None = None, sink: str | None = None
+) -> DataFrame:
+    """Add the requested ids to a stored blacklist, and relay the passing messages as plain text.
+
+    `blacklist` is a store whose table another system may own; by default the shop's is copied.
+    """
+    shop = Shop(spark, location)
+    if blacklist:
+        listed = open_blacklist(spark, blacklist)
+    else:
+        listed = open_blacklist(spark, scratch_folder(spark, "blacklist"), shop.blacklist())
+    add_to_blacklist(listed, shop.table("ad_blacklist_requests"))
+    topic = open_topic(spark, sink or scratch_folder(spark, "topic"))
+    job = ad_filter.MessageRelay(spark, scratch_folder(spark, "stream"), listed.read, topic)
+    return replay(job, _messages(shop))
 
 
 def stream_blacklist_refresh(spark: SparkSession, location: str) -> DataFrame:

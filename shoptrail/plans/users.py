@@ -31,6 +31,11 @@ def daily_active_users(spark: SparkSession, location: str) -> DataFrame:
     return users.daily_active_users(Shop(spark, location).actions())
 
 
+def repeat_purchase_curve(spark: SparkSession, location: str) -> DataFrame:
+    """How soon buyers pay again, allowing for those whom the log follows only briefly."""
+    return users.repeat_purchase_curve(Shop(spark, location).actions())
+
+
 def linked_accounts(spark: SparkSession, location: str) -> DataFrame:
     """Reveal who is behind several accounts, by chaining logins within the same session."""
     return users.linked_accounts(Shop(spark, location).actions())

@@ -26,6 +26,7 @@ USERS = (
 PRODUCTS = "product_id BIGINT, product_name STRING, extend_info STRING, loaded_at TIMESTAMP"
 AD_MESSAGES = "message_id BIGINT, received_at TIMESTAMP, payload STRING"
 AD_CLICKS = "click_time TIMESTAMP, province BIGINT, city BIGINT, user_id BIGINT, ad_id BIGINT"
+CLICK_COUNTS = "click_date DATE, user_id BIGINT, ad_id BIGINT, click_count BIGINT"
 BLACKLIST = "userid BIGINT"
 
 INPUT_TABLES = {

@@ -31,6 +31,17 @@ class Shop:
         """An input table under its declared schema. One that does not fit is refused."""
         return schemas.conform(self._stored(name), schemas.INPUT_TABLES[name])
 
+    def stream(self, name: str) -> DataFrame:
+        """An input table as a stream of its own files, under its declared schema."""
+        if self.location.startswith(CATALOG_PREFIX):
+            database = self.location.removeprefix(CATALOG_PREFIX)
+            rows = self.spark.readStream.table(f"{database}.{name}")
+        else:
+            # As a pattern, the path may name a single file as well as a folder.
+            reader = self.spark.readStream.schema(self._stored(name).schema)
+            rows = reader.parquet(f"{self.location}/{name}[.]parquet")
+        return schemas.conform(rows, schemas.INPUT_TABLES[name])
+
     def raw_actions(self) -> DataFrame:
         """The action log as it was written, malformed rows included."""
         return self.table(ACTION_LOG)

@@ -23,9 +23,13 @@ class Folder:
         self._system.mkdirs(self._at())
         self._system.deleteOnExit(self._at())
 
+    def holds(self, name: str) -> bool:
+        """Whether an entry exists."""
+        return self._system.exists(self._at(name))
+
     def names(self, subfolder: str, prefix: str = "") -> list[str]:
         """The sorted names in a subfolder that start with `prefix`; none if it is missing."""
-        if not self._system.exists(self._at(subfolder)):
+        if not self.holds(subfolder):
             return []
         entries = self._system.listStatus(self._at(subfolder))
         found = [entry.getPath().getName() for entry in entries]
@@ -51,10 +55,15 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        if self._system.exists(self._at(name)) or not self._system.rename(draft, self._at(name)):
+        if self.holds(name) or not self._system.rename(draft, self._at(name)):
             self._system.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry, so that readers find it whole under `new_name`."""
+        if not self._system.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+
     def remove(self, name: str = "") -> None:
         """Remove an entry, or the folder itself. Only for what the caller made in this run."""
         self._system.cancelDeleteOnExit(self._at(name))

@@ -38,18 +38,32 @@ class _Commit:
     # Each live subfolder, with the number of appends that it holds.
     pieces: dict[str, int] = field(default_factory=dict)
     runs: dict[str, int] = field(default_factory=dict)
+    # The subfolders that were once part of the table and may still take up space.
+    replaced: list[str] = field(default_factory=list)
 
     def holds(self, run: Run | None) -> bool:
         return run is not None and self.runs.get(run.source, -1) >= run.number
 
 
 class FolderTable:
-    """A table with a declared schema, optionally partitioned by the non-null date column `day`."""
+    """A table with a declared schema, optionally partitioned by the non-null date column `day`.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day: str | None = None):
+    With `combine`, which reduces rows to one per key, an append inserts and updates keys at a cost
+    that does not depend on what is stored. Rows are combined when read and when appends are joined.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        day: str | None = None,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.spark = spark
         self.schema = schema
         self.day = day
+        self._combine = combine
         self._folder = Folder(spark, path)
         self._own_commits: list[str] = []
         # The subfolders that this object wrote, with the time each was last part of the table.
@@ -63,7 +77,7 @@ class FolderTable:
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows as of now, of all days or the given ones. A missing table is an error."""
-        return self._read(self._pieces(self._latest(), days))
+        return self._combine(self._read(self._pieces(self._latest(), days)))
 
     def holds(self, run: Run | None) -> bool:
         """Whether the change named `run` is already in the table."""
@@ -75,11 +89,11 @@ class FolderTable:
             return None
         return [day for (day,) in rows.select(self.day).distinct().collect()]
 
-    def append(self, rows: DataFrame, run: Run | None = None) -> None:
-        """Add rows."""
+    def append(self, rows: DataFrame, run: Run | None = None, rebalance: bool = True) -> None:
+        """Add rows. Without `rebalance` they are written as partitioned, which saves a shuffle."""
         base = self._latest()
         if not base.holds(run):
-            self._join_small_pieces(self._commit(base, rows, [], run))
+            self._join_small_pieces(self._commit(base, self._write(rows, rebalance), [], run))
 
     def replace(
         self, rows: DataFrame, run: Run | None = None, days: Iterable[date] | None = None
@@ -87,7 +101,7 @@ class FolderTable:
         """Put `rows` in the place of the whole table, or of the given days."""
         base = self._latest()
         if not base.holds(run):
-            self._commit(base, rows, self._pieces(base, days), run)
+            self._commit(base, self._write(rows), self._pieces(base, days), run)
 
     def merge(
         self,
@@ -103,7 +117,24 @@ class FolderTable:
         base = self._latest()
         if not base.holds(run):
             touched = self._pieces(base, self.days_of(rows) if days is None else days)
-            self._commit(base, combine(rows.unionByName(self._read(touched))), touched, run)
+            merged = combine(rows.unionByName(self._read(touched)))
+            self._commit(base, self._write(merged), touched, run)
+
+    def reclaim(self) -> list[str]:
+        """Remove what this object wrote and the table does not hold, without waiting for readers.
+
+        Returns the paths of the replaced subfolders that earlier runs left. The table no longer
+        needs them, but removing what a run did not make itself is left to their owner.
+        """
+        commit, left = self._latest(), []
+        for name in self._own_writes.keys() - {piece.partition("/")[0] for piece in commit.pieces}:
+            self._folder.remove(name)
+        for piece in commit.replaced:
+            if piece.partition("/")[0] in self._own_writes:
+                self._folder.remove(piece)
+            elif self._folder.holds(piece):
+                left.append(f"{self._folder.path}/{piece}")
+        return left
 
     def _latest(self) -> _Commit:
         names = self._folder.names("_commits")
@@ -125,23 +156,30 @@ class FolderTable:
         return conform(reader.parquet(*paths), self.schema)
 
     def _commit(
-        self, base: _Commit, rows: DataFrame, replaced: list[str], run: Run | None, appends: int = 1
+        self,
+        base: _Commit,
+        written: list[str],
+        replaced: list[str],
+        run: Run | None,
+        appends: int = 1,
     ) -> _Commit:
-        written = self._write(conform(rows, self.schema))
+        removed = self._release_unused([*base.pieces, *written])
         kept = {piece: held for piece, held in base.pieces.items() if piece not in replaced}
+        lingering = [piece for piece in base.replaced if piece.partition("/")[0] not in removed]
         commit = _Commit(
             version=base.version + 1,
             pieces=kept | dict.fromkeys(written, appends),
             runs=base.runs | ({run.source: run.number} if run else {}),
+            replaced=lingering + replaced,
         )
         self._publish(commit)
-        self._release_unused([*base.pieces, *written])
         return commit
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
         name = f"write=w{uuid.uuid4().hex}"
-        by = [self.day] if self.day else []
-        rows.hint("rebalance", *by).write.partitionBy(*by).parquet(f"{self._folder.path}/{name}")
+        by, rows = [self.day] if self.day else [], conform(rows, self.schema)
+        writer = (rows.hint("rebalance", *by) if rebalance else rows).write
+        writer.partitionBy(*by).parquet(f"{self._folder.path}/{name}")
         self._own_writes[name] = time.monotonic()
         if self.day:
             return [f"{name}/{part}" for part in self._folder.names(name, f"{self.day}=")]
@@ -154,9 +192,9 @@ class FolderTable:
         if len(self._own_commits) > COMMITS_KEPT:
             self._folder.remove(self._own_commits.pop(0))
 
-    def _release_unused(self, in_use: list[str]) -> None:
-        """Remove long-replaced subfolders, but only those that this object wrote itself."""
-        now = time.monotonic()
+    def _release_unused(self, in_use: list[str]) -> set[str]:
+        """Remove and name long-replaced subfolders, but only those that this object wrote."""
+        now, removed = time.monotonic(), set()
         live = {piece.partition("/")[0] for piece in in_use}
         for name, last_used in list(self._own_writes.items()):
             if name in live:
@@ -164,6 +202,8 @@ class FolderTable:
             elif now - last_used > GRACE_SECONDS:
                 self._folder.remove(name)
                 del self._own_writes[name]
+                removed.add(name)
+        return removed
 
     def _join_small_pieces(self, commit: _Commit) -> None:
         alike: dict[tuple[str, int], list[str]] = {}
@@ -171,5 +211,5 @@ class FolderTable:
             alike.setdefault((piece.partition("/")[2], appends), []).append(piece)
         for (_, appends), pieces in alike.items():
             if len(pieces) >= JOIN_APPENDS_AT:
-                joined = appends * JOIN_APPENDS_AT
-                commit = self._commit(commit, self._read(pieces), pieces, None, joined)
+                joined = self._write(self._combine(self._read(pieces)))
+                commit = self._commit(commit, joined, pieces, None, appends * JOIN_APPENDS_AT)

@@ -1,13 +1,14 @@
 """Result tables in a store named by one setting: a JDBC URL, `catalog:<database>` or a folder."""
 
-import logging
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shoptrail.runtime import is_single_process, materialize, scratch_folder, settings_under
-from shoptrail.schemas import conform, no_rows
+from shoptrail.schemas import SchemaMismatch, conform, no_rows
+from shoptrail.sources.files import Folder
 from shoptrail.sources.folder_table import FolderTable
 
 CATALOG_PREFIX = "catalog:"
@@ -17,6 +18,8 @@ JDBC_SETTINGS = "spark.shoptrail.jdbc."
 SCRATCH_DATABASE_SETTING = "spark.shoptrail.scratchDatabase"
 
 _JDBC_DEFAULTS = {"batchsize": "10000", "fetchsize": "10000", "numPartitions": "16"}
+_ROWS_PER_CONNECTION = 100_000
+_RANGE_TYPES = ("bigint", "int", "decimal", "timestamp")
 
 
 class JdbcTable:
@@ -38,18 +41,46 @@ class JdbcTable:
         return self
 
     def read(self) -> DataFrame:
-        """The stored rows. A missing table is an error."""
-        rows = self.spark.read.format("jdbc").options(**self._options).load()
-        return rows.to(no_rows(self.spark, self.schema).schema)
+        """The stored rows. A table that is missing or does not fit the schema is an error."""
+        rows, declared = self.as_stored(), no_rows(self.spark, self.schema).schema
+        if missing := set(declared.names) - {name.lower() for name in rows.columns}:
+            raise SchemaMismatch(f"{self._options['dbtable']} lacks {', '.join(sorted(missing))}")
+        try:
+            return rows.to(declared)
+        except AnalysisException as error:
+            raise SchemaMismatch(error.getMessage()) from error
+
+    def as_stored(self) -> DataFrame:
+        """The table's own columns, read in parallel by ranges of its first number or time."""
+        whole = self._load()
+        key = next((name for name, kind in whole.dtypes if kind.startswith(_RANGE_TYPES)), None)
+        if key is None:
+            return whole
+        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        quoted = dialects.get(self._options["url"]).quoteIdentifier(key)
+        extent = f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high, COUNT({quoted}) AS n"
+        summary = self._load(dbtable=f"({extent} FROM {self._options['dbtable']}) extent")
+        low, high, n = summary.selectExpr("string(low)", "string(high)", "bigint(n)").first()
+        tasks = min(n // _ROWS_PER_CONNECTION + 1, int(self._options["numPartitions"]))
+        if tasks == 1:
+            return whole
+        return self._load(partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=tasks)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. They are computed in full first, so they may depend on this table."""
-        self._save(materialize(conform(rows, self.schema)), "append")
+        self.insert(conform(rows, self.schema))
+
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows that have the table's own columns."""
+        self._save(materialize(rows), "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows. The new ones are computed in full before the old ones go."""
         self._save(materialize(conform(rows, self.schema)), "overwrite")
 
+    def _load(self, **options) -> DataFrame:
+        return self.spark.read.format("jdbc").options(**self._options | options).load()
+
     def _save(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.format("jdbc").options(**self._options).mode(mode)
         if "task_id" in rows.columns:
@@ -74,23 +105,71 @@ class CatalogTable:
 
     def read(self) -> DataFrame:
         """The stored rows, with what other applications added. A missing table is an error."""
+        return conform(self.as_stored(), self.schema)
+
+    def as_stored(self) -> DataFrame:
+        """The table's own columns."""
         self.spark.catalog.refreshTable(self.name)
-        return conform(self.spark.table(self.name), self.schema)
+        return self.spark.table(self.name)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
+        self.insert(conform(rows, self.schema))
+
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows that have the table's own columns."""
         self._save(rows, "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows. The new ones are computed in full before the old ones go."""
-        self._save(materialize(rows), "overwrite")
+        self._save(materialize(conform(rows, self.schema)), "overwrite")
 
     def _save(self, rows: DataFrame, mode: str) -> None:
-        balanced = conform(rows, self.schema).hint("rebalance", *self._partition_by)
+        balanced = rows.hint("rebalance", *self._partition_by)
         balanced.write.saveAsTable(self.name, "parquet", mode, self._partition_by or None)
 
 
-Table = FolderTable | JdbcTable | CatalogTable
+class ParquetTable:
+    """A plain Parquet folder that only grows, and that any tool can read by its path."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, day: str | None = None):
+        self.spark = spark
+        self.name = path
+        self.schema = schema
+        self._partition_by = [day] if day else []
+
+    def create(self) -> "ParquetTable":
+        """Make the table, empty, unless it exists."""
+        if not Folder(self.spark, self.name).names(""):
+            self.insert(no_rows(self.spark, self.schema))
+        return self
+
+    def read(self) -> DataFrame:
+        """The stored rows. A missing table is an error."""
+        return conform(self.spark.read.schema(self.schema).parquet(self.name), self.schema)
+
+    def as_stored(self) -> DataFrame:
+        """The table's own columns. Files that disagree about them are an error."""
+        rows = self.spark.read.parquet(self.name)
+        if self.spark.read.parquet(self.name, mergeSchema=True).columns != rows.columns:
+            raise SchemaMismatch(f"the files of {self.name} have different columns")
+        return rows
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, creating the table if it is absent."""
+        self.insert(conform(rows, self.schema))
+
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows that have the table's own columns."""
+        balanced = rows.hint("rebalance", *self._partition_by)
+        balanced.write.parquet(self.name, "append", self._partition_by or None)
+        for day in self._partition_by:
+            # Without rows no file was written, and readers would not learn the columns.
+            if not Folder(self.spark, self.name).names("", f"{day}="):
+                rows.drop(day).limit(0).write.parquet(f"{self.name}/{day}=1970-01-01")
+
+
+Table = FolderTable | JdbcTable | CatalogTable | ParquetTable
 
 
 def open_table(spark: SparkSession, store: str, name: str, schema: str) -> Table:
@@ -102,9 +181,15 @@ def open_table(spark: SparkSession, store: str, name: str, schema: str) -> Table
     return FolderTable(spark, f"{store}/{name}", schema)
 
 
-def append_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append the rows whose key is not stored yet, so that a retry completes a partial write."""
-    table.append(rows.join(table.create().read().select(*keys), list(keys), "left_anti"))
+def append_missing(
+    table: Table, rows: DataFrame, keys: Sequence[str], among: Column | str = "true"
+) -> None:
+    """Append the rows whose key is not stored yet, so that a retry completes a partial write.
+
+    Only the stored rows that meet `among` are looked at, and the store applies that filter.
+    """
+    stored = table.create().read().where(among).select(*keys)
+    table.append(rows.join(stored, list(keys), "left_anti"))
 
 
 def scratch_catalog(spark: SparkSession) -> str:
@@ -118,12 +203,11 @@ def scratch_database(spark: SparkSession) -> str:
     """A store for trial runs of the jobs that write to a database.
 
     It is the database named by `SCRATCH_DATABASE_SETTING`, else a new in-memory Derby database.
-    Only its own process can see that one, so a cluster without the setting gets a folder.
+    Only its own process can see that one, so a cluster without the setting is an error.
     """
     configured = spark.conf.get(SCRATCH_DATABASE_SETTING, None)
     if configured:
         return configured
     if is_single_process(spark):
         return f"jdbc:derby:memory:shoptrail{uuid.uuid4().hex};create=true"
-    logging.getLogger(__name__).warning("%s is unset; using a folder", SCRATCH_DATABASE_SETTING)
-    return scratch_folder(spark, "database")
+    raise RuntimeError(f"set {SCRATCH_DATABASE_SETTING} to a JDBC URL that all executors reach")

@@ -4,18 +4,22 @@ A topic is named by one setting: `kafka://<servers>/<topic>`, `log:<folder>` for
 logged messages, or a plain folder of text files with one message per line.
 """
 
+import uuid
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import schemas
 from shoptrail.runtime import settings_under
+from shoptrail.sources.files import Folder
 
 KAFKA_PREFIX = "kafka://"
 LOG_PREFIX = "log:"
 # Session settings under this prefix, such as maxOffsetsPerTrigger, become connector options.
 KAFKA_SETTINGS = "spark.shoptrail.topic."
 
-_LINES_PER_FILE = 200_000
-
 
 class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector on the class path."""
@@ -30,6 +34,10 @@ class KafkaTopic:
         writer = messages.selectExpr("payload AS value").write.format("kafka")
         writer.options(topic=self.topic, **self.options).save()
 
+    def payloads(self) -> DataFrame:
+        """The `payload` of all messages."""
+        return self.read().select("payload")
+
     def read(self) -> DataFrame:
         """All messages that the topic still holds."""
         reader = self.spark.read.format("kafka").options(subscribe=self.topic, **self.options)
@@ -59,29 +67,63 @@ class TextTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Append each `payload` as a line."""
-        writer = messages.select("payload").write.option("maxRecordsPerFile", _LINES_PER_FILE)
-        writer.mode("append").text(self.folder)
+        messages.select("payload").write.mode("append").text(self.folder)
+
+    def publish_once(self, messages: DataFrame, receipts: Folder, name: str) -> None:
+        """Publish the delivery `name`, or finish publishing it; repeating that adds nothing.
+
+        The lines are staged in a hidden subfolder, which a receipt then names, and moved from
+        there. `messages` is ignored once the receipt exists.
+        """
+        folder, first_try = Folder(self.spark, self.folder), not receipts.holds(name)
+        if first_try:
+            staged = f"_staged-{uuid.uuid4().hex}"
+            messages.select("payload").write.text(f"{folder.path}/{staged}")
+            receipts.publish_text(name, staged)
+        else:
+            staged = receipts.read_text(name)
+        for file in folder.names(staged, "part-"):
+            folder.move(f"{staged}/{file}", file)
+        if first_try:
+            folder.remove(staged)
+
+    def payloads(self) -> DataFrame:
+        """The `payload` of all messages, as any reader of text files finds them."""
+        return self.spark.read.text(self.folder).toDF("payload")
 
     def read(self) -> DataFrame:
         """All messages in the folder."""
-        return self._as_messages(self.spark.read.text(self.folder, wholetext=True))
+        return self._as_messages(self.spark.read.text(self.folder))
 
     def read_stream(self) -> DataFrame:
         """The messages of each file as it lands."""
-        return self._as_messages(self.spark.readStream.text(self.folder, wholetext=True))
+        return self._as_messages(self.spark.readStream.text(self.folder))
 
     @staticmethod
-    def _as_messages(files: DataFrame) -> DataFrame:
-        # A message's id is a hash of its file and line number. Spark numbers no text lines, so
-        # files are read whole; `publish` keeps each to a few megabytes.
-        lines = files.where("value != ''").selectExpr(
-            "_metadata.file_name",
-            "_metadata.file_modification_time AS received_at",
-            r"posexplode(split(regexp_replace(value, r'\n\z', ''), r'\n')) AS (line_no, payload)",
-        )
+    def _as_messages(lines: DataFrame) -> DataFrame:
+        """Messages whose ids rise within a file, which may be split among many tasks.
+
+        An id is a hash of the file, plus the byte at which the split begins, plus the line's number
+        in the split. A stream has no expression for that number, so Arrow batches are counted.
+        """
+
+        def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            split, counted = None, 0
+            for batch in batches:
+                ids = batch["message_id"].to_numpy().copy()
+                for own in np.split(ids, np.flatnonzero(np.diff(ids)) + 1):
+                    split, counted = own[0], counted if own[0] == split else 0
+                    own += counted + np.arange(len(own))
+                    counted += len(own)
+                yield batch.set_column(0, "message_id", pa.array(ids))
+
+        # Only a file's first split holds a line that begins at its very first byte.
+        offset = "_metadata.file_block_start + int(_metadata.file_block_start > 0)"
         return lines.selectExpr(
-            "xxhash64(file_name, line_no) AS message_id", "received_at", "payload"
-        )
+            f"shiftright(xxhash64(_metadata.file_name), 1) + {offset} AS message_id",
+            "_metadata.file_modification_time AS received_at",
+            "value AS payload",
+        ).mapInArrow(number, schemas.AD_MESSAGES)
 
 
 class Inbox:
@@ -96,6 +138,10 @@ class Inbox:
         """Land rows as new files."""
         schemas.conform(rows, self.schema).write.mode("append").parquet(self.folder)
 
+    def payloads(self) -> DataFrame:
+        """The `payload` of all messages."""
+        return self.read().select("payload")
+
     def read(self) -> DataFrame:
         """All rows that have landed."""
         return self.spark.read.schema(self.schema).parquet(self.folder)

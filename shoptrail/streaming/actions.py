@@ -1,18 +1,16 @@
 """Stream jobs over the raw action log."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.analytics import categories
 from shoptrail.analytics.actions import KINDS, rejected_actions, valid_actions
-from shoptrail.analytics.sessions import (
-    VISIT_LENGTH,
-    merged_summary,
-    session_counters,
-    summarize_sessions,
-)
-from shoptrail.runtime import in_parallel, materialize
+from shoptrail.analytics.sessions import counter_rows, summarize_sessions
+from shoptrail.functions.buckets import BUCKETS, TOTAL_COUNTER
+from shoptrail.runtime import in_parallel
 from shoptrail.sources.folder_table import Run
 from shoptrail.streaming.job import StreamJob, add_counts
 
@@ -50,35 +48,39 @@ class ActionIngest(StreamJob):
 class LiveSessionCounters(StreamJob):
     """The 16 session counters, while sessions keep growing and never expire.
 
-    A session is carried as one appended summary per batch it appeared in. Each batch takes its
-    sessions out of the buckets they were in and puts them into their new ones. The counters are
-    stored before the summaries, so a replay still finds the old lengths.
+    A session's first and last time and its steps are a streaming aggregation. Both its lengths
+    only grow, so it reaches the lower bound of each bucket once. Every such first time moves one
+    session into that bucket and out of the one before.
     """
 
+    output_mode = "update"
+    stateful = True
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.sessions = self.table(
-            "sessions",
-            "session_id STRING, user_id BIGINT, start_time TIMESTAMP, end_time TIMESTAMP, "
-            "step_length BIGINT",
-        )
         self.counters = self.table("counters", "counter STRING, sessions BIGINT")
 
     def prepare(self, raw_actions: DataFrame) -> DataFrame:
-        return valid_actions(raw_actions).select("session_id", "user_id", "action_time")
+        reached = [F.lit(TOTAL_COUNTER)] + [
+            F.when(F.col(metric) >= low, label)
+            for metric, buckets in BUCKETS.items()
+            for label, low, _ in buckets
+        ]
+        return (
+            summarize_sessions(valid_actions(raw_actions))
+            .select("session_id", F.explode(F.array(*reached)).alias("reached"))
+            .dropna()
+            .dropDuplicates()
+        )
 
     def process(self, batch: DataFrame, run: Run) -> None:
-        arrived = materialize(summarize_sessions(batch).drop("visit_length"))
-        earlier = materialize(self.sessions.read().join(arrived, "session_id", "left_semi"))
-        withdrawn = self._count(earlier).withColumn("sessions", -F.col("sessions"))
-        changes = self._count(earlier.unionByName(arrived)).union(withdrawn)
-        add_counts(self.counters, changes, ["counter"], run)
-        self.sessions.append(arrived, run)
-
-    @staticmethod
-    def _count(parts: DataFrame) -> DataFrame:
-        whole = parts.groupBy("session_id").agg(*merged_summary())
-        return session_counters(whole.selectExpr("step_length", VISIT_LENGTH))
+        ladders = [[TOTAL_COUNTER], *([label for label, *_ in own] for own in BUCKETS.values())]
+        changes = [
+            f"count_if(reached = '{label}') - count_if(reached = '{above}') AS `{label}`"
+            for ladder in ladders
+            for label, above in pairwise([*ladder, ""])
+        ]
+        add_counts(self.counters, counter_rows(batch.selectExpr(*changes)), ["counter"], run)
 
     def result(self) -> DataFrame:
         return self.counters.read()
@@ -92,6 +94,7 @@ class LiveTopCategories(StreamJob):
     """
 
     output_mode = "complete"
+    stateful = True
     state_partitions = 8
 
     def __init__(self, spark: SparkSession, folder: str, k: int = 10):
@@ -108,9 +111,7 @@ class LiveTopCategories(StreamJob):
         return categories.category_counts(actions, ["event_date"])
 
     def process(self, batch: DataFrame, run: Run) -> None:
-        # Spark saves its state only if the batch is read in full, even when it is a replay.
-        counts = materialize(batch)
-        self.leaders.replace(categories.most_popular(counts, ["event_date"], self.k), run)
+        self.leaders.replace(categories.most_popular(batch, ["event_date"], self.k), run)
 
     def result(self) -> DataFrame:
         return self.leaders.read()

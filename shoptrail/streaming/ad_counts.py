@@ -9,20 +9,19 @@ from shoptrail.operators.ranking import top_per_group
 from shoptrail.runtime import materialize
 from shoptrail.sources.folder_table import Run
 from shoptrail.streaming.ad_filter import BlacklistReader, FilteredClickJob
-from shoptrail.streaming.job import add_counts
-from shoptrail.warehouse.ads import click_count_table
+from shoptrail.streaming.job import add_counts, summed_by
 
 
 class UserClickCounts(FilteredClickJob):
-    """Clicks per date, user and ad."""
+    """Clicks per date, user and ad. A batch writes one row per key that it has clicks for."""
 
     def __init__(self, spark: SparkSession, folder: str, read_blacklist: BlacklistReader):
         super().__init__(spark, folder, read_blacklist)
-        self.counts = click_count_table(spark, f"{self.folder}/counts")
+        by_key = summed_by("click_date", "user_id", "ad_id")
+        self.counts = self.table("counts", schemas.CLICK_COUNTS, "click_date", combine=by_key)
 
     def process(self, batch: DataFrame, run: Run) -> None:
-        counts = self.passing(ads.user_click_counts(batch))
-        add_counts(self.counts, counts, ["click_date", "user_id", "ad_id"], run)
+        self.counts.append(self.passing(ads.user_click_counts(batch)), run)
 
     def result(self) -> DataFrame:
         return self.counts.read()

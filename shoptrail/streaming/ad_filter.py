@@ -1,7 +1,6 @@
 """Stream jobs that parse ad-click messages and decide which clicks pass."""
 
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail import schemas
 from shoptrail.analytics import ads
-from shoptrail.operators.joins import lookup_join, not_yet_stored
+from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.runtime import materialize
-from shoptrail.sources.folder_table import Run
-from shoptrail.sources.tables import Table
-from shoptrail.streaming.job import DEFAULT_INTERVAL, StreamJob, triggered
-from shoptrail.warehouse.ads import click_count_table
-from shoptrail.warehouse.blacklist import add_to_blacklist
+from shoptrail.sources.files import Folder
+from shoptrail.sources.folder_table import FolderTable, Run
+from shoptrail.sources.topics import TextTopic, Topic
+from shoptrail.streaming.job import DEFAULT_INTERVAL, StreamJob, summed_by, triggered
+from shoptrail.warehouse.blacklist import Blacklist, add_to_blacklist
 
 BlacklistReader = Callable[[], DataFrame]
 
@@ -62,38 +61,72 @@ class FilteredClickJob(StreamJob):
 
 
 class BlacklistFilter(FilteredClickJob):
-    """Pass on the valid clicks of users who are not blacklisted, each once."""
-
-    def __init__(self, spark: SparkSession, folder: str, read_blacklist: BlacklistReader):
+    """Store the valid clicks of users who are not blacklisted, each once, in the table `sink`."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        read_blacklist: BlacklistReader,
+        sink: str | None = None,
+    ):
         super().__init__(spark, folder, read_blacklist)
         schema = f"message_id BIGINT, received_at TIMESTAMP, {schemas.AD_CLICKS}"
-        self.passed = self.table("passed_clicks", schema)
+        self.passed = FolderTable(spark, sink or f"{self.folder}/passed_clicks", schema).create()
 
     def process(self, batch: DataFrame, run: Run) -> None:
-        self.passed.append(self.passing(batch), run)
+        self.passed.append(self.passing(batch), run, rebalance=False)
 
     def result(self) -> DataFrame:
         return self.passed.read()
 
 
-class ClickDeduplicator(StreamJob):
-    """Pass on each distinct click once, however long after the first a resend comes.
+class MessageRelay(FilteredClickJob):
+    """Pass the messages of valid, unlisted clicks on to `sink` unchanged; without one, print them.
 
-    The output is its own memory: a resend has the same click time, so a batch is compared only
-    with the stored clicks of the dates it holds.
+    A folder of text files gets each exactly once. Other sinks can get a batch again after a crash.
     """
 
+    def __init__(
+        self, spark: SparkSession, folder: str, read_blacklist: BlacklistReader, sink: Topic | None
+    ):
+        super().__init__(spark, folder, read_blacklist)
+        self.sink = sink
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return ads.valid_clicks(messages)
+
+    def process(self, batch: DataFrame, run: Run) -> None:
+        passed = self.passing(batch)
+        if self.sink is None:
+            for (payload,) in passed.select("payload").toLocalIterator():
+                print(payload)
+        elif isinstance(self.sink, TextTopic):
+            receipts = Folder(self.spark, f"{self.folder}/receipts")
+            self.sink.publish_once(passed, receipts, f"{run.source}-{run.number}")
+        else:
+            self.sink.publish(passed)
+
+    def result(self) -> DataFrame:
+        if self.sink is None:
+            return schemas.no_rows(self.spark, "payload STRING")
+        return self.sink.payloads()
+
+
+class ClickDeduplicator(StreamJob):
+    """Pass on each distinct click once, however long after the first a resend comes."""
+
+    stateful = True
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.clicks = self.table("clicks", f"{schemas.AD_CLICKS}, click_date DATE", "click_date")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return ads.valid_clicks(messages).select(*ads.CLICK_FIELDS, "click_date")
+        return ads.valid_clicks(messages).select(*ads.CLICK_FIELDS).dropDuplicates()
 
     def process(self, batch: DataFrame, run: Run) -> None:
-        arrived = materialize(batch.distinct())
-        seen = self.clicks.read(self.clicks.days_of(arrived))
-        self.clicks.append(not_yet_stored(arrived, seen, ads.CLICK_FIELDS), run)
+        self.clicks.append(batch.withColumn("click_date", F.to_date("click_time")), run)
 
     def result(self) -> DataFrame:
         return self.clicks.read().drop("click_date")
@@ -102,70 +135,74 @@ class ClickDeduplicator(StreamJob):
 class DynamicBlacklist(StreamJob):
     """List a user at the `threshold`-th click on one ad in one day, and refuse all later clicks.
 
-    Clicks count in order of arrival, so batches must come in that order. A batch's listings are
-    stored before its counts, which lets a replay find either the counts from before the batch or
-    the finished listings.
+    Clicks count in order of arrival, so batches must come in that order. Beside its clicks, a batch
+    brings the running `total` of each user and of each date, user and ad that it has clicks for.
     """
 
+    output_mode = "update"
+    stateful = True
+
     _COUNTED_BY = ["click_date", "user_id", "ad_id"]
     _ARRIVAL = ["received_at", "message_id"]
 
-    def __init__(self, spark: SparkSession, folder: str, blacklist: Table, threshold: int = 30):
+    def __init__(self, spark: SparkSession, folder: str, blacklist: Blacklist, threshold: int = 30):
         if threshold < 1:
             raise ValueError("the threshold must be at least 1")
         super().__init__(spark, folder)
         self.blacklist = blacklist
         self.threshold = threshold
-        click = (
+        self.listings = self.table(
+            "listings",
             "user_id BIGINT, received_at TIMESTAMP, message_id BIGINT, "
-            "click_date DATE, ad_id BIGINT"
+            "click_date DATE, ad_id BIGINT, passed_clicks BIGINT",
+        )
+        self.refusals = self.table(
+            "refusals", "user_id BIGINT, refused_clicks BIGINT", combine=summed_by("user_id")
         )
-        self.listings = self.table("listings", click)
-        self.verdicts = self.table("verdicts", f"{click}, passed BOOLEAN")
-        # Holds a row per key and batch, so that a batch adds to it without rewriting the day.
-        self.counts = click_count_table(spark, f"{self.folder}/counts")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return ads.valid_clicks(messages).select(*self._COUNTED_BY, *self._ARRIVAL)
+        clicks = ads.valid_clicks(messages).select(*self._COUNTED_BY, *self._ARRIVAL)
+        groups = clicks.groupingSets([self._COUNTED_BY, ["user_id"]], *self._COUNTED_BY)
+        return groups.agg(F.count("*").alias("total")).unionByName(clicks, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, run: Run) -> None:
-        listed_here = self.listings.read().selectExpr("user_id AS userid")
-        listed_elsewhere = self.blacklist.read().join(listed_here, "userid", "left_anti")
-        clicks = materialize(ads.without_blacklisted(batch, listed_elsewhere))
-        still_free = ads.without_blacklisted(clicks, listed_here)
-
-        self.listings.append(self._listing_clicks(still_free, self.counts.days_of(clicks)), run)
-        self.verdicts.append(self._with_verdicts(clicks), run)
-        self.counts.append(ads.user_click_counts(still_free), run)
+        listed = self.blacklist.read().union(self.listings.read().select("user_id"))
+        self.listings.append(self._new_listings(ads.without_blacklisted(batch, listed)), run)
+        self.refusals.append(self._refused(batch, self.listings.read()), run)
         add_to_blacklist(self.blacklist, self.listings.read().selectExpr("user_id AS userid"))
 
     def result(self) -> DataFrame:
-        totals = (
-            self.verdicts.read()
-            .groupBy("user_id")
-            .agg(
-                F.expr("count_if(passed) AS passed_clicks"),
-                F.expr("count_if(NOT passed) AS refused_clicks"),
+        listings = self.listings.read().drop("received_at")
+        return listings.join(self.refusals.read(), "user_id", "left").fillna(0, ["refused_clicks"])
+
+    def _new_listings(self, batch: DataFrame) -> DataFrame:
+        """The click that lists each user, with the user's clicks up to it."""
+        due = (
+            batch.groupBy(*self._COUNTED_BY)
+            .agg(F.max("total").alias("total"), F.count("message_id").alias("arrived"))
+            .where(f"ad_id IS NOT NULL AND total >= {self.threshold:d}")
+            .selectExpr(
+                *self._COUNTED_BY, f"greatest({self.threshold:d} - total + arrived, 1) AS place"
             )
         )
-        return self.listings.read().drop("received_at").join(totals, "user_id")
-
-    def _listing_clicks(self, clicks: DataFrame, days: list[date]) -> DataFrame:
         # Only a key's first `threshold` clicks can reach it, so a flood is cut before the shuffle.
+        clicks = batch.where("total IS NULL").drop("total")
         first = top_per_group(clicks, self._COUNTED_BY, self._ARRIVAL, self.threshold, "place")
-        earlier = (
-            self.counts.read(days)
-            .join(clicks.select(*self._COUNTED_BY).distinct(), self._COUNTED_BY, "left_semi")
-            .groupBy(*self._COUNTED_BY)
-            .agg(F.sum("click_count").alias("earlier"))
-        )
-        reaching = first.join(earlier, self._COUNTED_BY, "left").where(
-            f"coalesce(earlier, 0) + place = {self.threshold:d}"
+        reaching = first.join(due, [*self._COUNTED_BY, "place"])
+        listings = materialize(top_per_group(reaching, ["user_id"], self._ARRIVAL, 1))
+        return (
+            listings.join(batch.where("ad_id IS NULL").select("user_id", "total"), "user_id")
+            .join(self._refused(batch, listings), "user_id", "left")
+            .withColumn("passed_clicks", F.expr("total - coalesce(refused_clicks, 0)"))
         )
-        return top_per_group(reaching, ["user_id"], self._ARRIVAL, 1)
 
-    def _with_verdicts(self, clicks: DataFrame) -> DataFrame:
+    def _refused(self, batch: DataFrame, listings: DataFrame) -> DataFrame:
+        """Per user, the batch's clicks that arrived after the one that listed them."""
         arrival = F.struct(*self._ARRIVAL)
-        cutoffs = self.listings.read().select("user_id", arrival.alias("cutoff"))
-        passed = F.coalesce(arrival <= F.col("cutoff"), F.lit(True))
-        return lookup_join(clicks, cutoffs, "user_id", "left").withColumn("passed", passed)
+        cutoffs = listings.select("user_id", arrival.alias("cutoff"))
+        return (
+            lookup_join(batch.where("total IS NULL"), cutoffs, "user_id")
+            .where(arrival > F.col("cutoff"))
+            .groupBy("user_id")
+            .agg(F.count("*").alias("refused_clicks"))
+        )

@@ -1,67 +1,65 @@
 """Match the ad-click stream with the action stream."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.actions import IS_ORDER, valid_actions
-from shoptrail.analytics.ads import converting_clicks, valid_clicks
-from shoptrail.functions.times import DAY_SECONDS
-from shoptrail.operators.joins import filter_by_key, not_yet_stored
-from shoptrail.runtime import materialize
+from shoptrail.analytics.ads import valid_clicks
+from shoptrail.functions.times import time_slice
 from shoptrail.sources.folder_table import Run
 from shoptrail.streaming.job import StreamJob
 
-
-def _with_adjacent(days: list[date]) -> list[date]:
-    numbers = {day.toordinal() + shift for day in days for shift in (-1, 0, 1)}
-    return [date.fromordinal(n) for n in numbers if 1 <= n <= date.max.toordinal()]
+# One user's clicks are dealt over this many keys of the join, and orders go to all of them.
+_LANES = 4
 
 
 class AdConversions(StreamJob):
     """Find the ad clicks after which the same user orders within `seconds`, each once.
 
-    Start it with the message stream and the raw action stream; one checkpoint covers both.
-    Either side may be days late, so clicks and orders wait in a table by day rather than in a
-    watermarked join. A batch is matched against its own users' events on nearby days only.
+    Start it with the message stream and the raw action stream; one checkpoint covers both. They
+    are joined by user and by stretches of `seconds`, so a new row is compared only with the stored
+    rows of its own key. Orders count once per user and second, which bounds what a click can meet.
     """
 
+    stateful = True
+
     def __init__(self, spark: SparkSession, folder: str, seconds: int = 1800):
-        if not 0 < seconds <= DAY_SECONDS:
-            raise ValueError("the time to convert must be between a second and a day")
+        if seconds < 1:
+            raise ValueError("the time to convert must be at least a second")
         super().__init__(spark, folder)
         self.seconds = seconds
-        click = "message_id BIGINT, user_id BIGINT, ad_id BIGINT"
-        self.events = self.table("events", f"{click}, time TIMESTAMP, kind STRING, day DATE", "day")
         self.conversions = self.table(
-            "conversions", f"{click}, click_time TIMESTAMP, day DATE", "day"
+            "conversions",
+            "message_id BIGINT, user_id BIGINT, ad_id BIGINT, click_time TIMESTAMP, day DATE",
+            "day",
         )
 
     def prepare(self, messages: DataFrame, raw_actions: DataFrame) -> DataFrame:
-        clicks = valid_clicks(messages).selectExpr(
-            "message_id", "user_id", "ad_id", "click_time AS time", "'click' AS kind"
+        click = ["message_id", "user_id", "ad_id", "click_time"]
+        clicks = valid_clicks(messages).select(
+            *click,
+            time_slice("click_time", self.seconds).alias("stretch"),
+            F.expr(f"pmod(hash(message_id), {_LANES}) AS lane"),
         )
+        own = time_slice("action_time", self.seconds)
         orders = (
             valid_actions(raw_actions)
             .where(f"{IS_ORDER} AND user_id IS NOT NULL")
-            .selectExpr("user_id", "action_time AS time", "'order' AS kind")
+            .select("user_id", "action_time")
+            .dropDuplicates()
+            .withColumn("stretch", F.explode(F.array(own, own - 1)))
+            .withColumn("lane", F.expr(f"explode(sequence(0, {_LANES - 1}))"))
+        )
+        deadline = f"click_time + INTERVAL {self.seconds:d} SECONDS"
+        return (
+            clicks.join(orders, ["user_id", "stretch", "lane"])
+            .where(f"action_time BETWEEN click_time AND {deadline}")
+            .select(*click)
+            .dropDuplicates()
         )
-        events = clicks.unionByName(orders, allowMissingColumns=True)
-        return events.withColumn("day", F.to_date("time"))
 
     def process(self, batch: DataFrame, run: Run) -> None:
-        arrived = materialize(batch.distinct())
-        self.events.append(arrived, run)
-        days = _with_adjacent(self.events.days_of(arrived))
-        nearby = filter_by_key(self.events.read(days), arrived.select("user_id"))
-        found = converting_clicks(
-            nearby.where("kind = 'click'").withColumnRenamed("time", "click_time"),
-            nearby.where("kind = 'order'").withColumnRenamed("time", "action_time"),
-            self.seconds,
-        )
-        new = not_yet_stored(materialize(found), self.conversions.read(days), ["message_id"])
-        self.conversions.append(new, run)
+        self.conversions.append(batch.withColumn("day", F.to_date("click_time")), run)
 
     def result(self) -> DataFrame:
         return self.conversions.read().drop("day")

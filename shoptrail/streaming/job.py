@@ -1,25 +1,32 @@
 """What all stream jobs share: a checkpoint, a trigger and exactly-once writes.
 
-The jobs count a row however late it comes, which no watermark allows. Where Spark's state store
-would therefore grow with all traffic ever seen, or a freshly read blacklist must come first, they
-keep their memory in tables instead, which a batch appends to or changes only on the days it has
-rows for. Each write is named after its batch, so a replay after a failure changes nothing twice.
+The jobs count a row however late it comes, so none has a watermark. Memory that grows with traffic
+is kept in Spark's state store, on RocksDB, where a batch touches only its own keys. Each write is
+named after its batch, so a replay after a failure changes nothing twice.
 """
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoptrail.runtime import configure, materialize, scratch_scope
+from shoptrail.runtime import configure, fork_session, materialize, scratch_scope
 from shoptrail.sources.folder_table import FolderTable, Run
 
 DEFAULT_INTERVAL = "5 seconds"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# For jobs with state, unless the session has values of its own.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
@@ -33,16 +40,18 @@ class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables in `folder`, on shared storage."""
 
     output_mode = "append"
-    # For a job with a small streaming aggregation, which a session's usual count would overwhelm.
+    # Whether `prepare` uses Spark's state store.
+    stateful = False
+    # For a small state. Otherwise the session's shuffle partitions if set, or else one per core.
     state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = str(folder)
 
-    def table(self, name: str, schema: str, day: str | None = None) -> FolderTable:
+    def table(self, name: str, schema: str, day: str | None = None, **options) -> FolderTable:
         """One of the job's own tables, made if this is the first start."""
-        return FolderTable(self.spark, f"{self.folder}/{name}", schema, day).create()
+        return FolderTable(self.spark, f"{self.folder}/{name}", schema, day, **options).create()
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming transformation whose batches `process` receives."""
@@ -59,38 +68,55 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint."""
+        prepared = self.prepare(*streams)
         writer = (
-            self.prepare(*streams)
+            (self._in_own_session(prepared) if self.stateful else prepared)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._on_batch)
         )
-        if self.state_partitions is None:
-            return triggered(writer, interval).start()
-        # A query copies the session's settings when it starts.
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions)
-        try:
-            return triggered(writer, interval).start()
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        return triggered(writer, interval).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
         self.start(*streams, interval=None).awaitTermination()
 
+    def _in_own_session(self, stream: DataFrame) -> DataFrame:
+        """The stream in a session with settings for its state, which no other query sees."""
+        usual = _STATE_SETTINGS | {_SHUFFLE_PARTITIONS: self.spark.sparkContext.defaultParallelism}
+        settings = {key: self.spark.conf.get(key, str(value)) for key, value in usual.items()}
+        if self.state_partitions:
+            settings[_SHUFFLE_PARTITIONS] = str(self.state_partitions)
+        view = f"stream_{uuid.uuid4().hex}"
+        stream.createGlobalTempView(view)
+        try:
+            return fork_session(self.spark, settings).table(f"global_temp.{view}")
+        finally:
+            self.spark.catalog.dropGlobalTempView(view)
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The query's id lives in the checkpoint, so batch numbers of a fresh one are not mistaken
         # for batches already stored.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(self.spark):
-            self.process(batch, Run(query_id, batch_id))
+            # Spark saves its state only if a batch is read in full, even when it is a replay.
+            rows = materialize(batch, self.spark) if self.stateful else batch
+            self.process(rows, Run(query_id, batch_id))
+
+
+def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that reduces rows to one per key by adding up their other columns."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+        return rows.groupBy(*keys).agg(*sums)
+
+    return add_up
 
 
 def add_counts(table: FolderTable, counts: DataFrame, keys: Sequence[str], run: Run) -> list[date]:
     """Insert new keys and add to the counts of stored ones. Returns the days that it touched."""
-    sums = [F.expr(f"sum({name}) AS {name}") for name in counts.columns if name not in keys]
     counts = materialize(counts)
     days = table.days_of(counts)
-    table.merge(counts, lambda rows: rows.groupBy(*keys).agg(*sums), run, days)
+    table.merge(counts, summed_by(*keys), run, days)
     return days

@@ -13,8 +13,7 @@ from shoptrail.sources.topics import Topic
 
 def click_count_table(spark: SparkSession, folder: str) -> FolderTable:
     """Clicks per date, user and ad, partitioned by date."""
-    schema = "click_date DATE, user_id BIGINT, ad_id BIGINT, click_count BIGINT"
-    return FolderTable(spark, folder, schema, "click_date").create()
+    return FolderTable(spark, folder, schemas.CLICK_COUNTS, "click_date").create()
 
 
 def restate_counts(counts: FolderTable, removed: DataFrame) -> DataFrame:

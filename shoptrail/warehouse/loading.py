@@ -1,7 +1,10 @@
-"""Append deliveries of actions, users and products to the warehouse's catalog tables."""
+"""Append deliveries of actions, users and products to the warehouse's tables."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
+from itertools import pairwise
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +14,10 @@ from shoptrail import schemas
 from shoptrail.analytics.actions import rejected_actions, valid_actions
 from shoptrail.functions.parsing import parse_date
 from shoptrail.operators.joins import union_all
+from shoptrail.operators.splits import cut_at
 from shoptrail.runtime import configure, in_parallel
 from shoptrail.shop import ACTION_LOG
-from shoptrail.sources.tables import CatalogTable
+from shoptrail.sources.tables import CATALOG_PREFIX, CatalogTable, ParquetTable, Table
 
 DELIVERED_TABLES = (ACTION_LOG, "user_info", "product_info")
 
@@ -23,15 +27,36 @@ def load_date(table: str) -> Column:
     return parse_date("action_date") if table == ACTION_LOG else F.to_date("loaded_at")
 
 
+def deliveries(rows: DataFrame, table: str, cuts: Sequence[date]) -> list[DataFrame]:
+    """Raw rows of `table` cut by `load_date`; those without one come last.
+
+    The same bounds are put on the stored column, so that the scans skip other days.
+    """
+    stored = "action_date" if table == ACTION_LOG else "loaded_at"
+    *closed, last = cut_at(rows, load_date(table), cuts)
+    bounded = [
+        part.where(f"{stored} < '{end}'" + (f" AND {stored} >= '{start}'" if start else ""))
+        for part, (start, end) in zip(closed, pairwise([None, *cuts]))
+    ]
+    return [*bounded, last]
+
+
 class Warehouse:
-    """The tables of a catalog database. `Shop(spark, "catalog:<database>")` reports from them."""
+    """Tables in a catalog database, or in a folder if `setting` is a path.
 
-    def __init__(self, spark: SparkSession, database: str):
-        def table(name: str, schema: str, day: str | None = None) -> CatalogTable:
-            return CatalogTable(spark, f"{database}.{name}", schema, day)
+    `Shop(spark, warehouse.location)` reports from them. A folder needs no metastore: each table is
+    found by its name, as `<table>.parquet`.
+    """
+
+    def __init__(self, spark: SparkSession, setting: str):
+        def table(name: str, schema: str, day: str | None = None) -> Table:
+            if self.database:
+                return CatalogTable(spark, f"{self.database}.{name}", schema, day)
+            return ParquetTable(spark, f"{setting}/{name}.parquet", schema, day)
 
         self.spark = configure(spark)
-        self.database = database
+        self.database = None if "/" in setting else setting.removeprefix(CATALOG_PREFIX)
+        self.location = f"{CATALOG_PREFIX}{self.database}" if self.database else setting
         self.tables = {
             ACTION_LOG: table(ACTION_LOG, schemas.TYPED_ACTIONS, "action_date"),
             "user_info": table("user_info", schemas.USERS),
@@ -60,7 +85,8 @@ class Warehouse:
                 parts[self.quarantine] = rejected_actions(rows)
                 rows = valid_actions(rows)
             parts[self.tables[name]] = rows
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        if self.database:
+            self._create_database()
         done = self._finished_tables(delivery_id) if delivery_id else set()
         pending = [(table, rows) for table, rows in parts.items() if table.name not in done]
         in_parallel(self.spark, (partial(self._append, *part, delivery_id) for part in pending))
@@ -68,7 +94,7 @@ class Warehouse:
     def row_counts(self) -> DataFrame:
         """Stored and rejected rows per table and load date, counted from the tables themselves."""
 
-        def dated(name: str, table: CatalogTable, day: Column, stored: bool) -> DataFrame:
+        def dated(name: str, table: Table, day: Column, stored: bool) -> DataFrame:
             rows = table.create().read().select(F.lit(name), day, F.lit(stored))
             return rows.toDF("table_name", "load_date", "stored")
 
@@ -85,11 +111,23 @@ class Warehouse:
             )
         )
 
+    def _create_database(self) -> None:
+        in_session_catalog = "." not in self.database and (
+            self.spark.catalog.currentCatalog() == "spark_catalog"
+        )
+        if in_session_catalog and self.spark.conf.get("spark.sql.catalogImplementation") != "hive":
+            logging.getLogger(__name__).warning(
+                "the catalog is in memory, so the tables of %s end with this process; load into a "
+                "folder or set spark.sql.catalogImplementation=hive",
+                self.database,
+            )
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+
     def _finished_tables(self, delivery_id: str) -> set[str]:
         noted = self._log.create().read().where(F.col("delivery_id") == delivery_id)
         return {row.table_name for row in noted.collect()}
 
-    def _append(self, table: CatalogTable, rows: DataFrame, delivery_id: str | None) -> None:
+    def _append(self, table: Table, rows: DataFrame, delivery_id: str | None) -> None:
         table.append(rows)
         if delivery_id:
             note = schemas.literal_rows(self.spark, [(delivery_id, table.name)], self._log.schema)

@@ -1,82 +1,82 @@
 """Stored session summaries that absorb new actions without rereading the old ones."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.analytics.sessions import VISIT_LENGTH, merged_summary, summarize_sessions
-from shoptrail.operators.joins import not_yet_stored
-from shoptrail.runtime import materialize
-from shoptrail.sources.folder_table import FolderTable, Run
+from shoptrail.analytics.sessions import VISIT_LENGTH, merged_summary
+from shoptrail.operators.ranking import latest_per_key
+from shoptrail.sources.files import Folder
+from shoptrail.sources.folder_table import Run
+from shoptrail.sources.topics import Inbox
+from shoptrail.streaming.job import StreamJob
 
+_SPAN = "user_id BIGINT, start_time TIMESTAMP, end_time TIMESTAMP"
+_FACTS = f"session_id STRING, kind STRING, value STRING, {_SPAN}, step_length BIGINT, run INT"
 _SESSIONS = (
-    "end_date DATE, session_id STRING, user_id BIGINT, start_time TIMESTAMP, end_time TIMESTAMP, "
-    "visit_length BIGINT, step_length BIGINT, keyword_count BIGINT, category_count BIGINT, "
-    "last_run INT"
+    f"session_id STRING, {_SPAN}, visit_length BIGINT, step_length BIGINT, "
+    "keyword_count BIGINT, category_count BIGINT, last_run INT, version BIGINT"
 )
-_INTERESTS = "session_id STRING, kind STRING, value STRING, run INT"
-_END_DATE = "to_date(end_time) AS end_date"
-
 
-def _combine(parts: DataFrame) -> DataFrame:
-    merged = parts.groupBy("session_id").agg(
-        *merged_summary(),
-        F.sum("keyword_count").alias("keyword_count"),
-        F.sum("category_count").alias("category_count"),
-        F.max("last_run").alias("last_run"),
-    )
-    return merged.selectExpr("*", VISIT_LENGTH, _END_DATE)
 
-
-class SessionTable:
+class SessionTable(StreamJob):
     """Sessions with exact counts of distinct keywords and categories, kept in `folder`.
 
-    Sessions are filed under the day of their last action. One that continues is nearly always a
-    recent one, so a merge looks up session ids in all days but rewrites only the last few.
+    A run is reduced to facts: per session its steps in that run, and each keyword and category.
+    Spark's state store drops the facts that it knows and adds the rest to their sessions, and only
+    the sessions that changed are written. A run's cost thus follows the run, not the history.
     """
 
+    output_mode = "update"
+    stateful = True
+
     def __init__(self, spark: SparkSession, folder: str):
-        self._sessions = FolderTable(spark, f"{folder}/sessions", _SESSIONS, "end_date").create()
-        # One row per session and value, where a list in the session's row could grow unbounded.
-        self._interests = FolderTable(spark, f"{folder}/interests", _INTERESTS).create()
+        super().__init__(spark, folder)
+        self._facts = Inbox(spark, f"{folder}/facts", _FACTS)
+        self._finished = Folder(spark, f"{folder}/finished")
+        latest = partial(latest_per_key, key="session_id", version="version")
+        self._sessions = self.table("sessions", _SESSIONS, combine=latest)
 
     def merge(self, actions: DataFrame, run_no: int) -> None:
         """Fold in one numbered slice of the log. A finished run handed in again is skipped."""
-        run = Run(f"run-{run_no:d}")
-        if self._sessions.holds(run):
+        name = f"run-{run_no:d}"
+        if self._finished.holds(name):
             return
-        parts = materialize(
-            summarize_sessions(actions)
-            .join(self._record_interests(actions, run_no, run), "session_id", "left")
-            .fillna(0, ["keyword_count", "category_count"])
-            .selectExpr("*", _END_DATE, f"{run_no} AS last_run")
+        facts = f"""stack(3,
+            'steps', '{name}', 'keyword', search_keyword, 'category', string(click_category_id)
+        ) AS (kind, value)"""
+        self._facts.publish(
+            actions.selectExpr("session_id", "user_id", "action_time", facts)
+            .where("value IS NOT NULL")
+            .groupBy("session_id", "kind", "value")
+            .agg(
+                F.expr("min(user_id) AS user_id"),
+                F.expr("min(action_time) AS start_time"),
+                F.expr("max(action_time) AS end_time"),
+                F.expr("count_if(kind = 'steps') AS step_length"),
+                F.lit(run_no).alias("run"),
+            )
         )
-        continued = self._sessions.read().join(parts, "session_id", "left_semi")
-        days = self._sessions.days_of(parts.unionByName(continued))
-        self._sessions.merge(parts, _combine, run, days)
+        self.catch_up(self._facts.read_stream())
+        self._finished.publish_text(name, "")
 
-    def read(self) -> DataFrame:
-        """The stored sessions, as if computed from all merged actions at once."""
-        return self._sessions.read().drop("end_date")
-
-    def _record_interests(self, actions: DataFrame, run_no: int, run: Run) -> DataFrame:
-        """Store the values that are new to their session, and count them per session.
-
-        The count is read back by run number, so it is the same when a stopped run is repeated.
-        """
-        values = "stack(2, 'keyword', search_keyword, 'category', string(click_category_id))"
-        seen = materialize(
-            actions.selectExpr("session_id", f"{values} AS (kind, value)", f"{run_no} AS run")
-            .dropna()
-            .distinct()
-        )
-        unseen = not_yet_stored(seen, self._interests.read(), ["session_id", "kind", "value"])
-        self._interests.append(unseen, run)
+    def prepare(self, facts: DataFrame) -> DataFrame:
         return (
-            self._interests.read()
-            .where(f"run = {run_no}")
+            facts.dropDuplicates(["session_id", "kind", "value"])
             .groupBy("session_id")
             .agg(
+                *merged_summary(),
                 F.expr("count_if(kind = 'keyword') AS keyword_count"),
                 F.expr("count_if(kind = 'category') AS category_count"),
+                F.expr("max(run) AS last_run"),
+                F.expr("count(*) AS version"),
             )
         )
+
+    def process(self, batch: DataFrame, run: Run) -> None:
+        self._sessions.append(batch.selectExpr("*", VISIT_LENGTH), run)
+
+    def result(self) -> DataFrame:
+        """The stored sessions, as if computed from all merged actions at once."""
+        return self._sessions.read().drop("version")

@@ -9,6 +9,8 @@ from shoptrail.plans.index import all_plans
 from shoptrail.sources.tables import scratch_catalog
 from shoptrail.streaming.ad_filter import BlacklistFilter
 from shoptrail.streaming.conversions import AdConversions
+from shoptrail.warehouse.erasure import PERSONAL_TABLES, RawStore
+from shoptrail.warehouse.retention import ActionStore
 from shoptrail.warehouse.task_reports import result_table
 from tests.comparison import ask, assert_matches_statement, bag
 
@@ -30,10 +32,13 @@ def test_a_plan_runs_with_another_task(spark, odd_shop, tmp_path):
     assert_matches_statement(spark.read.parquet(f"{tmp_path}/out"), odd_shop, "filter_equal")
 
 
-def test_a_loaded_warehouse_answers_the_main_task(spark, odd_shop, tmp_path):
-    database = scratch_catalog(spark)
+@pytest.mark.parametrize("in_catalog", [True, False])
+def test_a_loaded_warehouse_answers_the_main_task(spark, odd_shop, tmp_path, caplog, in_catalog):
+    database = scratch_catalog(spark) if in_catalog else f"{tmp_path}/warehouse"
     run("load --tables user_visit_action user_info", data=odd_shop, database=database)
-    options = {"data": f"catalog:{database}", "task": defaults.AGE_TASK, "store": tmp_path}
+    assert ("the catalog is in memory" in caplog.text) == in_catalog
+    data = f"catalog:{database}" if in_catalog else database
+    options = {"data": data, "task": defaults.AGE_TASK, "store": tmp_path}
     run("top-categories", task_id="task-1", **options)
     run("sample", budget=500, **options)
     stored = result_table(spark, str(tmp_path), "top10_category").read()
@@ -41,14 +46,19 @@ def test_a_loaded_warehouse_answers_the_main_task(spark, odd_shop, tmp_path):
     assert 0 < result_table(spark, str(tmp_path), "session_extract").read().count() <= 500
 
 
-def test_published_clicks_flow_through_the_live_filter(spark, odd_shop, tmp_path):
+def test_published_clicks_flow_through_the_live_filter(spark, odd_shop, tmp_path, capsys):
     topic = tmp_path / "topic"
     spark.range(1).toDF("userid").write.parquet(f"{tmp_path}/requests")
     run("blacklist", input=tmp_path / "requests", blacklist=tmp_path)
     run("publish", input=f"{odd_shop}/ad_click_outbox.parquet", topic=topic, store=tmp_path)
     run("watch --catch-up", topic=topic)
+    inputs, table = {"topic": topic, "blacklist": tmp_path}, f"{tmp_path}/passed"
     for _ in range(2):
-        run("stream blacklist-filter --catch-up", topic=topic, blacklist=tmp_path, folder=tmp_path)
+        run("stream blacklist-filter --catch-up", folder=tmp_path / "filter", sink=table, **inputs)
+    run("stream relay --catch-up", folder=tmp_path / "relay", sink=tmp_path / "onward", **inputs)
+    capsys.readouterr()
+    run("watch --catch-up", **inputs)
+    printed = capsys.readouterr().out.splitlines()
 
     sent = ask(
         odd_shop,
@@ -56,8 +66,36 @@ def test_published_clicks_flow_through_the_live_filter(spark, odd_shop, tmp_path
         WHERE province >= 0 AND city >= 0 AND user_id > 0 AND ad_id >= 0
             AND length((epoch_us(click_time) // 1000)::VARCHAR) = 13""",
     )
-    passed = BlacklistFilter(spark, tmp_path, None).result()
+    passed = BlacklistFilter(spark, tmp_path / "filter", None, table).result()
     assert bag(passed.select("user_id", "ad_id")) == bag(sent)
+    assert bag(map(int, line.split()[3:]) for line in printed) == bag(sent)
+    assert bag(spark.read.text(f"{tmp_path}/onward")) == bag(zip(printed))
+
+
+def test_settings_reach_the_session(spark, odd_shop):
+    run("run scan_users", data=odd_shop, conf="spark.shoptrail.note=a=b")
+    assert spark.conf.get("spark.shoptrail.note") == "a=b"
+
+
+def test_expiry_and_erasure_name_the_folders_that_earlier_runs_left(
+    spark, odd_shop, tmp_path, capsys
+):
+    shop, actions, archive = Shop(spark, odd_shop), tmp_path / "actions", tmp_path / "archive"
+    store = ActionStore(spark, actions, archive)
+    store.actions.append(shop.actions())
+    run("expire", table=actions, archive=archive, cutoff=defaults.SECOND_HALF)
+    assert_matches_statement(store.daily_report(), odd_shop, "action_log_retention")
+    advice = capsys.readouterr().out
+    run("dead-folders", table=actions)
+    dead = capsys.readouterr().out.split()
+    files = store.actions.read().inputFiles()
+    live = {file.removeprefix("file://").rpartition("/")[0] for file in files}
+    assert dead and all(path in advice for path in dead)
+    assert sorted([*dead, *live]) == sorted(map(str, actions.glob("write=*/action_date=*")))
+
+    RawStore(spark, tmp_path).load({name: shop.table(name) for name in PERSONAL_TABLES})
+    run("erase", store=tmp_path, input=f"{odd_shop}/ad_blacklist_requests.parquet")
+    assert f"{tmp_path}/user_info/write=" in capsys.readouterr().out
 
 
 def test_requested_tasks_are_analyzed(spark, odd_shop, tmp_path):
@@ -80,6 +118,7 @@ def test_a_job_over_two_streams_catches_up(spark, odd_shop, tmp_path):
     [
         ("top-categories --data=x --store=x --task={}", "startDate is required"),
         ("run scan_users --data=x --task={}", "takes no task"),
+        ("run scan_users --data=x --conf=fast", "key=value"),
         ("stream click-trend --folder=x", "needs --topic and --blacklist"),
     ],
 )

@@ -10,6 +10,7 @@ from shoptrail.analytics import categories
 from shoptrail.operators import joins
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.plans import catalog, cohorts, defaults, logs, sessions
+from shoptrail.warehouse.loading import deliveries
 
 
 @pytest.fixture
@@ -32,6 +33,18 @@ def test_the_main_job_scans_the_log_once_pruned_and_never_sorts_it_all(spark, od
     assert not re.search("search_keyword|city_id|username|Python|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("plan", [cohorts.task_top_categories, sessions.page_flow_conversion])
+def test_reports_read_the_log_in_one_pass(spark, odd_shop, explained, plan):
+    assert explained(plan(spark, odd_shop)).count("ReadSchema: struct<action_date") == 1
+
+
+def test_delivery_cuts_reach_the_scan(spark, odd_shop, explained):
+    log = Shop(spark, odd_shop).raw_actions()
+    second = explained(deliveries(log, "user_visit_action", defaults.WEEK_STARTS)[1])
+    assert "GreaterThanOrEqual(action_date,2025-03-10)" in second
+    assert "LessThan(action_date,2025-03-17)" in second
+
+
 @pytest.mark.parametrize("k", [3, 5000])
 def test_top_lists_are_cut_before_the_shuffle(spark, explained, k):
     rows = spark.range(100_000).withColumn("key", F.col("id") % 2)

@@ -131,7 +131,11 @@ def test_a_draw_depends_on_the_seed_alone_and_favours_nobody(spark):
 
 @pytest.mark.parametrize("plan", [cohort_plans.sample_sessions, storage.sink_jdbc_append])
 def test_sampled_rows_describe_cohort_sessions_within_the_task_dates(spark, odd_shop, plan):
-    sample = plan(spark, odd_shop).where("task_id = 'month'")
+    stored = plan(spark, odd_shop)
+    day = stored.where("task_id = 'day'").select("session_id", "start_time")
+    sale = cohort_plans.filter_sessions(spark, odd_shop, defaults.SALE_DAY_TASK)
+    assert bag(day) == bag(sampling.draw_sessions(sale, 100).select(day.columns)) != Counter()
+    sample = stored.where("task_id = 'month'")
     cohort = ask(
         odd_shop,
         """SELECT session_id, start_time,

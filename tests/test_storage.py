@@ -4,6 +4,7 @@ from datetime import date, datetime
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,19 +14,22 @@ from shoptrail import InvalidTask, Shop, runtime, schemas
 from shoptrail.analytics import ads, archive
 from shoptrail.plans import ads as ad_plans
 from shoptrail.plans import cohorts, defaults, logs, sessions
-from shoptrail.sources import folder_table
+from shoptrail.sources import folder_table, tables
 from shoptrail.sources.folder_table import FolderTable, Run
 from shoptrail.sources.tables import append_missing, open_table, scratch_catalog, scratch_database
 from shoptrail.sources.topics import KafkaTopic, TextTopic, open_topic
 from shoptrail.warehouse import task_reports
 from shoptrail.warehouse.ads import click_count_table, restate_counts
 from shoptrail.warehouse.backfill import EventDayTable
+from shoptrail.warehouse.blacklist import add_to_blacklist, open_blacklist
+from shoptrail.warehouse.erasure import PERSONAL_TABLES, RawStore
 from shoptrail.warehouse.loading import Warehouse
 from shoptrail.warehouse.profiles import ProfileTable
+from shoptrail.warehouse.retention import ActionStore
 from shoptrail.warehouse.sessions import SessionTable
 from tests.comparison import ask, assert_matches_statement, bag
 from tests.failures import SimulatedCrash, crash_before_commit
-from tests.shops import action, write_shop
+from tests.shops import START, action, user, write_shop
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
 DAILY = "day DATE, n BIGINT"
@@ -127,6 +131,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(cluster)
+    with pytest.raises(RuntimeError, match=tables.SCRATCH_DATABASE_SETTING):
+        scratch_database(cluster)
     cluster.conf.get.return_value = "hdfs:///shared/"
     assert runtime.shared_folder(cluster) == "hdfs:///shared"
 
@@ -142,6 +148,15 @@ def test_top_categories_replace_earlier_tasks_and_get_unique_ids(spark, odd_shop
         run('{"startDate": "2025-03-04"}')
 
 
+def test_a_sample_is_appended_once_and_earlier_samples_stay(spark, odd_shop, tmp_path):
+    def stored_after(task_id):
+        shop, task = Shop(spark, odd_shop), defaults.SALE_DAY_TASK
+        return bag(task_reports.store_sample(shop, task, str(tmp_path), task_id))
+
+    first = stored_after("a")
+    assert bag([]) < first < stored_after("b") == stored_after("a")
+
+
 def test_a_rerun_of_the_tasks_completes_them_and_stores_nothing_twice(spark, odd_shop, tmp_path):
     shop, store = Shop(spark, odd_shop), str(tmp_path)
     requests = shop.table("analysis_tasks")
@@ -244,11 +259,11 @@ def test_session_runs_may_stop_half_way_and_come_out_of_order(spark, odd_shop, t
         SessionTable(spark, tmp_path).merge(actions, run_no)
 
     merge(4)
-    with crash_before_commit("sessions"), pytest.raises(SimulatedCrash):
+    with crash_before_commit("sessions"), pytest.raises(PySparkException, match="SimulatedCrash"):
         merge(2)
     for run_no in (1, 2, 4, 3):
         merge(run_no)
-    stored = SessionTable(spark, tmp_path).read()
+    stored = SessionTable(spark, tmp_path).result()
     assert_matches_statement(stored, odd_shop, "incremental_session_merge")
 
 
@@ -311,3 +326,124 @@ def test_kafka_records_become_messages_with_distinct_ids(spark):
     )
     messages = schemas.conform(KafkaTopic.as_messages(records), schemas.AD_MESSAGES)
     assert bag(messages) == bag([(7, time, "text"), (2**48 + 7, time, None)])
+
+
+def write_foreign_blacklist(spark, store: str, query: str):
+    """A table that this package did not make."""
+    writer = spark.sql(query).write
+    if store.startswith("jdbc:"):
+        writer.jdbc(store, "ad_blacklist")
+    elif store.startswith("catalog:"):
+        writer.saveAsTable(f"{store.removeprefix('catalog:')}.ad_blacklist")
+    else:
+        writer.parquet(f"{store}/ad_blacklist")
+    return open_blacklist(spark, store)
+
+
+def test_a_foreign_blacklist_is_read_and_extended_by_position(spark, store):
+    listed = write_foreign_blacklist(spark, store, "SELECT 7L AS user_id, nullif(8L, 0) AS userid")
+    clicks = spark.range(6, 10).toDF("user_id")
+    assert bag(ads.without_blacklisted(clicks, listed.read())) == bag([(6,), (8,), (9,)])
+    add_to_blacklist(listed, spark.sql("SELECT explode(array(7L, 9L, 9L, NULL)) AS userid"))
+    assert bag(listed.read()) == bag([(7,), (9,)])
+    assert listed._stored().columns == ["user_id", "userid"]
+
+
+def test_a_blacklist_whose_first_column_holds_no_ids_is_an_error(spark, store):
+    listed = write_foreign_blacklist(spark, store, "SELECT 'fraud' AS reason, 7L AS userid")
+    with pytest.raises(schemas.SchemaMismatch, match="reason should hold user ids"):
+        listed.read()
+
+
+def test_a_database_table_must_fit_and_is_read_in_parallel(spark, monkeypatch):
+    monkeypatch.setattr(tables, "_ROWS_PER_CONNECTION", 100)
+    url, query = scratch_database(spark), "SELECT int(nullif(id, 0)) AS blocked FROM range(400)"
+    listed = write_foreign_blacklist(spark, url, query)
+    assert bag(listed.read()) == bag(spark.sql(query))
+    assert max(bag(listed.read().select(F.spark_partition_id())).values()) < 110
+    with pytest.raises(SPARK_ERRORS, match="does not fit"):
+        add_to_blacklist(listed, spark.sql(f"SELECT {2**40} AS userid"))
+    for schema in (schemas.BLACKLIST, "blocked DATE"):
+        with pytest.raises(schemas.SchemaMismatch):
+            open_table(spark, url, "ad_blacklist", schema).read()
+
+
+def test_a_large_text_file_is_split_and_its_ids_rise(spark, tmp_path, settings):
+    settings(
+        {
+            "spark.sql.files.maxPartitionBytes": "1000",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
+        }
+    )
+    lines = [""] * 1_500 + [str(n) for n in range(1_000)]
+    (tmp_path / "messages").write_bytes(("\n" * 1_500 + "\r\n".join(lines[1_500:])).encode())
+    rows = TextTopic(spark, str(tmp_path)).read().withColumn("task", F.spark_partition_id())
+    ids, _, payloads, tasks = zip(*sorted(rows.collect()))
+    assert list(payloads) == lines and len(set(ids)) == len(lines) and len(set(tasks)) > 4
+
+
+def rows_on_disk(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+def test_reclaiming_removes_own_dead_files_and_lists_those_of_earlier_runs(spark, tmp_path):
+    FolderTable(spark, tmp_path, DAILY).create().append(daily(spark, (MONDAY, 1)))
+    (inherited,) = tmp_path.glob("write=*")
+    (stranger := tmp_path / "write=unknown").mkdir()
+    table = FolderTable(spark, tmp_path, DAILY)
+    for n in (2, 3):
+        table.replace(daily(spark, (MONDAY, n)))
+    assert table.reclaim() == [str(inherited)]
+    assert rows_on_disk(tmp_path) == 2 and stranger.exists()
+    assert bag(table.read()) == bag([(MONDAY, 3)])
+
+
+def test_keyed_appends_are_combined_when_read_and_when_joined(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder_table, "JOIN_APPENDS_AT", 3)
+    table = FolderTable(spark, tmp_path, DAILY, "day", combine=add_up).create()
+    for _ in range(4):
+        table.append(daily(spark, (MONDAY, 1)))
+    table.reclaim()
+    assert bag(table.read()) == bag([(MONDAY, 4)]) and rows_on_disk(tmp_path) == 2
+
+
+def test_expiry_resumes_and_leaves_no_expired_action_on_disk(spark, odd_shop, tmp_path):
+    store = ActionStore(spark, tmp_path / "actions", tmp_path / "archive")
+    store.actions.append(Shop(spark, odd_shop).actions())
+    with crash_before_commit("actions"), pytest.raises(SimulatedCrash):
+        store.expire(defaults.SECOND_HALF)
+    for _ in range(2):
+        assert store.expire(defaults.SECOND_HALF) == []
+    assert_matches_statement(store.daily_report(), odd_shop, "action_log_retention")
+    assert rows_on_disk(tmp_path / "actions") == store.actions.read().count()
+
+
+def test_erasure_resumes_and_leaves_no_erased_row_on_disk(spark, tmp_path):
+    def by(session_id, user_id):
+        return action(session_id, "1:2:3", user_id=user_id)
+
+    erased_texts = ["1741000000000 1 1 007 1", "x7y", "7"]
+    kept_texts = ["1741000000000 7 7 8 7", "x07y 77", None, "-1"]
+    erased_actions = [by("shared", 7), by("shared", -1), by("", 7), by(None, 7)]
+    kept_actions = [by("shared", 8), by("other", None), by("", -1), by(None, None)]
+    location = write_shop(
+        tmp_path / "shop",
+        user_visit_action=erased_actions + kept_actions,
+        user_info=[user(7), user(8), user(-1)],
+        ad_click_log=[
+            {"message_id": n, "received_at": START, "payload": text}
+            for n, text in enumerate(erased_texts + kept_texts)
+        ],
+    )
+    store = RawStore(spark, tmp_path / "store")
+    store.load({name: Shop(spark, location).table(name) for name in PERSONAL_TABLES})
+    requests = spark.sql("SELECT explode(array(7L, 7L, -1L, NULL)) AS userid")
+    with crash_before_commit("user_info"), pytest.raises(SimulatedCrash):
+        store.erase(requests)
+    report, dead_folders = store.erase(requests)
+    counts = [("user_visit_action", 0, 4), ("user_info", 1, 2), ("ad_click_log", 0, 4)]
+    assert bag(report.drop("row_date")) == bag(counts) and not dead_folders
+    assert bag(store.tables["ad_click_log"].read().select("payload")) == bag(zip(kept_texts))
+    left = store.tables["user_visit_action"].read().select("session_id", "user_id")
+    assert bag(left) == bag((row["session_id"], row["user_id"]) for row in kept_actions)
+    assert rows_on_disk(tmp_path / "store") == 10

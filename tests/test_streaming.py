@@ -1,11 +1,15 @@
 """Stream jobs under crashes, other batch boundaries and a changing blacklist."""
 
 from datetime import timedelta
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoptrail import Shop, schemas
+from shoptrail.sources.files import Folder
+from shoptrail.sources.topics import TextTopic
 from shoptrail.streaming import actions, ad_counts, ad_filter, conversions
 from shoptrail.streaming.replay import (
     action_deliveries,
@@ -75,7 +79,7 @@ def test_resends_are_recognized_after_a_crash(spark, shop, tmp_path):
     assert_matches_statement(result, shop.location, "stream_dedup_ad_clicks")
 
 
-@pytest.mark.parametrize("table", ["verdicts", "ad_blacklist"])
+@pytest.mark.parametrize("table", ["refusals", "ad_blacklist"])
 def test_dynamic_blacklist_recovers_and_lists_each_user_once(spark, shop, tmp_path, table):
     blacklist = open_blacklist(spark, str(tmp_path), shop.blacklist())
     job = ad_filter.DynamicBlacklist(spark, tmp_path, blacklist)
@@ -88,7 +92,7 @@ def test_dynamic_blacklist_recovers_and_lists_each_user_once(spark, shop, tmp_pa
     ("job", "last_table", "plan"),
     [
         (actions.ActionIngest, "quarantine", "stream_action_ingest"),
-        (actions.LiveSessionCounters, "sessions", "stream_session_counters"),
+        (actions.LiveSessionCounters, "counters", "stream_session_counters"),
         (actions.LiveTopCategories, "leaders", "stream_top_categories"),
     ],
 )
@@ -191,3 +195,78 @@ def test_streaming_state_survives_the_replay_of_a_batch_that_was_stored(spark, s
     job = actions.LiveTopCategories(spark, tmp_path)
     job.catch_up(inbox.read_stream())
     assert_matches_statement(job.result(), shop.location, "stream_top_categories")
+
+
+def test_lines_of_a_text_file_count_in_their_order(spark, tmp_path):
+    (topic := tmp_path / "topic").mkdir()
+    (topic / "clicks").write_bytes(f"{payload(START, 1)}\r\n".encode() * 20)
+    blacklist = open_blacklist(spark, str(tmp_path), user_ids(spark))
+    job = ad_filter.DynamicBlacklist(spark, tmp_path, blacklist, threshold=3)
+    job.catch_up(TextTopic(spark, str(topic)).read_stream())
+    assert bag(job.result().select("passed_clicks", "refused_clicks")) == bag([(3, 17)])
+
+
+@pytest.mark.parametrize("step", ["publish_text", "move", "remove"])
+def test_relayed_messages_reach_plain_files_once_despite_a_crash(spark, shop, tmp_path, step):
+    sink = TextTopic(spark, str(tmp_path / "sink"))
+    job = ad_filter.MessageRelay(spark, tmp_path / "job", shop.blacklist, sink)
+    crash = mock.patch.object(Folder, step, side_effect=RuntimeError("lost"))
+    with crash, pytest.raises(StreamingQueryException, match="lost"):
+        job.catch_up(shop.stream("ad_click_log"))
+    job.catch_up(shop.stream("ad_click_log"))
+    files = (tmp_path / "sink").glob("*.txt")
+    lines = [(line,) for file in files for line in file.read_text().splitlines()]
+    passing = ask(shop.location, "SELECT payload FROM passing_clicks")
+    assert bag(lines) == bag(job.result()) == bag(passing)
+
+
+def traffic(spark, first: int, size: int):
+    """Ad clicks and orders of one day, each by a user and in a session of its own."""
+    users = spark.range(first, first + size, numPartitions=1)
+    clicks = users.selectExpr(
+        "id AS message_id",
+        "timestamp_seconds(id) AS received_at",
+        "concat('1741000000000 1 1 ', id, ' 7') AS payload",
+    )
+    orders = users.selectExpr(
+        "'2025-03-03' AS action_date",
+        "id AS user_id",
+        "string(id) AS session_id",
+        "'2025-03-03 11:10:00' AS action_time",
+        "'1' AS order_category_ids",
+    )
+    log = schemas.no_rows(spark, schemas.RAW_ACTIONS).unionByName(orders, allowMissingColumns=True)
+    return {"clicks": clicks, "log": log}
+
+
+@pytest.mark.parametrize(
+    ("job", "inputs", "blacklist"),
+    [
+        (ad_filter.ClickDeduplicator, ["clicks"], None),
+        (ad_filter.DynamicBlacklist, ["clicks"], lambda table: table),
+        (ad_counts.UserClickCounts, ["clicks"], lambda table: table.read),
+        (actions.LiveSessionCounters, ["log"], None),
+        (conversions.AdConversions, ["clicks", "log"], None),
+    ],
+)
+def test_a_batch_costs_the_same_after_twenty_times_the_history(
+    spark, tmp_path, job, inputs, blacklist
+):
+    listed = [blacklist(open_blacklist(spark, str(tmp_path)).create())] if blacklist else []
+    job, costs = job(spark, tmp_path, *listed), []
+    job.state_partitions = 1
+    inboxes = {name: new_inbox(traffic(spark, 0, 0)[name]) for name in inputs}
+    for first, size in ((0, 50), (50, 1_000), (1_050, 50)):
+        for name, inbox in inboxes.items():
+            inbox.publish(traffic(spark, first, size)[name])
+        earlier = set(tmp_path.rglob("*.parquet"))
+        query = job.start(*(inbox.read_stream() for inbox in inboxes.values()), interval=None)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        query.awaitTermination()
+        written = [pq.read_metadata(file) for file in set(tmp_path.rglob("*.parquet")) - earlier]
+        touched = [
+            (state.numRowsUpdated, state.customMetrics["rocksdbGetCount"])
+            for state in query.lastProgress.stateOperators
+        ]
+        costs.append((sum(file.num_rows for file in written), touched))
+    assert costs[0] == costs[2] != costs[1]
