@@ -75,7 +75,8 @@ def predict_ages(actions: DataFrame, profiles: DataFrame, hold_out_every: int =
     if examples == 0:
         return users.selectExpr("user_id", "age", "double(NULL) AS predicted_age")
 
-    counter = CountVectorizer(inputCol="tastes", outputCol="weights").fit(users.where(is_training))
+    uncapped = CountVectorizer(inputCol="tastes", outputCol="weights", vocabSize=2**31 - 1)
+    counter = uncapped.fit(users.where(is_training))
     users = Normalizer(inputCol="weights", outputCol="features").transform(counter.transform(users))
     learner = LinearRegression(labelCol="age", regParam=_AGE_PRIOR / examples)
     model = learner.fit(users.where(is_training))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 # With this many keys spread out, no other key can hold more than that fraction of the rows.
 HEAVIEST_KEYS = 10_000
 
@@ -32,12 +33,13 @@ def filter_by_key(
 ) -> DataFrame:
     """The rows whose key is in the one-column table `keys`; with `keep` false, all the others.
 
-    Keys that are counted to be few are broadcast. Otherwise only the verdicts of the heaviest keys
+    Keys measured to be few and small are broadcast. Otherwise only the verdicts of the heaviest
     are, and their rows cross the shuffle in a lane per input partition instead of by key. `sizes`,
     the key and its number of rows, saves a pass over `rows` if the caller has it already.
     """
     (key,) = keys.columns
-    if keys.count() <= MAX_BROADCAST_KEYS:
+    count, size = keys.selectExpr("count(*)", f"sum(octet_length(string({key})))").first()
+    if count <= MAX_BROADCAST_KEYS and (size or 0) <= MAX_BROADCAST_BYTES:
         how = "left_semi" if keep else "left_anti"
         return rows.join(F.broadcast(keys), key, how).selectExpr(*rows.columns)
 

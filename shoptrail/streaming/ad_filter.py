@@ -92,6 +92,8 @@ class MessageRelay(FilteredClickJob):
     ):
         super().__init__(spark, folder, read_blacklist)
         self.sink = sink
+        self._receipts = Folder(spark, f"{self.folder}/receipts")
+        self._own_receipt: str | None = None
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return ads.valid_clicks(messages)
@@ -102,8 +104,7 @@ class MessageRelay(FilteredClickJob):
             for (payload,) in passed.select("payload").toLocalIterator():
                 print(payload)
         elif isinstance(self.sink, TextTopic):
-            receipts = Folder(self.spark, f"{self.folder}/receipts")
-            self.sink.publish_once(passed, receipts, f"{run.source}-{run.number}")
+            self._publish_once(passed, f"{run.source}-{run.number}")
         else:
             self.sink.publish(passed)
 
@@ -112,6 +113,14 @@ class MessageRelay(FilteredClickJob):
             return schemas.no_rows(self.spark, "payload STRING")
         return self.sink.payloads()
 
+    def _publish_once(self, messages: DataFrame, receipt: str) -> None:
+        if not self._receipts.holds(receipt):
+            # Once a new batch has begun, Spark never replays the one before it.
+            if self._own_receipt:
+                self._receipts.remove(self._own_receipt)
+            self._own_receipt = receipt
+        self.sink.publish_once(messages, self._receipts, receipt)
+
 
 class ClickDeduplicator(StreamJob):
     """Pass on each distinct click once, however long after the first a resend comes."""

@@ -18,8 +18,9 @@ from shoptrail.runtime import configure, fork_session, materialize, scratch_scop
 from shoptrail.sources.folder_table import FolderTable, Run
 
 DEFAULT_INTERVAL = "5 seconds"
+# Into how many parts a job's state is cut when it first starts; by default one per core.
+STATE_PARTITIONS_SETTING = "spark.shoptrail.statePartitions"
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # For jobs with state, unless the session has values of its own.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,7 +43,7 @@ class StreamJob(ABC):
     output_mode = "append"
     # Whether `prepare` uses Spark's state store.
     stateful = False
-    # For a small state. Otherwise the session's shuffle partitions if set, or else one per core.
+    # Overrides the setting, for a job whose state stays small.
     state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -83,10 +84,10 @@ class StreamJob(ABC):
 
     def _in_own_session(self, stream: DataFrame) -> DataFrame:
         """The stream in a session with settings for its state, which no other query sees."""
-        usual = _STATE_SETTINGS | {_SHUFFLE_PARTITIONS: self.spark.sparkContext.defaultParallelism}
-        settings = {key: self.spark.conf.get(key, str(value)) for key, value in usual.items()}
-        if self.state_partitions:
-            settings[_SHUFFLE_PARTITIONS] = str(self.state_partitions)
+        conf, cores = self.spark.conf, self.spark.sparkContext.defaultParallelism
+        settings = {key: conf.get(key, usual) for key, usual in _STATE_SETTINGS.items()}
+        partitions = self.state_partitions or conf.get(STATE_PARTITIONS_SETTING, None) or cores
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
         view = f"stream_{uuid.uuid4().hex}"
         stream.createGlobalTempView(view)
         try:

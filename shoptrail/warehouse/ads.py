@@ -19,7 +19,8 @@ def click_count_table(spark: SparkSession, folder: str) -> FolderTable:
 def restate_counts(counts: FolderTable, removed: DataFrame) -> DataFrame:
     """Delete the rows of each `userid` in `removed`, and report every ad's day before and after.
 
-    Only the days on which those users clicked are rewritten.
+    Only the days on which those users clicked are rewritten, and the table then reclaims what it
+    can of their former files.
     """
     keys = ["click_date", "ad_id"]
     before = materialize(
@@ -32,6 +33,7 @@ def restate_counts(counts: FolderTable, removed: DataFrame) -> DataFrame:
     )
     days = counts.days_of(before.where("users_removed > 0"))
     counts.replace(ads.without_blacklisted(counts.read(days), removed), days=days)
+    counts.reclaim()
     after = counts.read().groupBy(*keys).agg(F.sum("click_count").alias("clicks_after"))
     return before.join(after, keys, "left").selectExpr(
         *keys, "clicks_before", "coalesce(clicks_after, 0) AS clicks_after", "users_removed"

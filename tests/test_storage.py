@@ -291,6 +291,7 @@ def test_restating_again_changes_nothing(spark, tmp_path):
     restated = [(MONDAY, 9, 8, 3, 1), (TUESDAY, 9, 4, 0, 1)]
     assert bag(restate_counts(counts, removed)) == bag(restated)
     assert bag(restate_counts(counts, removed)) == bag([(MONDAY, 9, 3, 3, 0)])
+    assert rows_on_disk(tmp_path) == 1
 
 
 def test_published_clicks_read_back_and_the_rest_are_set_aside(spark, odd_shop, tmp_path):

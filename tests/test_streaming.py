@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from shoptrail import Shop, schemas
 from shoptrail.sources.files import Folder
+from shoptrail.sources.tables import scratch_catalog
 from shoptrail.sources.topics import TextTopic
 from shoptrail.streaming import actions, ad_counts, ad_filter, conversions
 from shoptrail.streaming.replay import (
@@ -220,6 +221,18 @@ def test_relayed_messages_reach_plain_files_once_despite_a_crash(spark, shop, tm
     assert bag(lines) == bag(job.result()) == bag(passing)
 
 
+@pytest.mark.parametrize("in_catalog", [True, False])
+def test_a_table_of_many_files_streams_like_it_reads(spark, shop, tmp_path, in_catalog):
+    log, database = shop.table("ad_click_log"), scratch_catalog(spark)
+    path = f"{tmp_path}/ad_click_log.parquet"
+    log.repartition(3).write.saveAsTable(f"{database}.ad_click_log", path=path)
+    job = ad_filter.BlacklistFilter(spark, tmp_path / "job", shop.blacklist)
+    copy = Shop(spark, f"catalog:{database}" if in_catalog else tmp_path)
+    job.catch_up(copy.stream("ad_click_log"))
+    passed = job.result().drop("received_at")
+    assert_matches_statement(passed, shop.location, "stream_blacklist_filter")
+
+
 def traffic(spark, first: int, size: int):
     """Ad clicks and orders of one day, each by a user and in a session of its own."""
     users = spark.range(first, first + size, numPartitions=1)
