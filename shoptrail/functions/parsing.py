@@ -1,14 +1,13 @@
 """Strict readers for text columns. Malformed text gives null and never raises.
 
-Each takes the name of a column. Spark's casts forgive signs, spaces and partial dates, so a
-pattern checks the spelling first and the cast then checks the range. None uses a lambda, which
+Each takes the name of a column. Spark's casts forgive signs, spaces and partial dates, so the
+spelling is checked first and the cast then checks the range. None uses a lambda, which
 keeps a scan of the log inside whole-stage code generation.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = "(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -43,7 +42,11 @@ def parse_number(column: str, kind: str = "BIGINT") -> Column:
 
 def parse_date(column: str) -> Column:
     """A real date written exactly `yyyy-MM-dd`."""
-    return _checked_cast(column, _DATE, "DATE")
+    # With the hyphens in place and a digit at either end, the cast accepts only digits between.
+    framed = f"""octet_length({column}) = 10 AND {column} >= '0001'
+        AND substr({column}, 5, 1) = '-' AND substr({column}, 8, 1) = '-'
+        AND contains('0123456789', substr({column}, 10))"""
+    return F.expr(f"CASE WHEN {framed} THEN try_cast({column} AS DATE) END")
 
 
 def parse_time(column: str) -> Column:
