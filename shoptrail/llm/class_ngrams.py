@@ -1,10 +1,10 @@
 """Score texts with a Brown class bigram model: P(word | class) * P(class | previous class).
 
 Tokens are the words of a text, with A-Z lower-cased, and then one end token. Every word of the
-training texts is counted exactly, in a table that stays distributed. For clustering, each frequent
-word is a unit, while rarer words, which have too few contexts to be placed alone, are tied into
-units by their ending. All bigrams are counted between units, which gives exchange clustering a
-table of fixed size however large the corpus is.
+training texts is counted exactly, in a table that stays distributed. Exchange clustering moves
+units: single words, or words that are too rare to be placed alone, tied by their ending. It starts
+on a small table of the commonest units, one move at a time. Sweeps over the whole corpus then move
+all units at once, as Spark jobs, until the likelihood no longer improves.
 """
 
 from collections.abc import Iterator
@@ -13,11 +13,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.llm.cell_counts import count_cells
 from shoptrail.llm.corpus import doc_id, whole_text
-from shoptrail.llm.kernels.exchange import class_bigrams, exchange_classes
+from shoptrail.llm.kernels.exchange import (
+    best_classes,
+    class_bigrams,
+    exchange_classes,
+    log_likelihood,
+)
 from shoptrail.llm.kernels.words import (
     Words,
     as_lists,
@@ -28,7 +35,7 @@ from shoptrail.llm.kernels.words import (
 )
 from shoptrail.llm.workers import Columns, map_batches, map_partitions
 from shoptrail.operators.joins import lookup_join
-from shoptrail.runtime import materialize
+from shoptrail.runtime import materialize, release
 
 # Added to every count, and to that of one unknown word per class.
 _SMOOTHING = 0.5
@@ -42,24 +49,30 @@ _WORDS_HELD = 500_000
 
 @dataclass(frozen=True)
 class Units:
-    """What is clustered, in order: the end token, `words`, words by `endings`, all other words."""
+    """In order: the end token, rare words by `endings`, all other rare words, and `words`.
+
+    `words` is sorted by falling `counts`, and `distinct_words` is the size of each unit.
+    """
 
-    words: pa.StringArray
     endings: pa.StringArray
+    words: pa.StringArray
+    counts: np.ndarray
     distinct_words: np.ndarray
 
-    def bigrams(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The unit before each token, and its own. A text begins as if after an end token."""
-        ending = pc.utf8_slice_codeunits(words.distinct, -_ENDING_CHARS)
-        tied = pc.index_in(ending, self.endings).fill_null(len(self.endings))
-        unit = pc.coalesce(pc.index_in(words.distinct, self.words), pc.add(tied, len(self.words)))
-        tokens = np.insert(unit.to_numpy()[words.codes] + 1, np.cumsum(words.counts), 0)
-        return np.roll(tokens, 1), tokens
+    @property
+    def first_word(self) -> int:
+        """The unit of the commonest word."""
+        return len(self.endings) + 2
+
+    def of(self, words: pa.StringArray) -> np.ndarray:
+        """The unit of each word."""
+        own = pc.index_in(words, self.words).fill_null(-1).to_numpy()
+        return np.where(own < 0, _ending_units(words, self.endings), self.first_word + own)
 
 
 @dataclass(frozen=True)
 class ClassBigramModel:
-    """`vocabulary` (`word`, `n`) grows with the corpus; the other parts have a fixed size."""
+    """`vocabulary` (`word`, `n`) grows with the corpus; the other parts have a bounded size."""
 
     vocabulary: DataFrame
     units: Units
@@ -89,20 +102,38 @@ class ClassBigramModel:
 
 
 def fit_class_model(
-    docs: DataFrame, n_classes: int = 48, word_units: int = 1_024, ending_units: int = 768
+    docs: DataFrame,
+    n_classes: int = 48,
+    min_count: int = 30,
+    max_word_units: int = 500_000,
+    ending_units: int = 768,
+    seed_words: int = 1_024,
+    tolerance: float = 0.005,
 ) -> ClassBigramModel:
     """Count all texts of `docs` and cluster their words into `n_classes`, one for the end token.
 
+    A word is a unit if it occurs `min_count` times and is among the `max_word_units` commonest,
+    which bounds what is broadcast. Clustering starts from the `seed_words` commonest, and ends with
+    the first sweep that gains no more than `tolerance` nats per token.
+
     A null text is empty, and so one end token. Repeated rows count each time. Equally frequent
     words rank by code point. An empty table gives a model that knows no word.
     """
-    texts = docs.select(whole_text())
+    texts, context = docs.select(whole_text()), docs.sparkSession.sparkContext
     counts = map_partitions(texts, _count_words, "word string, n long")
     vocabulary = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")))
-    units = _choose_units(vocabulary, word_units, ending_units)
-    bigrams = _count_bigrams(texts, units)
-    classes = exchange_classes(bigrams, n_classes)
-    return ClassBigramModel(vocabulary, units, classes, class_bigrams(bigrams, classes, n_classes))
+    units = _choose_units(vocabulary, min_count, max_word_units, ending_units)
+    sequences = materialize(_unit_sequences(texts, context.broadcast(units)))
+
+    classes, table = _seed_classes(sequences, units, seed_words, n_classes)
+    gain = np.inf
+    while gain > tolerance * table.sum():
+        moved = _sweep(sequences, context.broadcast(classes), table)
+        recounted = _count_bigrams(sequences, context.broadcast(moved), n_classes)
+        if (gain := log_likelihood(recounted) - log_likelihood(table)) > 0:
+            classes, table = moved, recounted
+    release(sequences)
+    return ClassBigramModel(vocabulary, units, classes, table)
 
 
 def _words(texts: pa.Array) -> Words:
@@ -127,60 +158,109 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield summed()
 
 
-def _choose_units(vocabulary: DataFrame, n_words: int, n_endings: int) -> Units:
-    frequent = vocabulary.where(_SHORT_WORD).orderBy(F.desc("n"), "word").limit(n_words)
-    words = frequent.toArrow()["word"].combine_chunks()
-    endings = (
-        vocabulary.join(F.broadcast(frequent), "word", "left_anti")
-        .groupBy(F.expr(f"right(word, {_ENDING_CHARS}) AS ending"))
-        .agg(F.sum("n").alias("n"), F.count("*").alias("words"))
-        .orderBy(F.desc("n"), "ending")
+def _ending_units(words: pa.StringArray, endings: pa.StringArray) -> np.ndarray:
+    places = pc.index_in(pc.utf8_slice_codeunits(words, -_ENDING_CHARS), endings)
+    return 1 + places.fill_null(len(endings)).to_numpy()
+
+
+def _choose_units(vocabulary: DataFrame, min_count: int, max_words: int, n_endings: int) -> Units:
+    # The words are cut at a count, so that the vocabulary need not be sorted.
+    eligible = vocabulary.where(f"n >= {min_count:d} AND {_SHORT_WORD}")
+    levels = eligible.groupBy("n").count().orderBy(F.desc("n")).limit(max_words).toArrow()
+    fitting = levels["n"].to_numpy()[np.cumsum(levels["count"].to_numpy()) <= max_words]
+    frequent = eligible.where(f"n >= {fitting[-1]}" if len(fitting) else "false").toArrow()
+    frequent = frequent.sort_by([("n", "descending"), ("word", "ascending")])
+    commonest = (
+        vocabulary.groupBy(F.expr(f"right(word, {_ENDING_CHARS}) AS ending"))
+        .count()
+        .orderBy(F.desc("count"), "ending")
         .limit(n_endings)
         .toArrow()
     )
-    sizes = [0, *[1] * len(words), *endings["words"].to_pylist()]
-    sizes.append(vocabulary.count() - sum(sizes))
-    return Units(words, endings["ending"].combine_chunks(), np.array(sizes))
-
-
-def _count_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
-    size = len(units.distinct_words)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(size * size, np.int64)
-        for batch in batches:
-            before, after = units.bigrams(_words(batch["text"]))
-            np.add.at(counts, before * size + after, 1)
-        for cells in np.array_split(np.flatnonzero(counts), 8):
-            yield cells.astype(np.int32), counts[cells]
-
-    rows = (
-        map_partitions(texts, count, "cell int, n long")
-        .groupBy("cell")
-        .agg(F.sum("n").alias("n"))
-        .groupBy(F.expr(f"cell div {size}"))
-        .agg(F.collect_list(F.struct("cell", "n")).alias("row"))
-        .select("row.cell", "row.n")
-    )
-    bigrams = np.zeros(size * size)
+    endings, words = commonest["ending"].combine_chunks(), frequent["word"].combine_chunks()
+    tied = [0, *commonest["count"].to_pylist()]
+    tied.append(vocabulary.count() - sum(tied))
+    tied -= np.bincount(_ending_units(words, endings), minlength=len(tied))
+    return Units(endings, words, frequent["n"].to_numpy(), np.append(tied, np.ones(len(words))))
+
+
+def _tokens(words: Words, unit_of_distinct: np.ndarray) -> np.ndarray:
+    """The units of all tokens. The last is an end token, and so stands for the start as well."""
+    return np.insert(unit_of_distinct[words.codes], np.cumsum(words.counts), 0)
+
+
+def _unit_sequences(texts: DataFrame, units: Broadcast) -> DataFrame:
+    """The texts as packed units, so that the sweeps need not split and look up words again."""
+
+    def pack(texts: pa.Array) -> Columns:
+        words = _words(texts)
+        return [[_tokens(words, units.value.of(words.distinct)).astype(np.int32).tobytes()]]
+
+    return map_batches(texts, pack, "units binary")
+
+
+def _unpack(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch["units"].to_pylist()), np.int32)
+
+
+def _count_bigrams(sequences: DataFrame, groups: Broadcast, size: int) -> np.ndarray:
+    """The counts of adjacent groups of units, for a small number `size` of groups."""
+
+    def pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        tokens = groups.value[_unpack(batch)]
+        return np.roll(tokens, 1), tokens
+
+    def as_rows(lines: np.ndarray, counts: np.ndarray) -> Columns:
+        return lines, as_lists(counts.ravel(), np.full(len(lines), size))
+
+    rows = count_cells(sequences, pairs, (size, size), as_rows, "line long, n array<double>")
+    bigrams = np.zeros((size, size))
     for batch in rows.toArrow().to_batches():
-        bigrams[as_runs(batch["cell"])[0]] = as_runs(batch["n"])[0]
-    return bigrams.reshape(size, size)
+        bigrams[batch["line"].to_numpy()] = as_runs(batch["n"])[0].reshape(-1, size)
+    return bigrams
+
 
+def _seed_classes(
+    sequences: DataFrame, units: Units, seed_words: int, n_classes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """First classes and their bigram counts, with all but the commonest words tied by ending."""
+    size = units.first_word + min(seed_words, len(units.words))
+    groups = np.append(np.arange(size), _ending_units(units.words[seed_words:], units.endings))
+    bigrams = _count_bigrams(sequences, sequences.sparkSession.sparkContext.broadcast(groups), size)
+    classes = exchange_classes(bigrams, n_classes)
+    return classes[groups], class_bigrams(bigrams, classes, n_classes)
+
+
+def _sweep(sequences: DataFrame, classes: Broadcast, table: np.ndarray) -> np.ndarray:
+    """The best class of every unit, given the classes of all its neighbours in the corpus."""
+
+    def contexts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        own = classes.value[tokens := _unpack(batch)]
+        return np.tile(tokens, 2), np.append(np.roll(own, 1), len(table) + np.roll(own, -1))
+
+    def decide(lines: np.ndarray, counts: np.ndarray) -> Columns:
+        best = best_classes(counts, table)
+        moves = (lines > 0) & counts.any(axis=1) & (best != classes.value[lines])
+        return lines[moves], best[moves]
 
-def score_texts(
-    docs: DataFrame, model: ClassBigramModel, broadcast_words: int = 400_000
-) -> DataFrame:
+    shape = len(classes.value), 2 * len(table)
+    moves = count_cells(sequences, contexts, shape, decide, "unit long, best long").toArrow()
+    moved = classes.value.copy()
+    moved[moves["unit"].to_numpy()] = moves["best"].to_numpy()
+    return moved
+
+
+def score_texts(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
     """One row per row of `docs`, repeated and null ids included; other columns are ignored.
 
     `doc_id`, `n_tokens`, `n_known` (tokens seen in training), `score` (the text's log10
     probability), `perplexity`, and for comparison `unigram_score`, with the same smoothing. A null
     text is empty, and texts of any length are read whole.
 
-    The counts of at most `broadcast_words` frequent words go to every task, which takes the hot
-    keys out of the join that looks up all other words. The result does not depend on that number.
+    The counts of the words that are units go to every task, which takes the hot keys out of the
+    join that looks up all other words.
     """
-    sums = _frequent_word_sums(docs, model, _most_frequent(model.vocabulary, broadcast_words))
+    sums = _frequent_word_sums(docs, model)
     rows = materialize(sums.withColumn("row", F.monotonically_increasing_id()))
     rare = (
         lookup_join(rows.selectExpr("row", "inline(rare)"), model.vocabulary, "word")
@@ -206,30 +286,22 @@ def score_texts(
     )
 
 
-def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """At most `limit` words with their counts, cut at a count so that nothing has to be sorted."""
-    short = vocabulary.where(_SHORT_WORD)
-    levels = short.groupBy("n").count().orderBy(F.desc("n")).limit(limit).toArrow()
-    fitting = levels["n"].to_numpy()[np.cumsum(levels["count"].to_numpy()) <= limit]
-    return short.where(f"n >= {fitting[-1]}" if len(fitting) else "false").toArrow()
-
-
-def _frequent_word_sums(docs: DataFrame, model: ClassBigramModel, frequent: pa.Table) -> DataFrame:
+def _frequent_word_sums(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
     """Each text's score as if no token were known, the `lift` from frequent ones, and the rest."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
-    units, classes, ends = model.units, model.classes, model.train_texts
+    shared = docs.sparkSession.sparkContext.broadcast((model.units, model.classes))
+    ends = model.train_texts
     steps = np.log10(model.transitions() * _SMOOTHING / model.class_masses())
 
     def sum_up(ids: pa.Array, texts: pa.Array) -> Columns:
-        words = _words(texts)
-        before, after = units.bigrams(words)
-        places = pc.index_in(words.distinct, shared.value["word"])
-        counts = shared.value["n"].take(places).fill_null(0).to_numpy()
+        (units, classes), words = shared.value, _words(texts)
+        own = units.of(words.distinct)
+        counts = np.append(np.zeros(units.first_word), units.counts)[own]
+        path = classes[_tokens(words, own)]
         return (
             ids,
             words.counts + 1,
             words.total(counts > 0).astype(np.int64) + (ends > 0),
-            run_sums(steps[classes[before], classes[after]], words.counts + 1),
+            run_sums(steps[np.roll(path, 1), path], words.counts + 1),
             words.total(np.log10(1 + counts / _SMOOTHING)) + np.log10(1 + ends / _SMOOTHING),
             _tally(words, counts == 0),
         )

@@ -27,6 +27,22 @@ def exchange_classes(bigrams: np.ndarray, n_classes: int, tolerance: float = 1e-
             return classes
 
 
+def log_likelihood(table: np.ndarray) -> float:
+    """The part of a text's log likelihood, in nats, that depends on its table of class bigrams."""
+    return _x_log_x(table).sum() - 2 * _x_log_x(table.sum(axis=1)).sum()
+
+
+def best_classes(contexts: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """For many units at once, the class other than 0 that each gains most by moving to.
+
+    A row of `contexts` counts the classes before a unit and then those after it. The gain is taken
+    to first order, which suits units that are a small part of any class.
+    """
+    smoothed = table + 0.5
+    affinity = np.log(smoothed / smoothed.sum(axis=0) / smoothed.sum(axis=1, keepdims=True))
+    return 1 + (contexts @ np.vstack([affinity, affinity.T]))[:, 1:].argmax(axis=1)
+
+
 def _move(unit: int, bigrams: np.ndarray, classes: np.ndarray, table: np.ndarray) -> float:
     """Put `unit` into its best class, updating `classes` and `table`, and return the gain."""
     old, loops = classes[unit], bigrams[unit, unit]

@@ -35,15 +35,17 @@ def test_the_baseline_is_exact_and_the_model_beats_it_on_held_out_texts(spark, s
     assert (unseen.score > unseen.base_score).mean() >= 0.95
 
 
-def test_odd_rows_score_as_defined_however_many_words_are_broadcast(odd_docs):
-    model = fit_class_model(odd_docs.where("source = 'web'"), 5, word_units=8, ending_units=6)
-    own, endings = model.units.words.to_pylist(), [*model.units.endings.to_pylist(), None]
+@pytest.mark.parametrize("word_units", [0, 12, 10_000])
+def test_odd_rows_score_as_defined_however_many_words_are_units(odd_docs, word_units):
+    training_docs = odd_docs.where("source = 'web'")
+    model = fit_class_model(training_docs, 5, 1, word_units, ending_units=6, seed_words=4)
+    endings, own = [*model.units.endings.to_pylist(), None], model.units.words.to_pylist()
+    unit_of = {END: 0} | {word: 1 + len(endings) + n for n, word in enumerate(own)}
+    assert len(own) <= word_units
 
     def class_of(word):
-        if word in (END, *own):
-            return model.classes[[END, *own].index(word)]
-        tied = endings.index(word[-3:] if word[-3:] in endings else None)
-        return model.classes[1 + len(own) + tied]
+        tied = 1 + endings.index(word[-3:] if word[-3:] in endings else None)
+        return model.classes[unit_of.get(word, tied)]
 
     training = [word for _, text, _, source in ODD_ROWS if source == "web" for word in tokens(text)]
     counts, pairs = Counter(training), Counter(pairwise(map(class_of, [END, *training])))
@@ -63,10 +65,9 @@ def test_odd_rows_score_as_defined_however_many_words_are_broadcast(odd_docs):
     texts = [(n, tokens(text)) for n, text, *_ in ODD_ROWS]
     sizes = [(n, len(words), sum(word in counts for word in words)) for n, words in texts]
     scores = sorted(score(words) for _, words in texts)
-    for broadcast_words in (0, 10, 10_000):
-        rows = score_texts(odd_docs, model, broadcast_words).collect()
-        assert bag(row[:3] for row in rows) == bag(sizes)
-        assert sorted(row.score for row in rows) == pytest.approx(scores, rel=1e-10)
+    rows = score_texts(odd_docs, model).collect()
+    assert bag(row[:3] for row in rows) == bag(sizes)
+    assert sorted(row.score for row in rows) == pytest.approx(scores, rel=1e-10)
 
 
 def test_word_order_matters(spark):
@@ -83,6 +84,18 @@ def test_word_order_matters(spark):
     assert 10 * usual.perplexity < scrambled.perplexity
 
 
+def test_sweeps_part_words_that_their_ending_ties(spark):
+    nouns, verbs = ([f"{kind}{n}ing" for n in range(20)] for kind in "nv")
+    common = ["the cat will run", "the dog will eat"] * 200
+    docs = documents(spark, common + [f"the {a} will {b}" for a, b in zip(nouns, verbs)] * 3)
+    model = fit_class_model(docs, 5, min_count=3, seed_words=6)
+
+    def classes(words):
+        return set(model.classes[model.units.of(pa.array(words))])
+
+    assert classes(nouns) == classes(["cat"]) != classes(["run"]) == classes(verbs)
+
+
 def test_an_empty_table_gives_a_model_that_knows_nothing(spark, no_docs):
     model = fit_class_model(no_docs)
     assert score_texts(no_docs, model).isEmpty()
