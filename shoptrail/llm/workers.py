@@ -5,6 +5,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ Columns = Sequence[Sequence | pa.Array]
 # The kernels need some tens of bytes per byte of text, so this bounds a worker's memory.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * 2**20
 _PACKAGE = Path(__file__).resolve().parents[1]
-_supplied_contexts = weakref.WeakSet()
+_supplied_contexts, _supplying = weakref.WeakSet(), Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -27,16 +28,20 @@ def prepare_workers(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     # A package that is no folder came from an archive, which Spark has distributed already.
-    if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
-        return
+    with _supplying:
+        if spark.sparkContext not in _supplied_contexts and _PACKAGE.is_dir():
+            _send_package(spark)
+            _supplied_contexts.add(spark.sparkContext)
+
+
+def _send_package(spark: SparkSession) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    folder = Folder(spark, scratch_folder(spark, "code"))
-    folder.publish(f"{_PACKAGE.name}.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/{_PACKAGE.name}.zip")
-    _supplied_contexts.add(spark.sparkContext)
+    folder, name = Folder(spark, scratch_folder(spark, "code")), f"{_PACKAGE.name}-for-tasks.zip"
+    folder.publish(name, content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.path}/{name}")
 
 
 def map_partitions(
