@@ -52,9 +52,10 @@ def test_each_language_has_its_own_reference_which_copies_cannot_sway(spark):
         (4, prose(50, 20, "ru"), "en"),
         (5, prose(50, 300, "ru"), None),
         (6, junk(3, 300), "rare"),
+        (7, f"{prose(51, 15)} 1234567890123456 20250304", "en"),
     ]
     verdicts = apply_quality_rules(table(spark, clean + probes, DOCUMENTS)).select("doc_id", "kept")
-    assert set(bag(verdicts)) == {(n, n not in (1, 2, 3)) for n in range(7)}
+    assert set(bag(verdicts)) == {(n, n not in (1, 2, 3)) for n in range(8)}
 
 
 def test_distances_are_jensen_shannon(spark):
