@@ -126,18 +126,16 @@ def conversion_funnel(actions: DataFrame) -> DataFrame:
     lies between its first click and its last payment, so nothing has to be sorted.
     """
     keys = ["session_id", "category_id"]
-    spans = (
+    events = materialize(
         mentions(actions, "category")
-        .groupBy(*keys)
+        .groupBy(*keys, F.expr("if(kind = 'order', action_time, NULL) AS order_time"))
         .agg(
             F.expr("min(action_time) FILTER (WHERE kind = 'click') AS first_click"),
             F.expr("max(action_time) FILTER (WHERE kind = 'pay') AS last_payment"),
         )
-        .where("first_click IS NOT NULL")
     )
-    orders = actions.selectExpr(
-        "session_id", "explode(order_category_ids) AS category_id", "action_time AS order_time"
-    ).distinct()
+    spans = events.where("first_click IS NOT NULL").drop("order_time")
+    orders = events.where("order_time IS NOT NULL").select(*keys, "order_time")
     stages = (
         spans.join(orders, keys, "left")
         .groupBy(*keys)
