@@ -19,7 +19,6 @@ from shoptrail.llm.corpus import broadcast_if_few, doc_id, text_key, whole_text
 from shoptrail.llm.kernels.lattice import PieceTrie, expected_uses, log_likelihoods
 from shoptrail.llm.kernels.words import plain_words
 from shoptrail.llm.workers import Columns, map_batches, map_partitions
-from shoptrail.operators.ranking import top_per_group
 from shoptrail.runtime import materialize
 
 UNDETERMINED = "und"
@@ -47,29 +46,43 @@ def read_pieces(rank_file: str) -> list[bytes]:
 
 
 def fit_language_model(
-    docs: DataFrame, pieces: Sequence[bytes], sample_per_language: int = 2_000, steps: int = 3
+    docs: DataFrame,
+    pieces: Sequence[bytes],
+    sample_per_language: int = 2_000,
+    tolerance: float = 0.05,
 ) -> LanguageModel:
-    """Learn every `lang` of `docs` from at most `sample_per_language` rows, chosen by hash.
+    """Learn every `lang` of `docs` from a sample of its distinct texts, chosen by hash.
 
-    Rows with a null language or without a letter are left out, and equal texts are learned once.
-    Priors come from all rows. More than `MAX_LANGUAGES` languages is an error.
+    Each language gives about `sample_per_language` texts, and all together never more than that
+    many per language. Steps go on until none moves over a share `tolerance` of a language's
+    probability. Rows with a null language or without a letter are left out, and priors come from
+    all others. More than `MAX_LANGUAGES` languages is an error.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").where(
         f"lang IS NOT NULL AND {_HAS_LETTER}"
     )
     names = materialize(labelled.groupBy("lang", text_key()).count())
-    sizes = names.groupBy("lang").sum("count").orderBy("lang").take(MAX_LANGUAGES + 1)
+    sizes = names.groupBy("lang").agg(F.sum("count").alias("rows"), F.count("*").alias("texts"))
+    sizes = sizes.orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    languages = [language for language, _ in sizes]
+    languages, log_priors = [size.lang for size in sizes], np.log([size.rows for size in sizes])
     even = np.full((len(pieces), len(languages)), 1 / len(pieces))
-    model = LanguageModel(languages, np.log([n for _, n in sizes]), PieceTrie(pieces), even)
+    model = LanguageModel(languages, log_priors, PieceTrie(pieces), even)
     if not languages:
         return model
 
-    chosen = top_per_group(names, ["lang"], ["text_key"], sample_per_language)
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).alias("language")
-    keys = broadcast_if_few(materialize(chosen.select(number, "text_key")))
+    # The place that a text would about have if its language were sorted by hash.
+    texts = F.get(F.lit([float(size.texts) for size in sizes]), F.col("language").cast("int"))
+    place = (F.col("text_key") / 2.0**64 + 0.5) * texts
+    chosen = (
+        names.select(number, "text_key")
+        .where(place <= sample_per_language)
+        .orderBy(place, "language")
+        .limit(sample_per_language * len(languages))
+    )
+    keys = broadcast_if_few(materialize(chosen))
     sample = (
         labelled.select(number, text_key(), whole_text())
         .join(keys, ["language", "text_key"], "left_semi")
@@ -81,9 +94,10 @@ def fit_language_model(
         .groupBy("language", "word")
         .agg(F.sum("n").alias("n"))
     )
-    for _ in range(steps):
-        model = replace(model, chances=_reestimate(words, model))
-    return model
+    while True:
+        previous, model = model, replace(model, chances=_reestimate(words, model))
+        if np.abs(model.chances - previous.chances).sum(axis=0).max() <= 2 * tolerance:
+            return model
 
 
 def _count_words(languages: pa.Array, texts: pa.Array) -> Columns:

@@ -38,7 +38,7 @@ def test_odd_rows_are_learned_from_and_predicted_whole(spark, odd_docs):
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, ["same words"]).selectExpr("text", "explode(array('b', 'a')) AS lang")
-    model = fit_language_model(docs, PIECES, steps=1)
+    model = fit_language_model(docs, PIECES)
     row = identify_languages(documents(spark, ["zzz"]), model).first()
     assert (row.lang_pred, row.score) == ("a", 0.5)
 
