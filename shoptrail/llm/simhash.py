@@ -3,7 +3,8 @@
 Equal fingerprints are searched once. The rest are dealt into buckets such that any two within the
 radius share one (Manku, Jain and Das Sarma, 2007), and each bucket into shards of bounded size.
 Every shard grows a BK-tree, which is broadcast to the other shards of its bucket. That broadcast
-goes through the shuffle, so no single process ever holds all fingerprints. The search is exact.
+goes through the shuffle, so no single process ever holds all fingerprints, and a bucket that would
+have many shards is first dealt into smaller buckets in the same way. The search is exact.
 """
 
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ from shoptrail.llm.corpus import (
     text_key,
     whole_text,
 )
+from shoptrail.llm.expressions import total
 from shoptrail.llm.kernels.bk_trees import Forest, grow_trees, spanning_links
 from shoptrail.llm.kernels.words import (
     as_lists,
@@ -37,12 +39,14 @@ from shoptrail.llm.kernels.words import (
 )
 from shoptrail.llm.workers import Columns, map_batches, map_partitions
 from shoptrail.operators.graphs import connected_components
-from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.joins import lookup_join, union_all
 from shoptrail.runtime import materialize
 
 _SEED = 42
+_VOTES_AT_ONCE = 2**15
 # Keys are lengthened until a bucket of unrelated fingerprints is expected to be this small.
 _USUAL_BUCKET = 256
+_MAX_SHARDS = 8
 # Probes are searched in groups that could visit this many nodes at worst.
 _VISITS_AT_ONCE = 2**19
 
@@ -74,11 +78,12 @@ def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    majorities = np.zeros((len(counts), 64), bool)
-    for row, own in enumerate(np.split(hashes, np.cumsum(counts)[:-1])):
-        votes = np.unpackbits(own.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-        majorities[row] = votes > len(own) // 2
-    return np.packbits(majorities).view(np.int64)
+    votes = np.zeros((len(counts), 64), np.int64)
+    for own, tally in zip(np.split(hashes, np.cumsum(counts)), votes):
+        for first in range(0, len(own), _VOTES_AT_ONCE):
+            bits = np.unpackbits(own[first : first + _VOTES_AT_ONCE].view(np.uint8))
+            tally += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+    return np.packbits(2 * votes > counts[:, None]).view(np.int64)
 
 
 def hamming_links(distinct: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
@@ -86,17 +91,8 @@ def hamming_links(distinct: DataFrame, max_distance: int, shard_size: int) -> Da
 
     Each task reduces its matches to a spanning forest, so a dense group never gives all its pairs.
     """
-    masks = _bucket_masks(distinct.count(), max_distance)
-    keys = ", ".join(f"xxhash64({mask}L, fingerprint & {mask}L)" for mask in masks)
-    members = distinct.selectExpr("fingerprint", f"explode(array({keys})) AS bucket")
-    crowded = materialize(
-        members.groupBy("bucket")
-        .agg(F.expr(f"int(ceil(count(*) / {shard_size:d})) AS shards"))
-        .where("shards > 1")
-    )
     shards = (
-        members.join(broadcast_if_few(crowded), "bucket", "left")
-        .fillna({"shards": 1})
+        _buckets(distinct, max_distance, shard_size)
         .groupBy("bucket", "shards", F.expr("int(pmod(xxhash64(fingerprint), shards)) AS shard"))
         .agg(F.expr("sort_array(collect_list(fingerprint)) AS nodes"))
         .where("size(nodes) > 1 OR shards > 1")
@@ -105,12 +101,45 @@ def hamming_links(distinct: DataFrame, max_distance: int, shard_size: int) -> Da
     trees = materialize(map_batches(shards, _with_trees, schema))
 
     searches = trees.selectExpr("nodes", "parents", "nodes AS probes")
-    if not crowded.isEmpty():
-        searches = searches.union(_across_shards(trees.where("shards > 1")))
+    if not (sharded := trees.where("shards > 1")).isEmpty():
+        searches = searches.union(_across_shards(sharded))
     search = partial(_search, radius=max_distance)
     return map_partitions(searches, search, "source long, target long")
 
 
+def _buckets(distinct: DataFrame, radius: int, shard_size: int) -> DataFrame:
+    """Each `fingerprint` in each of its buckets, with the `bucket`'s number of `shards`.
+
+    The bits that vary within an overfull bucket are dealt into radius + 1 blocks. Two members
+    within the radius agree on one of those, so the bucket is replaced by one per block and value.
+    """
+    masks = ", ".join(f"{mask}L" for mask in _bucket_masks(distinct.count(), radius))
+    pending = distinct.selectExpr("fingerprint", "0L AS bucket", f"array({masks}) AS masks")
+    varying = "bit_or(fingerprint) ^ bit_and(fingerprint)"
+    bits = "filter(transform(sequence(0, 63), k -> varying & shiftleft(1L, k)), bit -> bit != 0)"
+    block = total(f"filter({bits}, (bit, n) -> n % {radius + 1} = block)", "0L")
+    blocks = f"transform(sequence(0, {radius}), block -> {block})"
+    # Blocks of under three bits would multiply the members faster than they part them.
+    overfull = f"shards > {_MAX_SHARDS} AND bit_count(varying) >= {3 * (radius + 1)}"
+    settled = []
+    while True:
+        members = pending.selectExpr("*", "explode(masks) AS mask").selectExpr(
+            "fingerprint", "xxhash64(bucket, mask, fingerprint & mask) AS bucket"
+        )
+        crowded = materialize(
+            members.groupBy("bucket")
+            .agg(F.expr(f"int(ceil(count(*) / {shard_size:d}))"), F.expr(varying))
+            .toDF("bucket", "shards", "varying")
+            .where("shards > 1")
+            .selectExpr("bucket", "shards", f"if({overfull}, {blocks}, NULL) AS masks")
+        )
+        members = members.join(broadcast_if_few(crowded), "bucket", "left").fillna({"shards": 1})
+        settled.append(members.where("masks IS NULL").drop("masks"))
+        if crowded.where("masks IS NOT NULL").isEmpty():
+            return union_all(settled)
+        pending = materialize(members.where("masks IS NOT NULL"))
+
+
 def _bucket_masks(n_fingerprints: int, radius: int) -> list[int]:
     """Bit masks such that fingerprints within `radius` agree under at least one.
 

@@ -56,6 +56,15 @@ def test_links_connect_the_same_groups_however_buckets_are_cut(
     assert partition(values, links) == partition(values, near_pairs(values))
 
 
+def test_an_overfull_bucket_is_dealt_again_without_losing_a_link(spark):
+    rng, bits = random.Random(1), [bit for bit in range(64) if bit % 4][-22:]
+    values = {sum(rng.getrandbits(1) << bit for bit in bits) - 2**63 for _ in range(1_200)}
+    rows = table(spark, [(value,) for value in values], "fingerprint long")
+    assert simhash._buckets(rows, 3, 4).where("shards > 8").isEmpty()
+    links = simhash.hamming_links(rows, 3, 4).collect()
+    assert links and partition(values, links) == partition(values, near_pairs(values))
+
+
 def test_odd_rows_are_fingerprinted_whole_and_grouped(odd_docs):
     rows = simhash.near_duplicate_groups(odd_docs).collect()
     components = [1, 1, 1, 4, 5, 6, 7, 8, 9, 10, 10, 11, 11, None, None, 1, -(2**63), -(2**63)]
