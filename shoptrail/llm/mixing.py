@@ -103,7 +103,7 @@ def mix_documents(
 
 
 def rake(
-    cells: DataFrame, mixture: Mixture, tolerance: float = 1e-4, max_sweeps: int = 400
+    cells: DataFrame, mixture: Mixture, tolerance: float = 1e-3, max_sweeps: int = 2_000
 ) -> DataFrame:
     """Add to `cells` (`source`, `lang`, `topic`, `tokens`) the `probability` that meets `mixture`.
 
@@ -113,7 +113,7 @@ def rake(
     """
     # A table that fits one task is raked there without any shuffle.
     tasks = cells.count() // _CELLS_PER_TASK + 1
-    state = materialize(_with_goals(cells.coalesce(tasks), mixture))
+    state = _with_goals(cells.coalesce(tasks), mixture)
     for _ in range(0, max_sweeps, _SWEEPS_PER_JOB):
         state = state.coalesce(tasks)
         for _ in range(_SWEEPS_PER_JOB):
@@ -130,35 +130,31 @@ def rake(
 
 
 def _with_goals(cells: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each cell's first `weight`, and the tokens wanted of its source, language and topic."""
-    targets = {margin: getattr(mixture, margin) for margin in _MARGINS}
-    allowed = F.least(*(_wish(name, target, F.lit(1)) for name, target in targets.items())) > 0
-    everywhere = Window.partitionBy(F.lit(0))
-    cells = cells.withColumns(
-        {
-            "weight": F.when(allowed, float(mixture.token_share)).otherwise(0.0),
-            "usable": F.when(allowed, F.col("tokens")).otherwise(0),
-            "budget": F.sum("tokens").over(everywhere) * float(mixture.token_share),
-        }
+    """Each cell's first `weight`, and the tokens wanted of its source, language and topic.
+
+    A goal is the value's wish times a level, or its whole supply if that is less. The levels rise
+    until each margin's goals add up to the budget.
+    """
+    wishes = {m: _wish(m, getattr(mixture, m), F.col(f"{m}_supply")) for m in _MARGINS}
+    allowed = F.least(*(_wish(m, getattr(mixture, m), F.lit(1)) for m in _MARGINS)) > 0
+    cells = materialize(
+        cells.withColumn("usable", F.when(allowed, F.col("tokens")).otherwise(0))
+        .withColumns({f"{m}_supply": F.sum("usable").over(Window.partitionBy(m)) for m in _MARGINS})
+        .withColumns({f"{m}_wish": wish for m, wish in wishes.items()})
     )
-    for margin, target in targets.items():
-        # Each cell carries its part of its value's wish, so sums over cells are sums over values.
-        wish = _wish(margin, target, F.col("supply"))
-        scarce_first = everywhere.orderBy(F.try_divide("supply", wish))
-        given = F.sum("usable").over(scarce_first.rowsBetween(Window.unboundedPreceding, -1))
-        part = wish * F.try_divide("usable", "supply")
-        served = F.sum(part).over(scarce_first.rowsBetween(Window.unboundedPreceding, -1))
-        level = F.try_divide(
-            F.col("budget") - F.coalesce(given, F.lit(0)),
-            F.sum(part).over(everywhere) - F.coalesce(served, F.lit(0)),
-        )
-        goal = F.least("supply", wish * F.max("level").over(everywhere))
-        cells = (
-            cells.withColumn("supply", F.sum("usable").over(Window.partitionBy(margin)))
-            .withColumn("level", F.when(F.col("usable") > 0, level))
-            .withColumn(f"{margin}_goal", goal)
-        )
-    return cells.drop("usable", "budget", "supply", "level")
+
+    def raised(m: str, level: float) -> str:
+        spent = f"{m}_supply <= {m}_wish * {level}D"
+        missing = f"sum(tokens) * {mixture.token_share}D - sum(if({spent}, usable, 0))"
+        # Each cell carries its part of its value's wish, so this sum is one over values.
+        wanted = f"sum(if({spent}, 0, {m}_wish * usable / {m}_supply))"
+        return f"greatest(try_divide({missing}, {wanted}), {level}D)"
+
+    earlier, levels = None, [0.0] * len(_MARGINS)
+    while levels != earlier:
+        earlier, levels = levels, list(cells.selectExpr(*map(raised, _MARGINS, levels)).first())
+    goals = (f"least({m}_supply, {m}_wish * {at}D) AS {m}_goal" for m, at in zip(_MARGINS, levels))
+    return cells.selectExpr("*", f"if(usable > 0, {mixture.token_share}D, 0D) AS weight", *goals)
 
 
 def _wish(margin: str, target: Target, supply: Column) -> Column:
