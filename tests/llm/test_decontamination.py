@@ -8,9 +8,15 @@ import pytest
 from shoptrail.llm import decontamination, plans
 from shoptrail.llm.decontamination import drop_contaminated, find_contamination
 from tests.comparison import bag
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose, table, with_clashing_columns
-
-BENCHMARK = "item_id long, text string"
+from tests.llm.corpora import (
+    BENCHMARK,
+    LONG_TEXT,
+    ODD_ROWS,
+    documents,
+    prose,
+    table,
+    with_clashing_columns,
+)
 
 
 def passage(start: int, stop: int) -> str:

@@ -10,9 +10,7 @@ from shoptrail.llm import plans
 from shoptrail.llm.kernels.markup import read_page
 from shoptrail.llm.page_differencing import extract_main_text
 from tests.comparison import bag
-from tests.llm.corpora import LONG_TEXT, prose, table, with_clashing_columns
-
-PAGES = "page_id long, url string, html string"
+from tests.llm.corpora import LONG_TEXT, PAGES, prose, table, with_clashing_columns
 
 
 def paragraphs(text: str) -> str:

@@ -10,9 +10,7 @@ from shoptrail.llm import plans
 from shoptrail.llm.corpus import in_fold, read_table
 from shoptrail.llm.quality_classifier import drop_low_quality, fit_quality_model, score_quality
 from tests.comparison import bag
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, junk, prose, table
-
-LABELS = "doc_id long, quality int"
+from tests.llm.corpora import LABELS, LONG_TEXT, ODD_ROWS, documents, junk, prose, table
 
 
 @pytest.fixture(scope="module")
