@@ -142,3 +142,17 @@ def secret_spans(spark: SparkSession, location: str) -> DataFrame:
         f"sha2({listed(known)}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
     )
+
+
+JOBS = (
+    quality_scores,
+    near_duplicates,
+    page_texts,
+    text_likelihoods,
+    source_mixture,
+    document_languages,
+    rule_verdicts,
+    benchmark_leaks,
+    token_shards,
+    secret_spans,
+)

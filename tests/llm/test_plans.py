@@ -4,22 +4,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from shoptrail.llm import plans
+from shoptrail.llm.__main__ import main
+from shoptrail.llm.plans import JOBS
 from tests.llm.corpora import BENCHMARK, DOCUMENTS, LABELS, PAGES, table
 
-JOBS = (
-    plans.quality_scores,
-    plans.near_duplicates,
-    plans.page_texts,
-    plans.text_likelihoods,
-    plans.source_mixture,
-    plans.document_languages,
-    plans.rule_verdicts,
-    plans.benchmark_leaks,
-    plans.token_shards,
-    plans.secret_spans,
-)
-
 
 @pytest.mark.parametrize("texts", [[], [None, "", " \n"]], ids=["no rows", "no words"])
 def test_every_job_gives_one_row_per_input_row(spark, tmp_path, texts):
@@ -35,3 +23,8 @@ def test_every_job_gives_one_row_per_input_row(spark, tmp_path, texts):
     with ThreadPoolExecutor(max_workers=5) as pool:
         sizes = pool.map(lambda job: len(job(spark, str(tmp_path)).collect()), JOBS)
     assert list(sizes) == [len(texts)] * len(JOBS)
+
+
+def test_a_job_runs_from_the_command_line(spark, sample, sample_docs, tmp_path):
+    main(["secret_spans", f"--data={sample}", f"--output={tmp_path}/spans"])
+    assert spark.read.parquet(f"{tmp_path}/spans").count() == len(sample_docs)
