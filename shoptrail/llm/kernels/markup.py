@@ -27,8 +27,8 @@ _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 
 # Elements, roles and words in class names or ids that declare page furniture.
 _FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer form label menu nav noscript object select svg
-    template video""".split()
+    """aside audio button canvas dialog footer label menu nav noscript object select svg template
+    video""".split()
 )
 _FURNITURE_ROLES = frozenset(
     """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation
@@ -45,6 +45,8 @@ _DESCRIPTIVE_NAME = re.compile(
 )
 _PAGE_HEADER_NAME = re.compile(r"(?:(?:site|page|top|global)[-_]?)?header")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# An element with a top heading and this share of the text wraps the page, whatever it is called.
+_WRAPPER_SHARE = 0.75
 
 
 class _Zone(IntEnum):
@@ -60,6 +62,16 @@ class _Line(NamedTuple):
     is_heading: bool
 
 
+class _Element(NamedTuple):
+    """An open element, the block that it is or lies in, and how far reading was when it began."""
+
+    tag: str
+    zone: _Zone
+    block: str
+    offset: int
+    chars_before: int
+
+
 class Page(NamedTuple):
     """A page's candidate lines, its title and headings, and whether an article holds the lines."""
 
@@ -74,7 +86,9 @@ def read_page(html: str) -> Page:
     If an `article` or else a `main` element holds a top heading or half of the text, only its lines
     are candidates.
     """
-    reader = _Reader(html)
+    reader = _Reader(html, frozenset())
+    if wrappers := reader.mistaken_wrappers():
+        reader = _Reader(html, wrappers)
     lines, in_article = reader.lines, False
     size = sum(len(line.text) for line in lines)
     for zone in (_Zone.ARTICLE, _Zone.MAIN):
@@ -89,53 +103,67 @@ def read_page(html: str) -> Page:
 class _Reader:
     """Follows the open elements through tag soup and gathers the text between block borders."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, wrappers: frozenset[int]):
         self.lines: list[_Line] = []
         self.title, self.heading_zone = "", _Zone.PAGE
-        # Each open element with its zone and the name of the block that it is, or lies in.
-        self._stack = [("", _Zone.PAGE, "")]
+        self._wrappers, self._chars, self._last_heading = wrappers, 0, -1
+        # By offset, the size of each piece of furniture that holds a top heading.
+        self._headed_furniture: dict[int, int] = {}
+        self._stack = [_Element("", _Zone.PAGE, "", 0, 0)]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._only_links = True
         for token in _TOKEN.finditer(html):
             text, raw_tag, raw_text, closing, tag, attributes = token.groups()
-            if text and self._stack[-1][1]:
-                self._add(unescape(text))
+            if text:
+                self._add(text)
             if closing:
                 self._end(tag.lower())
             elif tag:
-                self._start(tag.lower(), attributes)
+                self._start(tag.lower(), attributes, token.start())
             elif raw_tag and raw_tag.lower() == "title":
                 self.title = self.title or raw_text
         self._end_line()
+        while len(self._stack) > 1:
+            self._end(self._stack[-1].tag)
+
+    def mistaken_wrappers(self) -> frozenset[int]:
+        """The offsets of elements that looked like furniture but turned out to hold the page."""
+        least = _WRAPPER_SHARE * self._chars
+        return frozenset(at for at, size in self._headed_furniture.items() if size >= least)
 
     def _add(self, text: str) -> None:
-        self._pieces.append(text)
+        if not self._open["a"]:
+            self._chars += len(text.strip())
+        if self._stack[-1].zone is _Zone.FURNITURE:
+            return
+        self._pieces.append(text := unescape(text))
         if self._only_links and not self._open["a"] and text.strip(" \t\r\n\xa0|·•»>/-"):
             self._only_links = False
 
     def _end_line(self) -> None:
         if not self._pieces:
             return
-        text, zone = " ".join("".join(self._pieces).split()), self._stack[-1][1]
+        text, zone = " ".join("".join(self._pieces).split()), self._stack[-1].zone
         is_heading = self._open["h1"] > 0
         if text and (not self._only_links or is_heading or zone is _Zone.ARTICLE):
             self.lines.append(_Line(text, zone, is_heading))
         self._pieces, self._only_links = [], True
 
-    def _start(self, tag: str, attributes: str) -> None:
+    def _start(self, tag: str, attributes: str, offset: int) -> None:
         if tag in _BLOCKS:
             self._end_line()
-            block = self._stack[-1][2]
+            block = self._stack[-1].block
             if (block == "p" and tag != "br") or (block == tag and tag in _ENDED_BY_SIBLING):
                 self._end(block)
         if tag in _VOID or attributes == "/" or attributes.endswith(('"/', "'/", " /")):
             return
-        _, outer, block = self._stack[-1]
-        zone = _zone_of(tag, attributes, outer)
+        outer = self._stack[-1]
+        zone = _zone_of(tag, attributes, outer.zone, offset in self._wrappers)
         if tag == "h1":
-            self.heading_zone = max(self.heading_zone, zone)
-        self._stack.append((tag, zone, tag if tag in _BLOCKS else block))
+            self.heading_zone, self._last_heading = max(self.heading_zone, zone), offset
+        block = tag if tag in _BLOCKS else outer.block
+        self._stack.append(_Element(tag, zone, block, offset, self._chars))
         self._open[tag] += 1
 
     def _end(self, tag: str) -> None:
@@ -143,10 +171,13 @@ class _Reader:
             self._end_line()
         still_open = self._open[tag] - 1
         while 0 <= still_open < self._open[tag]:
-            self._open[self._stack.pop()[0]] -= 1
+            element = self._stack.pop()
+            self._open[element.tag] -= 1
+            if element.zone is _Zone.FURNITURE and element.offset < self._last_heading:
+                self._headed_furniture[element.offset] = self._chars - element.chars_before
 
 
-def _zone_of(tag: str, attributes: str, outer: _Zone) -> _Zone:
+def _zone_of(tag: str, attributes: str, outer: _Zone, wraps_page: bool) -> _Zone:
     if tag in ("html", "body") or (outer is _Zone.FURNITURE and tag != "main"):
         return outer
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
@@ -154,7 +185,9 @@ def _zone_of(tag: str, attributes: str, outer: _Zone) -> _Zone:
         return max(outer, _Zone.MAIN)
     if tag in _FURNITURE_TAGS or (tag == "header" and outer is _Zone.PAGE):
         return _Zone.FURNITURE
-    if values and _declares_furniture(values, outer):
+    # An article within an article is, by the HTML standard, a comment on it.
+    suspect = tag == "form" or (tag == "article" and outer is _Zone.ARTICLE)
+    if not wraps_page and (suspect or values and _declares_furniture(values, outer)):
         return _Zone.FURNITURE
     return _Zone.ARTICLE if tag == "article" else outer
 

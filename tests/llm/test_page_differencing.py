@@ -39,10 +39,13 @@ def texts_of(spark, pages: list[tuple[str, str]]) -> list[str]:
         ("<div class='has-sidebar'>a<div role=dialog><div>x</div>y</div>b</div>", ["a", "b"]),
         ("<p><a href=/>Home</a> | <a href=/x>Shop</a></p>See <a href=/y>this</a>", ["See this"]),
         ("<ul><li class=promo>x<li>a</ul></div></b>b<svg/>c<a href='cut", ["a", "bc"]),
+        ("<form><nav>n</nav><div class=sidebar-left><h1>Title</h1>a<form>f", ["Title", "a"]),
+        ("<div id=header><h1>Site</h1></div>a story", ["a story"]),
+        ("<article><h1>T</h1>a<article>a long comment</article></article>", ["T", "a"]),
         ("a<script>never closed", ["a"]),
         ("<div>" * 5_000 + "deep", ["deep"]),
     ],
-    ids=range(11),
+    ids=range(14),
 )
 def test_markup_is_read_into_lines(html, lines):
     assert read_page(html).lines == lines
