@@ -9,9 +9,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import MAX_BROADCAST_KEYS, lookup_join
+from shoptrail.operators.joins import lookup_join
 from shoptrail.runtime import configure
 
+# Some 30 MB as a hash table.
+_MAX_BROADCAST_ROWS = 250_000
+
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """A table of the corpus folder: documents, labels, pages or benchmark."""
@@ -46,7 +49,7 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.expr(f"crc32(string(doc_id)) % {folds:d} <=> {fold:d}")
 
 
-def broadcast_if_few(lookup: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def broadcast_if_few(lookup: DataFrame, max_rows: int = _MAX_BROADCAST_ROWS) -> DataFrame:
     """The small side of a join, of fixed row width: broadcast if counted to be within `max_rows`.
 
     Beyond that both sides are shuffled. The other side is then not sorted, and adaptive execution

@@ -2,7 +2,7 @@
 
 Documents are summed into cells, one per combination of the three. Iterative proportional fitting
 rakes a weight per cell to each margin in turn, and a document is then drawn with its cell's weight
-as its chance. Everything is a DataFrame operation, and no text is shuffled to fit the weights.
+as its chance. Everything is a DataFrame operation, and no text is shuffled.
 """
 
 from collections.abc import Mapping
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.llm.corpus import broadcast_if_few, doc_id, filter_rows, text_key
+from shoptrail.llm.corpus import broadcast_if_few, doc_id, text_key
 from shoptrail.llm.expressions import let, words_of
 from shoptrail.runtime import materialize
 
@@ -73,17 +73,32 @@ def draw_mixture(
     or topic of its own. The draw is a hash of the seed, id and text, so reruns agree and repeated
     rows share their fate. Other columns are ignored.
     """
-    topic = hashed_topic() if topic is None else topic
-    rows = materialize(
-        docs.select(
-            doc_id(),
-            text_key(),
-            F.col("source").cast("string"),
-            F.col("lang").cast("string"),
-            topic.cast("string").alias("topic"),
-            F.expr(f"size({_WORDS}) + 1L AS n_tokens"),
-        )
-    )
+    return _draw(materialize(docs.select(*_profile(topic))), mixture)
+
+
+def mix_documents(
+    docs: DataFrame, mixture: Mixture = Mixture(), topic: Column | None = None
+) -> DataFrame:
+    """The rows of `docs` that `draw_mixture` samples, with all their columns.
+
+    `docs` is read twice, so that the texts need not be joined to a list of half of them.
+    """
+    rows = docs.select(*_profile(topic), F.struct("*").alias("row"))
+    return _draw(rows, mixture).where("sampled").select("row.*")
+
+
+def _profile(topic: Column | None) -> list[Column]:
+    return [
+        doc_id(),
+        text_key(),
+        F.col("source").cast("string"),
+        F.col("lang").cast("string"),
+        (hashed_topic() if topic is None else topic).cast("string").alias("topic"),
+        F.expr(f"size({_WORDS}) + 1L AS n_tokens"),
+    ]
+
+
+def _draw(rows: DataFrame, mixture: Mixture) -> DataFrame:
     cells = materialize(rows.groupBy(*_MARGINS).agg(F.sum("n_tokens").alias("tokens")))
     chances = broadcast_if_few(rake(cells, mixture).selectExpr(_CELL, "probability"))
     draw = f"shiftrightunsigned(xxhash64({mixture.seed:d}, doc_id, text_key), 11) / power(2, 53)"
@@ -94,14 +109,6 @@ def draw_mixture(
     )
 
 
-def mix_documents(
-    docs: DataFrame, mixture: Mixture = Mixture(), topic: Column | None = None
-) -> DataFrame:
-    """The rows of `docs` that `draw_mixture` samples, with all their columns."""
-    passed_over = materialize(draw_mixture(docs, mixture, topic).where("NOT sampled"))
-    return filter_rows(docs, passed_over, keep=False)
-
-
 def rake(
     cells: DataFrame, mixture: Mixture, tolerance: float = 1e-3, max_sweeps: int = 2_000
 ) -> DataFrame:
