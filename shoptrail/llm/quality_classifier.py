@@ -15,7 +15,7 @@ from shoptrail.llm.corpus import doc_id, text_key, whole_text
 from shoptrail.llm.kernels.chain_crf import LineCrf, document_quality, fit_crf
 from shoptrail.llm.kernels.line_features import N_FEATURES, Lines, describe_lines
 from shoptrail.llm.kernels.words import as_lists, as_runs
-from shoptrail.llm.workers import Columns, map_batches, prepare_workers
+from shoptrail.llm.workers import Columns, map_batches, prepare_workers, release_memory
 
 
 def fit_quality_model(
@@ -86,6 +86,7 @@ def drop_low_quality(docs: DataFrame, model: LineCrf, threshold: float = 0.5) ->
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lines in map(describe_lines, batches):
             yield pa.array(document_quality(lines, model.marginals(lines)))
+        release_memory()
 
     prepare_workers(docs.sparkSession)
     return docs.where(score(whole_text()) >= threshold)

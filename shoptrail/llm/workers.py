@@ -1,6 +1,8 @@
 """Run array code on Arrow batches inside Spark tasks."""
 
+import ctypes
 import io
+import sys
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -44,6 +46,13 @@ def _send_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(f"{folder.path}/{name}")
 
 
+def release_memory() -> None:
+    """Hand a finished task's freed memory back, which a reused worker would otherwise keep."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -55,6 +64,7 @@ def map_partitions(
     def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=layout)
+        release_memory()
 
     return rows.mapInArrow(as_batches, fields)
 
