@@ -1,6 +1,6 @@
 """Count events in the cells of a large table, where a Spark row per cell would cost too much."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -15,12 +15,12 @@ _EVENTS_HELD = 2**22
 
 def count_cells(
     rows: DataFrame,
-    events: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
+    events: Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray]]],
     shape: tuple[int, int],
     finish: Callable[[np.ndarray, np.ndarray], Columns],
     schema: str,
 ) -> DataFrame:
-    """Count the `events` of every batch, given as lines and columns of a table of that `shape`.
+    """Count the `events` of every batch, arrays of lines and columns of a table of that `shape`.
 
     The lines are dealt into blocks of bounded size. Tasks send each block their counts, summed and
     packed, and `finish` turns a block's line numbers and totals into rows of `schema`.
@@ -29,25 +29,27 @@ def count_cells(
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = min(max(height * width // _CELLS_PER_BLOCK + 1, partitions), height)
     size = -(-height // blocks) * width
+    # Cells are numbered block by block, in the narrowest type that holds their numbers.
+    kind = np.min_scalar_type(blocks * size)
 
-    def packed(held: list[np.ndarray]) -> Columns:
-        cells, counts = np.unique(np.concatenate(held), return_counts=True)
-        numbers, firsts = np.unique(cells // size, return_index=True)
-        parts = zip(np.split(cells % size, firsts[1:]), np.split(counts, firsts[1:]))
-        tables = [np.array([np.diff(own, prepend=0), n], np.uint32) for own, n in parts]
+    def packed(cells: np.ndarray) -> Columns:
+        cells.sort()
+        cuts = np.searchsorted(cells, (np.arange(1, blocks) * size).astype(kind))
+        parts = {block: own for block, own in enumerate(np.split(cells, cuts)) if len(own)}
+        tables = [_gaps_and_counts(own - block * size) for block, own in parts.items()]
         contents = [pa.compress(table, "zstd", asbytes=True) for table in tables]
-        return numbers, [table.nbytes for table in tables], contents
+        return list(parts), [table.nbytes for table in tables], contents
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        held = []
-        for lines, columns in map(events, batches):
-            place, block = np.divmod(lines, blocks)
-            held.append(block * np.int64(size) + place * width + columns)
+        place, block = np.divmod(np.arange(height), blocks)
+        first_cells, held = (block * size + place * width).astype(kind), []
+        for batch in batches:
+            held += [first_cells[lines] + columns.astype(kind) for lines, columns in events(batch)]
             if sum(map(len, held)) >= _EVENTS_HELD:
-                yield packed(held)
+                yield packed(np.concatenate(held))
                 held = []
         if held:
-            yield packed(held)
+            yield packed(np.concatenate(held))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         parts = (part for batch in batches for part in batch.to_pylist())
@@ -62,3 +64,9 @@ def count_cells(
 
     sent = map_partitions(rows, count, "block long, size long, content binary")
     return map_partitions(sent.repartition("block").sortWithinPartitions("block"), add_up, schema)
+
+
+def _gaps_and_counts(cells: np.ndarray) -> np.ndarray:
+    """Sorted cell numbers as the gaps between the distinct ones, and how often each occurs."""
+    lasts = np.flatnonzero(np.append(cells[1:] != cells[:-1], True))
+    return np.array([np.diff(cells[lasts], prepend=0), np.diff(lasts, prepend=-1)], np.uint32)

@@ -199,16 +199,17 @@ def _unit_sequences(texts: DataFrame, units: Broadcast) -> DataFrame:
     return map_batches(texts, pack, "units binary")
 
 
-def _unpack(batch: pa.RecordBatch) -> np.ndarray:
-    return np.frombuffer(b"".join(batch["units"].to_pylist()), np.int32)
+def _unpack(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    return (np.frombuffer(packed.as_buffer(), np.int32) for packed in batch["units"])
 
 
 def _count_bigrams(sequences: DataFrame, groups: Broadcast, size: int) -> np.ndarray:
     """The counts of adjacent groups of units, for a small number `size` of groups."""
 
-    def pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        tokens = groups.value[_unpack(batch)]
-        return np.roll(tokens, 1), tokens
+    def pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for tokens in _unpack(batch):
+            path = groups.value[tokens]
+            yield np.roll(path, 1), path
 
     def as_rows(lines: np.ndarray, counts: np.ndarray) -> Columns:
         return lines, as_lists(counts.ravel(), np.full(len(lines), size))
@@ -225,7 +226,8 @@ def _seed_classes(
 ) -> tuple[np.ndarray, np.ndarray]:
     """First classes and their bigram counts, with all but the commonest words tied by ending."""
     size = units.first_word + min(seed_words, len(units.words))
-    groups = np.append(np.arange(size), _ending_units(units.words[seed_words:], units.endings))
+    tied = _ending_units(units.words[seed_words:], units.endings)
+    groups = np.append(np.arange(size), tied).astype(np.int32)
     bigrams = _count_bigrams(sequences, sequences.sparkSession.sparkContext.broadcast(groups), size)
     classes = exchange_classes(bigrams, n_classes)
     return classes[groups], class_bigrams(bigrams, classes, n_classes)
@@ -234,9 +236,11 @@ def _seed_classes(
 def _sweep(sequences: DataFrame, classes: Broadcast, table: np.ndarray) -> np.ndarray:
     """The best class of every unit, given the classes of all its neighbours in the corpus."""
 
-    def contexts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        own = classes.value[tokens := _unpack(batch)]
-        return np.tile(tokens, 2), np.append(np.roll(own, 1), len(table) + np.roll(own, -1))
+    def contexts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for tokens in _unpack(batch):
+            path = classes.value[tokens]
+            yield tokens, np.roll(path, 1)
+            yield tokens, np.roll(path, -1) + len(table)
 
     def decide(lines: np.ndarray, counts: np.ndarray) -> Columns:
         best = best_classes(counts, table)

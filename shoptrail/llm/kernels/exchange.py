@@ -17,7 +17,7 @@ def exchange_classes(bigrams: np.ndarray, n_classes: int, tolerance: float = 1e-
     """
     totals = bigrams.sum(axis=1)
     movable = 1 + np.argsort(-totals[1:], kind="stable")
-    classes = np.zeros(len(bigrams), np.int64)
+    classes = np.zeros(len(bigrams), np.int32)
     classes[movable] = 1 + np.arange(len(movable)) % (n_classes - 1)
     table = class_bigrams(bigrams, classes, n_classes)
     seen = movable[totals[movable] > 0]
