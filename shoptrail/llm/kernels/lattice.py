@@ -1,16 +1,19 @@
 """All segmentations of words into vocabulary pieces, summed by the forward algorithm.
 
-A word is read as a space and then its UTF-8 bytes. One of over `MAX_RUN` bytes is read as several
-runs with a piece border between them, which keeps sums within floating-point range.
+A word is read as a space and then its UTF-8 bytes. A long one, such as a sentence in a script
+without spaces, is cut into runs at the places that no piece spans, where its sum is the product of
+theirs. Runs of up to `MAX_RUN` bytes are summed side by side. Longer ones would leave the range of
+floating-point numbers, so they are summed one by one in logarithms. No segmentation is left out.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shoptrail.llm.kernels.words import ranges, run_numbers, utf8_bytes
+from shoptrail.llm.kernels.words import ranges, utf8_bytes
 
 MAX_RUN = 40
 _RUNS_AT_ONCE = 2**15
@@ -43,14 +46,28 @@ class PieceTrie:
         found = np.flatnonzero(up_to_byte.view(np.int64) < 0)
         return found, self._nodes_before.take(slots[found]) + np.bitwise_count(up_to_byte[found])
 
+    def matches(
+        self, data: np.ndarray, places: np.ndarray, room: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """By rising length, which of the `places` begin a piece that fits their `room`, and it."""
+        walking, nodes, length = np.arange(len(places)), np.zeros(len(places), np.int64), 0
+        while len(walking):
+            found, nodes = self.descend(nodes, data.take(places.take(walking) + length))
+            walking, length, pieces = walking[found], length + 1, self.piece_at.take(nodes)
+            yield walking[pieces >= 0], pieces[pieces >= 0]
+            unfinished = room.take(walking) > length
+            walking, nodes = walking[unfinished], nodes[unfinished]
+
 
 def log_likelihoods(words: pa.StringArray, trie: PieceTrie, chances: np.ndarray) -> np.ndarray:
     """The natural log probability of each word under each column of piece `chances`."""
     scores = np.zeros((len(words), chances.shape[1]))
-    weights = _scaled(chances, trie)
-    for owners, lattice in _lattices(words, trie, max(_RUNS_AT_ONCE // chances.shape[1], 1)):
+    weights, cut = _scaled(chances, trie), _Runs(words, trie)
+    for owners, lattice in cut.lattices(max(_RUNS_AT_ONCE // chances.shape[1], 1)):
         sums = lattice.at_ends(lattice.forward(weights))
         np.add.at(scores, owners, np.log(sums) - np.log(_BYTE_SCALE) * lattice.sizes[:, None])
+    for owner, chain in cut.chains():
+        scores[owner] += chain.log_likelihoods(chances)
     return scores
 
 
@@ -59,7 +76,8 @@ def expected_uses(
 ) -> np.ndarray:
     """How often each piece is used in the counted words, averaged over their segmentations."""
     uses, weights = np.zeros(len(chances)), _scaled(chances[:, None], trie)[:, 0]
-    for owners, lattice in _lattices(words, trie, _RUNS_AT_ONCE):
+    cut = _Runs(words, trie)
+    for owners, lattice in cut.lattices(_RUNS_AT_ONCE):
         before = lattice.forward(weights)
         after = np.zeros_like(before)
         after[lattice.sizes, np.arange(len(owners))] = counts[owners] / lattice.at_ends(before)
@@ -67,6 +85,8 @@ def expected_uses(
             onward = weights[pieces] * after[end, runs]
             after[start, runs] += onward
             np.add.at(uses, pieces, before[start, runs] * onward)
+    for owner, chain in cut.chains():
+        uses[chain.pieces] += counts[owner] * chain.expected_uses(chances)
     return uses
 
 
@@ -104,16 +124,70 @@ class _Lattice:
         return sums[self.sizes, np.arange(len(self.sizes))]
 
 
-def _lattices(
-    words: pa.StringArray, trie: PieceTrie, at_once: int
-) -> Iterator[tuple[np.ndarray, _Lattice]]:
-    """Lattices of at most `at_once` runs, each with the numbers of its runs' words."""
-    content, bounds = utf8_bytes(pc.binary_join_element_wise("", words, " "))
-    n_runs = -(-np.diff(bounds) // MAX_RUN)
-    owners = run_numbers(n_runs)
-    starts = bounds[owners] + MAX_RUN * ranges(np.zeros_like(n_runs), n_runs)
-    sizes = np.minimum(bounds[owners + 1] - starts, MAX_RUN)
-    data, order = np.frombuffer(content, np.uint8), np.argsort(-sizes, kind="stable")
-    for first in range(0, len(order), at_once):
-        runs = order[first : first + at_once]
-        yield owners[runs], _Lattice(data, starts[runs], sizes[runs], trie)
+class _Chain:
+    """Every piece in one long run, as arcs whose codes point into the distinct `pieces`."""
+
+    def __init__(self, data: np.ndarray, trie: PieceTrie):
+        self._size, places = len(data), np.arange(len(data))
+        self._starts, used = map(np.concatenate, zip(*trie.matches(data, places, places[::-1] + 1)))
+        self._ends = self._starts + trie.lengths[used]
+        self.pieces, self._codes = np.unique(used, return_inverse=True)
+
+    def log_likelihoods(self, chances: np.ndarray) -> np.ndarray:
+        """The run's log probability under each column of `chances`."""
+        memory = (self._ends - self._starts).max() + 1
+        return self._log_sums(self._starts, self._ends, chances, memory)[self._size % memory]
+
+    def expected_uses(self, chances: np.ndarray) -> np.ndarray:
+        """How often each of `pieces` is used, averaged over the run's segmentations."""
+        starts, ends, size = self._starts, self._ends, self._size
+        before = self._log_sums(starts, ends, chances, size + 1)
+        after = self._log_sums(size - ends, size - starts, chances, size + 1)[::-1]
+        around = np.exp(before[starts] + after[ends] - before[size])
+        return chances[self.pieces] * np.bincount(self._codes, around)
+
+    def _log_sums(
+        self, starts: np.ndarray, ends: np.ndarray, chances: np.ndarray, memory: int
+    ) -> np.ndarray:
+        """The forward sums of the last `memory` places, each at its place modulo `memory`."""
+        order, logs = np.argsort(ends, kind="stable"), np.log(chances[self.pieces])
+        origins, codes = starts[order] % memory, self._codes[order]
+        sums = np.zeros((memory, *chances.shape[1:]))
+        for place, (first, last) in enumerate(pairwise(np.cumsum(np.bincount(ends)).data), 1):
+            paths = sums.take(origins[first:last], axis=0) + logs.take(codes[first:last], axis=0)
+            sums[place % memory] = np.logaddexp.reduce(paths)
+        return sums
+
+
+class _Runs:
+    """Words cut into runs such that no piece spans two. Only long words are cut."""
+
+    def __init__(self, words: pa.StringArray, trie: PieceTrie):
+        content, bounds = utf8_bytes(pc.binary_join_element_wise("", words, " "))
+        self._data, self._trie = np.frombuffer(content, np.uint8), trie
+        borders = np.sort(np.append(bounds, self._inner_borders(bounds)))
+        self._starts, self._sizes = borders[:-1], np.diff(borders)
+        self._owners = np.searchsorted(bounds, self._starts, "right") - 1
+
+    def lattices(self, at_once: int) -> Iterator[tuple[np.ndarray, _Lattice]]:
+        """Lattices of at most `at_once` short runs, each with the numbers of its runs' words."""
+        order = np.argsort(-self._sizes, kind="stable")[(self._sizes > MAX_RUN).sum() :]
+        for first in range(0, len(order), at_once):
+            runs = order[first : first + at_once]
+            lattice = _Lattice(self._data, self._starts[runs], self._sizes[runs], self._trie)
+            yield self._owners[runs], lattice
+
+    def chains(self) -> Iterator[tuple[int, _Chain]]:
+        """Each long run, with the number of its word."""
+        for run in np.flatnonzero(self._sizes > MAX_RUN):
+            data = self._data[self._starts[run] :][: self._sizes[run]]
+            yield self._owners[run], _Chain(data, self._trie)
+
+    def _inner_borders(self, bounds: np.ndarray) -> np.ndarray:
+        long = np.flatnonzero(np.diff(bounds) > MAX_RUN)
+        starts, ends = bounds[long], bounds[long + 1]
+        places = ranges(starts, ends - starts)
+        room, reach = np.repeat(ends, ends - starts) - places, places + 1
+        for at, pieces in self._trie.matches(self._data, places, room):
+            reach[at] = places[at] + self._trie.lengths[pieces]
+        return reach[(np.maximum.accumulate(reach) == places + 1) & (room > 1)]

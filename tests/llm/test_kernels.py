@@ -4,6 +4,7 @@ import math
 import random
 from functools import cache
 from itertools import combinations, pairwise, product
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -139,7 +140,8 @@ def segmentations(data: bytes) -> list[list[int]]:
 
 @many_cases
 @given(st.lists(st.text("abé", min_size=1, max_size=7), max_size=4))
-def test_the_lattice_sums_over_every_segmentation(texts):
+@pytest.mark.parametrize("max_run", [lattice.MAX_RUN, 3, 1])
+def test_the_lattice_sums_over_every_segmentation(max_run, texts):
     chances = np.random.default_rng(0).dirichlet(np.ones(len(PIECES)), 2).T
     scores, uses = np.zeros((len(texts), 2)), np.zeros(len(PIECES))
     for n, text in enumerate(texts):
@@ -150,8 +152,24 @@ def test_the_lattice_sums_over_every_segmentation(texts):
             np.add.at(uses, way, (n + 1) * share)
     trie, spelled = lattice.PieceTrie(PIECES), pa.array(texts, pa.string())
     counts = np.arange(len(texts)) + 1
-    assert np.allclose(lattice.log_likelihoods(spelled, trie, chances), scores)
-    assert np.allclose(lattice.expected_uses(spelled, counts, trie, chances[:, 0]), uses)
+    with mock.patch.object(lattice, "MAX_RUN", max_run):
+        assert np.allclose(lattice.log_likelihoods(spelled, trie, chances), scores)
+        assert np.allclose(lattice.expected_uses(spelled, counts, trie, chances[:, 0]), uses)
+
+
+@pytest.mark.parametrize("syllable", ["x", "xxz", "台灯", "z" + "x" * 60])
+def test_no_segmentation_of_a_very_long_word_is_left_out(syllable):
+    word = syllable * 300
+    pieces = [*PIECES[:256], b"xx", b"x" * 50, "台".encode(), "台灯".encode()]
+    chances = np.random.default_rng(0).dirichlet(np.ones(len(pieces)), 2).T
+    data, sums = f" {word}".encode(), [np.zeros(2)]
+    for end in range(1, len(data) + 1):
+        last = [n for n in (data[end - 1], 256, 257, 258, 259) if data.endswith(pieces[n], 0, end)]
+        sums.append(np.logaddexp.reduce([sums[-len(pieces[n])] + np.log(chances[n]) for n in last]))
+    trie, spelled = lattice.PieceTrie(pieces), pa.array([word])
+    assert lattice.log_likelihoods(spelled, trie, chances)[0] == pytest.approx(sums[-1], rel=1e-9)
+    uses = lattice.expected_uses(spelled, np.array([3]), trie, chances[:, 0])
+    assert uses @ trie.lengths == pytest.approx(3 * len(data))
 
 
 @pytest.mark.parametrize("chance", [1e-9, 0.9])
