@@ -15,6 +15,8 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to read a number of thousands of digits. Eight tell whether it is a code point.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*")
 
 # HTML elements by how they are laid out and closed.
 _BLOCKS = frozenset(
@@ -137,7 +139,9 @@ class _Reader:
             self._chars += len(text.strip())
         if self._stack[-1].zone is _Zone.FURNITURE:
             return
-        self._pieces.append(text := unescape(text))
+        if "&" in text:
+            text = unescape(_OVERLONG_REFERENCE.sub(r"&#0\1", text))
+        self._pieces.append(text)
         if self._only_links and not self._open["a"] and text.strip(" \t\r\n\xa0|·•»>/-"):
             self._only_links = False
 
