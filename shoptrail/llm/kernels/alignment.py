@@ -2,6 +2,9 @@
 
 import numpy as np
 
+# A block of the table has a bit mask of this width for each distinct value, so 8 MB at most.
+_BLOCK_COLUMNS = 8_192
+
 
 def aligned_places(own: list[int], other: list[int]) -> list[int]:
     """The places in `own` of a longest subsequence that it has in common with `other`."""
@@ -29,7 +32,26 @@ def _align(left: np.ndarray, right: np.ndarray, offset: int) -> list[int]:
 
 def _lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The common length of `left` with each prefix of `right`."""
-    row = np.zeros(len(right) + 1, np.int32)
-    for value in left:
-        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (right == value)))
-    return row
+    rows, carries, rises = left.tolist(), [0] * len(left), np.zeros(len(right) + 1, np.int64)
+    for first in range(0, len(right), _BLOCK_COLUMNS):
+        columns = right[first : first + _BLOCK_COLUMNS].tolist()
+        rises[first + 1 :][: len(columns)] = _rises(rows, columns, carries)
+    return rises.cumsum()
+
+
+def _rises(rows: list[int], columns: list[int], carries: list[int]) -> np.ndarray:
+    """1 for each column at which the table's last row rises. `carries` pass from block to block.
+
+    A row is one integer with a bit per column, and an addition gives the next (Hyyrö, 2004).
+    """
+    masks: dict[int, int] = {}
+    for place, value in enumerate(columns):
+        masks[value] = masks.get(value, 0) | 1 << place
+    level = all_columns = (1 << len(columns)) - 1
+    for n, value in enumerate(rows):
+        if value in masks or carries[n]:
+            matched = level & masks.get(value, 0)
+            total = level + matched + carries[n]
+            carries[n], level = total >> len(columns), (total | (level - matched)) & all_columns
+    packed = (level ^ all_columns).to_bytes(len(columns) // 8 + 1, "little")
+    return np.unpackbits(np.frombuffer(packed, np.uint8), count=len(columns), bitorder="little")
