@@ -7,7 +7,7 @@ joined with the benchmark's, and the pairs that share enough are tiled.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from shoptrail.llm.corpus import doc_id, filter_rows, text_key, whole_text
-from shoptrail.llm.kernels.tiling import greedy_tiles
+from shoptrail.llm.kernels.tiling import Tile, greedy_tiles
 from shoptrail.llm.kernels.words import as_lists, plain_words, ranges, run_starts, window_hashes
 from shoptrail.llm.workers import Columns, map_batches
 from shoptrail.operators.joins import lookup_join
@@ -171,9 +171,15 @@ def _candidates(excerpts: DataFrame, items: DataFrame, width: int, coverage: flo
 
 
 def _tile(rows: pa.Array, item_ids: pa.Array, *lists: pa.ListArray, min_match: int) -> Columns:
+    """The tiles of each pair. Copies of a passage within the batch are tiled once."""
+
+    @cache
+    def tiles_of(*texts: bytes) -> list[Tile]:
+        return greedy_tiles(*(np.frombuffer(text, np.int64) for text in texts), min_match)
+
     coverages, tilings = [], []
     for item, excerpt, places in zip(*map(_each_list, lists)):
-        tiles = greedy_tiles(item, excerpt, min_match)
+        tiles = tiles_of(item.tobytes(), excerpt.tobytes())
         coverages.append(sum(tile.length for tile in tiles) / len(item))
         tilings.append([(i, int(places[j]), length) for i, j, length in sorted(tiles)])
     return rows, item_ids, coverages, tilings

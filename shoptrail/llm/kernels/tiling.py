@@ -1,7 +1,5 @@
 """Greedy string tiling by running Karp-Rabin matching (Wise, 1993)."""
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,49 +19,76 @@ class Tile(NamedTuple):
 def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_match: int) -> list[Tile]:
     """Mark the longest common run of unmarked tokens, again and again, down to `min_match`.
 
-    Of equally long runs the first in the item wins, and then the first in the document. Long runs
-    are searched for first, with a window that halves, so that few short matches are ever listed.
+    Of equally long runs the first in the item wins, and then the first in the document. Matches
+    are never listed pair by pair, so memory stays linear even if both texts repeat a single token.
     """
-    item_free, doc_free = np.ones(len(item), bool), np.ones(len(doc), bool)
-    tiles, width = [], 2 * len(item)
-    while width > min_match and item_free.sum() >= min_match:
-        width = max(width // 2, min_match)
-        queue = sorted(_maximal_matches(item, item_free, doc, doc_free, width))
-        while queue:
-            negated, i, j = heapq.heappop(queue)
-            in_item, in_doc = slice(i, i - negated), slice(j, j - negated)
-            usable = item_free[in_item] & doc_free[in_doc] & (item[in_item] == doc[in_doc])
-            if usable.all():
-                item_free[in_item] = doc_free[in_doc] = False
-                tiles.append(Tile(i, j, -negated))
-                continue
-            borders = np.flatnonzero(np.diff(usable, prepend=False, append=False)).tolist()
-            for start, end in zip(borders[::2], borders[1::2]):
-                if end - start >= width:
-                    heapq.heappush(queue, (start - end, i + start, j + start))
+    own, other = _Text(item), _Text(doc)
+    tiles, most = [], len(item)
+    while most >= min_match and (longest := _longest_matches(own, other, min_match, most)):
+        tiles += _mark(own, other, longest)
+        most = min(longest.width - 1, len(item) - int(own.marked.sum()))
     return tiles
 
 
-def _maximal_matches(
-    item: np.ndarray, item_free: np.ndarray, doc: np.ndarray, doc_free: np.ndarray, width: int
-) -> Iterator[tuple[int, int, int]]:
-    """The negated length and the two starts of each run of unmarked windows with equal hashes."""
-    own, other = _free_windows(item, item_free, width), _free_windows(doc, doc_free, width)
-    places = defaultdict(list)
-    for i, value in own.items():
-        places[value].append(i)
-    for j, value in other.items():
-        for i in places.get(value, ()):
-            if i - 1 in own and own[i - 1] == other.get(j - 1):
-                continue
-            windows = 1
-            while i + windows in own and own[i + windows] == other.get(j + windows):
-                windows += 1
-            yield 1 - windows - width, i, j
-
-
-def _free_windows(tokens: np.ndarray, free: np.ndarray, width: int) -> dict[int, int]:
-    """The hash of each window without a marked token, by its start."""
-    hashes, marked = window_hashes(tokens, width), np.append(0, np.cumsum(~free))
-    starts = np.flatnonzero(marked[width:] == marked[: len(hashes)])
-    return dict(zip(starts.tolist(), hashes[starts].tolist()))
+class _Text:
+    """Tokens, and which of them lie in a tile."""
+
+    def __init__(self, tokens: np.ndarray):
+        self.tokens, self.marked = tokens, np.zeros(len(tokens), bool)
+
+    def free_windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the hash of each window without a marked token."""
+        hashes, marks = window_hashes(self.tokens, width), np.append(0, np.cumsum(self.marked))
+        starts = np.flatnonzero(marks[width:] == marks[: len(hashes)])
+        return starts, hashes[starts]
+
+    def free_content(self, start: int, width: int) -> bytes | None:
+        """A window's tokens, unless it meets a tile. No tile is shorter, so its ends decide."""
+        if self.marked[start] or self.marked[start + width - 1]:
+            return None
+        return self.tokens[start : start + width].tobytes()
+
+
+class _Matches(NamedTuple):
+    """Free windows of the item, each with the span of the document's `places` that hash alike."""
+
+    width: int
+    starts: np.ndarray
+    firsts: np.ndarray
+    lasts: np.ndarray
+    places: np.ndarray
+
+
+def _matches(own: _Text, other: _Text, width: int) -> _Matches | None:
+    (starts, hashes), (places, values) = own.free_windows(width), other.free_windows(width)
+    order = values.argsort(kind="stable")
+    firsts, lasts = (values.searchsorted(hashes, side, order) for side in ("left", "right"))
+    if not (found := firsts < lasts).any():
+        return None
+    return _Matches(width, starts[found], firsts[found], lasts[found], places[order])
+
+
+def _longest_matches(own: _Text, other: _Text, least: int, most: int) -> _Matches | None:
+    """The matches of the greatest width from `least` to `most` that has any, by bisection."""
+    if not (best := _matches(own, other, least)):
+        return None
+    # No match outruns the longest row of adjacent short ones, and usually that row is one.
+    adjacent = int(np.bincount(best.starts - np.arange(len(best.starts))).max())
+    width = most = min(most, least + adjacent - 1)
+    while best.width < most:
+        best, most = (found, most) if (found := _matches(own, other, width)) else (best, width - 1)
+        width = (best.width + most + 1) // 2
+    return best
+
+
+def _mark(own: _Text, other: _Text, matches: _Matches) -> Iterator[Tile]:
+    """Give each window of `own` in turn the first equal one of `other`, while both are free."""
+    (width, starts, firsts, lasts, places), untried = matches, {}
+    for i, first, last in zip(starts.data, firsts.data, lasts.data):
+        if (content := own.free_content(i, width)) is None:
+            continue
+        for j in untried.setdefault(content, iter(places[first:last].data)):
+            if other.free_content(j, width) == content:
+                own.marked[i : i + width] = other.marked[j : j + width] = True
+                yield Tile(i, j, width)
+                break
