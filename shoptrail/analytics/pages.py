@@ -129,8 +129,9 @@ def flow_funnels(
     spark = actions.sparkSession
     # One row per task of a batch, so it is broadcast.
     targets = literal_rows(spark, flows.items(), "task_id STRING, flow ARRAY<BIGINT>")
+    in_any_flow = F.col("page_id").isin(sorted({page for flow in flows.values() for page in flow}))
     on_flow = (
-        within_cohorts(_visits(actions, "action_date"), cohorts)
+        within_cohorts(_visits(actions.where(in_any_flow), "action_date"), cohorts)
         .join(F.broadcast(targets), "task_id")
         .where("array_contains(flow, page_id)")
     )
