@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoptrail import Shop, schemas
+from shoptrail.analytics.actions import valid_actions
 from shoptrail.sources.files import Folder
 from shoptrail.sources.tables import scratch_catalog
 from shoptrail.sources.topics import TextTopic
@@ -21,6 +22,7 @@ from shoptrail.streaming.replay import (
     wait_for_arrivals,
 )
 from shoptrail.warehouse.blacklist import add_to_blacklist, open_blacklist
+from shoptrail.warehouse.sessions import SessionTable
 from tests.comparison import ask, assert_matches_statement, bag
 from tests.failures import crash_before_commit
 from tests.shops import START, payload
@@ -252,6 +254,15 @@ def traffic(spark, first: int, size: int):
     return {"clicks": clicks, "log": log}
 
 
+def batch_cost(query, new_files):
+    """The rows that the last batch wrote, and its writes to and reads from each state store."""
+    touched = [
+        (state.numRowsUpdated, state.customMetrics["rocksdbGetCount"])
+        for state in query.lastProgress.stateOperators
+    ]
+    return sum(pq.read_metadata(file).num_rows for file in new_files), touched
+
+
 @pytest.mark.parametrize(
     ("job", "inputs", "blacklist"),
     [
@@ -276,10 +287,21 @@ def test_a_batch_costs_the_same_after_twenty_times_the_history(
         query = job.start(*(inbox.read_stream() for inbox in inboxes.values()), interval=None)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
         query.awaitTermination()
-        written = [pq.read_metadata(file) for file in set(tmp_path.rglob("*.parquet")) - earlier]
-        touched = [
-            (state.numRowsUpdated, state.customMetrics["rocksdbGetCount"])
-            for state in query.lastProgress.stateOperators
-        ]
-        costs.append((sum(file.num_rows for file in written), touched))
+        costs.append(batch_cost(query, set(tmp_path.rglob("*.parquet")) - earlier))
+    assert costs[0] == costs[2] != costs[1]
+
+
+def test_a_session_run_costs_the_same_after_twenty_times_the_history(spark, tmp_path):
+    class WatchedTable(SessionTable):
+        state_partitions = 1
+
+        def start(self, *streams, **options):
+            self.query = super().start(*streams, **options)
+            return self.query
+
+    table, costs = WatchedTable(spark, tmp_path), []
+    for run_no, (first, size) in enumerate(((0, 50), (50, 1_000), (1_050, 50))):
+        earlier = set(tmp_path.rglob("*.parquet"))
+        table.merge(valid_actions(traffic(spark, first, size)["log"]), run_no)
+        costs.append(batch_cost(table.query, set(tmp_path.rglob("*.parquet")) - earlier))
     assert costs[0] == costs[2] != costs[1]
