@@ -68,3 +68,15 @@ def test_distances_are_jensen_shannon(spark):
     middle = (own + reference) / 2
     divergence = (own @ np.log2(own / middle) + reference @ np.log2(reference / middle)) / 2
     assert rows.where(F.col("doc_id") == 0).first().word_distance == pytest.approx(divergence**0.5)
+
+
+def test_words_beyond_the_commonest_are_counted_exactly_in_the_last_bin(spark):
+    def text(the: int, of: int) -> str:
+        return " ".join(f"{word} w{n:05d}" for n, word in enumerate(["the"] * the + ["of"] * of))
+
+    rules = Rules(common_words=1, min_reference_documents=1, max_word_distance=1)
+    rows = apply_quality_rules(documents(spark, [text(40, 10), text(20, 30)]), rules)
+    own, reference = np.array([0.4, 0.6]), np.array([0.3, 0.7])
+    middle = (own + reference) / 2
+    divergence = (own @ np.log2(own / middle) + reference @ np.log2(reference / middle)) / 2
+    assert rows.where(F.col("doc_id") == 0).first().word_distance == pytest.approx(divergence**0.5)
