@@ -4,7 +4,7 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.products import product_clicks
@@ -20,6 +20,7 @@ from shoptrail.runtime import materialize
 
 # Patterns whose remaining sequences hold more items than this are grown across the cluster.
 _ITEMS_PER_MINING_TASK = 2_000_000
+_LONGEST_UNCUT_TRAIL = 10_000
 
 
 def products_bought_together(actions: DataFrame, min_baskets: int = 3) -> DataFrame:
@@ -175,14 +176,27 @@ def _thinned(steps: str, max_length: int) -> Column:
 def click_trails(actions: DataFrame, reach: int = 1) -> DataFrame:
     """Distinct product clicks with `next_1` to `next_<reach>`, the session's following products.
 
-    Clicks are ordered by time and then by product. The catalog is unbounded, so even one second
-    of a session can be large, and the clicks are cut by rank instead of by time.
+    Clicks are ordered by time and then by product. An ordinary session crosses one shuffle. The
+    catalog is unbounded, so even one second of a long session can be large, and its clicks are
+    cut by rank instead of by time.
     """
     order = ["action_time", "product_id"]
-    clicks = product_clicks(actions).select("session_id", *order).distinct()
     following = {f"next_{n}": ("product_id", n) for n in range(1, reach + 1)}
-    sliced = even_slices(clicks, ["session_id", *order])
-    return with_following(sliced, "session_id", order, F.col(SLICE), following)
+    clicks = materialize(product_clicks(actions).select("session_id", *order))
+    lengths = clicks.groupBy("session_id").count()
+    long = materialize(lengths.where(f"count > {_LONGEST_UNCUT_TRAIL}").select("session_id"))
+    session = Window.partitionBy("session_id").orderBy(*order)
+    trails = (
+        clicks.join(F.broadcast(long), "session_id", "left_anti")
+        .repartition("session_id")
+        .distinct()
+        .withColumns({name: F.lead(*source).over(session) for name, source in following.items()})
+    )
+    if long.isEmpty():
+        return trails
+    long_clicks = clicks.join(F.broadcast(long), "session_id", "left_semi").distinct()
+    sliced = even_slices(long_clicks, ["session_id", *order])
+    return trails.unionByName(with_following(sliced, "session_id", order, F.col(SLICE), following))
 
 
 def product_pagerank(actions: DataFrame, iterations: int = 20) -> DataFrame:

@@ -1,10 +1,12 @@
 """Graph algorithms over edge tables with `source` and `target` columns.
 
 Every iteration ends in a scratch table, so plans stay short and a lost executor costs one step.
-Neighbours are only ever aggregated or joined, never gathered, so hubs need no special care.
+Neighbours are never gathered. Where edges stay partitioned by node, a hub's are cut into shards.
 """
 
-from pyspark.sql import DataFrame
+from contextlib import closing
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup_join, union_all
@@ -13,7 +15,11 @@ from shoptrail.runtime import materialize, release
 _LONGEST_SHORTCUT = 2**24
 _EDGES_PER_SHARD = 100_000
 _SHARD = ["source", "shard"]
+_EVERY_SHARD = "explode(sequence(1, shards)) AS shard"
+_MOST_EDGES_PER_TASK = 2_000_000
 _IDLE_ROUNDS = 2
+# Pulls are counted afresh once the nodes that moved since hold this share of all edge weight.
+_RECOUNT_SHARE = 0.1
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -118,58 +124,197 @@ def communities(edges: DataFrame, tolerance: float = 1e-4, max_rounds: int = 200
     swallowing the graph. Simultaneous moves can undo each other, so some nodes sit out each round,
     and more after a round without gain. The search ends when no node wants to move or modularity
     no longer improves by `tolerance`; `max_rounds` without that is an error.
+
+    Weights must not be negative. Once few nodes move, a round shuffles only their edges.
     """
-    links = materialize(both_directions(edges))
+    links = both_directions(materialize(edges))
     alone = materialize(
         links.groupBy(F.col("source").alias("node"))
-        .agg(F.sum("weight").cast("double").alias("degree"))
-        .selectExpr("*", "node AS label", "false AS moved")
+        .agg(
+            F.sum("weight").cast("double").alias("degree"),
+            F.expr(f"int(ceil(count(*) / {_EDGES_PER_SHARD})) AS shards"),
+        )
+        .selectExpr("*", "node AS label", "node AS counted_as", "false AS moved")
     )
     (total_degree,) = alone.agg(F.sum("degree")).first()
     if not total_degree:
         return alone.selectExpr("node", "node AS community")
 
-    best, labels, best_modularity, idle_rounds = alone, alone, -1.0, 0
-    for number in range(max_rounds):
-        tried = materialize(_appraise(links, labels, total_degree))
-        modularity, moved, unsettled = tried.selectExpr(
-            "sum(modularity)", "bool_or(moved)", "bool_or(choice != label)"
-        ).first()
-        idle_rounds = 0 if modularity > best_modularity + tolerance else idle_rounds + moved
-        if modularity >= best_modularity or not unsettled:
-            best, tried, best_modularity = tried, best, modularity
-        release(tried)
-        if not unsettled or idle_rounds == _IDLE_ROUNDS:
-            names = best.groupBy("label").agg(F.min("node").alias("community"))
-            return lookup_join(best, names, "label").select("node", "community")
-        moves = f"choice != label AND pmod(xxhash64({number}, node), 10) < {8 >> idle_rounds}"
-        labels = best.selectExpr(
-            "node", "degree", f"if({moves}, choice, label) AS label", f"{moves} AS moved"
-        )
+    best, labels, best_modularity, idle_rounds, must_recount = alone, alone, -1.0, 0, False
+    with closing(_Pulls(links, alone)) as pulls:
+        for number in range(max_rounds):
+            largest, strayed = _volumes(labels)
+            if must_recount := must_recount or strayed > _RECOUNT_SHARE * total_degree:
+                labels = pulls.recount(labels)
+            contenders = _contenders(pulls.under(labels), largest, total_degree)
+            tried = materialize(_appraise(contenders, labels, total_degree))
+            modularity, moved, unsettled = tried.selectExpr(
+                "sum(modularity)", "bool_or(moved)", "bool_or(choice != label)"
+            ).first()
+            idle_rounds = 0 if modularity > best_modularity + tolerance else idle_rounds + moved
+            # If a recounted round is discarded, `counted_as` in `best` no longer fits the pulls.
+            if modularity >= best_modularity or not unsettled:
+                best, tried, best_modularity, must_recount = tried, best, modularity, False
+            release(tried)
+            if not unsettled or idle_rounds == _IDLE_ROUNDS:
+                names = best.groupBy("label").agg(F.min("node").alias("community"))
+                return lookup_join(best, names, "label").select("node", "community")
+            moves = f"choice != label AND pmod(xxhash64({number}, node), 10) < {8 >> idle_rounds}"
+            labels = best.selectExpr(
+                *"node degree shards counted_as".split(),
+                f"if({moves}, choice, label) AS label",
+                f"{moves} AS moved",
+            )
     raise RuntimeError(f"the communities did not settle in {max_rounds} rounds")
 
 
-def _appraise(links: DataFrame, labels: DataFrame, total_degree: float) -> DataFrame:
+class _Pulls:
+    """The weight of each node's edges into each community, kept up to date as nodes move.
+
+    The links and the last full count are cached, partitioned by node. Labels carry `counted_as`,
+    the node's community in that count, and only the nodes that have left it send corrections.
+    """
+
+    def __init__(self, links: DataFrame, alone: DataFrame):
+        size, most = links.count(), int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # At least two, because a union keeps a common hash partitioning but not a single partition.
+        self._tasks = max(2, min(most, 1 + size // _EDGES_PER_SHARD), size // _MOST_EDGES_PER_TASK)
+        hubs = materialize(alone.where("shards > 1").select("node", "shards"))
+        self._has_hubs = not hubs.isEmpty()
+        for end in ("source", "target"):
+            links = links.join(F.broadcast(hubs.toDF(end, f"{end}_shards")), end, "left")
+        sharded = links.dropna(subset=["source", "target"]).selectExpr(
+            "source",
+            "pmod(hash(target), coalesce(source_shards, 1)) + 1 AS shard",
+            "target",
+            "coalesce(target_shards, 1) AS shards",
+            "weight",
+        )
+        self._links = _cached(self._placed(sharded).sortWithinPartitions(*_SHARD))
+        self._count = self._links.selectExpr(
+            *_SHARD, "target AS choice", "weight AS pull", "1L AS edges"
+        )
+        self._counted_labels = None
+
+    def recount(self, labels: DataFrame) -> DataFrame:
+        """Count all edges under `labels`, and return those marked as counted."""
+        self._drop_count()
+        # A table of its own, so that a lost part of the cache can be computed again in any round.
+        self._counted_labels = materialize(labels.select("node", "shards", "label"))
+        offers = self._offers(self._counted_labels, "array(struct(label, 1L))").drop("edges")
+        self._count = _cached(
+            self._placed(offers)
+            .groupBy(*_SHARD, "choice")
+            .agg(F.sum("pull").alias("pull"), F.count("*").alias("edges"))
+        )
+        return labels.withColumn("counted_as", F.col("label"))
+
+    def under(self, labels: DataFrame) -> DataFrame:
+        """The `pull` on each `source` of each `choice` that it is in or has an edge into.
+
+        The row of its `own` community holds its other label columns. Each of a hub's shards has a
+        row with its `degree`, without a choice if the own community lies in another shard.
+        """
+        moves = "array(struct(label, 1L), struct(counted_as AS label, -1L))"
+        corrections = self._offers(labels.where("label != counted_as"), moves)
+        stays = labels.selectExpr("*", _EVERY_SHARD).selectExpr(
+            "node AS source",
+            "if(shard = pmod(hash(label), shards) + 1, label, NULL) AS choice",
+            *"shard degree shards counted_as moved".split(),
+        )
+        news = self._placed(corrections.unionByName(stays, allowMissingColumns=True))
+        return (
+            self._count.unionByName(news, allowMissingColumns=True)
+            .groupBy(*_SHARD, "choice")
+            .agg(
+                F.expr("coalesce(sum(pull), 0) AS pull"),
+                F.expr("sum(edges) AS edges"),
+                F.expr("count(moved) > 0 AS own"),
+                *(F.max(name).alias(name) for name in ("degree", "shards", "counted_as", "moved")),
+            )
+            .where("own OR edges > 0")
+        )
+
+    def close(self) -> None:
+        """Free the caches."""
+        self._drop_count()
+        self._links.unpersist()
+
+    def _offers(self, labels: DataFrame, signed_labels: str) -> DataFrame:
+        """What the edges of the nodes in `labels` add to, or take from, their neighbours' pulls."""
+        senders = labels.selectExpr("node AS source", _EVERY_SHARD, f"{signed_labels} AS signed")
+        offers = (
+            self._links.join(senders.hint("shuffle_hash"), _SHARD)
+            .selectExpr("target AS source", "shards", "weight", "inline(signed) AS (choice, edges)")
+            .selectExpr(
+                "source",
+                "pmod(hash(choice), shards) + 1 AS shard",
+                *"shards choice edges".split(),
+                "weight * edges AS pull",
+            )
+        )
+        # All of a hub's neighbours may be in one community, so their offers are added up first.
+        to_hubs = (
+            offers.where("shards > 1")
+            .groupBy(*_SHARD, "choice")
+            .agg(F.sum("edges").alias("edges"), F.sum("pull").alias("pull"))
+        )
+        to_others = offers.where("shards = 1").drop("shards")
+        return to_others.unionByName(to_hubs) if self._has_hubs else to_others
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._tasks, *_SHARD)
+
+    def _drop_count(self) -> None:
+        if self._counted_labels is not None:
+            self._count.unpersist()
+            release(self._counted_labels)
+            self._counted_labels = None
+
+
+def _cached(rows: DataFrame) -> DataFrame:
+    """Cache `rows` now. The planner knows a cache's partitioning only once it is filled."""
+    rows.persist().count()
+    return rows
+
+
+def _volumes(labels: DataFrame) -> tuple[float, float]:
+    """The summed degree of the largest community, and of the nodes that moved since the count."""
+    volumes = labels.groupBy("label").agg(
+        F.sum("degree").alias("volume"),
+        F.expr("sum(if(label != counted_as, degree, 0)) AS strayed"),
+    )
+    return volumes.agg(F.max("volume"), F.sum("strayed")).first()
+
+
+def _contenders(pulls: DataFrame, largest: float, total_degree: float) -> DataFrame:
+    """Each node's own community and all that could be its best.
+
+    One is ruled out if, without any allowance for chance, it still loses to the strongest pull
+    with the allowance of the `largest` community.
+    """
+    shard = Window.partitionBy(*_SHARD)
+    bounds = {"degree": F.max("degree").over(shard), "strongest": F.max("pull").over(shard)}
+    may_win = f"-pull <= degree * {largest}D / {total_degree}D - strongest"
+    return pulls.withColumns(bounds).where(f"own OR {may_win}")
+
+
+def _appraise(contenders: DataFrame, labels: DataFrame, total_degree: float) -> DataFrame:
     """Add each node's share of `modularity` and its `choice` of community, its own on a tie."""
     groups = labels.groupBy(F.col("label").alias("choice")).agg(
         F.sum("degree").alias("volume"), F.count("*").alias("members")
     )
-    pulls = (
-        lookup_join(links, labels.selectExpr("node AS target", "label AS choice"), "target")
-        .selectExpr("source AS node", "choice", "weight")
-        .union(labels.selectExpr("node", "label", "0"))
-        .groupBy("node", "choice")
-        .agg(F.sum("weight").alias("pull"))
-    )
-    total, own = f"{total_degree}D", "FILTER (WHERE choice = label)"
-    loss = f"degree * (volume - if(choice = label, degree, 0)) / {total} - pull"
+    total, own = f"{total_degree}D", "FILTER (WHERE own)"
+    loss = f"degree * (volume - if(own, degree, 0)) / {total} - pull"
     # Of two lone nodes only the greater may move, or they would trade places.
     waits = "alone AND best.members = 1 AND best.choice > label"
     return (
-        lookup_join(lookup_join(pulls, groups, "choice"), labels, "node")
-        .groupBy(*labels.columns)
+        lookup_join(contenders.where("source IS NOT NULL").hint("merge"), groups, "choice")
+        .groupBy(F.col("source").alias("node"))
         .agg(
-            F.expr(f"min(struct({loss}, choice != label, choice, members)) AS best"),
+            *(F.max(name).alias(name) for name in ("degree", "shards", "counted_as", "moved")),
+            F.expr(f"max(choice) {own} AS label"),
+            F.expr(f"min(struct({loss}, NOT own, choice, members)) AS best"),
             F.expr(f"sum(pull - degree * volume / {total}) {own} / {total} AS modularity"),
             F.expr(f"bool_or(members = 1) {own} AS alone"),
         )
