@@ -71,8 +71,13 @@ def normalize_actions(raw: DataFrame) -> DataFrame:
 
 
 def valid_actions(raw: DataFrame) -> DataFrame:
-    """The valid rows, typed. Having passed the filter, their text is not checked again."""
-    return raw.where(is_valid()).withColumns(
+    """The valid rows, typed."""
+    return typed_actions(raw.where(is_valid()))
+
+
+def typed_actions(valid: DataFrame) -> DataFrame:
+    """Raw rows that passed `is_valid`, typed. Their text is not checked again."""
+    return valid.withColumns(
         {
             **_missing_as_null(),
             **{name: split_id_list(name) for name in ID_LISTS},

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
-from shoptrail.analytics.actions import valid_actions
+from shoptrail.analytics.actions import is_valid, typed_actions
 from shoptrail.operators.joins import not_yet_stored
-from shoptrail.runtime import materialize
+from shoptrail.runtime import materialize, release
 from shoptrail.sources.folder_table import FolderTable, Run
 
 
@@ -25,20 +25,23 @@ class EventDayTable:
 
         Rows are the same if all raw columns are, so each is stored with a SHA-256 digest of its
         raw form. Only the days that the run has rows for are read, and nothing is rewritten.
+        The rows of a day that is new to the table cross one shuffle, which drops their copies.
         """
         run = Run(run_id)
         if self._receipts.holds(run):
             return
-        raw = schemas.conform(raw, schemas.RAW_ACTIONS)
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*raw.columns)), 256))
-        distinct = raw.groupBy(*raw.columns).count().withColumn("raw_digest", digest)
-        arrived = materialize(
-            valid_actions(distinct).withColumn("event_date", F.to_date("action_time"))
-        )
+        valid = schemas.conform(raw, schemas.RAW_ACTIONS).where(is_valid())
+        event_date = F.to_date(F.expr("try_cast(action_time AS TIMESTAMP)"))
+        arrived = materialize(valid.withColumn("event_date", event_date))
         stored = self.actions.read(self.actions.days_of(arrived))
-        self.actions.append(not_yet_stored(arrived, stored, ["raw_digest"]), run)
-        received = arrived.groupBy("event_date").agg(F.sum("count").alias("received"))
+        on_stored_day = F.col("event_date").isin(self.actions.days_of(stored))
+        fresh = _distinct_actions(arrived.where(~on_stored_day))
+        late = _distinct_actions(arrived.where(on_stored_day))
+        unseen = fresh.unionByName(not_yet_stored(late, stored, ["raw_digest"]))
+        self.actions.append(unseen, run, rebalance=False)
+        received = arrived.groupBy("event_date").agg(F.count("*").alias("received"))
         self._receipts.append(received, run)
+        release(arrived)
 
     def daily_report(self) -> DataFrame:
         """Per day: the stored rows, those logged on a later day, and the copies not stored."""
@@ -54,3 +57,10 @@ class EventDayTable:
         return stored.join(received, "event_date").selectExpr(
             *stored.columns, "`all` - stored_rows AS repeats_dropped"
         )
+
+
+def _distinct_actions(arrived: DataFrame) -> DataFrame:
+    """Each raw row once, typed. Digests do not compress, so they are added after the shuffle."""
+    raw_form = F.to_json(F.struct(*arrived.drop("event_date").columns))
+    distinct = arrived.distinct().withColumn("raw_digest", F.unhex(F.sha2(raw_form, 256)))
+    return typed_actions(distinct)

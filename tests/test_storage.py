@@ -30,6 +30,7 @@ from shoptrail.warehouse.sessions import SessionTable
 from tests.comparison import ask, assert_matches_statement, bag
 from tests.failures import SimulatedCrash, crash_before_commit
 from tests.shops import START, action, user, write_shop
+from tests.traffic import record_traffic
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
 DAILY = "day DATE, n BIGINT"
@@ -283,6 +284,23 @@ def test_backfill_drops_copies_across_runs_but_not_other_spellings(spark, tmp_pa
     assert table.actions.read([date(2025, 3, 6)]).inputFiles() == untouched
 
 
+def test_backfill_shuffles_the_rows_of_a_new_day_once(spark, tmp_path, settings, monkeypatch):
+    def load(day, *others):
+        rows = [action(f"s{n}", f"2025-03-0{day} 1:2:3") for n in range(200)]
+        shop = write_shop(tmp_path / f"day{day}", user_visit_action=[*rows, *others])
+        table.load(Shop(spark, shop).raw_actions(), f"day{day}")
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = EventDayTable(spark, tmp_path / "table")
+    resent = action("s", "2025-03-05 1:2:3")
+    load(6, resent)
+    writes = record_traffic(monkeypatch)
+    load(7, resent)
+    assert 200 <= sum(write["shuffled"] for write in writes) < 250
+    counts = table.daily_report().selectExpr("day(event_date)", "stored_rows", "repeats_dropped")
+    assert bag(counts) == bag([(5, 1, 1), (6, 200, 0), (7, 200, 0)])
+
+
 def test_restating_again_changes_nothing(spark, tmp_path):
     counts = click_count_table(spark, tmp_path)
     rows = [(MONDAY, 1, 9, 5), (MONDAY, 2, 9, 3), (TUESDAY, 1, 9, 4)]
