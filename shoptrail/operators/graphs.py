@@ -363,14 +363,15 @@ def _sharded_routes(
         F.sum("weight").alias("out_weight"),
         F.expr(f"int(ceil(count(*) / {_EDGES_PER_SHARD})) AS shards"),
     )
-    nodes = materialize(nodes.select("node").join(outgoing, "node", "left"))
-    leaving = lookup_join(edges, nodes.withColumnRenamed("node", "source"), "source").selectExpr(
+    nodes = materialize(nodes.select("node").join(outgoing.hint("merge"), "node", "left"))
+    sources = nodes.withColumnRenamed("node", "source")
+    leaving = lookup_join(edges.hint("merge"), sources, "source").selectExpr(
         "source",
         "pmod(hash(target), shards) + 1 AS shard",
         "target AS node",
         f"double({damping}) * weight / out_weight AS share",
     )
-    routes = materialize(lookup_join(leaving, nodes.select("node", "shards"), "node"))
+    routes = materialize(lookup_join(leaving.hint("merge"), nodes.select("node", "shards"), "node"))
     starts = nodes.selectExpr("node", "shards", "1D AS mass")
     # Adaptive execution leaves a cached table's partitions alone, so a small graph asks for few.
     most = int(routes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -380,5 +381,6 @@ def _sharded_routes(
 
 def _walk_on(walks: DataFrame, routes: DataFrame) -> DataFrame:
     leaving = walks.selectExpr("node AS source", "explode(sequence(1, shards)) AS shard", "mass")
-    moved = routes.join(leaving, _SHARD)
+    # A broadcast would pass every node's mass through the driver, in every step.
+    moved = routes.join(leaving.hint("merge"), _SHARD)
     return moved.groupBy("node", "shards").agg(F.expr("sum(mass * share) AS mass"))

@@ -15,6 +15,7 @@ from shoptrail.operators import graphs, joins, overlaps, ranking, sequences
 from shoptrail.operators.markov import absorption_chances
 from shoptrail.operators.overlaps import overlapping_pairs
 from tests.comparison import bag
+from tests.traffic import record_traffic
 
 
 @pytest.fixture
@@ -244,6 +245,15 @@ def test_pagerank_equals_power_iteration_when_hubs_are_sharded(spark, monkeypatc
     assert dict(found.collect()) == pytest.approx(dict(enumerate(scores)), rel=1e-12)
 
 
+def test_pagerank_sends_no_nodes_through_the_driver(spark, monkeypatch):
+    nodes = spark.range(50).toDF("node")
+    ring = nodes.selectExpr("node AS source", "(node + 1) % 50 AS target", "1 AS weight")
+    writes = record_traffic(monkeypatch)
+    found = graphs.pagerank(nodes, ring, iterations=3)
+    assert dict(found.collect()) == pytest.approx(dict.fromkeys(range(50), 1 / 50))
+    assert writes and not any(write["broadcast"] for write in writes)
+
+
 def test_absorption_chances_with_long_stays_and_a_hopeless_state(spark):
     moves = spark.createDataFrame(
         [
