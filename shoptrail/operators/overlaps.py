@@ -1,6 +1,7 @@
 """Find the members that meet in several groups, without pairing up everyone in a large group."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,23 @@ _MEMBERS_PER_TILE = 256
 _LONGEST_GROUP_LIST = 1024
 
 
+class Screen(NamedTuple):
+    """A cheap test that rules out pairs before they are counted.
+
+    `members` holds each `member` once, with its `traits`. `condition` is symmetric SQL over a
+    pair's `traits_a` and `traits_b`.
+    """
+
+    members: DataFrame
+    condition: str
+
+
 def overlapping_pairs(
-    memberships: DataFrame, min_shared: int, small: int = 32, min_size_ratio: float = 0.0
+    memberships: DataFrame,
+    min_shared: int,
+    small: int = 32,
+    min_size_ratio: float = 0.0,
+    screen: Screen | None = None,
 ) -> DataFrame:
     """Every pair `member_a < member_b` with at least `min_shared` groups in common, exactly.
 
@@ -29,12 +45,15 @@ def overlapping_pairs(
     only moves work between the two methods and never changes the result.
 
     With `min_size_ratio`, `memberships` also holds each member's `set_size`, and crowds are not
-    searched for pairs whose smaller size is below that share of the larger.
+    searched for pairs whose smaller size is below that share of the larger. With `screen`, only
+    the pairs that pass it are counted and returned.
     """
-    met, crowded = _split_by_size(memberships, min_shared, small)
+    met, crowded = _split_by_size(memberships, min_shared, small, screen)
     if not crowded.isEmpty():
         counts, regulars = _regulars(crowded, min_shared)
         candidates = _crowd_candidates(regulars, min_shared, min_size_ratio)
+        if screen:
+            candidates = _screened(candidates.distinct(), screen)
         met = _add_crowded_groups(met, candidates, crowded, counts, min_shared)
     return met.where(f"shared >= {min_shared}").select(*PAIR, "weight")
 
@@ -88,7 +107,7 @@ def with_group_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _split_by_size(
-    memberships: DataFrame, min_shared: int, small: int
+    memberships: DataFrame, min_shared: int, small: int, screen: Screen | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The pairs' meetings in small groups, and the memberships of the crowded ones."""
     if min_shared < 1:
@@ -97,10 +116,34 @@ def _split_by_size(
     memberships = materialize(memberships.selectExpr("member", "group_key", "weight", set_size))
     sizes = memberships.groupBy("group_key").agg(F.count("*").alias("size")).where("size > 1")
     sized = materialize(lookup_join(memberships, sizes, "group_key"))
-    pairs = _combinations(sized.where(f"size <= {small}"), ["group_key", "weight"], "member", PAIR)
+    pairs = _meetings(sized.where(f"size <= {small}"), screen)
     return _tally(pairs.withColumn("shared", F.lit(1))), sized.where(f"size > {small}")
 
 
+def _meetings(memberships: DataFrame, screen: Screen | None) -> DataFrame:
+    """Each two members of each small group, screened in the task that pairs them up."""
+    keys = ["group_key", "weight"]
+    if not screen:
+        return _combinations(memberships, keys, "member", PAIR)
+    described = lookup_join(memberships, screen.members, "member").selectExpr(
+        *keys, "struct(member, traits) AS entry"
+    )
+    return (
+        _combinations(described, keys, "entry", ["a", "b"])
+        .select(*keys, "a.*", "b.*")
+        .toDF(*keys, "member_a", "traits_a", "member_b", "traits_b")
+        .where(screen.condition)
+        .select(*keys, *PAIR)
+    )
+
+
+def _screened(pairs: DataFrame, screen: Screen) -> DataFrame:
+    for side in "ab":
+        named = screen.members.selectExpr(f"member AS member_{side}", f"traits AS traits_{side}")
+        pairs = lookup_join(pairs, named, f"member_{side}")
+    return pairs.where(screen.condition).select(*PAIR)
+
+
 def _combinations(rows: DataFrame, keys: list[str], item: str, names: list[str]) -> DataFrame:
     """Per key, which must have few items, a row for each ascending choice of one item per name."""
     lists = rows.groupBy(*keys).agg(F.expr(f"sort_array(collect_list({item})) AS items"))

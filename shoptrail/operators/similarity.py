@@ -7,10 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup_join
-from shoptrail.operators.overlaps import PAIR, overlapping_pairs, shared_groups, with_group_counts
+from shoptrail.operators.overlaps import (
+    PAIR,
+    Screen,
+    overlapping_pairs,
+    shared_groups,
+    with_group_counts,
+)
 from shoptrail.runtime import materialize
 
 _TWINS_PER_SHARD = 256
+_BITMAP_WORDS = 4
 
 
 def similar_members(memberships: DataFrame, min_similarity: float, min_groups: int) -> DataFrame:
@@ -87,7 +94,8 @@ def _compare(
         lookup_join(memberships, sizes, "member"), F.expr(f"groups - {least_shared} + {must_share}")
     )
     prefixes = rarest.selectExpr("member", "group_key", "1 AS weight", "groups AS set_size")
-    meeting = overlapping_pairs(prefixes, must_share, min_size_ratio=min_similarity)
+    screen = _bitmap_screen(memberships, min_similarity)
+    meeting = overlapping_pairs(prefixes, must_share, min_size_ratio=min_similarity, screen=screen)
     candidates = with_group_counts(meeting.select(*PAIR), sizes).where(
         f"least(groups_a, groups_b) >= {min_similarity} * greatest(groups_a, groups_b)"
     )
@@ -100,6 +108,30 @@ def _compare(
     )
 
 
+def _bitmap_screen(memberships: DataFrame, min_similarity: float) -> Screen:
+    """Rule out the pairs whose bitmaps prove that their sets differ too much. None is missed.
+
+    Each group flips one bit of its members' bitmaps. Common groups cancel out, so two sets differ
+    in at least as many groups as bits. Sets of sizes m and n that reach similarity t differ in at
+    most (m + n) * (1 - t) / (1 + t) groups.
+    """
+    bit = f"int(pmod(xxhash64(group_key), {64 * _BITMAP_WORDS}))"
+    words = ", ".join(
+        f"bit_xor(if({bit} div 64 = {n}, shiftleft(1L, {bit} % 64), 0L)) AS word_{n}"
+        for n in range(_BITMAP_WORDS)
+    )
+    bitmaps = memberships.groupBy("member").agg(
+        F.expr(f"struct(count(*) AS groups, {words}) AS traits")
+    )
+    bits_apart = " + ".join(
+        f"bit_count(traits_a.word_{n} ^ traits_b.word_{n})" for n in range(_BITMAP_WORDS)
+    )
+    apart = f"greatest({bits_apart}, abs(traits_a.groups - traits_b.groups))"
+    leeway = (1 - min_similarity) / (1 + min_similarity)
+    allowed = f"ceil((traits_a.groups + traits_b.groups) * {float(leeway)}D)"
+    return Screen(materialize(bitmaps), f"{apart} <= {allowed}")
+
+
 def _rarest_groups(memberships: DataFrame, wanted: Column) -> DataFrame:
     """Each member's `wanted` least popular groups, and any that tie with the last of them.
 

@@ -16,8 +16,10 @@ from shoptrail.functions import parsing
 from shoptrail.functions.buckets import BUCKETS
 from shoptrail.plans import cohorts as cohort_plans
 from shoptrail.plans import defaults, sql, storage
+from shoptrail.runtime import materialize
 from tests.comparison import ask, assert_matches_statement, bag, connect
 from tests.shops import LARGEST, action, user, write_shop
+from tests.traffic import record_traffic
 
 
 @pytest.fixture(scope="module")
@@ -240,6 +242,18 @@ def test_similar_users_miss_no_pair_at_any_threshold(spark, monkeypatch, similar
     assert bag(patterns.similar_users(clicks, similarity, min_products)) == bag(expected)
 
 
+def test_users_who_meet_by_chance_are_not_shuffled_as_pairs(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rng = random.Random(0)
+    sets = [rng.sample(range(400), 20) for _ in range(500)]
+    sets.append([*sets[0][:15], *range(400, 405)])
+    rows = [(owner, product) for owner, products in enumerate(sets) for product in products]
+    clicks = spark.createDataFrame(rows, "user_id BIGINT, click_product_id BIGINT")
+    writes = record_traffic(monkeypatch)
+    assert bag(materialize(patterns.similar_users(clicks))) == bag([(0, 500, 15, 0.6)])
+    assert max(write["shuffled"] for write in writes) < 5 * len(rows)
+
+
 @pytest.mark.parametrize("delimiter", ["|", ".", "\\", "*|", "；", "\t"])
 def test_a_field_is_rewritten_under_any_delimiter(spark, delimiter):
     line = delimiter.join(["a=1", "", "b", "b=2", ""])
